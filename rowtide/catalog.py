@@ -98,6 +98,8 @@ PRODUCTS = TableSpec(
     key_fields=("productId",),
 )
 
+SHOP_TABLES = (CUSTOMERS, EMPLOYEES, ORDERS, ORDER_LINES, PAYMENTS, PRODUCTS)
+
 
 def shop_topic(spec: TableSpec) -> str:
     """The topic on which the shop's server publishes a table."""

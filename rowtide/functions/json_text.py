@@ -28,6 +28,7 @@ _NEXT_FRACTIONAL_NUMBER = (
 )
 _MARKED_NUMBER = rf'\A{_MARK}([-+.\deE]++)\z|"{_MARK}([-+.\deE]++)"'
 _PRINTED_DOUBLE = r"(?s)\A(?:-?\d++\.|[\[{].*?\.\d++[E,\]}])"
+_UNQUOTED_FRACTION = r"[.eE][-+]?\d++\s*+[,\]}]"
 _NAME_OR_STRING = rf'"(?:({_STRING_BODY})(?=":)|{_STRING_BODY})"'
 
 
@@ -61,14 +62,12 @@ def parse_object(text: Column, fields: str) -> Column:
 
 
 def may_have_lost_digits(values: Column, text: Column) -> Column:
-    """Whether one of the member texts parsed from ``text`` may have passed through a double."""
-    quote = F.lit('"')
+    """Whether one of the member texts parsed from ``text`` may have passed through a double.
 
-    def is_doubtful(value: Column) -> Column:
-        looks_printed = value.contains(".") & value.rlike(_PRINTED_DOUBLE)
-        return looks_printed & ~text.contains(F.concat(quote, value, quote))
-
-    return F.exists(values, is_doubtful)
+    Searching the whole text costs about half a parse, so the few values are looked at first.
+    """
+    looks_printed = F.exists(values, lambda v: v.contains(".") & v.rlike(_PRINTED_DOUBLE))
+    return looks_printed & text.rlike(_UNQUOTED_FRACTION)
 
 
 def protect_numbers(text: Column) -> Column:

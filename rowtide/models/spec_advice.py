@@ -134,7 +134,9 @@ def suggest_fields(records: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     steadiest = of_table.orderBy(
         is_time.desc(),
         F.expr("field_type = 'epoch_days'"),
-        F.expr("updated_share - filled_share"),
+        # Near ties go to the earlier column, as creation times usually precede update times.
+        F.expr("bround(updated_share - filled_share, 1)"),
+        "place",
         "field_name",
     )
     is_own_key = F.col("key_no").isNotNull() & (F.count("key_no").over(of_table) == 1)

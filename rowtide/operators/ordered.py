@@ -109,7 +109,8 @@ class SlicedWindow:
         parts = [*self.keys, "_slice"]
         starts = slice_starts(sliced.groupBy(*parts).count(), self.keys, "_slice").drop("count")
         in_slice = F.row_number().over(Window.partitionBy(*parts).orderBy(*self.order))
-        numbered = sliced.withColumn(name, in_slice).join(starts, parts)
+        # The starts travel to the slices, which stay where the window put them.
+        numbered = sliced.withColumn(name, in_slice).join(starts.hint("shuffle_hash"), parts)
         return numbered.select(*rows.columns, (F.col("slice_start") + F.col(name)).alias(name))
 
 

@@ -84,6 +84,7 @@ def capture_and_land(
     spark = publisher.spark
     topic = topic_name(publisher.wire.server, spec.path)
     landing = TopicLanding(spark, target, topic, spec)
+    landing.claim_checkpoint()
     published = Location(spark, target.checkpoint) / "published"
     previous = None
     for taken_at in sorted(dumps):

@@ -225,7 +225,7 @@ class RecordFolder:
         return records.groupBy(*_PARTITION).agg((F.max("record_offset") + 1).alias("next_offset"))
 
 
-def open_feed(address: str, topics: Sequence[str] | None = None) -> Feed:
-    """The feed at ``kafka://host:port[,host:port]``, or else the folder of records at that path."""
+def open_feed(address: str) -> Feed:
+    """All topics at ``kafka://host:port[,host:port]``, or else in the folder at that path."""
     scheme, _, servers = address.partition("://")
-    return KafkaFeed(servers, topics) if scheme == "kafka" else RecordFolder(address, topics)
+    return KafkaFeed(servers, pattern=".*") if scheme == "kafka" else RecordFolder(address)

@@ -26,7 +26,8 @@ _MERGE_BELOW_BYTES = 16 << 30
 _PRUNE_ABOVE_BYTES = 256 << 20
 _MAX_LISTED_ZONES = 2000
 
-_BOOKKEEPING = [StructField("_batch", LongType()), StructField("_zone", LongType())]
+_BATCH, _ZONE, _DELETED = "_rowtide_batch", "_rowtide_zone", "_rowtide_deleted"
+_BOOKKEEPING = [StructField(_BATCH, LongType()), StructField(_ZONE, LongType())]
 
 
 class _Commit(NamedTuple):
@@ -38,6 +39,12 @@ class _Commit(NamedTuple):
     folder: str
 
 
+def _stamped(rows: DataFrame, batch_id: int) -> DataFrame:
+    if clashing := {_BATCH, _ZONE}.intersection(rows.columns):
+        raise ValueError(f"the column names {sorted(clashing)} are reserved")
+    return rows.withColumn(_BATCH, F.lit(batch_id).cast("bigint"))
+
+
 class BatchTable:
     """A table that grows by whole batches.
 
@@ -92,14 +99,14 @@ class BatchTable:
         if self._zone is not None and self._size(commits) > _PRUNE_ABOVE_BYTES:
             zones = wanted.select(self._zone).distinct().take(_MAX_LISTED_ZONES + 1)
             if len(zones) <= _MAX_LISTED_ZONES:
-                rows = rows.where(F.col("_zone").isin([zone for (zone,) in zones]))
+                rows = rows.where(F.col(_ZONE).isin([zone for (zone,) in zones]))
         return self._visible(matching(rows, wanted, on))
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Commit a batch unless it is committed already, and return its rows as stored."""
         if batch_id >= self.next_batch_id():
             self._merge_small_folders()
-            self._commit(rows.withColumn("_batch", F.lit(batch_id)), batch_id, batch_id, 0)
+            self._commit(_stamped(rows, batch_id), batch_id, batch_id, 0)
         return self.batch(batch_id)
 
     def append_unseen(self, distinct_rows: DataFrame, batch_id: int) -> DataFrame:
@@ -111,7 +118,7 @@ class BatchTable:
     def replace(self, rows: DataFrame) -> DataFrame:
         """Commit rows in place of the whole table, which stays readable until then."""
         batch_id = self.next_batch_id()
-        self._commit(rows.withColumn("_batch", F.lit(batch_id)), 0, batch_id, 1)
+        self._commit(_stamped(rows, batch_id), 0, batch_id, 1)
         return self.read()
 
     def superseded_folders(self) -> list[str]:
@@ -153,13 +160,12 @@ class BatchTable:
         return stored
 
     def _visible(self, stored: DataFrame) -> DataFrame:
-        return stored.drop("_batch", "_zone")
+        return stored.drop(_BATCH, _ZONE)
 
     def _commit(self, rows: DataFrame, first: int, last: int, level: int) -> None:
-        rows = rows.withColumn("_batch", F.col("_batch").cast("bigint"))
         if self._zone is not None:
-            zoned = rows.withColumn("_zone", self._zone)
-            rows = zoned.hint("rebalance", "_zone").sortWithinPartitions("_zone")
+            zoned = rows.withColumn(_ZONE, self._zone)
+            rows = zoned.hint("rebalance", _ZONE).sortWithinPartitions(_ZONE)
         folder = self.location.new_child(f"{first:010d}-{last:010d}-{level}")
         rows.write.parquet(folder.path)
         (self.location / "_commits" / folder.name).touch()
@@ -187,7 +193,7 @@ class KeyedTable(BatchTable):
         path: str,
         schema: StructType | str,
         keys: Sequence[str],
-        order: Sequence[str] = ("_batch",),
+        order: Sequence[str] = (_BATCH,),
         keep_first: bool = False,
         zone: Column | None = None,
     ):
@@ -198,7 +204,7 @@ class KeyedTable(BatchTable):
 
     def append(self, rows: DataFrame, batch_id: int, deletes: Column | None = None) -> DataFrame:
         """Commit a batch in which the rows that meet ``deletes`` remove their key."""
-        marked = rows.withColumn("_deleted", F.lit(False) if deletes is None else deletes)
+        marked = rows.withColumn(_DELETED, F.lit(False) if deletes is None else deletes)
         return super().append(marked, batch_id)
 
     def revise(self, old: DataFrame, new: DataFrame, batch_id: int) -> None:
@@ -212,7 +218,7 @@ class KeyedTable(BatchTable):
             .where("_sides = 1")
         )
         outcome = last_per_key(differing, self.keys, ["_is_new"])
-        stored = outcome.withColumn("_deleted", ~F.col("_is_new")).drop("_sides", "_is_new")
+        stored = outcome.withColumn(_DELETED, ~F.col("_is_new")).drop("_sides", "_is_new")
         super().append(stored, batch_id)
 
     def versions(self, before: int | None = None) -> DataFrame:
@@ -220,13 +226,13 @@ class KeyedTable(BatchTable):
         return self._scan(self._live(before)).select(*map(named, self.schema.names))
 
     def _stored_schema(self) -> StructType:
-        return super()._stored_schema().add("_deleted", BooleanType())
+        return super()._stored_schema().add(_DELETED, BooleanType())
 
     def _gains_from_merging(self, commits: list[_Commit]) -> bool:
         return True
 
     def _reduced(self, stored: DataFrame) -> DataFrame:
-        return self._pick(stored.drop("_zone"), self.keys, self._order)
+        return self._pick(stored.drop(_ZONE), self.keys, self._order)
 
     def _visible(self, stored: DataFrame) -> DataFrame:
-        return self._reduced(stored).where("_deleted IS NOT true").drop("_batch", "_deleted")
+        return self._reduced(stored).where(f"{_DELETED} IS NOT true").drop(_BATCH, _DELETED)

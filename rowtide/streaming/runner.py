@@ -58,7 +58,7 @@ class StreamJob(ABC):
 
     def start(self, records: DataFrame) -> StreamingQuery:
         """Start the job, or resume it from its checkpoint."""
-        self._check_checkpoint()
+        self.claim_checkpoint()
         writer = self.writer(records).option("checkpointLocation", self.target.checkpoint)
         if self.target.drain:
             writer = writer.trigger(availableNow=True)
@@ -75,16 +75,29 @@ class StreamJob(ABC):
         finally:
             query.stop()
 
-    def _check_checkpoint(self) -> None:
-        """Sinks skip the batch numbers they have seen, so a fresh checkpoint would lose rows."""
+    def claim_checkpoint(self) -> None:
+        """Tie the checkpoint to the output, and refuse a pair that would silently lose rows.
+
+        With a new checkpoint, the sink skips the batch numbers that it has seen. With that of
+        another job, the source skips the records which that job has read.
+        """
         checkpoint = Location(self.spark, self.target.checkpoint)
-        if Location(self.spark, self.output_path).holds(checkpoint):
+        output = Location(self.spark, self.output_path)
+        if output.holds(checkpoint):
             raise ValueError(f"keep the checkpoint {checkpoint.path} outside the data")
-        if not (checkpoint / "offsets").names() and self.has_output():
+        claims = checkpoint / "claims"
+        if (checkpoint / "offsets").names():
+            if not any((output / claim).exists() for claim in claims.names()):
+                raise ValueError(f"the checkpoint {checkpoint.path} belongs to another output")
+        elif self.has_output():
             raise ValueError(
-                f"{self.output_path} already holds landed rows, but the checkpoint "
-                f"{checkpoint.path} is empty; restore it or choose a new output"
+                f"{output.path} already holds landed rows, but the checkpoint {checkpoint.path} "
+                "is empty; restore it or choose a new output"
             )
+        else:
+            claim = output.new_child("_claim")
+            claim.touch()
+            (claims / claim.name).touch()
 
 
 class MergeJob(StreamJob):
@@ -95,6 +108,9 @@ class MergeJob(StreamJob):
     tables as they were before it, so a crash between two commits is harmless.
     """
 
+    # The topics of a job that is tied to certain tables.
+    TOPICS: tuple[str, ...] = ()
+
     @abstractmethod
     def prepare(self, records: DataFrame) -> DataFrame:
         """Decode and narrow the stream, row by row."""
