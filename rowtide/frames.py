@@ -53,18 +53,39 @@ def local_frame(spark: SparkSession, rows: Sequence[dict], schema: StructType |
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(struct)), struct)
 
 
-def matching(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows that agree with one of the others in the given columns; null equals null."""
-    return _filter_join(rows, others.select(packed(on).alias("_other")).distinct(), on, "left_semi")
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The first row of each key. As a partial aggregate, it shrinks hot keys before the shuffle."""
+    return _one_per_key(rows, keys, order, F.min_by)
 
 
-def not_matching(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows that agree with none of the others in the given columns; null equals null."""
-    return _filter_join(rows, others.select(packed(on).alias("_other")), on, "left_anti")
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The last row of each key. As a partial aggregate, it shrinks hot keys before the shuffle."""
+    return _one_per_key(rows, keys, order, F.max_by)
 
 
-def _filter_join(rows: DataFrame, others: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    return rows.join(others, packed(on) == F.col("_other"), how)
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column]
+) -> DataFrame:
+    others = [name for name in rows.columns if name not in keys]
+    picked = rows.groupBy(*map(named, keys)).agg(pick(packed(others), packed(order)).alias("_row"))
+    return picked.selectExpr(
+        *(quoted(name) if name in keys else f"_row.{quoted(name)}" for name in rows.columns)
+    )
+
+
+def matching(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows that agree with one of the others in all of its columns; null equals null."""
+    return _filter_join(rows, others, "left_semi")
+
+
+def not_matching(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows that agree with none of the others in all of its columns; null equals null."""
+    return _filter_join(rows, others, "left_anti")
+
+
+def _filter_join(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+    compared = packed(others.columns)
+    return rows.join(others.select(compared.alias("_other")), compared == F.col("_other"), how)
 
 
 def leaves_cores_idle(scan: DataFrame) -> bool:

@@ -6,6 +6,7 @@ patterns are stricter than Spark's casts, which would trim spaces, cut ``1.9`` t
 """
 
 from collections.abc import Callable, Iterable
+from functools import lru_cache
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -95,6 +96,12 @@ def read_as(text: Column, field_type: str | None) -> Column:
     return _READERS.get(field_type, _TEXT).read(text)
 
 
+@lru_cache(maxsize=4096)
+def read_member(column: str, member: str, field_type: str | None) -> Column:
+    """Read one member of a decoded object. Cached, as each step of building it calls the JVM."""
+    return read_as(F.col(column)[member], field_type)
+
+
 def as_instant(value: Column, time_type: str) -> Column:
     """The instant that a value of a time type denotes; a date means its midnight in UTC."""
     return utc_midnight(value) if time_type == "epoch_days" else value

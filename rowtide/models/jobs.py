@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.catalog import JOB
-from rowtide.frames import cached, local_frame, union_all
+from rowtide.frames import cached, first_per_key, local_frame, union_all
 from rowtide.functions.times import utc_hour_of_day
-from rowtide.operators.changes import LOG_ORDER, first_per_key, has_key, typed_changes
+from rowtide.operators.changes import LOG_ORDER, has_key, typed_changes
 from rowtide.storage.scratch import materialize
 
 _CATEGORIES = ("dag_id", "job_type", "executor_class", "hostname", "unixname")

@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.frames import all_present, named, packed
-from rowtide.functions.typed_text import read_as
+from rowtide.frames import all_present, first_per_key, packed
+from rowtide.functions.typed_text import read_as, read_member
 from rowtide.operators.envelopes import Fields, with_envelope
 from rowtide.specs import TableSpec
 
@@ -29,6 +29,7 @@ NO_FIELDS = ()
 LOG_ORDER_SCHEMA = (
     "log_file string, log_pos bigint, log_row bigint, record_partition int, record_offset bigint"
 )
+LONE_READ_SCHEMA = "lone_read struct<record_partition int, record_offset bigint>"
 
 
 def is_delete() -> Column:
@@ -49,15 +50,14 @@ def with_change(
     ``fields`` narrows the images as in :func:`with_envelope`; pass ``NO_FIELDS`` if their content
     doesn't matter. ``members`` names envelope members to decode besides those of every change.
     """
-    source = F.col("source")
     decoded = with_envelope(records, ("before", "after", "source", "op", *members), fields)
     placed = decoded.withColumns(
         {
-            "image": F.when(is_delete(), F.col("before")).otherwise(F.col("after")),
-            "log_file": source["file"],
-            "log_pos": read_as(source["pos"], "bigint"),
-            "log_row": read_as(source["row"], "bigint"),
-            "commit_time": read_as(source["ts_ms"], "epoch_millis"),
+            "image": F.expr("IF(op = 'd', before, after)"),
+            "log_file": read_member("source", "file", "text"),
+            "log_pos": read_member("source", "pos", "bigint"),
+            "log_row": read_member("source", "row", "bigint"),
+            "commit_time": read_member("source", "ts_ms", "epoch_millis"),
         }
     )
     is_complete = all_present(["op", "image", *POSITION, "commit_time"])
@@ -81,24 +81,6 @@ def has_key(spec: TableSpec) -> Column:
     return all_present(spec.key_columns)
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The first row of each key in the given order."""
-    return _one_per_key(rows, keys, order, F.min_by)
-
-
-def last_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str] = LOG_ORDER
-) -> DataFrame:
-    """The last row of each key, by default in log order."""
-    return _one_per_key(rows, keys, order, F.max_by)
-
-
-def _one_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick) -> DataFrame:
-    others = [column for column in rows.columns if column not in keys]
-    picked = rows.groupBy(*map(named, keys)).agg(pick(packed(others), packed(order)).alias("_row"))
-    return picked.select("*", "_row.*").select(*map(named, rows.columns))
-
-
 def lone_read() -> Column:
     """Tells keyless snapshot reads apart, which share a position; null for all other changes."""
     return F.when((F.col("op") == "r") & F.col("record_key").isNull(), packed(DELIVERY))

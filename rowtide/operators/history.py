@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.frames import named, packed, union_all
+from rowtide.frames import last_per_key, named, packed, union_all
 from rowtide.operators.changes import (
     CHANGE_COLUMNS,
     DELIVERY,
@@ -15,7 +15,6 @@ from rowtide.operators.changes import (
     distinct_changes,
     has_key,
     is_delete,
-    last_per_key,
     typed_changes,
 )
 from rowtide.operators.envelopes import key_text
@@ -159,7 +158,8 @@ def join_as_of(events: DataFrame, changes: DataFrame, spec: TableSpec, name: str
     such row. Both sides are merged into one sequence per key, so no pairs are ever formed.
     """
     row = F.when(~is_delete(), packed([*spec.value_columns, "commit_time"]))
-    versions = last_per_key(changes.where(has_key(spec)), [*spec.key_columns, *POSITION]).select(
+    keyed = changes.where(has_key(spec)).drop("topic", "record_key")
+    versions = last_per_key(keyed, [*spec.key_columns, *POSITION], DELIVERY).select(
         *map(named, spec.key_columns),
         *LOG_ORDER,
         F.struct(*POSITION, row.alias("row")).alias("version"),

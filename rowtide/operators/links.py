@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.frames import local_frame, named
+from rowtide.frames import last_per_key, local_frame, named
 from rowtide.functions.typed_text import read_as
 from rowtide.operators.changes import (
     LOG_ORDER,
@@ -14,7 +14,6 @@ from rowtide.operators.changes import (
     changes_of,
     has_key,
     is_delete,
-    last_per_key,
     typed_changes,
 )
 from rowtide.operators.envelopes import key_text
@@ -70,7 +69,7 @@ def orphans(records: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
         )
     )
     keyed = facts.where("record_key IS NOT NULL")
-    current = last_per_key(keyed, ["record_key", "topic"]).where(~is_delete())
+    current = last_per_key(keyed, ["record_key", "topic"], LOG_ORDER).where(~is_delete())
     parents = (
         current.unionByName(facts.where(is_delete()))
         .where("own_id IS NOT NULL")

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.frames import named, packed
+from rowtide.frames import last_per_key, named, packed
 from rowtide.functions.times import as_utc, utc_day
 from rowtide.operators.changes import (
     CHANGE_COLUMNS,
@@ -16,7 +16,6 @@ from rowtide.operators.changes import (
     distinct_changes,
     has_key,
     is_delete,
-    last_per_key,
     typed_changes,
 )
 from rowtide.operators.envelopes import image_json, key_text
@@ -26,7 +25,7 @@ from rowtide.specs import TableSpec
 def last_changes(changes: DataFrame, spec: TableSpec) -> DataFrame:
     """The last typed change of every row in log order, deletes included."""
     keyed = changes.where(has_key(spec)).drop("topic", "record_key")
-    return last_per_key(keyed, spec.key_columns)
+    return last_per_key(keyed, spec.key_columns, LOG_ORDER)
 
 
 def current_rows(changes: DataFrame, spec: TableSpec) -> DataFrame:

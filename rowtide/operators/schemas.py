@@ -5,10 +5,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowtide.frames import union_all
+from rowtide.frames import first_per_key, union_all
 from rowtide.functions.json_text import TEXT_MAP, member_kinds, parse_object
 from rowtide.functions.typed_text import TIME_TYPES, is_readable, read_as, read_instant
-from rowtide.operators.changes import DELIVERY, NO_FIELDS, changes_of, first_per_key, is_delete
+from rowtide.operators.changes import DELIVERY, NO_FIELDS, changes_of, is_delete
 from rowtide.operators.envelopes import image_json, value_text, with_envelope
 from rowtide.operators.routing import with_table_path
 from rowtide.specs import TableSpec, specs_frame

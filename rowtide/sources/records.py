@@ -22,7 +22,7 @@ from rowtide.frames import empty_frame
 from rowtide.functions.topics import partition_for
 from rowtide.operators.ordered import slice_starts
 from rowtide.storage.locations import Location
-from rowtide.storage.scratch import materialize, scratch_location
+from rowtide.storage.scratch import scratch_location, staged
 
 RECORD_SCHEMA = """record_key binary, record_value binary, topic string, record_partition int,
     record_offset bigint, record_time timestamp, time_type int"""
@@ -193,32 +193,31 @@ class RecordFolder:
         row's place in its file plus the size of earlier files, so no partition, however hot, has to
         pass through one task. One publisher may write to a folder at a time.
         """
-        spark = messages.sparkSession
         if "record_partition" not in messages.columns:
             partition = partition_for(_route(), self.partitions)
             messages = messages.withColumn("record_partition", partition)
         if not presorted:
             messages = messages.repartitionByRange("sequence")
         ordered = messages.withColumn("order", _publishing_order()).drop("sequence")
-        stage = scratch_location(spark, "publish")
-        staged = materialize(ordered.sortWithinPartitions(*_PARTITION, "order"), stage).selectExpr(
-            "*", "_metadata.file_name AS file", "_metadata.row_index AS place"
-        )
-        slices = staged.groupBy(*_PARTITION, "file").agg(
+        with staged(ordered.sortWithinPartitions(*_PARTITION, "order")) as files:
+            self.append(self._numbered(files))
+
+    def _numbered(self, files: DataFrame) -> DataFrame:
+        placed = files.selectExpr("*", "_metadata.file_name AS file", "_metadata.row_index AS place")
+        slices = placed.groupBy(*_PARTITION, "file").agg(
             F.count("*").alias("count"),
             F.min("place").alias("first_place"),
             F.min("order").alias("first_order"),
         )
         shifts = (
             slice_starts(slices, _PARTITION, "first_order")
-            .join(self._next_offsets(spark), _PARTITION, "left")
+            .join(self._next_offsets(files.sparkSession), _PARTITION, "left")
             .selectExpr(
                 *_PARTITION, "file", "coalesce(next_offset, 0) + slice_start - first_place AS shift"
             )
         )
-        numbered = staged.join(shifts, [*_PARTITION, "file"])
-        self.append(numbered.selectExpr("*", "place + shift AS record_offset", "0 AS time_type"))
-        stage.discard()
+        numbered = placed.join(shifts, [*_PARTITION, "file"])
+        return numbered.selectExpr("*", "place + shift AS record_offset", "0 AS time_type")
 
     def _next_offsets(self, spark: SparkSession) -> DataFrame:
         records = self._scan(spark) if Location(spark, self.path).exists() else no_records(spark)

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructField, StructType
 
 from rowtide.frames import local_frame, named
 from rowtide.functions.times import FOLDER_COLUMNS
-from rowtide.functions.typed_text import TIME_TYPES, as_instant, read_as, spark_type
+from rowtide.functions.typed_text import TIME_TYPES, as_instant, read_member, spark_type
 
 # Specs are settings that every task needs, so they are collected and broadcast. This bounds them.
 MAX_DECLARED_FIELDS = 1_000_000
@@ -82,10 +82,10 @@ class TableSpec:
             [StructField(self.column_of[f.name], spark_type(f.type)) for f in self.fields]
         )
 
-    def typed(self, image_column: str) -> list[Column]:
-        """One typed column per field of a row image; absent and unreadable values are null."""
-        image = F.col(image_column)
-        return [read_as(image[f.name], f.type).alias(self.column_of[f.name]) for f in self.fields]
+    def typed(self, image: str) -> list[Column]:
+        """One typed column per field of the named image; absent and unreadable values are null."""
+        values = (read_member(image, field.name, field.type) for field in self.fields)
+        return [value.alias(column) for value, column in zip(values, self.columns)]
 
     def folder_time(self) -> Column:
         """The instant that decides a typed row's folder; null if no time field is declared."""

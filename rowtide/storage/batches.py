@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from rowtide.frames import matching, named, not_matching
-from rowtide.operators.changes import first_per_key, last_per_key
+from rowtide.frames import last_per_key, matching, named, not_matching, packed, quoted
 from rowtide.storage.locations import Location
 
 # This many folders of one level are merged into one of the next, so both the number of folders and
@@ -80,40 +79,32 @@ class BatchTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is, or as it was before a batch that is still being applied."""
-        return self._visible(self._scan(self._live(before)))
+        commits = self._live(before)
+        return self._visible(self._scan(commits), commits)
 
     def batch(self, batch_id: int) -> DataFrame:
         """The rows that one batch brought."""
-        own = [commit for commit in self._commits() if commit.first == commit.last == batch_id]
-        return self._scan(own).select(*map(named, self.schema.names))
+        return self._scan(self._own(batch_id)).drop(_BATCH, _ZONE, _DELETED)
 
-    def lookup(self, wanted: DataFrame, on: Sequence[str], before: int | None = None) -> DataFrame:
-        """The rows that agree with a wanted row in the ``on`` columns, with null equal to null.
+    def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows that agree with a wanted row in all of its columns, with null equal to null.
 
         Those columns must determine a row's zone, and be part of the key if the table has one.
+        The wanted rows should be distinct.
         """
         commits = self._live(before)
-        rows = self._scan(commits)
-        if not commits:
-            return self._visible(rows)
-        if self._zone is not None and self._size(commits) > _PRUNE_ABOVE_BYTES:
-            zones = wanted.select(self._zone).distinct().take(_MAX_LISTED_ZONES + 1)
-            if len(zones) <= _MAX_LISTED_ZONES:
-                rows = rows.where(F.col(_ZONE).isin([zone for (zone,) in zones]))
-        return self._visible(matching(rows, wanted, on))
+        return self._visible(self._search(commits, wanted), commits)
 
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Commit a batch unless it is committed already, and return its rows as stored."""
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Commit a batch, unless it is committed already."""
         if batch_id >= self.next_batch_id():
             self._merge_small_folders()
             self._commit(_stamped(rows, batch_id), batch_id, batch_id, 0)
-        return self.batch(batch_id)
 
-    def append_unseen(self, distinct_rows: DataFrame, batch_id: int) -> DataFrame:
-        """Commit those of the rows that no earlier batch brought, and return them."""
-        columns = self.schema.names
-        known = self.lookup(distinct_rows, columns, before=batch_id)
-        return self.append(not_matching(distinct_rows, known, columns), batch_id)
+    def append_unseen(self, distinct_rows: DataFrame, batch_id: int) -> None:
+        """Commit those of the rows that no earlier batch brought."""
+        known = self.lookup(distinct_rows, before=batch_id)
+        self.append(not_matching(distinct_rows, known), batch_id)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Commit rows in place of the whole table, which stays readable until then."""
@@ -130,6 +121,9 @@ class BatchTable:
         names = (self.location / "_commits").names()
         return [_Commit(*map(int, name.split("-")[:3]), name) for name in names]
 
+    def _own(self, batch_id: int) -> list[_Commit]:
+        return [commit for commit in self._commits() if commit.first == commit.last == batch_id]
+
     def _live(self, before: int | None = None) -> list[_Commit]:
         """The fewest folders that cover all batches, oldest first."""
         live: list[_Commit] = []
@@ -153,14 +147,22 @@ class BatchTable:
         # The limit lets the optimizer drop joins against a table that is still empty.
         return rows if commits else rows.limit(0)
 
+    def _search(self, commits: list[_Commit], wanted: DataFrame) -> DataFrame:
+        rows = self._scan(commits)
+        if self._zone is not None and self._size(commits) > _PRUNE_ABOVE_BYTES:
+            zones = wanted.select(self._zone).distinct().take(_MAX_LISTED_ZONES + 1)
+            if len(zones) <= _MAX_LISTED_ZONES:
+                rows = rows.where(F.col(_ZONE).isin([zone for (zone,) in zones]))
+        return matching(rows, wanted)
+
     def _gains_from_merging(self, commits: list[_Commit]) -> bool:
         return self._size(commits) < _MERGE_BELOW_BYTES
 
     def _reduced(self, stored: DataFrame) -> DataFrame:
         return stored
 
-    def _visible(self, stored: DataFrame) -> DataFrame:
-        return stored.drop(_BATCH, _ZONE)
+    def _visible(self, stored: DataFrame, commits: list[_Commit]) -> DataFrame:
+        return stored.drop(_BATCH, _ZONE, _DELETED)
 
     def _commit(self, rows: DataFrame, first: int, last: int, level: int) -> None:
         if self._zone is not None:
@@ -183,8 +185,7 @@ class KeyedTable(BatchTable):
 
     A batch holds at most one row per key and costs only its own size; the versions of a key are
     resolved when they are read or merged. The last version by ``order`` counts, by default that of
-    the newest batch, or the first if ``keep_first`` is set. Deletions are remembered, so a version
-    that arrives late can't revive a row.
+    the newest batch. Deletions are remembered, so a version that arrives late can't revive a row.
     """
 
     def __init__(
@@ -194,36 +195,49 @@ class KeyedTable(BatchTable):
         schema: StructType | str,
         keys: Sequence[str],
         order: Sequence[str] = (_BATCH,),
-        keep_first: bool = False,
         zone: Column | None = None,
     ):
         super().__init__(spark, path, schema, zone)
         self.keys = list(keys)
         self._order = order
-        self._pick = first_per_key if keep_first else last_per_key
 
-    def append(self, rows: DataFrame, batch_id: int, deletes: Column | None = None) -> DataFrame:
+    def append(self, rows: DataFrame, batch_id: int, deletes: Column | None = None) -> None:
         """Commit a batch in which the rows that meet ``deletes`` remove their key."""
-        marked = rows.withColumn(_DELETED, F.lit(False) if deletes is None else deletes)
-        return super().append(marked, batch_id)
+        kept = [quoted(name) for name in self.schema.names if name in rows.columns]
+        is_deleted = F.lit(False) if deletes is None else deletes.eqNullSafe(True)
+        super().append(rows.select(*kept, is_deleted.alias(_DELETED)), batch_id)
 
     def revise(self, old: DataFrame, new: DataFrame, batch_id: int) -> None:
         """Commit what it takes to turn some stored rows into their new form, and no more."""
-        sides = old.withColumn("_is_new", F.lit(False)).unionByName(
-            new.withColumn("_is_new", F.lit(True))
+        row, keys = packed(self.schema.names), [*map(named, self.keys)]
+        sides = old.select(*keys, row.alias("_old")).unionByName(
+            new.select(*keys, row.alias("_new")), allowMissingColumns=True
         )
         differing = (
-            sides.groupBy(*map(named, self.schema.names))
-            .agg(F.count("*").alias("_sides"), F.bool_or("_is_new").alias("_is_new"))
-            .where("_sides = 1")
+            sides.groupBy(*keys)
+            .agg(F.max("_old").alias("_old"), F.max("_new").alias("_new"))
+            .where("NOT _old <=> _new")
+            .selectExpr("inline(array(coalesce(_new, _old)))", "_new IS NULL AS _is_gone")
+        )
+        self.append(differing, batch_id, deletes=F.col("_is_gone"))
+
+    def effects(self, batch_id: int) -> DataFrame:
+        """The keys that a batch touched, each with its ``old`` and ``new`` row or null for none."""
+        touched = self.batch(batch_id).select(*map(named, self.keys))
+        row = F.when(~F.col(_DELETED), packed(self.schema.names))
+        order = packed(self._order)
+        return (
+            self._search(self._live(batch_id) + self._own(batch_id), touched)
+            .groupBy(*map(named, self.keys))
+            .agg(
+                F.max_by(row, F.when(F.col(_BATCH) < batch_id, order)).alias("old"),
+                F.max_by(row, order).alias("new"),
+            )
         )
-        outcome = last_per_key(differing, self.keys, ["_is_new"])
-        stored = outcome.withColumn(_DELETED, ~F.col("_is_new")).drop("_sides", "_is_new")
-        super().append(stored, batch_id)
 
     def versions(self, before: int | None = None) -> DataFrame:
         """Every stored version, unresolved: a shuffle-free superset of the table's rows."""
-        return self._scan(self._live(before)).select(*map(named, self.schema.names))
+        return self._scan(self._live(before)).drop(_BATCH, _ZONE, _DELETED)
 
     def _stored_schema(self) -> StructType:
         return super()._stored_schema().add(_DELETED, BooleanType())
@@ -232,7 +246,8 @@ class KeyedTable(BatchTable):
         return True
 
     def _reduced(self, stored: DataFrame) -> DataFrame:
-        return self._pick(stored.drop(_ZONE), self.keys, self._order)
+        return last_per_key(stored.drop(_ZONE), self.keys, self._order)
 
-    def _visible(self, stored: DataFrame) -> DataFrame:
-        return self._reduced(stored).where(f"{_DELETED} IS NOT true").drop(_BATCH, _DELETED)
+    def _visible(self, stored: DataFrame, commits: list[_Commit]) -> DataFrame:
+        resolved = self._reduced(stored) if len(commits) > 1 else stored
+        return super()._visible(resolved.where(~F.col(_DELETED)), commits)

@@ -1,17 +1,18 @@
 """A stored copy of a source table that is kept current by merging its changes."""
 
-from datetime import UTC, datetime, time, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
-from rowtide.frames import named
+from rowtide.frames import last_per_key, named
 from rowtide.functions.times import as_utc, utc_day
-from rowtide.operators.changes import LOG_ORDER, LOG_ORDER_SCHEMA, is_delete, typed_changes
+from rowtide.operators.changes import LOG_ORDER, LOG_ORDER_SCHEMA, changes_of, has_key, is_delete
 from rowtide.operators.replicas import last_changes
 from rowtide.specs import TableSpec
 from rowtide.storage.batches import KeyedTable
+from rowtide.storage.scratch import staged
 
 _IDS_PER_ZONE_BITS = 20
 
@@ -44,17 +45,25 @@ class Replica(KeyedTable):
         """Start an empty replica from a dump. Its rows have no op, and any change outranks them."""
         self.append(dump.select(*map(named, self.spec.columns)), 0)
 
-    def merge(self, changes: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Apply typed changes as one atomic batch, and return the last change of each row."""
-        latest = last_changes(changes, self.spec).select(*map(named, self.schema.names))
+    def merge(self, changes: DataFrame, batch_id: int | None = None) -> None:
+        """Apply typed changes as one atomic batch."""
         batch_id = self.next_batch_id() if batch_id is None else batch_id
-        return self.append(latest, batch_id, deletes=is_delete())
+        self.append(last_changes(changes, self.spec), batch_id, deletes=is_delete())
 
     def merge_daily(self, records: DataFrame, committed_since: datetime) -> None:
-        """Merge the changes committed since a moment, in one load per UTC day of their arrival."""
-        arrival = F.col("record_time")
-        days = records.select(utc_day(arrival)).distinct().collect()
-        for start in sorted(datetime.combine(day, time(), UTC) for (day,) in days):
-            load = records.where((arrival >= start) & (arrival < start + timedelta(days=1)))
-            changes = typed_changes(load, self.spec)
-            self.merge(changes.where(F.col("commit_time") >= as_utc(committed_since)))
+        """Merge the changes committed since a moment, in one load per UTC day of their arrival.
+
+        The records are parsed once, into each row's last change per day, and not once per load.
+        """
+        spec = self.spec
+        day = utc_day(F.col("record_time")).alias("_day")
+        changes = (
+            changes_of(records, spec.fields)
+            .where(F.col("commit_time") >= as_utc(committed_since))
+            .select(day, "op", *LOG_ORDER, *spec.typed("image"))
+        )
+        latest = last_per_key(changes.where(has_key(spec)), [*self.keys, "_day"], LOG_ORDER)
+        with staged(latest.hint("rebalance", "_day").sortWithinPartitions("_day")) as loads:
+            for (arrival,) in sorted(loads.select("_day").distinct().collect()):
+                load = loads.where(F.col("_day") == arrival)
+                self.append(load, self.next_batch_id(), deletes=is_delete())

@@ -2,6 +2,8 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,6 +38,16 @@ def materialize(frame: DataFrame, location: Location | None = None) -> DataFrame
     return spark.read.schema(frame.schema).parquet(path)
 
 
+@contextmanager
+def staged(frame: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` a frame for the length of a block."""
+    location = scratch_location(frame.sparkSession, "stage")
+    try:
+        yield materialize(frame, location)
+    finally:
+        location.discard()
+
+
 class IterationState:
     """Materializes the successive states of a loop and keeps only the latest on disk."""
 

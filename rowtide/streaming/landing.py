@@ -21,7 +21,7 @@ from rowtide.operators.envelopes import after_rows, in_hour_folders
 from rowtide.operators.routing import drop_tombstones
 from rowtide.sources.records import RECORD_COLUMNS, RECORD_SCHEMA, no_records
 from rowtide.specs import TableSpec
-from rowtide.storage.hourly import HourlyTable, by_folder
+from rowtide.storage.hourly import WRITE_SETTINGS, HourlyTable, by_folder
 from rowtide.storage.locations import topic_folder, topics_under
 from rowtide.streaming.runner import StreamJob, Target
 
@@ -44,6 +44,8 @@ class TopicLanding(StreamJob):
     can be compacted, purged and backfilled in place while the job is stopped.
     """
 
+    SETTINGS = WRITE_SETTINGS
+
     def __init__(
         self,
         spark: SparkSession,
@@ -85,6 +87,8 @@ class DeclaredLanding(StreamJob):
     of tables without a spec are skipped.
     """
 
+    SETTINGS = WRITE_SETTINGS
+
     def __init__(self, spark: SparkSession, target: Target, specs: Iterable[TableSpec]):
         super().__init__(spark, target)
         self._specs = {spec.path: spec for spec in specs}
@@ -158,6 +162,8 @@ class ValidatedLanding(StreamJob):
     each record is parsed once, and a batch is committed to both tables or to neither.
     """
 
+    SETTINGS = WRITE_SETTINGS
+
     def __init__(self, spark: SparkSession, target: Target, topic: str, spec: TableSpec):
         super().__init__(spark, target)
         self._spec = spec

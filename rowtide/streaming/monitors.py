@@ -96,10 +96,10 @@ class FailureWindows(MergeJob):
         )
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        former, current = self._ledger.record(batch, batch_id)
+        added, displaced = self._ledger.record(batch, batch_id)
         effect = (
-            former.withColumn("sign", F.lit(-1))
-            .unionByName(current.withColumn("sign", F.lit(1)))
+            added.withColumn("sign", F.lit(1))
+            .unionByName(displaced.withColumn("sign", F.lit(-1)))
             .where("has_failed IS NOT NULL")
             .groupBy("hostname", F.window("commit_time", self._length, self._slide))
             .agg(
@@ -110,7 +110,7 @@ class FailureWindows(MergeJob):
             .drop("window")
         )
         with cached(effect):
-            stored = self._windows.lookup(effect, self._windows.keys, before=batch_id)
+            stored = self._windows.lookup(effect[self._windows.keys], before=batch_id)
             totals = stored.unionByName(effect).groupBy(*self._windows.keys)
             sums = (F.sum(name).alias(name) for name in ("finish_count", "failed_count"))
             self._windows.append(totals.agg(*sums), batch_id)
@@ -154,10 +154,11 @@ class HeartbeatSessions(MergeJob):
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         heard = batch.dropna().groupBy("id", "beat").agg(F.bool_or("saw_end").alias("saw_end"))
         with cached(heard):
-            unseen = self._beats.append_unseen(heard.select("id", "beat"), batch_id)
+            self._beats.append_unseen(heard.select("id", "beat"), batch_id)
+            unseen = self._beats.batch(batch_id)
             # A heartbeat that was counted before can still bring the news that the job has ended.
             news = union_all([unseen.withColumn("is_new", F.lit(True)), heard.where("saw_end")])
-            stored = self._sessions.lookup(news, ["id"], before=batch_id)
+            stored = self._sessions.lookup(news.select("id").distinct(), before=batch_id)
             merged = self._joined(stored.unionByName(self._pieces(news)))
             self._sessions.revise(stored, merged, batch_id)
 

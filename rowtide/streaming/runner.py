@@ -8,15 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from rowtide.frames import session_settings
-from rowtide.storage.hourly import WRITE_SETTINGS
 from rowtide.storage.locations import Location, use_storage
 
-# A stream copies the session's settings when it starts, so these last only as long as it does.
-_STREAM_SETTINGS = {
-    **WRITE_SETTINGS,
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-}
-
 
 @dataclass(frozen=True)
 class Target:
@@ -38,6 +31,9 @@ class Target:
 class StreamJob(ABC):
     """A job that consumes a stream of records. Build it anew to read its output or to resume."""
 
+    # A stream copies the session's settings when it starts, so these last only as long as it does.
+    SETTINGS: Mapping[str, str] = {}
+
     def __init__(self, spark: SparkSession, target: Target):
         use_storage(spark, target.storage)
         self.spark = spark
@@ -64,7 +60,7 @@ class StreamJob(ABC):
             writer = writer.trigger(availableNow=True)
         elif self.target.interval:
             writer = writer.trigger(processingTime=self.target.interval)
-        with session_settings(self.spark, _STREAM_SETTINGS):
+        with session_settings(self.spark, self.SETTINGS):
             return writer.start()
 
     def run(self, records: DataFrame) -> None:
@@ -108,6 +104,7 @@ class MergeJob(StreamJob):
     tables as they were before it, so a crash between two commits is harmless.
     """
 
+    SETTINGS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
     # The topics of a job that is tied to certain tables.
     TOPICS: tuple[str, ...] = ()
 

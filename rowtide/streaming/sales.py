@@ -11,8 +11,11 @@ from rowtide.functions.times import HOUR_SECONDS, period_number
 from rowtide.operators.changes import CHANGE_COLUMNS, changes_of, typed_changes
 from rowtide.storage.batches import BatchTable, KeyedTable
 from rowtide.storage.replica import Replica, id_zone
+from rowtide.storage.scratch import staged
 from rowtide.streaming.runner import MergeJob, Target
 
+_ORDER_TOTAL = "CAST(coalesce(sum(quantity * unit_price), 0) AS DECIMAL(38,2))"
+
 
 class OrderTotals(MergeJob):
     """Keeps one row per current order, with its customer's country and the sum of its lines.
@@ -50,42 +53,27 @@ class OrderTotals(MergeJob):
 
         with cached(batch):
             run_together(batch.sparkSession, [partial(merge, table) for table in self._replicas])
-        with cached(self._affected_orders(batch_id)) as affected:
-            totals = affected.join(self._totals(affected), "order_id", "left")
-            self._view.append(totals, batch_id, deletes=F.col("line_count").isNull())
+        with staged(self._affected_orders(batch_id)) as affected:
+            self._view.append(self._totals(affected), batch_id, deletes=F.col("op").isNull())
 
     def _affected_orders(self, batch_id: int) -> DataFrame:
         orders, lines, customers = self._replicas
-        touched = customers.batch(batch_id)
-        countries = union_all(
-            customers.lookup(touched, customers.keys, before) for before in (batch_id, batch_id + 1)
-        )
-        moved = countries.groupBy("customer_number", "country").count().where("count = 1")
-        of_moved = matching(orders.versions(before=batch_id), moved, customers.keys)
+        moved = customers.effects(batch_id).where("NOT old.country <=> new.country")
+        of_moved = matching(orders.versions(before=batch_id), moved[customers.keys])
         causes = (orders.batch(batch_id), lines.batch(batch_id), of_moved)
         return union_all(cause.select("order_id") for cause in causes).distinct()
 
     def _totals(self, affected: DataFrame) -> DataFrame:
+        """The view's rows for some orders; ``op`` is null for those that don't exist."""
         orders, lines, customers = self._replicas
-        current = orders.lookup(affected, ["order_id"]).select(*orders.spec.columns)
-        countries = customers.lookup(current, customers.keys).select(*customers.spec.columns)
+        current = orders.lookup(affected)
+        countries = customers.lookup(current[customers.keys].distinct())[customers.spec.columns]
         sums = (
-            lines.lookup(affected, ["order_id"])
+            union_all([affected, lines.lookup(affected)])
             .groupBy("order_id")
-            .agg(F.count("*").alias("lines"), F.expr("sum(quantity * unit_price)").alias("total"))
-        )
-        return (
-            current.join(sums, "order_id", "left")
-            .join(countries, "customer_number", "left")
-            .selectExpr(
-                "order_id",
-                "status",
-                "customer_number",
-                "country",
-                "coalesce(lines, 0) AS line_count",
-                "CAST(coalesce(total, 0) AS DECIMAL(38,2)) AS order_total",
-            )
+            .agg(F.count("line_no").alias("line_count"), F.expr(_ORDER_TOTAL).alias("order_total"))
         )
+        return sums.join(current, "order_id", "left").join(countries, "customer_number", "left")
 
     def read(self) -> DataFrame:
         """The view as of the last batch."""
@@ -129,8 +117,8 @@ class OrderPayments(MergeJob):
         with cached(batch):
             run_together(batch.sparkSession, [partial(keep_new, *side) for side in sides])
         orders, payments = self._orders.batch(batch_id), self._payments.batch(batch_id)
-        all_payments = self._payments.lookup(orders, ["order_id"])
-        earlier_orders = self._orders.lookup(payments, ["order_id"], before=batch_id)
+        all_payments = self._payments.lookup(orders.select("order_id").distinct())
+        earlier_orders = self._orders.lookup(payments.select("order_id").distinct(), batch_id)
         found = self._match(orders, all_payments).unionByName(self._match(earlier_orders, payments))
         self.matches.append(found, batch_id)
 

@@ -4,17 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowtide.frames import cached, named, not_matching
+from rowtide.frames import cached, first_per_key, named, not_matching, packed, union_all
 from rowtide.functions.json_text import map_of_first
 from rowtide.functions.times import utc_hour
 from rowtide.operators.changes import (
     COPY_IDENTITY,
     DELIVERY,
-    LOG_ORDER,
     LOG_ORDER_SCHEMA,
+    LONE_READ_SCHEMA,
     POSITION,
     changes_of,
-    first_per_key,
     has_key,
     is_delete,
     lone_read,
@@ -110,30 +109,38 @@ class GrowingLanding(MergeJob):
         return self._rows.read()
 
 
-class CopyLedger(KeyedTable):
-    """Remembers the first copy of every change, whatever the order in which copies arrive."""
+class CopyLedger:
+    """Remembers the first copy of every change, whatever the order in which copies arrive.
+
+    ``payload`` lists the columns that are kept besides ``CHANGE_COLUMNS``.
+    """
 
     def __init__(self, spark: SparkSession, path: str, payload: StructType):
-        header = StructType.fromDDL(
-            f"""topic string, record_key binary, op string, commit_time timestamp,
-                {LOG_ORDER_SCHEMA}, lone_read struct<record_partition int, record_offset bigint>"""
-        )
-        super().__init__(
-            spark,
-            path,
-            StructType([*header, *payload]),
-            keys=(*COPY_IDENTITY, "lone_read"),
-            order=DELIVERY,
-            keep_first=True,
-            zone=F.col("log_file"),
-        )
+        header = StructType.fromDDL(f"op string, commit_time timestamp, {LOG_ORDER_SCHEMA}")
+        identity = StructType.fromDDL(f"topic string, record_key binary, {LONE_READ_SCHEMA}")
+        self.entry = StructType([*payload, *header])
+        schema = StructType([*self.entry, *identity]).add("_displaced", self.entry)
+        keys = (*COPY_IDENTITY, "lone_read")
+        self._copies = KeyedTable(spark, path, schema, keys, zone=F.col("log_file"))
 
     def record(self, changes: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """Store a batch, and return the copies that counted for its changes before and after it."""
-        firsts = first_per_key(changes.withColumn("lone_read", lone_read()), self.keys, DELIVERY)
-        arrivals = self.append(firsts, batch_id)
-        before = self.lookup(arrivals, self.keys, before=batch_id)
-        return before, first_per_key(arrivals.unionByName(before), self.keys, DELIVERY)
+        """Store a batch. Returns the entries that count from now on, and those that they displace.
+
+        An entry is displaced when a copy from earlier in the log arrives after it.
+        """
+        copies, entry = self._copies, packed(self.entry.names)
+        firsts = first_per_key(changes.withColumn("lone_read", lone_read()), copies.keys, DELIVERY)
+        with cached(firsts):
+            known = copies.lookup(firsts.select(*copies.keys), before=batch_id)
+            rivals = known.select(packed(copies.keys).alias("_identity"), entry.alias("_displaced"))
+            rival_delivery = F.struct(*(F.col("_displaced")[name].alias(name) for name in DELIVERY))
+            winners = firsts.join(rivals, packed(copies.keys) == F.col("_identity"), "left").where(
+                F.col("_displaced").isNull() | (packed(DELIVERY) < rival_delivery)
+            )
+            copies.append(winners, batch_id)
+        stored = copies.batch(batch_id)
+        displaced = stored.where("_displaced IS NOT NULL").select("_displaced.*")
+        return stored.select(*map(named, self.entry.names)), displaced
 
 
 class LiveHistory(MergeJob):
@@ -147,14 +154,11 @@ class LiveHistory(MergeJob):
         super().__init__(spark, target)
         self._spec = spec
         self._ledger = CopyLedger(spark, self.table_path("copies"), spec.schema)
-        placing = StructType.fromDDL(
-            f"""op string, {LOG_ORDER_SCHEMA}, commit_time timestamp, valid_to timestamp,
-                version_no int"""
-        )
+        validity = StructType.fromDDL("valid_to timestamp, version_no int")
         self._versions = KeyedTable(
             spark,
             self.table_path("versions"),
-            StructType([*spec.schema, *placing]),
+            StructType([*self._ledger.entry, *validity]),
             keys=(*spec.key_columns, *DELIVERY),
             zone=key_zone(spec),
         )
@@ -164,13 +168,17 @@ class LiveHistory(MergeJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         keys = self._spec.key_columns
-        entry = [*map(named, self._spec.columns), "op", *LOG_ORDER, "commit_time"]
-        former, current = self._ledger.record(batch, batch_id)
-        touched = former.unionByName(current).where(has_key(self._spec))
-        with cached(self._versions.lookup(touched, keys, before=batch_id)) as stored:
-            unaffected = not_matching(stored, former, DELIVERY).select(*entry)
-            timeline = unaffected.unionByName(current.where(has_key(self._spec)).select(*entry))
-            self._versions.revise(stored, with_validity(timeline, keys), batch_id)
+        added, displaced = (
+            entries.where(has_key(self._spec)) for entries in self._ledger.record(batch, batch_id)
+        )
+        touched = added.unionByName(displaced).select(*map(named, keys)).distinct()
+        stored = self._versions.lookup(touched, before=batch_id)
+        validity = packed(["valid_to", "version_no"])
+        kept = not_matching(stored, displaced.select(*DELIVERY)).withColumn("_stored", validity)
+        renewed = with_validity(union_all([kept, added]), keys)
+        differing = renewed.where(~validity.eqNullSafe(F.col("_stored")))
+        revisions = union_all([differing, displaced.withColumn("_is_gone", F.lit(True))])
+        self._versions.append(revisions, batch_id, deletes=F.col("_is_gone"))
 
     def read(self) -> DataFrame:
         """Every version with ``valid_from``, ``valid_to`` and ``is_current``."""

@@ -3,21 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.frames import cached, not_matching, run_together, union_all
+from rowtide.frames import cached, first_per_key, not_matching, union_all
 from rowtide.functions.json_text import parse_object
 from rowtide.functions.typed_text import read_as
 from rowtide.operators.changes import (
     COPY_IDENTITY,
     DELIVERY,
+    LONE_READ_SCHEMA,
     NO_FIELDS,
     POSITION,
     changes_of,
-    first_per_key,
     lone_read,
 )
 from rowtide.operators.envelopes import value_text
 from rowtide.sources.records import RECORD_COLUMNS, RECORD_SCHEMA
 from rowtide.storage.batches import BatchTable, KeyedTable
+from rowtide.storage.scratch import staged
 from rowtide.streaming.runner import MergeJob, Target
 
 _PLACE = ("txn_id", "txn_order")
@@ -50,7 +51,7 @@ class TransactionGate(MergeJob):
             spark,
             self.table_path("seen"),
             f"""{placed_record}, op string, log_file string, log_pos bigint, log_row bigint,
-                lone_read struct<record_partition int, record_offset bigint>""",
+                {LONE_READ_SCHEMA}""",
             keys=_IDENTITY,
             zone=zone,
         )
@@ -84,37 +85,23 @@ class TransactionGate(MergeJob):
         return union_all([changes, markers]).where("txn_id IS NOT NULL")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch), cached(self._changes_so_far(batch, batch_id)) as changes:
-            markers = batch.where("topic IS NULL").select("txn_id", "expected_count")
-            earlier = self._progress.lookup(batch, ["txn_id"], before=batch_id)[markers.columns]
-            evidence = union_all([changes.select(*_PLACE, "topic"), markers, earlier])
-            progress = self._progress.append(_tally(evidence), batch_id)
-
-            waiting = changes.where("record_value IS NOT NULL").join(
-                progress.selectExpr("txn_id", "status = 'complete' AS is_released"), "txn_id"
-            )
-            release = waiting.where("is_released").select(*self.released.schema.names)
-            remembered = (
-                waiting.where("is_new OR is_released")
-                .withColumn("record_value", F.expr("IF(is_released, NULL, record_value)"))
-                .select(*self._seen.schema.names)
-            )
-            run_together(
-                batch.sparkSession,
-                [
-                    lambda: self.released.append(release, batch_id),
-                    lambda: self._seen.append(remembered, batch_id),
-                ],
-            )
-
-    def _changes_so_far(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """All distinct changes of the transactions that the batch touches."""
-        stored = self._seen.lookup(batch, ["txn_id"], before=batch_id)
-        arrivals = first_per_key(
-            batch.where("topic IS NOT NULL").drop("expected_count"), _IDENTITY, DELIVERY
-        )
-        unseen = not_matching(arrivals, stored, _IDENTITY).withColumn("is_new", F.lit(True))
-        return unseen.unionByName(stored.withColumn("is_new", F.lit(False)))
+        distinct = first_per_key(batch, (*_IDENTITY, "expected_count"), DELIVERY)
+        with staged(distinct) as arrivals:
+            touched = arrivals.select("txn_id").distinct()
+            stored = self._seen.lookup(touched, before=batch_id)
+            announced = self._progress.lookup(touched, before=batch_id)
+            self._progress.append(_tally(union_all([arrivals, stored, announced])), batch_id)
+            unseen = not_matching(arrivals.where("op IS NOT NULL"), stored.select(*_IDENTITY))
+            self._release(unseen, stored.where("record_value IS NOT NULL"), batch_id)
+
+    def _release(self, unseen: DataFrame, held: DataFrame, batch_id: int) -> None:
+        """Pass on the waiting changes of complete transactions, and remember the new ones."""
+        verdicts = self._progress.batch(batch_id).selectExpr("txn_id", "status = 'complete' AS goes")
+        waiting = union_all([unseen.withColumn("is_new", F.lit(True)), held])
+        with cached(waiting.join(verdicts, "txn_id").where("is_new OR goes")) as moved:
+            self.released.append(moved.where("goes")[self.released.schema.names], batch_id)
+            kept_value = F.expr("IF(goes, NULL, record_value)")
+            self._seen.append(moved.withColumn("record_value", kept_value), batch_id)
 
     def held(self) -> DataFrame:
         """The changes that are still waiting for the rest of their transaction."""

@@ -24,7 +24,8 @@ def test_a_batch_is_committed_once(spark, tmp_path):
     assert rows_of(table.read()) == []
     table.append(rows(spark, (1, 1)), 0)
     files = data_files(tmp_path)
-    assert rows_of(table.append(rows(spark, (2, 2)), 0)) == [(1, 1)]
+    table.append(rows(spark, (2, 2)), 0)
+    assert rows_of(table.read()) == rows_of(table.batch(0)) == [(1, 1)]
     assert data_files(tmp_path) == files
 
 
@@ -51,6 +52,8 @@ def test_merged_folders_still_remember_deletions(spark, tmp_path):
     assert len(table.superseded_folders()) == 8
     assert_same_rows(table.read(), [(2, 5), (3, 9)])
     assert_same_rows(table.read(before=9), [(2, 5), (3, 8)])
+    effects = table.effects(9).select("id", "old.version", F.col("new.version").alias("now"))
+    assert_same_rows(effects, [(1, None, None), (2, 5, 5), (3, 8, 9)])
 
 
 def test_a_revision_writes_only_what_differs(spark, tmp_path):
@@ -65,7 +68,7 @@ def test_a_lookup_in_a_large_table_pushes_its_zones_to_the_scan(spark, tmp_path,
     monkeypatch.setattr(batches, "_PRUNE_ABOVE_BYTES", 0)
     table = BatchTable(spark, str(tmp_path), SCHEMA, zone=F.expr("id div 100"))
     table.append(spark.range(1000).selectExpr("nullif(id, 0) AS id", "id AS version"), 0)
-    found = table.lookup(rows(spark, (5, 0), (990, 0), (None, 0), (-1, 0)), ["id"])
+    found = table.lookup(rows(spark, (5, 0), (990, 0), (None, 0), (-1, 0)).select("id"))
     assert "PushedFilters: [In(_rowtide_zone" in found._jdf.queryExecution().executedPlan().toString()
     assert_same_rows(found, [(5, 5), (990, 990), (None, 0)])
 
