@@ -1,3 +1,3 @@
-"""Change data capture on Spark: publish row changes, land them, replicate tables and audit feeds."""
+"""Change data capture on Spark: publish, land, replicate and audit row changes."""
 
 __version__ = "0.1.0"

@@ -30,11 +30,13 @@ _MARKED_NUMBER = rf'\A{_MARK}([-+.\deE]++)\z|"{_MARK}([-+.\deE]++)"'
 _PRINTED_DOUBLE = r"(?s)\A(?:-?\d++\.|[\[{].*?\.\d++[E,\]}])"
 _UNQUOTED_FRACTION = r"[.eE][-+]?\d++\s*+[,\]}]"
 _NAME_OR_STRING = rf'"(?:({_STRING_BODY})(?=":)|{_STRING_BODY})"'
+_SHORT_NUMBER_AFTER_NAME = r'(?<=[^\\{,]":)-?\d{1,18}+(?:(\.)\d++)?(?!\d)'
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once, however often and in whichever branches ``body`` uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+    # A fold over nothing binds its start value without the deep copy that ``transform`` makes.
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: body(bound))
 
 
 def utf8_text(data: Column) -> Column:
@@ -67,7 +69,7 @@ def may_have_lost_digits(values: Column, text: Column) -> Column:
     Searching the whole text costs about half a parse, so the few values are looked at first.
     """
     looks_printed = F.exists(values, lambda v: v.contains(".") & v.rlike(_PRINTED_DOUBLE))
-    return looks_printed & text.rlike(_UNQUOTED_FRACTION)
+    return F.when(looks_printed, text.rlike(_UNQUOTED_FRACTION)).otherwise(False)
 
 
 def protect_numbers(text: Column) -> Column:
@@ -86,12 +88,21 @@ def object_at(text: Column, path: str) -> Column:
     exact = let(F.get_json_object(protect_numbers(text), path), restore_numbers)
     return let(
         F.get_json_object(text, path),
-        lambda quick: F.when(quick.rlike(_PRINTED_DOUBLE), exact).otherwise(quick),
+        lambda quick: F.when(quick.rlike(_UNQUOTED_FRACTION), exact).otherwise(quick),
     )
 
 
-def member_kinds(compact_object: Column) -> Column:
-    """Map each member to string, boolean, bigint, double, struct or array; JSON null gives null."""
+def outline(compact_object: Column) -> Column:
+    """An object with its strings emptied and its numbers made alike, leaving names and kinds.
+
+    Rows of one table have few different outlines. Numbers that may exceed 64 bits are kept.
+    """
+    without_strings = F.regexp_replace(compact_object, _NAME_OR_STRING, '"$1"')
+    return F.regexp_replace(without_strings, _SHORT_NUMBER_AFTER_NAME, r"1$1\0")
+
+
+def member_kinds(object_outline: Column) -> Column:
+    """Map the members of an :func:`outline` to string, boolean, bigint, double, struct or array."""
 
     def kind(_: Column, value: Column) -> Column:
         return (
@@ -103,19 +114,4 @@ def member_kinds(compact_object: Column) -> Column:
             .when(value.isNotNull(), "double")
         )
 
-    # With every string value emptied, the text that is left of a member tells its kind.
-    without_strings = F.regexp_replace(compact_object, _NAME_OR_STRING, '"$1"')
-    return F.transform_values(F.from_json(without_strings, TEXT_MAP), kind)
-
-
-def map_of_first(names: Column, values: Column) -> Column:
-    """Pair names with values, skipping null names and keeping the first of a repeated one."""
-
-    def pair(all_names: Column) -> Column:
-        kept = F.array_distinct(F.filter(all_names, lambda name: name.isNotNull()))
-        firsts = F.transform(
-            kept, lambda name: F.element_at(values, F.array_position(all_names, name).cast("int"))
-        )
-        return F.map_from_arrays(kept, firsts)
-
-    return let(names, pair)
+    return F.transform_values(F.from_json(object_outline, TEXT_MAP), kind)

@@ -166,8 +166,9 @@ def as_settings(fields: DataFrame) -> DataFrame:
         entry = F.when(F.col(place).isNotNull(), F.struct(place, value.alias("value")))
         return F.sort_array(F.collect_list(entry))["value"]
 
+    declaration = F.struct("field_name", "field_type", "refers_to")
     return fields.groupBy("table_path").agg(
         in_order("key_no", F.col("field_name")).alias("key_columns"),
         F.expr("max(field_name) FILTER (WHERE is_time_column)").alias("time_column"),
-        in_order("field_no", F.struct("field_name", "field_type", "refers_to")).alias("field_specs"),
+        in_order("field_no", declaration).alias("field_specs"),
     )

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowtide.frames import all_present, named, packed
-from rowtide.functions.json_text import map_of_first
 from rowtide.functions.times import ISO_MICROS_OPTIONS, as_utc, wall_clock_as_utc
 from rowtide.functions.topics import matches_any, topic_for
 from rowtide.operators.changes import is_delete
@@ -150,19 +149,14 @@ def logged_changes(
         if patterns is not None:
             included = included.where(matches_any(F.col(column), patterns))
     keyed = specs_frame(events.sparkSession, specs).select("table_path", "key_columns")
-
-    def image(row: str) -> Column:
-        return map_of_first(F.col(f"{row}.field_name"), F.col(f"{row}.field_text"))
-
     ops = F.create_map(*(F.lit(text) for pair in _OPS.items() for text in pair))
     row = F.when(is_delete(), F.col("before")).otherwise(F.col("after"))
     key = F.map_from_arrays("key_columns", F.transform("key_columns", lambda name: row[name]))
     return (
         included.join(F.broadcast(keyed), "table_path")
         .dropDuplicates(["log_pos"])
-        .withColumns(
-            {"op": ops[F.col("event_kind")], "before": image("old_row"), "after": image("new_row")}
-        )
+        .withColumn("op", ops[F.col("event_kind")])
+        .withColumns({"before": _logged_image("old_row"), "after": _logged_image("new_row")})
         .withColumn("key_text", F.when(F.array_size("key_columns") > 0, F.to_json(key)))
         .selectExpr(
             "db_name",
@@ -171,8 +165,8 @@ def logged_changes(
             "op",
             "before",
             "after",
-            """named_struct('db', db_name, 'table', tbl_name, 'pos', log_pos, 'query', sql_text,
-                            'ts_ms', unix_millis(commit_time), 'file', 'log', 'row', 0) AS source""",
+            """struct(db_name AS db, tbl_name AS table, unix_millis(commit_time) AS ts_ms,
+                      'log' AS file, log_pos AS pos, 0 AS row, sql_text AS query) AS source""",
             "named_struct('id', txn_no) AS transaction",
             "commit_time AS record_time",
             "log_pos AS sequence",
@@ -180,6 +174,12 @@ def logged_changes(
     )
 
 
+def _logged_image(row: str) -> Column:
+    """A logged row as a map. Nameless entries are skipped; of a repeated name the first counts."""
+    is_first = f"array_position({row}.field_name, entry.field_name) = place + 1"
+    return F.expr(f"map_from_entries(filter({row}, (entry, place) -> {is_first}))")
+
+
 def encode(row_changes: DataFrame, wire: WireFormat) -> DataFrame:
     """Serialise row changes as JSON messages on the topics ``server.database.table``.
 

@@ -43,15 +43,18 @@ def lag_millis() -> Column:
 
 
 def with_change(
-    records: DataFrame, fields: Fields = None, members: Sequence[str] = ()
+    records: DataFrame,
+    fields: Fields = None,
+    members: Sequence[str] = (),
+    exact_numbers: bool = True,
 ) -> DataFrame:
     """Decode every record and add ``image``, its position, ``commit_time`` and ``is_change``.
 
-    ``fields`` narrows the images as in :func:`with_envelope`; pass ``NO_FIELDS`` if their content
-    doesn't matter. ``members`` names envelope members to decode besides those of every change.
+    ``fields`` and ``exact_numbers`` are those of :func:`with_envelope`; pass ``NO_FIELDS`` if the
+    content of the images doesn't matter. ``members`` names further envelope members to decode.
     """
-    decoded = with_envelope(records, ("before", "after", "source", "op", *members), fields)
-    placed = decoded.withColumns(
+    members = ("before", "after", "source", "op", *members)
+    placed = with_envelope(records, members, fields, exact_numbers).withColumns(
         {
             "image": F.expr("IF(op = 'd', before, after)"),
             "log_file": read_member("source", "file", "text"),
@@ -64,9 +67,14 @@ def with_change(
     return placed.withColumn("is_change", is_complete & F.expr("op IN ('c', 'r', 'u', 'd')"))
 
 
-def changes_of(records: DataFrame, fields: Fields = None, members: Sequence[str] = ()) -> DataFrame:
+def changes_of(
+    records: DataFrame,
+    fields: Fields = None,
+    members: Sequence[str] = (),
+    exact_numbers: bool = True,
+) -> DataFrame:
     """The records that are changes, decoded as by :func:`with_change`; copies stay."""
-    return with_change(records, fields, members).where("is_change").drop("is_change")
+    return with_change(records, fields, members, exact_numbers).where("is_change").drop("is_change")
 
 
 def typed_changes(records: DataFrame, spec: TableSpec) -> DataFrame:

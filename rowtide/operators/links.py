@@ -27,7 +27,7 @@ _ROLE_SCHEMA = """table_path string, key_field string,
 
 
 def _roles(specs: Sequence[TableSpec]) -> list[dict]:
-    """For each table that takes part in a foreign key: what it points at, and by what it is found."""
+    """For each table that takes part in a foreign key: what it points at, and its own key."""
     single_keys = {spec.path: spec.key_fields[0] for spec in specs if len(spec.key_fields) == 1}
     foreign_keys = {
         spec.path: [(f.name, f.refers_to) for f in spec.fields if f.refers_to in single_keys]

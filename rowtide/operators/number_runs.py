@@ -25,7 +25,7 @@ def _pieces(numbers: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     )
     starts = _set_bits("bits & ~shiftleft(bits, 1)")
     ends = _set_bits("bits & ~shiftrightunsigned(bits, 1)")
-    bounds = f"""IF(bits = -1, array(named_struct('0', 0, '1', 63)), arrays_zip({starts}, {ends}))"""
+    bounds = f"IF(bits = -1, array(named_struct('0', 0, '1', 63)), arrays_zip({starts}, {ends}))"
     return words.selectExpr(*keys, "base", f"inline({bounds}) AS (low, high)").selectExpr(
         *keys, "base + low AS piece_start", "base + high AS piece_end"
     )

@@ -1,8 +1,8 @@
 """Window functions over groups that may be too large for one task.
 
-A plain window sorts a whole group in one task, and in a change feed one row key or one partition can
-hold a third of all records. Here a group is cut into slices along its order. Each slice is windowed
-on its own, and only its first and last row meet those of the group's other slices.
+A plain window sorts a whole group in one task, and in a change feed one row key or one partition
+can hold a third of all records. Here a group is cut into slices along its order. Each slice is
+windowed on its own, and only its first and last row meet those of the group's other slices.
 """
 
 from collections.abc import Callable, Mapping, Sequence

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.frames import first_per_key, union_all
-from rowtide.functions.json_text import TEXT_MAP, member_kinds, parse_object
+from rowtide.functions.json_text import TEXT_MAP, member_kinds, outline, parse_object
 from rowtide.functions.typed_text import TIME_TYPES, is_readable, read_as, read_instant
 from rowtide.operators.changes import DELIVERY, NO_FIELDS, changes_of, is_delete
 from rowtide.operators.envelopes import image_json, value_text, with_envelope
@@ -18,7 +18,7 @@ def observed_columns(records: DataFrame) -> DataFrame:
     """When each member of each topic's rows was first and last seen, by commit time."""
     # An empty row yields a null name, which still counts towards its topic's time span.
     members = (
-        changes_of(records)
+        changes_of(records, exact_numbers=False)
         .where(~is_delete())
         .select("topic", "commit_time", F.explode_outer("after").alias("field_name", "text"))
     )
@@ -39,13 +39,13 @@ def observed_columns(records: DataFrame) -> DataFrame:
 
 def inferred_columns(records: DataFrame) -> DataFrame:
     """The type and nullability of each member of each topic's rows, from the JSON of all values."""
+    kinds = member_kinds(F.col("outline"))
     members = (
         changes_of(records, NO_FIELDS)
         .where(~is_delete())
-        .select(
-            "topic",
-            F.posexplode_outer(member_kinds(image_json("after"))).alias("n", "field_name", "kind"),
-        )
+        .groupBy("topic", outline(image_json("after")).alias("outline"))
+        .count()
+        .select("*", F.posexplode_outer(kinds).alias("place", "field_name", "kind"))
     )
     widened = F.expr("""
         CASE WHEN size(kinds) = 0 THEN 'unknown'
@@ -56,13 +56,11 @@ def inferred_columns(records: DataFrame) -> DataFrame:
     # Every row has exactly one first member or empty placeholder, so those count the rows.
     rows_of_topic = F.sum("leading").over(Window.partitionBy("topic"))
     return (
-        members.groupBy("topic", "field_name", "kind")
-        .agg(F.count("kind").alias("filled"), F.expr("count_if(nvl(n, 0) = 0)").alias("leading"))
-        .groupBy("topic", "field_name")
+        members.groupBy("topic", "field_name")
         .agg(
             F.collect_set("kind").alias("kinds"),
-            F.sum("filled").alias("filled"),
-            F.sum("leading").alias("leading"),
+            F.expr("sum(IF(kind IS NULL, 0, count))").alias("filled"),
+            F.expr("sum(IF(place > 0, 0, count))").alias("leading"),
         )
         .withColumn("is_nullable", F.col("filled") < rows_of_topic)
         .where("field_name IS NOT NULL")
@@ -149,7 +147,7 @@ def table_definitions(history: DataFrame) -> DataFrame:
             read_as(F.col("position.pos"), "bigint").alias("log_pos"),
             F.col("record_offset").alias("ddl_offset"),
             "entry_no",
-            F.filter(F.coalesce(columns, F.array()), lambda c: c["name"].isNotNull()).alias("columns"),
+            F.filter(columns, lambda column: column["name"].isNotNull()).alias("columns"),
         )
         .dropna(subset=["table_path", "log_file", "log_pos"])
         .withColumn("since", F.struct("log_file", "log_pos"))
@@ -165,7 +163,7 @@ def rows_against_definitions(records: DataFrame, history: DataFrame) -> DataFram
     Changes are first grouped by the stretch of log between two definitions and by their member
     names, so the comparison runs once per layout rather than once per change.
     """
-    changes = with_table_path(changes_of(records)).selectExpr(
+    changes = with_table_path(changes_of(records, exact_numbers=False)).selectExpr(
         "topic", "table_path AS path", "struct(log_file, log_pos) AS at", "map_keys(image) AS names"
     )
     is_in_force = F.expr("path = table_path AND since <= at AND (until IS NULL OR at < until)")

@@ -52,11 +52,12 @@ def changed_rows_between(
 
 def record_quantiles(records: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
     """Estimated quantiles of each topic's record size and delivery lag."""
-    measures = {"value_bytes": F.octet_length("record_value").cast("bigint"), "lag_ms": lag_millis()}
+    measures = ["value_bytes", "lag_ms"]
     shares = [percent / 100 for percent in percents]
+    sized = records.withColumn("value_bytes", F.octet_length("record_value").cast("bigint"))
     sketched = (
-        changes_of(records.withColumn("value_bytes", measures["value_bytes"]), NO_FIELDS)
-        .withColumn("lag_ms", measures["lag_ms"])
+        changes_of(sized, NO_FIELDS)
+        .withColumn("lag_ms", lag_millis())
         .groupBy("topic")
         .agg(
             F.count("*").alias("change_count"),
@@ -65,7 +66,7 @@ def record_quantiles(records: DataFrame, percents: tuple[int, ...] = (50, 90, 99
     )
     by_percent = F.map_from_arrays(F.lit(list(percents)), "estimates")
     return (
-        sketched.unpivot(["topic", "change_count"], list(measures), "measure", "estimates")
+        sketched.unpivot(["topic", "change_count"], measures, "measure", "estimates")
         .select("*", F.explode(by_percent).alias("pct", "estimate"))
         .select("topic", "measure", "pct", "change_count", "estimate")
     )

@@ -18,7 +18,18 @@ from rowtide.plans import (
     upkeep,
 )
 
-_MODULES = (landing, capture, decoding, routing, replication, streams, audits, links, upkeep, insights)
+_MODULES = (
+    landing,
+    capture,
+    decoding,
+    routing,
+    replication,
+    streams,
+    audits,
+    links,
+    upkeep,
+    insights,
+)
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function

@@ -7,7 +7,7 @@ from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowtide.frames import named
+from rowtide.frames import leaves_cores_idle, named
 
 # A range holding too many rows is counted again in this many parts.
 _PARTS_PER_COUNT = 256
@@ -35,9 +35,11 @@ class FileTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         rows = spark.read.load(self.path, self.file_format)
-        if self.split_column is None:
-            return rows
-        return rows.repartitionByRange(self.ranges, named(self.split_column))
+        if self.split_column is not None:
+            return rows.repartitionByRange(self.ranges, named(self.split_column))
+        if leaves_cores_idle(rows):
+            return rows.repartition(spark.sparkContext.defaultParallelism)
+        return rows
 
 
 @dataclass(frozen=True)

@@ -200,24 +200,27 @@ class RecordFolder:
             messages = messages.repartitionByRange("sequence")
         ordered = messages.withColumn("order", _publishing_order()).drop("sequence")
         with staged(ordered.sortWithinPartitions(*_PARTITION, "order")) as files:
-            self.append(self._numbered(files))
-
-    def _numbered(self, files: DataFrame) -> DataFrame:
-        placed = files.selectExpr("*", "_metadata.file_name AS file", "_metadata.row_index AS place")
-        slices = placed.groupBy(*_PARTITION, "file").agg(
+            rows = files.selectExpr("*", "_metadata.file_name", "_metadata.row_index")
+            # Staging tells the planner the true size of the shifts, so it can broadcast them.
+            with staged(self._shifts(rows)) as shifts:
+                numbered = rows.join(shifts, [*_PARTITION, "file_name"]).selectExpr(
+                    "*", "row_index + shift AS record_offset", "0 AS time_type"
+                )
+                self.append(numbered)
+
+    def _shifts(self, rows: DataFrame) -> DataFrame:
+        """What to add to a row's place in its file to get its offset, per file and partition."""
+        slices = rows.groupBy(*_PARTITION, "file_name").agg(
             F.count("*").alias("count"),
-            F.min("place").alias("first_place"),
+            F.min("row_index").alias("first_index"),
             F.min("order").alias("first_order"),
         )
-        shifts = (
+        return (
             slice_starts(slices, _PARTITION, "first_order")
-            .join(self._next_offsets(files.sparkSession), _PARTITION, "left")
-            .selectExpr(
-                *_PARTITION, "file", "coalesce(next_offset, 0) + slice_start - first_place AS shift"
-            )
+            .join(self._next_offsets(rows.sparkSession), _PARTITION, "left")
+            .withColumn("shift", F.expr("coalesce(next_offset, 0) + slice_start - first_index"))
+            .select(*_PARTITION, "file_name", "shift")
         )
-        numbered = placed.join(shifts, [*_PARTITION, "file"])
-        return numbered.selectExpr("*", "place + shift AS record_offset", "0 AS time_type")
 
     def _next_offsets(self, spark: SparkSession) -> DataFrame:
         records = self._scan(spark) if Location(spark, self.path).exists() else no_records(spark)

@@ -6,7 +6,7 @@ writer may use a table at a time.
 """
 
 from collections.abc import Collection
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 from itertools import groupby
 from typing import NamedTuple
 from urllib.parse import unquote

@@ -1,11 +1,10 @@
 """Streaming jobs that keep one source table: live, without repeats, growing, or as a history."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rowtide.frames import cached, first_per_key, named, not_matching, packed, union_all
-from rowtide.functions.json_text import map_of_first
 from rowtide.functions.times import utc_hour
 from rowtide.operators.changes import (
     COPY_IDENTITY,
@@ -87,18 +86,19 @@ class GrowingLanding(MergeJob):
         self._rows = BatchTable(spark, self.table_path("rows"))
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        names = F.transform(F.map_keys("after"), lambda name: F.lower(name))
-        members = map_of_first(names, F.map_values("after")).alias("members")
-        return changes_of(records).where(~is_delete()).select(members)
+        return changes_of(records).where(~is_delete()).select("after")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as rows:
-            seen = rows.select(F.explode(F.map_keys("members"))).distinct().take(_MAX_COLUMNS + 1)
-            names = dict.fromkeys([*self.columns(), *sorted(name for (name,) in seen)])
-            if len(names) > _MAX_COLUMNS:
+        with cached(batch):
+            members = batch.selectExpr("explode(map_keys(after)) AS member").distinct()
+            seen = members.selectExpr("lower(member)", "member").take(_MAX_COLUMNS + 1)
+            spellings = {column: [] for column in self.columns()}
+            for column, member in sorted(seen):
+                spellings.setdefault(column, []).append(member)
+            if max(len(seen), len(spellings)) > _MAX_COLUMNS:
                 raise ValueError(f"the rows have more than {_MAX_COLUMNS} different members")
-            members = F.col("members")
-            self._rows.append(rows.select(*(members[n].alias(n) for n in names)), batch_id)
+            columns = (_first_of(members).alias(column) for column, members in spellings.items())
+            self._rows.append(batch.select(*columns), batch_id)
 
     def columns(self) -> list[str]:
         """The columns that the table has grown so far."""
@@ -109,6 +109,14 @@ class GrowingLanding(MergeJob):
         return self._rows.read()
 
 
+def _first_of(members: list[str]) -> Column:
+    """The text of whichever of the members comes first in a row."""
+    if len(members) == 1:
+        return F.col("after")[members[0]]
+    present = F.map_filter("after", lambda member, _: member.isin(members))
+    return F.get(F.map_values(present), 0)
+
+
 class CopyLedger:
     """Remembers the first copy of every change, whatever the order in which copies arrive.
 

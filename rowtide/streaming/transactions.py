@@ -96,7 +96,8 @@ class TransactionGate(MergeJob):
 
     def _release(self, unseen: DataFrame, held: DataFrame, batch_id: int) -> None:
         """Pass on the waiting changes of complete transactions, and remember the new ones."""
-        verdicts = self._progress.batch(batch_id).selectExpr("txn_id", "status = 'complete' AS goes")
+        progress = self._progress.batch(batch_id)
+        verdicts = progress.selectExpr("txn_id", "status = 'complete' AS goes")
         waiting = union_all([unseen.withColumn("is_new", F.lit(True)), held])
         with cached(waiting.join(verdicts, "txn_id").where("is_new OR goes")) as moved:
             self.released.append(moved.where("goes")[self.released.schema.names], batch_id)

@@ -145,16 +145,16 @@ def observed_schema_history(t):
         yield topic, name, first, last, len(seen), nulls, added, dropped
 
 
-def _kind(value):
+def kind_of(value):
     if isinstance(value, Number):
         return "double" if read(value, "bigint") is None else "bigint"
-    return {bool: "boolean", dict: "struct", list: "array", str: "string"}[type(value)]
+    return {bool: "boolean", dict: "struct", list: "array", str: "string"}.get(type(value))
 
 
 def infer_row_schema(t):
     for topic, name, rows in _rows_by_topic(t):
         values = [c.after[name] for c in rows if c.after.get(name) is not None]
-        kinds = set(map(_kind, values)) or {"unknown"}
+        kinds = set(map(kind_of, values)) or {"unknown"}
         mixed = "double" if kinds == {"bigint", "double"} else "string"
         yield topic, name, min(kinds) if len(kinds) == 1 else mixed, len(values) < len(rows)
 

@@ -191,7 +191,8 @@ def histories(changes, key="id"):
 
 
 def current(changes, key="id"):
-    return {k: history[-1] for k, history in histories(changes, key).items() if history[-1].op != "d"}
+    last = {row: history[-1] for row, history in histories(changes, key).items()}
+    return {row: change for row, change in last.items() if change.op != "d"}
 
 
 def first_by_name(entries):

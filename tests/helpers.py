@@ -86,6 +86,10 @@ def rows_of(frame):
     return tuples_of(frame.toArrow())
 
 
+def plan_of(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def dicts_of(frame):
     return [dict(zip(frame.columns, row)) for row in rows_of(frame)]
 

@@ -22,7 +22,10 @@ from tests.brute_force.feeds import (
 )
 from tests.helpers import INSTANT, RECORD_SCHEMA, record
 
-TEXTS = ["", " a ", "A", "a", "null", 'say "hi", twice', "two\r\nlines", "back\\slash", "é€ゾ", "1.5"]
+TEXTS = [
+    *["", " a ", "A", "a", "null"],
+    *['say "hi", twice', "two\r\nlines", "back\\slash", "é€ゾ", "1.5"],
+]
 NUMBERS = ["1.50", "1.5", "1.500", "1e2", "0.0001", "12345678.90", "-7", "99999999999999999999"]
 ODD_VALUES = [
     None,
@@ -61,6 +64,7 @@ SHOP_TABLES = {
     "shop.products": "productId listPrice:decimal",
     "audit.logins": "customerNumber score:double year:int Year:text a.b:blob day:epoch_days",
 }
+ODD_TOPICS = ("hub", "hub.shop", "x/y.shop.orders", "hub.shop_eu.customers", "hub.shop.a.b")
 PARENTS = {
     "customerNumber": "shop.customers",
     "managerId": "shop.employees",
@@ -191,7 +195,7 @@ class _Maker:
     def shop_feed(self):
         topics = {f"hub.{path}": layout for path, layout in SHOP_TABLES.items()}
         entries = [e for topic, layout in topics.items() for e in self.changes(topic, layout, 70)]
-        for topic in ("hub", "hub.shop", "x/y.shop.orders", "hub.shop_eu.customers", "hub.shop.a.b"):
+        for topic in ODD_TOPICS:
             entries += self.changes(topic, SHOP_TABLES["shop.orders"], 6)
         return self.feed(entries + self.broken("hub.shop.orders"))
 
@@ -208,7 +212,8 @@ class _Maker:
                 self.sometimes({"name": name, "typeName": self.choice(["INT", "TEXT"])}, 3, {})
                 for name in _kinds(SHOP_TABLES[path])
             ]
-            return self.sometimes({"id": path, "table": self.sometimes({"columns": columns}, None)}, 1)
+            table = self.sometimes({"columns": columns}, None)
+            return self.sometimes({"id": path, "table": table}, 1)
 
         file, pos, _ = self.position()
         position = self.sometimes({"file": file, "pos": pos}, None, {"file": file, "pos": "x"})
@@ -217,7 +222,8 @@ class _Maker:
 
     def job(self, key):
         def moment():
-            shift = timedelta(minutes=30 * self.random.randrange(44), microseconds=self.choice([0, 1]))
+            shift = timedelta(minutes=30 * self.random.randrange(44))
+            shift += timedelta(microseconds=self.choice([0, 1]))
             return self.sometimes(utc(2024, 12, 22, 16) + shift, None, utc(1969, 12, 31, 23, 59))
 
         row = {name: self.sometimes("north", None, *TEXTS, "🧭", share=0.2) for name in JOB_FIELDS}
@@ -263,7 +269,7 @@ def _specs():
         fields = [dict(zip(("field_name", "field_type", "refers_to"), e)) for e in entries]
         yield path, [*keys, None, *keys], TIME_COLUMNS.get(path), [*fields, None]
     yield "shop.a.b", [], "missing", []
-    yield "shop.silent", ["id"], None, [{"field_name": "id", "field_type": "int", "refers_to": None}]
+    yield "shop.silent", ["id"], None, [{"field_name": "id", "field_type": "int"}]
 
 
 def write_hostile_tables(folder, seed=1):

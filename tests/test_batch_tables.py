@@ -10,7 +10,7 @@ from rowtide.storage import batches
 from rowtide.storage.batches import BatchTable, KeyedTable
 from rowtide.storage.locations import Location, gcs_service_account, topic_folder, use_storage
 from rowtide.storage.scratch import scratch_location
-from tests.helpers import assert_same_rows, data_files, rows_of
+from tests.helpers import assert_same_rows, data_files, plan_of, rows_of
 
 SCHEMA = "id bigint, version bigint"
 
@@ -69,7 +69,7 @@ def test_a_lookup_in_a_large_table_pushes_its_zones_to_the_scan(spark, tmp_path,
     table = BatchTable(spark, str(tmp_path), SCHEMA, zone=F.expr("id div 100"))
     table.append(spark.range(1000).selectExpr("nullif(id, 0) AS id", "id AS version"), 0)
     found = table.lookup(rows(spark, (5, 0), (990, 0), (None, 0), (-1, 0)).select("id"))
-    assert "PushedFilters: [In(_rowtide_zone" in found._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [In(_rowtide_zone" in plan_of(found)
     assert_same_rows(found, [(5, 5), (990, 990), (None, 0)])
 
 

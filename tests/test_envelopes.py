@@ -5,12 +5,22 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rowtide.catalog import JOB, LANDED_JOB
+from rowtide.functions.json_text import member_kinds, outline
 from rowtide.operators.changes import distinct_changes, has_key, typed_changes
 from rowtide.operators.envelopes import after_rows, image_json, in_hour_folders, with_envelope
 from rowtide.sources.records import RecordFolder
 from rowtide.specs import Field, TableSpec
+from tests.brute_force.decoding import kind_of
 from tests.brute_force.feeds import Number, Record, compact, load_json, text_in, utc
-from tests.helpers import assert_same_rows, dicts_of, envelope, record, records_frame, rows_of
+from tests.helpers import (
+    assert_same_rows,
+    dicts_of,
+    envelope,
+    plan_of,
+    record,
+    records_frame,
+    rows_of,
+)
 from tests.hostile_data import BROKEN_VALUES
 
 
@@ -74,14 +84,15 @@ def test_keyless_snapshot_reads_are_never_copies(spark):
 def test_filters_on_decoded_fields_do_not_parse_again(spark, sample):
     records = RecordFolder(f"{sample.folder}/job_feed.parquet").replay(spark)
     changes = typed_changes(records, JOB).where(has_key(JOB) & (F.col("state") == "failed"))
-    plan = changes._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(changes)
     parsing = [line for line in plan.splitlines() if "from_json" in line]
     assert len(parsing) == 1 and "Generate" in parsing[0]
     assert "Python" not in plan
 
 
 NUMBERS = st.from_regex(r"-?[1-9][0-9]{0,24}(\.[0-9]{1,24})?([eE][-+]?[0-9]{1,2})?", fullmatch=True)
-WORDS = st.text(st.characters(min_codepoint=32, max_codepoint=0x30FF), max_size=8)
+LETTERS = st.characters(min_codepoint=32, max_codepoint=0x30FF)
+WORDS = st.text(LETTERS, max_size=8) | st.text('":,{}[]\\1.e', max_size=8)
 SCALARS = st.none() | st.booleans() | WORDS | NUMBERS | NUMBERS.map(Number)
 VALUES = st.recursive(
     SCALARS, lambda inner: st.lists(inner, max_size=3) | st.dictionaries(WORDS, inner, max_size=3)
@@ -91,7 +102,10 @@ VALUES = st.recursive(
 @settings(max_examples=15, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.dictionaries(WORDS, VALUES, max_size=4), min_size=4, max_size=8))
 def test_any_row_decodes_to_the_text_of_its_members(spark, images):
+    as_json = image_json("after")
     decoded = with_envelope(frame_of(spark, *(compact({"after": image}) for image in images)))
-    for image, (members, text) in zip(images, rows_of(decoded.select("after", image_json("after")))):
+    rows = rows_of(decoded.select("after", as_json, member_kinds(outline(as_json))))
+    for image, (members, text, kinds) in zip(images, rows):
         assert dict(members) == {name: text_in(image, name) for name in image}
         assert compact(load_json(text)) == compact(image)
+        assert dict(kinds) == {name: kind_of(value) for name, value in image.items()}

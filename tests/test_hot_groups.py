@@ -23,7 +23,7 @@ def frame_of(spark, rows, *names):
 def test_sliced_window_equals_a_plain_window(spark, slice_bits):
     draw = random.Random(5)
     rows = [
-        (draw.choice(["hot", "hot", "hot", "cold", None, f"lone{n}"]), n, draw.choice([None, -2, 9]))
+        (draw.choice([*["hot"] * 3, "cold", None, f"lone{n}"]), n, draw.choice([None, -2, 9]))
         for n in draw.sample(range(-400, 400), 300)
     ]
     frame, value = frame_of(spark, rows, "key", "n", "value"), F.col("value")

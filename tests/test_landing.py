@@ -87,7 +87,8 @@ def test_a_checkpoint_inside_the_data_or_of_another_output_is_refused(spark, inb
 
 @pytest.mark.parametrize("interval", [None, "200 milliseconds"])
 def test_a_running_job_picks_up_new_records(spark, inbox, target, interval):
-    job = TopicLanding(spark, replace(target, drain=False, interval=interval), JOB_TOPIC, LANDED_JOB)
+    endless = replace(target, drain=False, interval=interval)
+    job = TopicLanding(spark, endless, JOB_TOPIC, LANDED_JOB)
     query = job.start(inbox.stream(spark))
     try:
         deliver(inbox.path, [insert(1, None)])

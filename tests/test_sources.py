@@ -38,7 +38,8 @@ def test_an_address_chooses_the_kind_of_feed():
 
 
 def test_broker_rows_map_to_the_transport_schema_and_back(spark):
-    records = records_frame(spark, [record(0, None, "k"), record(1, "late", "k"), record(2, "d", "k")])
+    values = [None, "late", "d"]
+    records = records_frame(spark, [record(n, value, "k") for n, value in enumerate(values)])
     theirs = ("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
     assert tuple(from_kafka(records.toDF(*theirs)).columns) == RECORD_COLUMNS
 
@@ -51,9 +52,9 @@ def test_broker_rows_map_to_the_transport_schema_and_back(spark):
 def test_a_single_file_streams_in_several_batches(spark, sample, tmp_path):
     batches = []
     feed = RecordFolder(f"{sample.folder}/job_feed.parquet").in_batches(spark, 3)
-    writer = feed.stream(spark).writeStream.foreachBatch(lambda rows, _: batches.append(rows.count()))
-    writer.option("checkpointLocation", str(tmp_path)).trigger(availableNow=True)
-    writer.start().awaitTermination()
+    writer = feed.stream(spark).writeStream.option("checkpointLocation", str(tmp_path))
+    writer = writer.foreachBatch(lambda rows, _: batches.append(rows.count()))
+    writer.trigger(availableNow=True).start().awaitTermination()
     assert len(batches) >= 3 and sum(batches) == len(sample.rows("job_feed"))
 
 
