@@ -73,19 +73,31 @@ def _one_per_key(
     )
 
 
-def matching(rows: DataFrame, others: DataFrame) -> DataFrame:
-    """The rows that agree with one of the others in all of its columns; null equals null."""
-    return _filter_join(rows, others, "left_semi")
+def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Join rows, in which a key may be hot, to a table with one row per key; null equals null.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle, which an
+    aggregate on the join key doesn't. Joining on a hash as well gives the table a shuffle of its
+    own, unless Spark finds it small enough to broadcast.
+    """
+    ours, theirs = dict(rows.dtypes), dict(table.dtypes)
+    if unlike := [name for name in on if ours[name] != theirs[name]]:
+        raise TypeError(f"the key columns {unlike} differ in type, so their hashes would too")
+    digest, key = F.xxhash64(packed(on)), packed(on)
+    values = (quoted(name) for name in table.columns if name not in on)
+    keyed = table.select(digest.alias("_digest"), key.alias("_key"), *values)
+    agree = (digest == F.col("_digest")) & (key == F.col("_key"))
+    return rows.join(keyed, agree, how).drop("_digest", "_key")
 
 
-def not_matching(rows: DataFrame, others: DataFrame) -> DataFrame:
-    """The rows that agree with none of the others in all of its columns; null equals null."""
-    return _filter_join(rows, others, "left_anti")
+def matching(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows that agree with one of the distinct others in all of its columns."""
+    return look_up(rows, others, others.columns, "left_semi")
 
 
-def _filter_join(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-    compared = packed(others.columns)
-    return rows.join(others.select(compared.alias("_other")), compared == F.col("_other"), how)
+def not_matching(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows that agree with none of the distinct others in all of its columns."""
+    return look_up(rows, others, others.columns, "left_anti")
 
 
 def leaves_cores_idle(scan: DataFrame) -> bool:

@@ -23,6 +23,8 @@ from rowtide.specs import TableSpec, specs_frame
 
 _JSON_OPTIONS = {"ignoreNullFields": "false", **ISO_MICROS_OPTIONS}
 
+POSITION_MEMBERS = ("ts_ms", "file", "pos", "row")
+
 # The op code of each kind of row event.
 _OPS = {"insert": "c", "update": "u", "delete": "d"}
 
@@ -45,13 +47,17 @@ class WireFormat:
 
     ``wrapped`` puts each envelope as ``payload`` beside its ``schema``. ``tombstones`` follows each
     delete with a null-valued record. ``epoch_times`` writes timestamps as microseconds and dates as
-    days since 1970 instead of ISO text.
+    days since 1970 instead of ISO text. ``transactions`` writes the member ``transaction``.
+    ``omitted`` names members of ``source`` to leave out. Without ``POSITION_MEMBERS`` a feed can be
+    landed but not put in log order, so no table can be rebuilt from it.
     """
 
     server: str
     wrapped: bool = False
     tombstones: bool = True
     epoch_times: bool = False
+    transactions: bool = True
+    omitted: tuple[str, ...] = ()
 
 
 def snapshot_reads(
@@ -190,11 +196,14 @@ def encode(row_changes: DataFrame, wire: WireFormat) -> DataFrame:
         name: _on_wire(F.col(name), row_changes.schema[name].dataType, wire)
         for name in ("before", "after")
     }
-    enveloped = row_changes.withColumns({**images, "ts_ms": F.unix_millis("record_time")})
-    message = packed(MEMBERS)
-    value = F.to_json(message, _JSON_OPTIONS)
+    source = F.col("source").dropFields(*wire.omitted) if wire.omitted else F.col("source")
+    enveloped = row_changes.withColumns(
+        {**images, "source": source, "ts_ms": F.unix_millis("record_time")}
+    )
+    members = [name for name in MEMBERS if name != "transaction" or wire.transactions]
+    value = F.to_json(packed(members), _JSON_OPTIONS)
     if wire.wrapped:
-        layout = _connect_schema(enveloped.select(*MEMBERS).schema)
+        layout = _connect_schema(enveloped.select(*members).schema)
         opening = f'{{"schema":{json.dumps(layout, separators=(",", ":"))},"payload":'
         value = F.concat(F.lit(opening), value, F.lit("}"))
     messages = enveloped.select(

@@ -12,12 +12,14 @@ from rowtide.operators import distributions, number_runs
 from rowtide.operators.changes import (
     CHANGE_COLUMNS,
     COPY_IDENTITY,
+    LOG_ORDER,
     NO_FIELDS,
     POSITION,
     changes_of,
     distinct_changes,
     lag_millis,
     lone_read,
+    with_change,
 )
 from rowtide.operators.envelopes import key_text, value_text
 from rowtide.operators.ordered import in_offset_order
@@ -149,6 +151,34 @@ def capture_lag(feeds: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def compaction_hazards(records: DataFrame) -> DataFrame:
+    """The keys for which a compacted topic would mislead its consumers.
+
+    Compaction keeps the record that arrived last, but the truth is the last change in log order.
+    ``hazard`` is lost_row (the row exists, but the survivor is a delete or no change at all),
+    revived_row (the row is deleted, but the survivor shows it) or stale_row (an older version).
+    """
+    change = F.when(F.col("is_change"), F.struct(packed(POSITION).alias("position"), "op"))
+    hazard = F.expr("""
+        CASE WHEN truth.op = 'd' THEN IF(survivor.op <> 'd', 'revived_row', NULL)
+             WHEN truth IS NULL THEN NULL
+             WHEN survivor IS NULL OR survivor.op = 'd' THEN 'lost_row'
+             WHEN survivor.position < truth.position THEN 'stale_row'
+        END""")
+    return (
+        with_change(records.where("record_key IS NOT NULL"), NO_FIELDS)
+        .groupBy("record_key", *_PARTITION)
+        .agg(
+            F.max_by(change, "record_offset").alias("survivor"),
+            F.max_by(change, F.when(F.col("is_change"), packed(LOG_ORDER))).alias("truth"),
+            F.max("record_offset").alias("survivor_offset"),
+        )
+        .withColumns({"key_text": key_text(), "hazard": hazard})
+        .select(*_PARTITION, "survivor_offset", "key_text", "hazard")
+        .where("hazard IS NOT NULL")
+    )
+
+
 def statement_shape(statement: Column) -> Column:
     """A statement with its literals replaced by ``?``, spacing evened out and ASCII lower-cased."""
     shape = F.regexp_replace(statement, r"(?:'[^']*+')++", "?")

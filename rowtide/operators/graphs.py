@@ -8,6 +8,7 @@ which adaptive execution splits.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowtide.frames import look_up
 from rowtide.storage.scratch import IterationState
 
 
@@ -23,17 +24,13 @@ def chain_ends(links: DataFrame) -> DataFrame:
     )
     open_count = reach.count()
     while open_count:
-        ahead = reach.selectExpr("node AS via", "struct(last, hops, has_ended) AS ahead")
-        advanced = (
-            reach.where("NOT has_ended")
-            .join(ahead, F.col("last") == F.col("via"), "left")
-            .selectExpr(
-                "node",
-                "next",
-                "coalesce(ahead.last, last) AS last",
-                "hops + coalesce(ahead.hops, 0) AS hops",
-                "coalesce(ahead.has_ended, true) AS has_ended",
-            )
+        ahead = reach.selectExpr("struct(last, hops, has_ended) AS ahead", "node AS last")
+        advanced = look_up(reach.where("NOT has_ended"), ahead, ["last"]).selectExpr(
+            "node",
+            "next",
+            "coalesce(ahead.last, last) AS last",
+            "hops + coalesce(ahead.hops, 0) AS hops",
+            "coalesce(ahead.has_ended, true) AS has_ended",
         )
         reach = state.save(reach.where("has_ended").unionByName(advanced))
         still_open = reach.where("NOT has_ended").count()
@@ -60,14 +57,10 @@ def least_connected(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("high AS node", "low AS least")
 
 
-def _without_repeats(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand every node's greater neighbours to its least one."""
     parents = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("parent"))
-    return edges.join(parents, "low", "left").selectExpr(
+    return look_up(edges, parents, ["low"]).selectExpr(
         "high", "coalesce(parent, low) AS low", "parent IS NOT NULL AS moved"
     )
 
@@ -75,8 +68,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand every node's lesser neighbours to the least of them."""
     parents = edges.groupBy("high").agg(F.min("low").alias("parent"))
-    return _without_repeats(
-        edges.join(parents, "high").selectExpr(
-            "IF(low = parent, high, low) AS high", "parent AS low", "moved OR low > parent AS moved"
-        )
+    handed_on = look_up(edges, parents, ["high"]).selectExpr(
+        "IF(low = parent, high, low) AS high", "parent AS low", "moved OR low > parent AS moved"
     )
+    return handed_on.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))

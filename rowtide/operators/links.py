@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.frames import last_per_key, local_frame, named
+from rowtide.frames import last_per_key, local_frame, look_up, matching, named
 from rowtide.functions.typed_text import read_as
 from rowtide.operators.changes import (
     LOG_ORDER,
@@ -76,10 +76,9 @@ def orphans(records: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
         .groupBy(F.expr("table_path AS parent_table"), F.expr("own_id AS parent_id"))
         .agg(F.bool_and(is_delete()).alias("is_gone"))
     )
+    children = current.select("topic", key_text().alias("key_text"), F.inline("pointers"))
     return (
-        current.select("topic", key_text().alias("key_text"), F.inline("pointers"))
-        .where("parent_id IS NOT NULL")
-        .join(parents, ["parent_table", "parent_id"], "left")
+        look_up(children.where("parent_id IS NOT NULL"), parents, ["parent_table", "parent_id"])
         .where("is_gone IS NOT false")
         .selectExpr(
             "topic",
@@ -109,13 +108,12 @@ def key_changes(records: DataFrame, spec: TableSpec) -> DataFrame:
     inserts = halves.where("op = 'c'")
     greatest = inserts.groupBy(*POSITION).agg(F.max("node").alias("greatest"))
     targets = (
-        inserts.join(greatest, list(POSITION))
+        look_up(inserts, greatest, POSITION)
         .groupBy(*POSITION, "greatest")
         .agg(F.expr("max(node) FILTER (WHERE node < greatest)").alias("second"))
     )
     links = (
-        halves.where(is_delete())
-        .join(targets, list(POSITION))
+        look_up(halves.where(is_delete()), targets, POSITION)
         .selectExpr(*POSITION, "node", "IF(node = greatest, second, greatest) AS next")
         .where("next IS NOT NULL")
     )
@@ -129,19 +127,16 @@ def hierarchy(rows: DataFrame, key: str, parent: str) -> DataFrame:
     parent is missing, and ring if it never ends.
     """
     nodes = materialize(rows.select(named(key).alias("node"), named(parent).alias("next")))
-    ends = chain_ends(nodes.join(nodes.selectExpr("node AS next"), "next", "left_semi"))
+    ends = chain_ends(matching(nodes, nodes.selectExpr("node AS next")))
     roots = nodes.selectExpr("node AS root_id", "IF(next IS NULL, 'top', 'broken') AS outcome")
-    rooted = nodes.join(ends.selectExpr("node", "struct(last, hops) AS chain"), "node", "left")
-    return (
-        rooted.withColumn("root_id", F.expr("IF(chain IS NULL, node, chain.last)"))
-        .join(roots, "root_id", "left")
-        .select(
-            F.col("node").alias(key),
-            F.col("next").alias(parent),
-            F.expr("coalesce(outcome, 'ring') AS outcome"),
-            "root_id",
-            F.expr("int(IF(chain IS NULL, 0, chain.hops)) AS depth"),
-        )
+    chained = nodes.join(ends.selectExpr("node", "struct(last, hops) AS chain"), "node", "left")
+    rooted = chained.withColumn("root_id", F.expr("IF(chain IS NULL, node, chain.last)"))
+    return look_up(rooted, roots, ["root_id"]).select(
+        F.col("node").alias(key),
+        F.col("next").alias(parent),
+        F.expr("coalesce(outcome, 'ring') AS outcome"),
+        "root_id",
+        F.expr("int(IF(chain IS NULL, 0, chain.hops)) AS depth"),
     )
 
 
@@ -159,14 +154,9 @@ def conflict_groups(records: DataFrame) -> DataFrame:
     # Tying each transaction to a row's least one connects them all with a star instead of pairs.
     keyed = touches.where("record_key IS NOT NULL")
     hubs = keyed.groupBy(*row).agg(F.min("txn_id").alias("low"))
-    edges = keyed.join(hubs, row).selectExpr("txn_id AS high", "low").where("high > low")
+    edges = look_up(keyed, hubs, row).selectExpr("txn_id AS high", "low").where("high > low")
     members = least_connected(edges).selectExpr("node AS txn_id", "least AS group_id")
     sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
-    return (
-        touches.select("txn_id")
-        .distinct()
-        .join(members, "txn_id", "left")
-        .withColumn("group_id", F.coalesce("group_id", "txn_id"))
-        .join(sizes, "group_id", "left")
-        .selectExpr("txn_id", "group_id", "coalesce(group_size, 1) AS group_size")
-    )
+    grouped = touches.select("txn_id").distinct().join(members, "txn_id", "left")
+    grouped = grouped.withColumn("group_id", F.coalesce("group_id", "txn_id"))
+    return look_up(grouped, sizes, ["group_id"]).fillna({"group_size": 1})

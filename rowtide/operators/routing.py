@@ -1,11 +1,14 @@
 """Choose, re-key and thin out records by their topic and key."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.frames import packed
+from rowtide.functions.times import ISO_MICROS_OPTIONS
 from rowtide.functions.topics import (
     matches_any,
     partition_for,
@@ -13,7 +16,7 @@ from rowtide.functions.topics import (
     topic_for,
     topic_parts,
 )
-from rowtide.functions.typed_text import read_as
+from rowtide.functions.typed_text import read_member
 from rowtide.operators.changes import DELIVERY, LOG_ORDER, changes_of
 from rowtide.sources.records import RECORD_COLUMNS
 from rowtide.specs import Field
@@ -41,17 +44,18 @@ def drop_tombstones(records: DataFrame) -> DataFrame:
     return records.where(F.col("record_value").isNotNull())
 
 
-def rekey(records: DataFrame, key: Field, server: str, partitions: int) -> DataFrame:
+def rekey(records: DataFrame, key: Sequence[Field], server: str, partitions: int) -> DataFrame:
     """Give every change a ``new_topic`` on another server, a ``new_key`` and a ``new_partition``.
 
     The key comes from the change's image, so from ``before`` for a delete. Equal keys share a
     partition number in all topics. Changes without a readable key are spread evenly.
     """
-    value = read_as(F.col("image")[key.name], key.type)
-    new_key = F.when(value.isNotNull(), F.to_json(F.struct(value.alias(key.name))))
+    values = [read_member("image", field.name, field.type).alias(field.name) for field in key]
+    is_complete = reduce(and_, (value.isNotNull() for value in values))
+    new_key = F.when(is_complete, F.to_json(F.struct(*values), ISO_MICROS_OPTIONS))
     routed_by = F.coalesce("new_key", F.col("record_offset").cast("string"))
     return (
-        changes_of(records, (key,))
+        changes_of(records, tuple(key))
         .select(
             "topic",
             *DELIVERY,

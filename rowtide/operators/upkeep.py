@@ -13,7 +13,7 @@ from itertools import accumulate, batched
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.frames import local_frame, named, packed, run_together
+from rowtide.frames import local_frame, look_up, named, not_matching, run_together
 from rowtide.functions.times import (
     FOLDER_COLUMNS,
     HOUR_SECONDS,
@@ -114,7 +114,8 @@ def purge(table: HourlyTable, doomed: DataFrame) -> DataFrame:
     """
     table.recover()
     keys = doomed.columns
-    doomed = materialize(doomed.distinct().withColumn("_is_doomed", F.lit(True)))
+    doomed = doomed.select(*(named(k).try_cast(table.schema[k].dataType).alias(k) for k in keys))
+    doomed = materialize(doomed.dropna().distinct().withColumn("_is_doomed", F.lit(True)))
     tally = materialize(
         table.read()
         .groupBy(*FOLDER_COLUMNS, *map(named, keys))
@@ -130,7 +131,7 @@ def purge(table: HourlyTable, doomed: DataFrame) -> DataFrame:
     rows_left = dict(affected.collect())
     thinned = sorted(label for label, count in rows_left.items() if count)
     for wave in batched(thinned, _FOLDERS_PER_WAVE):
-        survivors = table.read_folders(wave).join(doomed, keys, "left_anti")
+        survivors = not_matching(table.read_folders(wave), doomed.drop("_is_doomed"))
         table.rewrite_folders(by_folder(survivors), {label: rows_left[label] for label in wave})
     if len(thinned) < len(rows_left):
         emptied = [f for f in table.folder_stats() if rows_left.get(f.label) == 0]
@@ -156,6 +157,5 @@ def refile(
         .groupBy(*old_folder, *FOLDER_COLUMNS)
         .agg(F.count("*").alias("moved_rows"))
     )
-    sizes = repaired.read().groupBy(packed(FOLDER_COLUMNS).alias("folder"))
-    sizes = sizes.agg(F.count("*").alias("rows_after"))
-    return moves.join(sizes, packed(FOLDER_COLUMNS) == F.col("folder")).drop("folder")
+    sizes = repaired.read().groupBy(*FOLDER_COLUMNS).agg(F.count("*").alias("rows_after"))
+    return look_up(moves, sizes, FOLDER_COLUMNS)

@@ -51,6 +51,11 @@ def capture_lag_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.capture_lag(_change_feeds(spark, data_dir))
 
 
+def compaction_hazards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys whose row would be lost, revived or stale if their topic were compacted now."""
+    return delivery.compaction_hazards(inputs.records(spark, data_dir, *inputs.CHANGE_FEEDS))
+
+
 def statement_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shop's logged statements grouped by shape, with the row changes that they cause."""
     return delivery.statement_shapes(inputs.records(spark, data_dir, "shop_feed"))

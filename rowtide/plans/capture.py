@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rowtide.catalog import JOB, LANDED_JOB, SCHEDULER_SERVER
 from rowtide.functions.typed_text import read_as
-from rowtide.operators.capture import WireFormat, dump_differences
+from rowtide.operators.capture import POSITION_MEMBERS, WireFormat, dump_differences
 from rowtide.operators.envelopes import key_text, member_count, value_text, with_envelope
 from rowtide.plans import inputs, outputs
 from rowtide.publishing import CapturedTable, Publisher, capture_and_land
@@ -23,6 +23,13 @@ _TRADE_KEYS = {
 }
 _TRADE_DUMP_TIME = datetime(2025, 1, 1, tzinfo=UTC)
 
+# What the consumers of each feed expect in its envelopes.
+_EDGE_LOG = WireFormat("edge", omitted=("ts_ms", "file", "row"))
+_JOB_SNAPSHOT = WireFormat(SCHEDULER_SERVER, omitted=POSITION_MEMBERS)
+_TRADE_SNAPSHOT = WireFormat(
+    "src", epoch_times=True, transactions=False, omitted=("snapshot", *POSITION_MEMBERS)
+)
+
 
 def _new_feed(spark: SparkSession) -> RecordFolder:
     return RecordFolder(outputs.new_path(spark, "published"))
@@ -35,7 +42,7 @@ def _with_texts(decoded: DataFrame) -> DataFrame:
 def publish_row_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the shop database's logged row changes as keyed envelopes, and read them back."""
     feed = _new_feed(spark)
-    Publisher(spark, feed, WireFormat("edge")).publish_log(
+    Publisher(spark, feed, _EDGE_LOG).publish_log(
         inputs.table(spark, data_dir, "row_events"), inputs.specs(spark, data_dir), ["shop"]
     )
     records = feed.replay(spark)
@@ -66,7 +73,7 @@ def snapshot_job_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every row of the old job dump as a snapshot read, and decode the records again."""
     feed = _new_feed(spark)
     dump = CapturedTable(FileTable(inputs.table_file(data_dir, "job_dump_old")), JOB.key_fields)
-    publisher = Publisher(spark, feed, WireFormat(SCHEDULER_SERVER))
+    publisher = Publisher(spark, feed, _JOB_SNAPSHOT)
     publisher.snapshot({JOB.path: dump}, inputs.OLD_DUMP_TIME)
     decoded = with_envelope(feed.replay(spark), ("after", "op", "ts_ms"), JOB.fields)
     capture_time = read_as(F.col("ts_ms"), "bigint").alias("ts_ms")
@@ -82,7 +89,7 @@ def snapshot_database(spark: SparkSession, data_dir: str) -> DataFrame:
         f"trade.{name}": CapturedTable(FileTable(inputs.table_file(data_dir, name)), keys)
         for name, keys in _TRADE_KEYS.items()
     }
-    Publisher(spark, feed, WireFormat("src", epoch_times=True)).snapshot(tables, _TRADE_DUMP_TIME)
+    Publisher(spark, feed, _TRADE_SNAPSHOT).snapshot(tables, _TRADE_DUMP_TIME)
     decoded = with_envelope(feed.replay(spark), ("after", "op"), exact_numbers=False)
     values = F.map_values("after")
     return _with_texts(decoded).select(

@@ -47,7 +47,7 @@ def rekey_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     topics = [shop_topic(spec) for spec in (CUSTOMERS, ORDERS, PAYMENTS)]
     records = inputs.feed(spark, data_dir, "shop_feed").replay(spark, topics)
     target = RecordFolder(outputs.new_path(spark, "by-customer"), partitions=16)
-    key = Field("customerNumber", "bigint")
+    key = [Field("customerNumber", "bigint")]
     rekeyed = materialize(routing.rekey(records, key, "bycustomer", target.partitions))
     target.publish(routing.rekeyed_messages(rekeyed))
     return rekeyed.select("topic", *DELIVERY, "op", "new_topic", "new_key", "new_partition")

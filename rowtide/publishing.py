@@ -6,6 +6,7 @@ from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from rowtide.frames import union_all
 from rowtide.functions.times import as_utc
@@ -72,6 +73,21 @@ class Publisher:
         """Publish the row events of the included tables, each key's records in log order."""
         self.feed.publish(encode(logged_changes(events, specs, databases, tables), self.wire))
 
+    def follow_log(
+        self,
+        events: DataFrame,
+        specs: Sequence[TableSpec],
+        databases: Sequence[str] | None = None,
+        tables: Sequence[str] | None = None,
+    ) -> DataStreamWriter:
+        """:meth:`publish_log` for a stream of events; give the writer a checkpoint and start it.
+
+        A batch that is interrupted is published again, so consumers may see copies of its changes.
+        """
+        return events.writeStream.foreachBatch(
+            lambda batch, _: self.publish_log(batch, specs, databases, tables)
+        )
+
 
 def capture_and_land(
     publisher: Publisher, spec: TableSpec, dumps: Mapping[datetime, SourceTable], target: Target

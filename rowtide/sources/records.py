@@ -59,6 +59,11 @@ def no_records(spark: SparkSession) -> DataFrame:
     return empty_frame(spark, RECORD_SCHEMA)
 
 
+def _file_count(scan: DataFrame) -> int:
+    """Counts in the JVM, where ``inputFiles()`` would fetch every name."""
+    return len(scan._jdf.inputFiles())
+
+
 def _route() -> Column:
     """What decides a message's partition: its key, or for a keyless one its sequence."""
     key = F.col("record_key")
@@ -175,11 +180,11 @@ class RecordFolder:
         A batch is made of whole files, so a recording of too few is first cut up in scratch space.
         """
         folder, records = self, self._scan(spark)
-        if len(records.inputFiles()) < batches:
+        if _file_count(records) < batches:
             folder = replace(self, path=scratch_location(spark, "replay").path)
             rows_per_file = math.ceil(records.count() / batches)
             records.write.option("maxRecordsPerFile", rows_per_file).parquet(folder.path)
-        share = max(1, len(folder._scan(spark).inputFiles()) // batches)
+        share = max(1, _file_count(folder._scan(spark)) // batches)
         return replace(folder, files_per_batch=min(share, self.files_per_batch))
 
     def append(self, records: DataFrame) -> None:

@@ -98,6 +98,7 @@ class BatchTable:
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Commit a batch, unless it is committed already."""
         if batch_id >= self.next_batch_id():
+            self._retire_markers()
             self._merge_small_folders()
             self._commit(_stamped(rows, batch_id), batch_id, batch_id, 0)
 
@@ -109,13 +110,23 @@ class BatchTable:
     def replace(self, rows: DataFrame) -> DataFrame:
         """Commit rows in place of the whole table, which stays readable until then."""
         batch_id = self.next_batch_id()
+        self._retire_markers()
         self._commit(_stamped(rows, batch_id), 0, batch_id, 1)
         return self.read()
 
     def superseded_folders(self) -> list[str]:
         """Committed folders that new readers no longer need, for a retention job to clear."""
+        retired = (self.location / "_retired").names()
+        return [(self.location / folder).path for folder in (*retired, *self._superseded())]
+
+    def _superseded(self) -> list[str]:
         live = self._live()
-        return self._paths([commit for commit in self._commits() if commit not in live])
+        return [commit.folder for commit in self._commits() if commit not in live]
+
+    def _retire_markers(self) -> None:
+        """Keep ``_commits`` short. Waiting for the next batch gives listings under way time."""
+        for folder in self._superseded():
+            (self.location / "_commits" / folder).move_to(self.location / "_retired" / folder)
 
     def _commits(self) -> list[_Commit]:
         names = (self.location / "_commits").names()

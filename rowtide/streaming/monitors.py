@@ -31,6 +31,8 @@ class ChangeRates(MergeJob):
     hour. That state is one row per topic and hour, whatever the traffic.
     """
 
+    SETTINGS = {"spark.sql.shuffle.partitions": "8"}
+
     def __init__(self, spark: SparkSession, target: Target):
         super().__init__(spark, target)
         counters = ", ".join(f"{name} bigint" for name in _RATE_COLUMNS.values())

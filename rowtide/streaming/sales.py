@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.catalog import CUSTOMERS, ORDER_LINES, ORDERS, PAYMENTS, shop_topic
-from rowtide.frames import cached, matching, run_together, union_all
+from rowtide.frames import cached, look_up, matching, run_together, union_all
 from rowtide.functions.times import HOUR_SECONDS, period_number
 from rowtide.operators.changes import CHANGE_COLUMNS, changes_of, typed_changes
 from rowtide.storage.batches import BatchTable, KeyedTable
@@ -73,7 +73,7 @@ class OrderTotals(MergeJob):
             .groupBy("order_id")
             .agg(F.count("line_no").alias("line_count"), F.expr(_ORDER_TOTAL).alias("order_total"))
         )
-        return sums.join(current, "order_id", "left").join(countries, "customer_number", "left")
+        return look_up(sums.join(current, "order_id", "left"), countries, customers.keys)
 
     def read(self) -> DataFrame:
         """The view as of the last batch."""

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowtide.frames import cached, first_per_key, named, not_matching, packed, union_all
+from rowtide.frames import cached, first_per_key, look_up, named, not_matching, packed, union_all
 from rowtide.functions.times import utc_hour
 from rowtide.operators.changes import (
     COPY_IDENTITY,
@@ -140,11 +140,11 @@ class CopyLedger:
         firsts = first_per_key(changes.withColumn("lone_read", lone_read()), copies.keys, DELIVERY)
         with cached(firsts):
             known = copies.lookup(firsts.select(*copies.keys), before=batch_id)
-            rivals = known.select(packed(copies.keys).alias("_identity"), entry.alias("_displaced"))
-            rival_delivery = F.struct(*(F.col("_displaced")[name].alias(name) for name in DELIVERY))
-            winners = firsts.join(rivals, packed(copies.keys) == F.col("_identity"), "left").where(
-                F.col("_displaced").isNull() | (packed(DELIVERY) < rival_delivery)
-            )
+            rivals = known.select(*copies.keys, entry.alias("_displaced"))
+            winners = look_up(firsts, rivals, copies.keys).where("""
+                _displaced IS NULL
+                OR (record_partition, record_offset)
+                   < (_displaced.record_partition, _displaced.record_offset)""")
             copies.append(winners, batch_id)
         stored = copies.batch(batch_id)
         displaced = stored.where("_displaced IS NOT NULL").select("_displaced.*")

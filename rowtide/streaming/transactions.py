@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.frames import cached, first_per_key, not_matching, union_all
+from rowtide.frames import cached, first_per_key, look_up, not_matching, union_all
 from rowtide.functions.json_text import parse_object
 from rowtide.functions.typed_text import read_as
 from rowtide.operators.changes import (
@@ -99,7 +99,7 @@ class TransactionGate(MergeJob):
         progress = self._progress.batch(batch_id)
         verdicts = progress.selectExpr("txn_id", "status = 'complete' AS goes")
         waiting = union_all([unseen.withColumn("is_new", F.lit(True)), held])
-        with cached(waiting.join(verdicts, "txn_id").where("is_new OR goes")) as moved:
+        with cached(look_up(waiting, verdicts, ["txn_id"]).where("is_new OR goes")) as moved:
             self.released.append(moved.where("goes")[self.released.schema.names], batch_id)
             kept_value = F.expr("IF(goes, NULL, record_value)")
             self._seen.append(moved.withColumn("record_value", kept_value), batch_id)

@@ -79,6 +79,21 @@ def capture_lag_by_hour(t):
         yield *key, len(lags), *(lags[rank - 1] for rank in ranks), lags[-1], fmean(lags)
 
 
+def compaction_hazards(t):
+    by_key = grouped(t.records(*CHANGE_FEEDS), lambda r: (r.topic, r.partition, r.key))
+    for (topic, _, key), records in by_key.items():
+        changes = [r for r in records if r.is_change]
+        if key is None or not changes:
+            continue
+        survivor = max(records, key=lambda r: r.offset)
+        truth = max(changes, key=lambda c: (c.position, c.offset))
+        shown, exists = survivor.is_change and survivor.op != "d", truth.op != "d"
+        if shown != exists:
+            yield topic, *survivor.place, survivor.key_text, "revived_row" if shown else "lost_row"
+        elif exists and survivor.position != truth.position:
+            yield topic, *survivor.place, survivor.key_text, "stale_row"
+
+
 def shape_of(statement):
     statement = re.sub(r"'([^']|'')*'", "?", statement)
     statement = re.sub(r"([A-Za-z_]?)[0-9]+", lambda run: run[0] if run[1] else "?", statement)

@@ -50,6 +50,7 @@ def test_merged_folders_still_remember_deletions(spark, tmp_path):
         table.append(rows(spark, (3, batch_id)), batch_id)
     table.append(rows(spark, (1, 4), (2, 4), (3, 9)), 9)
     assert len(table.superseded_folders()) == 8
+    assert len((table.location / "_commits").names()) == 3
     assert_same_rows(table.read(), [(2, 5), (3, 9)])
     assert_same_rows(table.read(before=9), [(2, 5), (3, 8)])
     effects = table.effects(9).select("id", "old.version", F.col("new.version").alias("now"))

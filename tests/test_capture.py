@@ -20,7 +20,15 @@ from rowtide.sources.database import FileTable
 from rowtide.specs import Field
 from tests.brute_force import decoding, jobs
 from tests.brute_force.feeds import JOB_FIELDS, Record, compact, first_by_name, grouped, millis
-from tests.helpers import START, assert_same_rows, dicts_of, rows_of
+from tests.helpers import (
+    START,
+    assert_same_rows,
+    dicts_of,
+    envelope,
+    record,
+    records_frame,
+    rows_of,
+)
 
 
 def published(spark, feed):
@@ -48,20 +56,18 @@ def expected_events(tables):
             key = compact({name: row.get(name) for name in specs[path]["keys"]})
             address = (f"edge.{path}", key if specs[path]["keys"] else None)
             sizes = [None if image is None else len(image) for image in (before, after)]
-            content = compact([before, after, event["sql_text"], event["txn_no"]])
-            yield pos, False, *address, op, millis(event["commit_time"]), *sizes, content
+            source = dict(db="shop", table=event["tbl_name"], pos=pos, query=event["sql_text"])
+            stamp = millis(event["commit_time"])
+            message = dict(before=before, after=after, source=source, op=op, ts_ms=stamp)
+            message["transaction"] = {"id": event["txn_no"]}
+            yield pos, False, *address, op, stamp, *sizes, compact(message)
             if op == "d":
                 yield pos, True, *address, *[None] * 5
 
 
 def test_row_events_are_published_once_with_their_tombstones(spark, tables):
-    def content(value):
-        message = json.loads(value)
-        images = [message["before"], message["after"]]
-        return compact([*images, message["source"]["query"], message["transaction"]["id"]])
-
     rows = rows_of(capture.publish_row_events(spark, tables.folder))
-    actual = [(*row[:-1], row[-1] and content(row[-1])) for row in rows]
+    actual = [(*row[:-1], row[-1] and compact(json.loads(row[-1]))) for row in rows]
     assert_same_rows(actual, expected_events(tables))
 
 
@@ -94,6 +100,19 @@ def test_wrapping_tombstones_and_tables_can_be_switched(spark, hostile, inbox):
     assert "d" in {r.op for r in records}
 
 
+def test_a_followed_log_is_published_once_as_changes(spark, hostile, inbox, tmp_path):
+    specs = inputs.specs(spark, hostile.folder)
+    schema = inputs.table(spark, hostile.folder, "row_events").schema
+    events = spark.readStream.schema(schema).parquet(f"{hostile.folder}/row_events.*")
+    writer = Publisher(spark, inbox, WireFormat("edge")).follow_log(events, specs, ["shop"])
+    writer = writer.option("checkpointLocation", str(tmp_path / "checkpoint"))
+    for _ in range(2):
+        writer.trigger(availableNow=True).start().awaitTermination()
+    records = published(spark, inbox)
+    assert len(records) == len(list(expected_events(hostile)))
+    assert all(r.is_change for r in records if r.image is not None)
+
+
 def test_a_job_snapshot_reads_back_exactly(spark, tables):
     rows = rows_of(capture.snapshot_job_table(spark, tables.folder))
     expected = [
@@ -105,7 +124,7 @@ def test_a_job_snapshot_reads_back_exactly(spark, tables):
         message = json.loads(row[-1])
         assert tuple(message["after"]) == JOB_FIELDS
         assert message["after"]["start_date"] == (row[4] and f"{row[4]:%Y-%m-%dT%H:%M:%S.%fZ}")
-        assert message["source"].items() >= {"db": "ops", "table": "job", "snapshot": True}.items()
+        assert message["source"] == {"db": "ops", "table": "job", "snapshot": True}
         assert message["before"] is None and message["transaction"] is None
 
 
@@ -167,10 +186,17 @@ def test_rekeying_gives_a_customer_one_partition(spark, tables):
     assert len(routes) == len(dict(routes))
 
 
+def test_a_composite_key_needs_all_of_its_parts(spark):
+    rows = [{"a": "07", "b": "x"}, {"a": 7}]
+    records = records_frame(spark, [record(n, envelope("d", n, row)) for n, row in enumerate(rows)])
+    rekeyed = routing.rekey(records, [Field("b"), Field("a", "int")], "new", 4)
+    assert rows_of(rekeyed.select("new_key")) == [('{"b":"x","a":7}',), (None,)]
+
+
 def test_rekeyed_records_keep_their_values_and_use_all_partitions(spark, large_sample, inbox):
     topic = "hub.shop.customers"
     records = inputs.feed(spark, large_sample.folder, "shop_feed").replay(spark, [topic])
-    rekeyed = routing.rekey(records, Field("customerNumber", "bigint"), "new", 16)
+    rekeyed = routing.rekey(records, [Field("customerNumber", "bigint")], "new", 16)
     inbox.publish(routing.rekeyed_messages(rekeyed))
     written = published(spark, inbox)
     originals = large_sample.changes("shop_feed", topic=topic)

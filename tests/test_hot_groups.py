@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from rowtide.frames import look_up
 from rowtide.operators import distributions, number_runs
 from rowtide.operators.graphs import chain_ends, least_connected
 from rowtide.operators.ordered import in_number_order
 from tests.brute_force.shop import follow
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, plan_of, rows_of
 
 
 def frame_of(spark, rows, *names):
@@ -62,6 +63,19 @@ def test_one_hot_group_is_spread_over_all_tasks(spark):
         assert max(count for _, count in rows_of(per_task)) < 16_000
 
 
+def test_a_hot_key_is_split_even_when_it_meets_an_aggregate(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "8k")
+    rows = session.range(90_000).selectExpr("IF(id % 3 = 0, NULL, id) AS key", "id")
+    sizes = rows.groupBy("key").count()
+    total = look_up(rows, sizes, ["key"]).agg(F.sum("count"), F.max("id"))
+    assert rows_of(total) == [(30_000**2 + 60_000, 89_999)]
+    assert "skew=true" in plan_of(total)
+
+
 def test_numbering_has_no_gaps_where_the_order_has(spark):
     numbers = [-5, 0, 1, 17, 2**40]
     frame = frame_of(spark, [(key, n) for key in "ab" for n in numbers], "key", "n")
