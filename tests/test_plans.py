@@ -1,12 +1,23 @@
-"""Every ready-made job with an exact result gives the rows of its brute-force version."""
+"""Every ready-made job with an exact result matches its brute-force version and its SQL."""
 
 import inspect
+from pathlib import Path
 
+import duckdb
 import pytest
 
+from rowtide.plans import (
+    audits_sql,
+    decoding_sql,
+    landing_sql,
+    replication_sql,
+    routing_sql,
+    streams_sql,
+    upkeep_sql,
+)
 from rowtide.plans.registry import JOBS
 from tests.brute_force import audits, decoding, jobs, shop
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, rows_of, tuples_of
 
 BRUTE_FORCE = {
     name: function
@@ -15,6 +26,22 @@ BRUTE_FORCE = {
     if name in JOBS
 }
 
+SQL_MODULES = (
+    audits_sql,
+    decoding_sql,
+    landing_sql,
+    replication_sql,
+    routing_sql,
+    streams_sql,
+    upkeep_sql,
+)
+SQL = {
+    name.removesuffix("_SQL").lower(): statement
+    for module in SQL_MODULES
+    for name, statement in vars(module).items()
+    if name.endswith("_SQL")
+}
+
 # These leave something open, so other modules test their properties or their accuracy.
 TESTED_BY_PROPERTY = {
     "publish_row_events",
@@ -35,8 +62,27 @@ TESTED_BY_PROPERTY = {
 
 def test_no_job_goes_untested():
     assert set(JOBS) == BRUTE_FORCE.keys() | TESTED_BY_PROPERTY
+    assert SQL.keys() <= BRUTE_FORCE.keys()
+
+
+def run_sql(statement, folder):
+    with duckdb.connect() as database:
+        for file in Path(folder).glob("*.parquet"):
+            database.read_parquet(str(file)).create_view(file.stem)
+        return database.sql(statement).to_arrow_table()
+
+
+@pytest.mark.parametrize("name", sorted(BRUTE_FORCE))
+def test_job_on_hostile_data(spark, hostile, name):
+    assert_same_rows(JOBS[name](spark, hostile.folder), BRUTE_FORCE[name](hostile))
 
 
 @pytest.mark.parametrize("name", sorted(BRUTE_FORCE))
-def test_job_matches_brute_force(spark, tables, name):
-    assert_same_rows(JOBS[name](spark, tables.folder), BRUTE_FORCE[name](tables))
+def test_job_on_sample_data(spark, sample, name):
+    result = JOBS[name](spark, sample.folder)
+    rows = rows_of(result)
+    assert_same_rows(rows, BRUTE_FORCE[name](sample))
+    if name in SQL:
+        stated = run_sql(SQL[name], sample.folder)
+        assert result.columns == stated.column_names
+        assert_same_rows(rows, tuples_of(stated))
