@@ -269,6 +269,7 @@ _ARGUMENTS = {
     "--file-mb": {"type": int, "default": upkeep.DEFAULT_FILE_BYTES >> 20},
     "--output": {"help": "new folder for the result as Parquet; without it, a preview is shown"},
     "--storage": {**_PAIRS, "metavar": "KEY=VALUE", "help": "Hadoop file system setting"},
+    "--spark-ui": {**_SWITCH, "help": "serve Spark's web page, which is off by default"},
 }
 
 _TOPIC = "--source --topic --specs"
@@ -314,7 +315,7 @@ def build_parser() -> argparse.ArgumentParser:
         purpose = inspect.getdoc(action)
         command = commands.add_parser(name, help=purpose, description=purpose)
         command.set_defaults(action=action)
-        for argument in (*arguments.split(), "--storage"):
+        for argument in (*arguments.split(), "--storage", "--spark-ui"):
             command.add_argument(argument, **_ARGUMENTS[argument])
     return parser
 
@@ -322,7 +323,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = build_parser().parse_args(arguments)
-    spark = SparkSession.builder.appName(f"rowtide {options.command}").getOrCreate()
+    builder = SparkSession.builder.appName(f"rowtide {options.command}")
+    spark = builder.config("spark.ui.enabled", options.spark_ui).getOrCreate()
     use_storage(spark, dict(options.storage))
     result = options.action(spark, options)
     if result is None:

@@ -17,7 +17,8 @@ from rowtide.plans import (
 )
 from rowtide.plans.registry import JOBS
 from tests.brute_force import audits, decoding, jobs, shop
-from tests.helpers import assert_same_rows, rows_of, tuples_of
+from tests.brute_force.feeds import compact, load_json
+from tests.helpers import assert_same_rows, dicts_of, tuples_of
 
 BRUTE_FORCE = {
     name: function
@@ -72,15 +73,24 @@ def run_sql(statement, folder):
         return database.sql(statement).to_arrow_table()
 
 
+def comparable_rows(result):
+    """The result's rows, with any JSON of a whole row escaped in one way."""
+    return [
+        tuple(compact(load_json(v)) if name == "row_json" else v for name, v in row.items())
+        for row in dicts_of(result)
+    ]
+
+
 @pytest.mark.parametrize("name", sorted(BRUTE_FORCE))
 def test_job_on_hostile_data(spark, hostile, name):
-    assert_same_rows(JOBS[name](spark, hostile.folder), BRUTE_FORCE[name](hostile))
+    rows = comparable_rows(JOBS[name](spark, hostile.folder))
+    assert_same_rows(rows, BRUTE_FORCE[name](hostile))
 
 
 @pytest.mark.parametrize("name", sorted(BRUTE_FORCE))
 def test_job_on_sample_data(spark, sample, name):
     result = JOBS[name](spark, sample.folder)
-    rows = rows_of(result)
+    rows = comparable_rows(result)
     assert_same_rows(rows, BRUTE_FORCE[name](sample))
     if name in SQL:
         stated = run_sql(SQL[name], sample.folder)
