@@ -76,6 +76,11 @@ def _landed(spark: SparkSession, options: Options) -> tuple[HourlyTable, TableSp
     return HourlyTable(spark, path, schema, options.format), spec
 
 
+def _report_replaced(table: HourlyTable) -> None:
+    if table.replaced_files().exists():
+        print(f"Replaced files are kept until you clear {table.replaced_files().path}")
+
+
 def _land(spark: SparkSession, options: Options) -> None:
     """Stream a topic into an append-only table with one folder per hour."""
     job = TopicLanding(
@@ -201,19 +206,23 @@ def _backfill(spark: SparkSession, options: Options) -> None:
     table, spec = _landed(spark, options)
     records = _replayed(spark, options)
     upkeep.backfill_days(table, records, spec, options.first_day, options.last_day)
+    _report_replaced(table)
 
 
 def _compact(spark: SparkSession, options: Options) -> None:
     """Rewrite the small files of a landed table into large ones."""
     table, _ = _landed(spark, options)
     upkeep.compact(table, options.file_mb << 20)
+    _report_replaced(table)
 
 
 def _purge(spark: SparkSession, options: Options) -> DataFrame:
     """Erase from a landed table every version of the rows that its source has deleted."""
     table, spec = _landed(spark, options)
     changes = typed_changes(_replayed(spark, options), spec.narrowed())
-    return upkeep.purge(table, replicas.deleted_keys(changes, spec))
+    account = upkeep.purge(table, replicas.deleted_keys(changes, spec))
+    _report_replaced(table)
+    return account
 
 
 def _run(spark: SparkSession, options: Options) -> DataFrame:

@@ -81,11 +81,15 @@ def _clamp(name: str, low: float, high: float) -> Column:
     return F.least(F.greatest(name, F.lit(low)), F.lit(high))
 
 
-def _fit(labelled: DataFrame, prior: list[dict], learner: type, penalty: float) -> PipelineModel:
-    """Fit on one weighted row per distinct example, plus featureless rows that state a prior."""
-    examples = _with_features(labelled).groupBy(*_FEATURES, "label")
-    weighted = examples.agg(F.count("*").cast("double").alias("weight"))
-    priors = local_frame(labelled.sparkSession, prior, "label double, weight double")
+def _condensed(jobs: DataFrame, label: Column, *apart: str) -> DataFrame:
+    """One weighted example with the mean label for jobs that look alike, which fits the same."""
+    alike = _with_features(jobs).groupBy(*_FEATURES, *apart)
+    return alike.agg(F.avg(label).alias("label"), F.count("*").cast("double").alias("weight"))
+
+
+def _fit(weighted: DataFrame, prior: list[dict], learner: type, penalty: float) -> PipelineModel:
+    """Fit on weighted examples, plus featureless ones that state a prior."""
+    priors = local_frame(weighted.sparkSession, prior, "label double, weight double")
     training = materialize(union_all([weighted, priors]).hint("rebalance"))
     sizes = training.agg(F.sum("weight"), *map(F.approx_count_distinct, _FEATURES))
     weight, *values = sizes.first()
@@ -115,10 +119,11 @@ class FailureModel(_JobModel):
     @classmethod
     def train(cls, versions: DataFrame) -> Self:
         """Learn from the finished jobs of a landed table."""
-        labelled = past_jobs(versions).withColumn("label", F.col("failed")).dropna(subset="label")
+        finished = past_jobs(versions).dropna(subset="failed")
+        examples = _condensed(finished, F.col("failed"), "failed")
         # Half a job of each outcome keeps the fit defined when history shows only one, or none.
         prior = [{"label": label, "weight": 0.5} for label in (0.0, 1.0)]
-        return cls(_fit(labelled, prior, LogisticRegression, _FAILURE_PENALTY))
+        return cls(_fit(examples, prior, LogisticRegression, _FAILURE_PENALTY))
 
     def score(self, jobs: DataFrame) -> DataFrame:
         """Add ``failure_probability`` to typed job rows, in batch or on a stream."""
@@ -136,9 +141,9 @@ class DurationModel(_JobModel):
         with cached(timed):
             fallback = [math.log(_SECONDS_WITHOUT_HISTORY)] * 2
             low, high = timed.approxQuantile("label", _PLAUSIBLE_QUANTILES, 1e-4) or fallback
-            clamped = timed.withColumn("label", _clamp("label", low, high))
+            examples = _condensed(timed, _clamp("label", low, high))
             prior = [{"label": (low + high) / 2, "weight": 0.01}]
-            return cls(_fit(clamped, prior, LinearRegression, _DURATION_PENALTY))
+            return cls(_fit(examples, prior, LinearRegression, _DURATION_PENALTY))
 
     def score(self, jobs: DataFrame) -> DataFrame:
         """Add ``predicted_seconds`` to typed job rows, in batch or on a stream."""

@@ -7,13 +7,12 @@ folder, less than the file listing that Spark holds for any read of the table.
 import math
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
 from itertools import accumulate, batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowtide.frames import local_frame, look_up, named, not_matching, run_together
+from rowtide.frames import local_frame, look_up, named, not_matching
 from rowtide.functions.times import (
     FOLDER_COLUMNS,
     HOUR_SECONDS,
@@ -110,7 +109,8 @@ def purge(table: HourlyTable, doomed: DataFrame) -> DataFrame:
     """Erase from the table's files every row whose key is in ``doomed``, a frame of key columns.
 
     Folders without such rows are not touched. Returns ``start_hour``, ``rows_before``,
-    ``rows_erased`` and ``rows_after``, as read back, for each folder that held rows.
+    ``rows_erased`` and ``rows_after``, as read back, for each folder that held rows. The old files
+    of a table that this run didn't create wait in its ``replaced_files()`` to be cleared.
     """
     table.recover()
     keys = doomed.columns
@@ -134,8 +134,7 @@ def purge(table: HourlyTable, doomed: DataFrame) -> DataFrame:
         survivors = not_matching(table.read_folders(wave), doomed.drop("_is_doomed"))
         table.rewrite_folders(by_folder(survivors), {label: rows_left[label] for label in wave})
     if len(thinned) < len(rows_left):
-        emptied = [f for f in table.folder_stats() if rows_left.get(f.label) == 0]
-        run_together(table.spark, [partial(table.empty_folder, folder) for folder in emptied])
+        table.empty_folders(f for f in table.folder_stats() if rows_left.get(f.label) == 0)
     remaining = table.read().groupBy(folder_label().alias("label")).count()
     return tally.join(remaining, "label", "left").selectExpr(
         "start_hour", "rows_before", "rows_erased", "coalesce(count, 0) AS rows_after"

@@ -1,10 +1,11 @@
 """Where the ready-made jobs write: each run gets a new folder under ``spark.checkpoint.dir``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from rowtide.frames import session_settings
 from rowtide.storage.batches import BatchTable
-from rowtide.storage.hourly import WRITE_SETTINGS
+from rowtide.storage.hourly import WRITE_SETTINGS, HourlyTable
 from rowtide.storage.scratch import scratch_location
 from rowtide.streaming.runner import Target
 
@@ -14,6 +15,11 @@ def new_path(spark: SparkSession, purpose: str) -> str:
     return scratch_location(spark, purpose).path
 
 
+def hourly_table(spark: SparkSession, schema: StructType, purpose: str) -> HourlyTable:
+    """A new landed table. As this run made it, files that are replaced in it are gone at once."""
+    return HourlyTable(spark, scratch_location(spark, purpose), schema)
+
+
 def drained_target(spark: SparkSession, purpose: str) -> Target:
     """A new output and checkpoint for a streaming job that stops once it has caught up."""
     folder = new_path(spark, purpose)

@@ -18,7 +18,7 @@ LAST_HOUR = datetime(2024, 12, 23, 11, tzinfo=UTC)
 
 
 def _new_job_table(spark: SparkSession) -> HourlyTable:
-    return HourlyTable(spark, outputs.new_path(spark, "landed-jobs"), JOB.schema)
+    return outputs.hourly_table(spark, JOB.schema, "landed-jobs")
 
 
 def late_folder_writes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,14 @@
 A table is fed either by Spark's streaming file sink, whose commit log then decides what readers
 see, or through the methods here, which leave plain folders that can be rewritten in place. One
 writer may use a table at a time.
+
+Replacing files never deletes those of a table that was given by its path. They are set aside in its
+``_replaced`` folder, which readers ignore, until the table's owner clears that.
 """
 
-from collections.abc import Collection
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from itertools import groupby
 from typing import NamedTuple
@@ -14,7 +19,6 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.readwriter import DataFrameWriter
 from pyspark.sql.types import StringType, StructField, StructType
 
 from rowtide.frames import named, session_settings
@@ -33,14 +37,15 @@ _CSV_DIALECT = {
     **ISO_MICROS_OPTIONS,
 }
 _FOLDER_GLOB = "/".join(f"{name}=*" for name in FOLDER_COLUMNS)
-_READY, _APPLIED = "_READY", "_APPLIED"
+_READY, _REPLACED = "_READY", "_replaced"
+_CONCURRENT_RENAMES = 8
 
 
 class FolderStats(NamedTuple):
     """The contents of one hourly folder."""
 
     label: str
-    path: str
+    name: str
     rows: int
     files: int
     size: int
@@ -60,13 +65,17 @@ class HourlyTable:
     """A landed table whose files have the given schema; the folder columns come on top."""
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet"
+        self,
+        spark: SparkSession,
+        path: str | Location,
+        schema: StructType,
+        file_format: str = "parquet",
     ):
         if file_format not in ("parquet", "csv"):
             raise ValueError(f"cannot land files of format {file_format!r}")
         stored = [field for field in schema if field.name not in FOLDER_COLUMNS]
         self.spark = spark
-        self.location = Location(spark, path)
+        self.location = path if isinstance(path, Location) else Location(spark, path)
         self.schema = StructType([*stored, *(StructField(n, StringType()) for n in FOLDER_COLUMNS)])
         self.file_format = file_format
         self.options = _CSV_DIALECT if file_format == "csv" else {}
@@ -119,14 +128,14 @@ class HourlyTable:
         folders = files.count().groupBy("label")
         totals = folders.agg(F.min("file_path"), F.sum("count"), F.count("*"), F.sum("file_size"))
         return [
-            FolderStats(label, unquote(file.rsplit("/", 1)[0]), *counts)
+            FolderStats(label, unquote(_folder_name(file)), *counts)
             for label, file, *counts in sorted(totals.collect())
         ]
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to the folders that their folder columns name."""
         self.recover()
-        self._save(self._writer(by_folder(rows)).mode("append"), self.location)
+        self._write(by_folder(rows), self.location)
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of a streaming batch exactly once, however often the batch is retried."""
@@ -137,7 +146,7 @@ class HourlyTable:
     def replace_folders(self, rows: DataFrame) -> None:
         """Replace the folders that the rows name, and only those, with these rows."""
         self.recover()
-        self._overwrite(by_folder(rows))
+        self._commit(self._stage(by_folder(rows), "rewrite"))
 
     def rewrite_folders(self, rows: DataFrame, expected_rows: dict[str, int]) -> None:
         """Replace folders with rows that were read from this very table.
@@ -152,10 +161,14 @@ class HourlyTable:
             raise RuntimeError(f"rewritten folders of {self.location.path} fail their row counts")
         self._commit(stage)
 
-    def empty_folder(self, folder: FolderStats) -> None:
-        """Replace the files of a folder with one that holds no rows."""
-        nothing = self._load(self.location, []).drop(*FOLDER_COLUMNS)
-        nothing.write.format(self.file_format).mode("overwrite").save(folder.path)
+    def empty_folders(self, folders: Iterable[FolderStats]) -> None:
+        """Replace the files of some folders with nothing."""
+        _for_each(self._set_aside, (folder.name for folder in folders))
+        self._discard_own_replaced_files()
+
+    def replaced_files(self) -> Location:
+        """Where files go when they leave the table. A purge is final once this is cleared."""
+        return self.location / _REPLACED
 
     def recover(self) -> None:
         """Finish whatever an interrupted writer had completely staged."""
@@ -166,45 +179,63 @@ class HourlyTable:
             )
         pending = self.location / "_pending"
         for stage in (pending / name for name in pending.names()):
-            if (stage / _READY).exists() and not (stage / _APPLIED).exists():
+            if (stage / _READY).exists():
                 self._apply(stage)
-                (stage / _APPLIED).touch()
 
     def _stage(self, rows: DataFrame, purpose: str) -> Location:
         stage = (self.location / "_pending").new_child(purpose)
-        self._save(self._writer(rows), stage)
+        self._write(rows, stage)
         return stage
 
     def _commit(self, stage: Location) -> None:
         (stage / _READY).touch()
         self._apply(stage)
-        stage.discard(_READY)
         stage.discard()
+        self._discard_own_replaced_files()
 
     def _apply(self, stage: Location) -> None:
-        """Bring staged files into the table. Either way of doing so can safely be repeated."""
+        """Move staged files into the table. This can be repeated from any point of interruption."""
         purpose, detail = stage.name.split("-")[:2]
-        if purpose == "rewrite":
-            staged = self._load(stage, [stage])
-            tasks = self.spark.sparkContext.defaultParallelism + stage.size() // (256 << 20)
-            self._overwrite(staged.repartition(tasks, F.col("_metadata.file_path")))
-            return
+        staged_files = defaultdict(list)
         for file in stage.glob(f"{_FOLDER_GLOB}/part-*"):
-            file.move_to(self.location / file.path.removeprefix(f"{stage.path}/"))
-        if not self._batch_marker(int(detail)).exists():
+            staged_files[_folder_name(file.path)].append(file)
+
+        def bring_in(folder: str) -> None:
+            if purpose == "rewrite":
+                self._set_aside(folder, keep=stage.name)
+            for file in staged_files[folder]:
+                name = file.name.replace("part-", f"part-{stage.name}-", 1)
+                file.move_to(self.location / folder / name)
+
+        _for_each(bring_in, staged_files)
+        if purpose == "batch" and not self._batch_marker(int(detail)).exists():
             self._batch_marker(int(detail)).touch()
 
+    def _set_aside(self, folder: str, keep: str | None = None) -> None:
+        for name in (self.location / folder).names():
+            if keep is None or keep not in name:
+                (self.location / folder / name).move_to(self.replaced_files() / folder / name)
+
+    def _discard_own_replaced_files(self) -> None:
+        if self.location.is_own:
+            self.location.discard(_REPLACED)
+
     def _batch_marker(self, batch_id: int) -> Location:
         return self.location / "_batches" / str(batch_id)
 
-    def _overwrite(self, rows: DataFrame) -> None:
-        writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        self._save(writer, self.location)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _write(self, rows: DataFrame, target: Location) -> None:
         writer = rows.select(*map(named, self.schema.names)).write.format(self.file_format)
-        return writer.options(**self.options).partitionBy(*FOLDER_COLUMNS)
-
-    def _save(self, writer: DataFrameWriter, target: Location) -> None:
-        with session_settings(self.spark, WRITE_SETTINGS):
+        writer = writer.options(**self.options).partitionBy(*FOLDER_COLUMNS).mode("append")
+        with session_settings(rows.sparkSession, WRITE_SETTINGS):
             writer.save(target.path)
+
+
+def _folder_name(file_path: str) -> str:
+    """The ``year=/month=/day=/hour=`` part of a data file's path."""
+    return "/".join(file_path.split("/")[-len(FOLDER_COLUMNS) - 1 : -1])
+
+
+def _for_each(action: Callable[[str], None], folders: Iterable[str]) -> None:
+    """Renames wait for the file system and not for the processor, so several run at once."""
+    with ThreadPoolExecutor(_CONCURRENT_RENAMES) as pool:
+        list(pool.map(action, folders))

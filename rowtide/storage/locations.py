@@ -47,14 +47,14 @@ class Location:
         unqualified = self._hadoop_path(path)
         self._files = unqualified.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path = self._files.makeQualified(unqualified).toString()
-        self._is_own = False
+        self.is_own = False
 
     def __truediv__(self, name: str) -> Location:
         return self._at(f"{self.path}/{name}")
 
     def _at(self, path: str) -> Location:
         other = copy(self)
-        other.path, other._is_own = path, False
+        other.path, other.is_own = path, False
         return other
 
     @property
@@ -106,11 +106,11 @@ class Location:
     def new_child(self, prefix: str) -> Location:
         """A location in this folder that nobody else uses. Only these can be discarded."""
         child = self / f"{prefix}-{uuid4().hex}"
-        child._is_own = True
+        child.is_own = True
         return child
 
     def discard(self, name: str | None = None) -> None:
         """Remove a location made by :meth:`new_child`, or one named entry of it."""
-        if not self._is_own:
+        if not self.is_own:
             raise PermissionError(f"{self.path} was not made by this run")
         self._files.delete((self / name if name else self)._handle, True)

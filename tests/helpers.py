@@ -72,8 +72,9 @@ def deliver(folder, records):
 def data_files(folder):
     """The data files under a folder, outside its bookkeeping, with their modification times."""
     root = Path(str(folder).removeprefix("file:"))
-    files = (path for path in root.rglob("part-*") if "_pending" not in path.parts)
-    return {str(path.relative_to(root)): path.stat().st_mtime_ns for path in files}
+    files = (path.relative_to(root) for path in root.rglob("part-*"))
+    visible = (file for file in files if not any(part.startswith("_") for part in file.parts))
+    return {str(file): (root / file).stat().st_mtime_ns for file in visible}
 
 
 def tuples_of(table):

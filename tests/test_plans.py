@@ -1,6 +1,7 @@
 """Every ready-made job with an exact result matches its brute-force version and its SQL."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -81,18 +82,33 @@ def comparable_rows(result):
     ]
 
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, hostile, sample):
+    """The columns and rows of the selected jobs. They mostly wait on Spark, so they run ahead."""
+
+    def run(name, tables):
+        result = JOBS[name](spark.newSession(), tables.folder)
+        return result.columns, comparable_rows(result)
+
+    data = {test_job_on_hostile_data: hostile, test_job_on_sample_data: sample}
+    selected = (item for item in request.session.items if item.function in data)
+    cases = [(item.callspec.params["name"], data[item.function]) for item in selected]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", sorted(BRUTE_FORCE))
-def test_job_on_hostile_data(spark, hostile, name):
-    rows = comparable_rows(JOBS[name](spark, hostile.folder))
+def test_job_on_hostile_data(outcomes, hostile, name):
+    _, rows = outcomes[name, hostile].result()
     assert_same_rows(rows, BRUTE_FORCE[name](hostile))
 
 
 @pytest.mark.parametrize("name", sorted(BRUTE_FORCE))
-def test_job_on_sample_data(spark, sample, name):
-    result = JOBS[name](spark, sample.folder)
-    rows = comparable_rows(result)
+def test_job_on_sample_data(outcomes, sample, name):
+    columns, rows = outcomes[name, sample].result()
     assert_same_rows(rows, BRUTE_FORCE[name](sample))
     if name in SQL:
         stated = run_sql(SQL[name], sample.folder)
-        assert result.columns == stated.column_names
+        assert columns == stated.column_names
         assert_same_rows(rows, tuples_of(stated))
