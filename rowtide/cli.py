@@ -230,7 +230,7 @@ def _run(spark: SparkSession, options: Options) -> DataFrame:
     return JOBS[options.job](spark, options.data)
 
 
-_FEED = "kafka://HOST:PORT, or a folder of records"
+_FEED = "kafka://HOST:PORT[?OPTION=VALUE&...], or a folder of records"
 _MOMENT = {"type": datetime.fromisoformat, "required": True, "help": "ISO time, UTC by default"}
 _DAY = {"type": date.fromisoformat, "required": True, "help": "UTC date, included"}
 _PAIRS = {"type": _pair, "action": "append", "default": []}

@@ -117,15 +117,19 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those of the settings that the caller hasn't set, for the length of a block."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
+    """Apply settings for the length of a block, and then restore the caller's."""
+    former = {key: spark.conf.get(key, None) for key in settings}
+    changed = [key for key in settings if former[key] != settings[key]]
+    for key in changed:
         spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key in changed:
+            if former[key] is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, former[key])
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:

@@ -28,6 +28,7 @@ _NEXT_FRACTIONAL_NUMBER = (
 )
 _MARKED_NUMBER = rf'\A{_MARK}([-+.\deE]++)\z|"{_MARK}([-+.\deE]++)"'
 _PRINTED_DOUBLE = r"(?s)\A(?:-?\d++\.|[\[{].*?\.\d++[E,\]}])"
+_OVERFLOW = 'Infinity"'
 _UNQUOTED_FRACTION = r"[.eE][-+]?\d++\s*+[,\]}]"
 _NAME_OR_STRING = rf'"(?:({_STRING_BODY})(?=":)|{_STRING_BODY})"'
 _SHORT_NUMBER_AFTER_NAME = r'(?<=[^\\{,]":)-?\d{1,18}+(?:(\.)\d++)?(?!\d)'
@@ -68,8 +69,11 @@ def may_have_lost_digits(values: Column, text: Column) -> Column:
 
     Searching the whole text costs about half a parse, so the few values are looked at first.
     """
-    looks_printed = F.exists(values, lambda v: v.contains(".") & v.rlike(_PRINTED_DOUBLE))
-    return F.when(looks_printed, text.rlike(_UNQUOTED_FRACTION)).otherwise(False)
+
+    def looks_printed(value: Column) -> Column:
+        return (value.contains(".") & value.rlike(_PRINTED_DOUBLE)) | value.contains(_OVERFLOW)
+
+    return F.when(F.exists(values, looks_printed), text.rlike(_UNQUOTED_FRACTION)).otherwise(False)
 
 
 def protect_numbers(text: Column) -> Column:
@@ -85,11 +89,13 @@ def restore_numbers(member: Column) -> Column:
 
 def object_at(text: Column, path: str) -> Column:
     """The object at a JSON path of valid JSON, compact and with its numbers as written."""
-    exact = let(F.get_json_object(protect_numbers(text), path), restore_numbers)
-    return let(
-        F.get_json_object(text, path),
-        lambda quick: F.when(quick.rlike(_UNQUOTED_FRACTION), exact).otherwise(quick),
-    )
+
+    def verified(quick: Column) -> Column:
+        exact = let(F.get_json_object(protect_numbers(text), path), restore_numbers)
+        is_doubtful = quick.rlike(_UNQUOTED_FRACTION) | quick.contains(_OVERFLOW)
+        return F.when(is_doubtful, exact).otherwise(quick)
+
+    return let(F.get_json_object(text, path), verified)
 
 
 def outline(compact_object: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.frames import last_per_key, named, packed, union_all
@@ -19,7 +19,7 @@ from rowtide.operators.changes import (
 )
 from rowtide.operators.envelopes import key_text
 from rowtide.operators.ordered import in_log_order
-from rowtide.specs import TableSpec
+from rowtide.specs import Field, TableSpec
 
 
 def _row_histories(records: DataFrame, spec: TableSpec) -> DataFrame:
@@ -100,12 +100,13 @@ def broken_chains(records: DataFrame, spec: TableSpec) -> DataFrame:
     compared through SHA-256 digests, so the images themselves are never shuffled.
     """
 
-    def digest(image: str):
+    def digest(image: str) -> Column:
         texts = F.array(*(F.col(image)[field.name] for field in spec.fields))
         return F.unhex(F.sha2(F.to_json(texts), 256)).alias(f"{image}_digest")
 
     key = spec.narrowed().typed("image")
-    changes = changes_of(records, spec.fields).select(
+    as_text = tuple(Field(field.name) for field in spec.fields)
+    changes = changes_of(records, as_text).select(
         *CHANGE_COLUMNS, *key, digest("before"), digest("after")
     )
     linked = in_log_order(spec.key_columns).annotate(

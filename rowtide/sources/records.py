@@ -14,6 +14,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Protocol
+from urllib.parse import parse_qsl
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,8 +87,8 @@ class KafkaFeed:
     topics: Sequence[str] | None = None
     pattern: str | None = None
     min_tasks: int | None = None
-    records_per_batch: int | None = None
-    options: Mapping[str, str] = field(default_factory=dict)
+    records_per_batch: int | None = 100_000_000
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read_options(self, topics: Sequence[str] | None = None) -> dict[str, str]:
         """The connector options for reading the topics from their oldest record."""
@@ -233,6 +234,8 @@ class RecordFolder:
 
 
 def open_feed(address: str) -> Feed:
-    """All topics at ``kafka://host:port[,host:port]``, or else in the folder at that path."""
-    scheme, _, servers = address.partition("://")
-    return KafkaFeed(servers, pattern=".*") if scheme == "kafka" else RecordFolder(address)
+    """All topics at ``kafka://host:port[,host:port][?option=value&...]``, or else in a folder."""
+    if not address.startswith("kafka://"):
+        return RecordFolder(address)
+    servers, _, options = address.removeprefix("kafka://").partition("?")
+    return KafkaFeed(servers, pattern=".*", options=dict(parse_qsl(options)))

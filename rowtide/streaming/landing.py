@@ -17,7 +17,7 @@ from rowtide.functions.times import FOLDER_COLUMNS, hour_folder
 from rowtide.functions.topics import table_path_of
 from rowtide.functions.typed_text import TIME_TYPES
 from rowtide.operators.changes import DELIVERY, has_key, with_change
-from rowtide.operators.envelopes import after_rows, in_hour_folders
+from rowtide.operators.envelopes import after_rows, in_hour_folders, with_envelope
 from rowtide.operators.routing import drop_tombstones
 from rowtide.sources.records import RECORD_COLUMNS, RECORD_SCHEMA, no_records
 from rowtide.specs import TableSpec
@@ -111,20 +111,21 @@ class DeclaredLanding(StreamJob):
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
         declared = records.where(table_path_of(F.col("topic")).isin(list(self._specs)))
-        narrow = declared.select("topic", "record_offset", "record_value")
-        return narrow.writeStream.foreachBatch(self.apply_batch)
+        images = with_envelope(declared, ["after"]).select("topic", "record_offset", "after")
+        return images.writeStream.foreachBatch(self.apply_batch)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Append a batch to the tables that it has records for, each at most once."""
 
         def land(topic: str) -> None:
             spec = self.spec_of(topic)
-            rows = after_rows(records.where(F.col("topic") == topic), spec, ["record_offset"])
+            own = images.where(F.col("topic") == topic)
+            rows = own.select("record_offset", *spec.typed("after"))
             self.table(topic).append_batch(in_hour_folders(rows, spec), batch_id)
 
         # Sorted by topic, the cached blocks of other topics are skipped by their statistics.
-        with cached(batch.sortWithinPartitions("topic")) as records:
-            topics = records.select("topic").distinct().collect()
+        with cached(batch.sortWithinPartitions("topic")) as images:
+            topics = images.select("topic").distinct().collect()
             run_together(batch.sparkSession, [partial(land, topic) for (topic,) in topics])
 
 

@@ -28,7 +28,7 @@ class ChangeRates(MergeJob):
     """Counts each topic's inserts, updates, deletes and snapshot reads per hour of commit.
 
     The counts are a streaming aggregate without a watermark, so a late change always reaches its
-    hour. That state is one row per topic and hour, whatever the traffic.
+    hour. That state is one row per topic and hour, whatever the traffic, so few partitions hold it.
     """
 
     SETTINGS = {"spark.sql.shuffle.partitions": "8"}

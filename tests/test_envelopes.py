@@ -90,7 +90,7 @@ def test_filters_on_decoded_fields_do_not_parse_again(spark, sample):
     assert "Python" not in plan
 
 
-NUMBERS = st.from_regex(r"-?[1-9][0-9]{0,24}(\.[0-9]{1,24})?([eE][-+]?[0-9]{1,2})?", fullmatch=True)
+NUMBERS = st.from_regex(r"-?[1-9][0-9]{0,24}(\.[0-9]{1,24})?([eE][-+]?[0-9]{1,3})?", fullmatch=True)
 LETTERS = st.characters(min_codepoint=32, max_codepoint=0x30FF)
 WORDS = st.text(LETTERS, max_size=8) | st.text('":,{}[]\\1.e', max_size=8)
 SCALARS = st.none() | st.booleans() | WORDS | NUMBERS | NUMBERS.map(Number)

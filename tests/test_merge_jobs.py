@@ -1,6 +1,7 @@
 """Stateful streaming jobs under restarts, crashes between commits, and unlucky arrival orders."""
 
 from collections import Counter
+from dataclasses import replace
 from datetime import timedelta
 from decimal import Decimal
 from itertools import count
@@ -88,6 +89,14 @@ def test_a_crash_after_any_commit_changes_nothing(
     assert_same_rows(job.read(), expected(hostile))
 
 
+def test_a_job_leaves_the_settings_of_its_session_alone(spark, inbox, target):
+    settings = spark.conf.getAll
+    for n, kind in enumerate((ChangeRates, HeartbeatSessions)):
+        own = replace(target, root=f"{target.root}{n}", checkpoint=f"{target.checkpoint}{n}")
+        kind(spark, own).run(inbox.stream(spark))
+    assert spark.conf.getAll == settings
+
+
 class Player:
     """Feeds a job one batch at a time, restarting it for each."""
 

@@ -33,7 +33,9 @@ def test_broker_options_start_from_the_oldest_record():
 
 
 def test_an_address_chooses_the_kind_of_feed():
-    assert open_feed("kafka://a.invalid:1,b.invalid:2").servers == "a.invalid:1,b.invalid:2"
+    options = open_feed("kafka://a.invalid:1,b.invalid:2?maxOffsetsPerTrigger=5").read_options()
+    assert options["kafka.bootstrap.servers"] == "a.invalid:1,b.invalid:2"
+    assert options["maxOffsetsPerTrigger"] == "5"
     assert open_feed("hdfs://name.invalid/feeds") == RecordFolder("hdfs://name.invalid/feeds")
 
 
