@@ -10,18 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowtide import catalog
 from rowtide.functions.topics import topic_name
-from rowtide.operators import delivery, replicas, upkeep
+from rowtide.models.jobs import DurationModel, FailureModel, new_jobs
+from rowtide.operators import delivery, replicas, routing, upkeep
 from rowtide.operators.capture import WireFormat
 from rowtide.operators.changes import typed_changes
 from rowtide.operators.envelopes import after_rows
 from rowtide.plans.registry import JOBS
 from rowtide.publishing import CapturedTable, Publisher, capture_and_land
 from rowtide.sources.database import FileTable, JdbcTable, SourceTable
-from rowtide.sources.records import no_records, open_feed
-from rowtide.specs import TableSpec, load_specs
+from rowtide.sources.records import RecordFolder, no_records, open_feed
+from rowtide.specs import Field, TableSpec, load_specs
 from rowtide.storage.batches import BatchTable
 from rowtide.storage.hourly import HourlyTable
 from rowtide.storage.locations import topic_folder, use_storage
+from rowtide.storage.scratch import staged
 from rowtide.streaming.landing import DeclaredLanding, TopicLanding, ValidatedLanding
 from rowtide.streaming.monitors import ChangeRates, FailureWindows, HeartbeatSessions
 from rowtide.streaming.runner import Target
@@ -53,7 +55,7 @@ def _declared(spark: SparkSession, options: Options) -> list[TableSpec]:
 
 
 def _replayed(spark: SparkSession, options: Options) -> DataFrame:
-    return open_feed(options.source).replay(spark, [options.topic])
+    return open_feed(options.source).replay(spark, options.topic.split(","))
 
 
 def _streamed(spark: SparkSession, options: Options, *topics: str) -> DataFrame:
@@ -173,6 +175,47 @@ def _capture(spark: SparkSession, options: Options) -> None:
     capture_and_land(publisher, _spec(spark, options, catalog.LANDED_JOB), dumps, _target(options))
 
 
+def _copy(spark: SparkSession, options: Options) -> None:
+    """Record a feed in a folder, offsets unchanged, optionally filtered or sampled by key."""
+    records = open_feed(options.source).replay(spark)
+    if options.include_database:
+        records = routing.include_databases(records, options.include_database)
+    if options.include_table:
+        records = routing.include_tables(records, options.include_table)
+    if options.no_tombstones:
+        records = routing.drop_tombstones(records)
+    if options.one_key_in:
+        records = routing.sample_keys(records, options.one_key_in)
+    RecordFolder(options.folder).append(records)
+
+
+def _compact_topic(spark: SparkSession, options: Options) -> None:
+    """Record the newest record of each of a topic's keys in a folder, offsets unchanged."""
+    records = open_feed(options.source).replay(spark, [options.topic])
+    RecordFolder(options.folder).append(routing.compact_topic(records))
+
+
+def _rekey(spark: SparkSession, options: Options) -> None:
+    """Publish the changes of some topics under another server name, keyed by chosen fields."""
+    key = [Field(name, field_type) for name, field_type in options.by]
+    rekeyed = routing.rekey(_replayed(spark, options), key, options.server, options.partitions)
+    with staged(routing.rekeyed_messages(rekeyed)) as messages:
+        open_feed(options.feed).publish(messages)
+
+
+_MODELS = {"failure": FailureModel, "duration": DurationModel}
+
+
+def _train(spark: SparkSession, options: Options) -> None:
+    """Learn job failures or durations from a landed job table, and save the model."""
+    _MODELS[options.outcome].train(spark.read.parquet(options.history)).save(options.model)
+
+
+def _score(spark: SparkSession, options: Options) -> DataFrame:
+    """Score the jobs inserted in a topic with a saved model."""
+    return _MODELS[options.outcome].load(options.model).score(new_jobs(_replayed(spark, options)))
+
+
 def _topics(spark: SparkSession, options: Options) -> DataFrame:
     """List topics and partitions with their counts, offsets, times and sizes."""
     return delivery.topic_summary(open_feed(options.source).replay(spark))
@@ -239,11 +282,13 @@ _SWITCH = {"action": "store_true"}
 _ARGUMENTS = {
     "job": {"choices": sorted(JOBS), "metavar": "JOB", "help": "one of %(choices)s"},
     "view": {"choices": [*_TABLE_VIEWS, *_FEED_VIEWS]},
+    "outcome": {"choices": list(_MODELS)},
     "specs": {"help": "Parquet table of table specs"},
     "--specs": {"help": "Parquet table of table specs; the job and shop tables need none"},
     "--data": {"required": True, "help": "folder of input tables"},
     "--source": {"required": True, "help": f"feed to read: {_FEED}"},
     "--feed": {"required": True, "help": f"feed to publish to: {_FEED}"},
+    "--folder": {"required": True, "help": "folder of records to add to"},
     "--markers": {"required": True, "help": f"feed of transaction markers: {_FEED}"},
     "--marker-topic": {"required": True},
     "--topic": {"default": catalog.JOB_TOPIC, "help": "server.database.table (%(default)s)"},
@@ -270,6 +315,11 @@ _ARGUMENTS = {
     "--jdbc-from-env": {**_PAIRS, "metavar": "PROPERTY=VARIABLE", "help": "such as the password"},
     "--taken-at": _MOMENT,
     "--dump": {**_PAIRS, "required": True, "metavar": "TIME=PATH"},
+    "--one-key-in": {"type": int, "metavar": "N", "help": "keep all records of one key in N"},
+    "--by": {**_PAIRS, "required": True, "metavar": "FIELD=TYPE"},
+    "--partitions": {"type": int, "default": 16},
+    "--history": {"required": True, "help": "Parquet table of landed job versions"},
+    "--model": {"required": True, "help": "folder of the saved model"},
     "--moment": _MOMENT,
     "--first-hour": _MOMENT,
     "--last-hour": _MOMENT,
@@ -304,6 +354,12 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], DataFrame | None],
         f"--server --database --table --key --split --ranges --jdbc-from-env --taken-at {_WIRE}",
     ),
     "capture": (_capture, f"--dump --topic --specs {_WIRE} {_STREAM}"),
+    "copy": (
+        _copy,
+        "--source --folder --include-database --include-table --no-tombstones --one-key-in",
+    ),
+    "compact-topic": (_compact_topic, "--source --topic --folder"),
+    "rekey": (_rekey, "--source --topic --by --server --partitions --feed"),
     "topics": (_topics, "--source --output"),
     "replay": (_replay, "--source --topic --output"),
     "restore": (_restore, f"{_TOPIC} --moment --output"),
@@ -312,6 +368,8 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], DataFrame | None],
     "backfill": (_backfill, f"{_LANDED} --source --first-day --last-day"),
     "compact": (_compact, f"{_LANDED} --file-mb"),
     "purge": (_purge, f"{_LANDED} --source --output"),
+    "train": (_train, "outcome --history --model"),
+    "score": (_score, "outcome --model --source --topic --output"),
     "run": (_run, "job --data --output"),
 }
 

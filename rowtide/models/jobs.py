@@ -20,7 +20,7 @@ from rowtide.catalog import JOB
 from rowtide.frames import cached, first_per_key, local_frame, union_all
 from rowtide.functions.times import utc_hour_of_day
 from rowtide.operators.changes import LOG_ORDER, has_key, typed_changes
-from rowtide.storage.scratch import materialize
+from rowtide.storage.scratch import staged
 
 _CATEGORIES = ("dag_id", "job_type", "executor_class", "hostname", "unixname")
 _FEATURES = [f"{name}_feature" for name in (*_CATEGORIES, "start")]
@@ -90,12 +90,12 @@ def _condensed(jobs: DataFrame, label: Column, *apart: str) -> DataFrame:
 def _fit(weighted: DataFrame, prior: list[dict], learner: type, penalty: float) -> PipelineModel:
     """Fit on weighted examples, plus featureless ones that state a prior."""
     priors = local_frame(weighted.sparkSession, prior, "label double, weight double")
-    training = materialize(union_all([weighted, priors]).hint("rebalance"))
-    sizes = training.agg(F.sum("weight"), *map(F.approx_count_distinct, _FEATURES))
-    weight, *values = sizes.first()
-    slots = min(max(1 << (_SLOTS_PER_VALUE * sum(values)).bit_length(), _MIN_SLOTS), _MAX_SLOTS)
-    hasher = FeatureHasher(numFeatures=slots, inputCols=_FEATURES, outputCol="features")
-    model = learner(regParam=penalty / weight, **_SOLVER).fit(hasher.transform(training))
+    with staged(union_all([weighted, priors]).hint("rebalance")) as training:
+        sizes = training.agg(F.sum("weight"), *map(F.approx_count_distinct, _FEATURES))
+        weight, *values = sizes.first()
+        slots = min(max(1 << (_SLOTS_PER_VALUE * sum(values)).bit_length(), _MIN_SLOTS), _MAX_SLOTS)
+        hasher = FeatureHasher(numFeatures=slots, inputCols=_FEATURES, outputCol="features")
+        model = learner(regParam=penalty / weight, **_SOLVER).fit(hasher.transform(training))
     return PipelineModel([hasher, model])
 
 

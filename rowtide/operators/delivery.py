@@ -6,7 +6,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowtide.frames import packed, union_all
+from rowtide.frames import matching, packed, union_all
 from rowtide.functions.times import utc_hour
 from rowtide.operators import distributions, number_runs
 from rowtide.operators.changes import (
@@ -23,6 +23,7 @@ from rowtide.operators.changes import (
 )
 from rowtide.operators.envelopes import key_text, value_text
 from rowtide.operators.ordered import in_offset_order
+from rowtide.storage.scratch import materialize
 
 _PARTITION = ("topic", "record_partition")
 _GTID = r"\A[^:]+:\d{1,18}\z"
@@ -54,7 +55,7 @@ def readable_records(records: DataFrame) -> DataFrame:
     )
     return (
         in_offset_order(_PARTITION)
-        .number(texts, "replay_no")
+        .with_row_number(texts, "replay_no")
         .select(*_PARTITION, "record_offset", "replay_no", "record_time", "key_text", "value_text")
     )
 
@@ -98,7 +99,7 @@ def delivery_order(feeds: Mapping[str, DataFrame]) -> DataFrame:
     partition = ("feed", *_PARTITION)
     identity = (*COPY_IDENTITY, "lone_read", "feed")
     # Within a partition, only the first copy of a change can overtake anything.
-    arrivals = (
+    arrivals = materialize(
         _changes_by_feed(feeds)
         .withColumn("lone_read", lone_read())
         .groupBy(*identity, "record_partition")
@@ -113,18 +114,23 @@ def delivery_order(feeds: Mapping[str, DataFrame]) -> DataFrame:
             F.expr("record_partition = home AS is_first"),
         )
     )
-    position = F.col("position")
-    arrivals = in_offset_order(partition).annotate(arrivals, max_before={"newest": position})
-    arrivals = in_offset_order((*partition, "record_key")).annotate(
-        arrivals.withColumn("is_late", F.expr("is_first AND newest > position")).drop("newest"),
-        max_before={"newest_of_key": position},
-    )
-    is_stale = F.expr("is_late AND record_key IS NOT NULL AND newest_of_key > position")
-    return arrivals.groupBy(*partition).agg(
-        F.sum("copies").alias("change_count"),
-        (F.sum("copies") - F.count_if("is_first")).alias("repeat_count"),
-        F.count_if("is_late").alias("late_count"),
-        F.count_if(is_stale).alias("stale_count"),
+    position, is_overtaken = F.col("position"), "is_first AND newest > position"
+    overtaken = in_offset_order(partition).with_max_before(arrivals, "newest", position)
+    key = (*partition, "record_key")
+    late = materialize(overtaken.where(is_overtaken).groupBy(*key).agg(F.count("*").alias("late")))
+    # Only a late change can be stale, so only the few keys that have one are walked.
+    suspects = matching(arrivals, late.select(*key).dropna())
+    stale = in_offset_order(key).annotate(suspects, max_before={"newest": position})
+    stale = stale.where(is_overtaken).select(*partition, F.lit(1).alias("stale"))
+    return (
+        union_all([arrivals, late, stale])
+        .groupBy(*partition)
+        .agg(
+            F.sum("copies").alias("change_count"),
+            (F.sum("copies") - F.count_if("is_first")).alias("repeat_count"),
+            F.coalesce(F.sum("late"), F.lit(0)).alias("late_count"),
+            F.count("stale").alias("stale_count"),
+        )
     )
 
 

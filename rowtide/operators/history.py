@@ -37,20 +37,21 @@ def version_history(records: DataFrame, spec: TableSpec) -> DataFrame:
     # A delete has no content, so it differs from its neighbours on both sides.
     content = F.when(~is_delete(), packed(spec.value_columns))
     boundaries = along.annotate(
-        _row_histories(records, spec),
-        previous={"previous_content": content},
+        _row_histories(records, spec).withColumn("_content", content).drop(*spec.value_columns),
+        previous={"_previous": F.col("_content")},
         sum_before={"changes_before": F.lit(1)},
         total={"changes_in_all": F.lit(1)},
-    ).where(~content.eqNullSafe(F.col("previous_content")))
+        where="NOT _content <=> _previous",
+    )
     versions = along.annotate(
-        boundaries.drop("previous_content"),
+        boundaries.drop("_previous"),
         following={"closing": F.struct("op", "commit_time", "changes_before")},
         sum_before={"versions_before": (~is_delete()).cast("int")},
     ).where(~is_delete())
     return versions.select(
         *map(named, spec.key_columns),
         F.expr("int(versions_before + 1) AS version_no"),
-        *map(named, spec.value_columns),
+        "_content.*",
         F.expr("commit_time AS valid_from"),
         F.expr("closing.commit_time AS valid_to"),
         F.expr("IF(closing IS NULL, NULL, IF(closing.op = 'd', 'delete', 'change')) AS ended_by"),
@@ -80,7 +81,7 @@ def transitions(records: DataFrame, spec: TableSpec, field: str) -> DataFrame:
     along = in_log_order(spec.key_columns)
     stay = F.when(~is_delete(), F.struct(named(spec.column_of[field]).alias("value")))
     changes = _row_histories(records, spec).withColumn("stay", stay)
-    arrivals = along.annotate(changes, previous={"left": F.col("stay")}).where("NOT stay <=> left")
+    arrivals = along.annotate(changes, previous={"left": F.col("stay")}, where="NOT stay <=> left")
     moves = along.annotate(arrivals, previous={"since": F.col("commit_time")}).where(
         "stay IS NOT NULL AND left IS NOT NULL"
     )
@@ -109,24 +110,25 @@ def broken_chains(records: DataFrame, spec: TableSpec) -> DataFrame:
     changes = changes_of(records, as_text).select(
         *CHANGE_COLUMNS, *key, digest("before"), digest("after")
     )
-    linked = in_log_order(spec.key_columns).annotate(
-        distinct_changes(changes).where(has_key(spec)),
-        previous={"prior": F.struct("op", "after_digest", "commit_time")},
-    )
-    problem = F.expr("""
+    problem = """
         CASE WHEN op = 'r' THEN NULL
              WHEN op = 'c' THEN IF(prior.op <> 'd', 'row_exists', NULL)
              WHEN prior IS NULL OR prior.op = 'd' THEN 'no_prior_row'
              WHEN before_digest <> prior.after_digest THEN 'before_mismatch'
-        END""")
-    return linked.select(
+        END"""
+    broken = in_log_order(spec.key_columns).annotate(
+        distinct_changes(changes).where(has_key(spec)),
+        previous={"prior": F.struct("op", "after_digest", "commit_time")},
+        where=f"{problem} IS NOT NULL",
+    )
+    return broken.select(
         *DELIVERY,
         *map(named, spec.key_columns),
         "op",
-        problem.alias("problem"),
+        F.expr(problem).alias("problem"),
         "commit_time",
         F.col("prior.commit_time").alias("previous_commit"),
-    ).where("problem IS NOT NULL")
+    )
 
 
 def changed_columns(records: DataFrame) -> DataFrame:

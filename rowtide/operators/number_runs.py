@@ -37,40 +37,35 @@ def _along(keys: Sequence[str]) -> SlicedWindow:
 
 def gaps(numbers: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """``gap_start``, ``gap_end`` and ``missing_count`` of every hole between a key's numbers."""
-    pieces = _pieces(numbers, keys, column)
-    return (
-        _along(keys)
-        .annotate(pieces, previous={"previous_end": F.col("piece_end")})
-        .where("piece_start > previous_end + 1")
-        .selectExpr(
-            *keys,
-            "previous_end + 1 AS gap_start",
-            "piece_start - 1 AS gap_end",
-            "piece_start - previous_end - 1 AS missing_count",
-        )
+    after_holes = _along(keys).annotate(
+        _pieces(numbers, keys, column),
+        previous={"previous_end": F.col("piece_end")},
+        where="piece_start > previous_end + 1",
+    )
+    return after_holes.selectExpr(
+        *keys,
+        "previous_end + 1 AS gap_start",
+        "piece_start - 1 AS gap_end",
+        "piece_start - previous_end - 1 AS missing_count",
     )
 
 
 def runs(numbers: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """``range_start``, ``range_end`` and ``missing_before`` of every maximal run of a key."""
-    bounding = (
-        _along(keys)
-        .annotate(
-            _pieces(numbers, keys, column),
-            previous={"previous_end": F.col("piece_end")},
-            following={"next_start": F.col("piece_start")},
-        )
-        .withColumn("missing_before", F.expr("piece_start - previous_end - 1"))
-        .withColumn("opens", F.expr("missing_before IS DISTINCT FROM 0"))
-        .withColumn("closes", F.expr("next_start - 1 IS DISTINCT FROM piece_end"))
-        .where("opens OR closes")
+    missing_before = "piece_start - previous_end - 1"
+    opens = f"{missing_before} IS DISTINCT FROM 0"
+    closes = "next_start - 1 IS DISTINCT FROM piece_end"
+    bounding = _along(keys).annotate(
+        _pieces(numbers, keys, column),
+        previous={"previous_end": F.col("piece_end")},
+        following={"next_start": F.col("piece_start")},
+        where=f"{opens} OR {closes}",
     )
-    opening = F.struct(F.col("piece_start").alias("range_start"), "missing_before")
+    opening = f"struct(piece_start AS range_start, {missing_before} AS missing_before)"
     return (
         _along(keys)
-        .annotate(bounding, previous={"opening": opening})
-        .where("closes")
-        .withColumn("opening", F.when(F.col("opens"), opening).otherwise(F.col("opening")))
+        .annotate(bounding, previous={"opening": F.expr(opening)}, where=closes)
+        .withColumn("opening", F.expr(f"IF({opens}, {opening}, opening)"))
         .selectExpr(
             *keys, "opening.range_start", "piece_end AS range_end", "opening.missing_before"
         )

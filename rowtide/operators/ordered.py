@@ -7,17 +7,40 @@ windowed on its own, and only its first and last row meet those of the group's o
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from types import MappingProxyType
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from rowtide.frames import named
+from rowtide.frames import named, quoted
 from rowtide.operators.changes import LOG_ORDER
 
-_LOG_SLICE_BITS = 24
-_OFFSET_SLICE_BITS = 16
+# In a group of ten billion rows, these keep the size and the number of slices below a million.
+_LOG_SLICE_BITS = 28
+_OFFSET_SLICE_BITS = 14
 
-Outputs = Mapping[str, Column] | None
+Outputs = Mapping[str, Column]
+_NONE: Outputs = MappingProxyType({})
+
+
+class _Running(NamedTuple):
+    """An aggregate, and how to combine two partial results of it."""
+
+    aggregate: Callable[..., Column]
+    combine: Callable[[Column, Column], Column]
+
+
+_SUM = _Running(F.sum, lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
+_MAX = _Running(F.max, F.greatest)
+
+
+def _earlier(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 @dataclass(frozen=True)
@@ -35,97 +58,98 @@ class SlicedWindow:
         self,
         rows: DataFrame,
         *,
-        previous: Outputs = None,
-        following: Outputs = None,
-        sum_before: Outputs = None,
-        max_before: Outputs = None,
-        total: Outputs = None,
+        previous: Outputs = _NONE,
+        following: Outputs = _NONE,
+        sum_before: Outputs = _NONE,
+        max_before: Outputs = _NONE,
+        total: Outputs = _NONE,
+        where: str = "true",
     ) -> DataFrame:
-        """Add columns that look along each group. Every argument maps new names to inputs.
+        """Add columns that look along each group. The arguments map new names to their inputs.
 
         ``previous`` and ``following`` give the input of the neighbouring row, ``sum_before`` and
         ``max_before`` aggregate it over all earlier rows (0 and null if there are none), and
-        ``total`` sums it over the group. Neighbours cost two shuffles, aggregates three.
+        ``total`` sums it over the group. The rows are read once and shuffled twice, or three times
+        for aggregates. ``where`` filters the result; it may use the neighbours but not the
+        aggregates, and most rows that fail it are dropped after the first shuffle.
         """
-        keys, order = [*map(named, self.keys)], [*map(named, self.order)]
-        in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-        is_first, is_last = F.col("_is_first"), F.col("_is_last")
+        in_slice = self._window("_slice")
         # Inner rows stay with their slice, so a task gets at most two rows of every other one.
-        across_slices = Window.partitionBy(*keys, "_inner_slice").orderBy(*order)
-
-        def before(window):
-            return window.rowsBetween(Window.unboundedPreceding, -1)
-
-        def whole(window):
-            return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        at_edges = self._window("_inner_slice")
+        is_first, is_last = F.col("_is_first"), F.col("_is_last")
 
+        # The columns of the three steps: within slices, across their edges, and within them again.
         local = {
             "_is_first": F.lag(F.lit(1)).over(in_slice).isNull(),
             "_is_last": F.lead(F.lit(1)).over(in_slice).isNull(),
         }
-        at_edges, spread = {}, {}
+        across, spread = {}, {}
 
         for outputs, shift, is_edge in ((previous, F.lag, is_first), (following, F.lead, is_last)):
-            for name, value in (outputs or {}).items():
+            for name, value in outputs.items():
                 local[name] = shift(value).over(in_slice)
-                beyond = shift(value).over(across_slices)
-                at_edges[name] = F.when(is_edge, beyond).otherwise(F.col(name))
+                across[name] = F.when(is_edge, shift(value).over(at_edges)).otherwise(F.col(name))
 
-        running: tuple[tuple[Outputs, Callable, Callable], ...] = (
-            (sum_before, F.sum, _add),
-            (max_before, F.max, F.greatest),
-        )
-        carries = []
-        for outputs, aggregate, combine in running:
-            for name, value in (outputs or {}).items():
+        for outputs, (aggregate, combine) in ((sum_before, _SUM), (max_before, _MAX)):
+            for name, value in outputs.items():
                 carry = f"_carry_{name}"
-                carries.append(carry)
-                local[name] = aggregate(value).over(before(in_slice))
+                local[name] = aggregate(value).over(_earlier(in_slice))
                 of_slice = F.when(is_last, combine(F.col(name), value))
-                at_edges[carry] = aggregate(of_slice).over(before(across_slices))
-                spread[name] = combine(F.col(name), F.first(carry).over(whole(in_slice)))
+                across[carry] = aggregate(of_slice).over(_earlier(at_edges))
+                spread[name] = combine(F.col(name), F.first(carry).over(_whole(in_slice)))
 
-        for name, value in (total or {}).items():
-            local[name] = F.sum(value).over(whole(in_slice))
-            at_edges[name] = F.sum(F.when(is_last, F.col(name))).over(whole(across_slices))
-            spread[name] = F.first(name).over(whole(in_slice))
+        for name, value in total.items():
+            local[name] = F.sum(value).over(_whole(in_slice))
+            across[name] = F.sum(F.when(is_last, F.col(name))).over(_whole(at_edges))
+            spread[name] = F.first(name).over(_whole(in_slice))
 
         return (
             rows.withColumn("_slice", F.struct(*self.slices))
             .withColumns(local)
             .withColumn("_inner_slice", F.when(~is_first & ~is_last, F.col("_slice")))
-            .withColumns(at_edges)
+            .where(f"_inner_slice IS NULL OR ({where})")
+            .withColumns(across)
             .withColumns(spread)
-            .drop("_slice", "_inner_slice", "_is_first", "_is_last", *carries)
+            .where(where)
+            .select(*map(quoted, dict.fromkeys([*rows.columns, *previous, *following, *spread])))
         )
 
-    def number(self, rows: DataFrame, name: str) -> DataFrame:
-        """Number the rows of each group from 1, with one shuffle of the rows themselves.
+    def with_row_number(self, rows: DataFrame, name: str) -> DataFrame:
+        """Number the rows of each group from 1, in the way of :meth:`with_max_before`."""
+        numbered = self._carried(rows, name, F.lit(1), _SUM)
+        return numbered.withColumn(name, F.col(name) + 1)
 
-        The rows are read a second time for the slice sizes, so this suits wide rows straight from
-        a columnar scan. Keys must not be null.
+    def with_max_before(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+        """Add the greatest value of all earlier rows, shuffling the rows only once.
+
+        They are read a second time for the totals of their slices, so this suits long groups that
+        come straight from a columnar scan. Keys must not be null.
         """
+        return self._carried(rows, name, value, _MAX)
+
+    def _carried(self, rows: DataFrame, name: str, value: Column, running: _Running) -> DataFrame:
+        aggregate, combine = running
         sliced = rows.withColumn("_slice", F.struct(*self.slices))
         parts = [*self.keys, "_slice"]
-        starts = slice_starts(sliced.groupBy(*parts).count(), self.keys, "_slice").drop("count")
-        in_slice = F.row_number().over(Window.partitionBy(*parts).orderBy(*self.order))
-        # The starts travel to the slices, which stay where the window put them.
-        numbered = sliced.withColumn(name, in_slice).join(starts.hint("shuffle_hash"), parts)
-        return numbered.select(*rows.columns, (F.col("slice_start") + F.col(name)).alias(name))
-
-
-def _add(left: Column, right: Column) -> Column:
-    return F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0))
-
+        of_group = Window.partitionBy(*self.keys).orderBy("_slice")
+        carries = (
+            sliced.groupBy(*parts)
+            .agg(aggregate(value).alias("_total"))
+            .select(*parts, aggregate("_total").over(_earlier(of_group)).alias("_carry"))
+        )
+        # The carries travel to the slices, which stay where the window put them.
+        return (
+            sliced.withColumn(name, aggregate(value).over(_earlier(self._window("_slice"))))
+            .join(carries.hint("shuffle_hash"), parts)
+            .select(*rows.columns, combine(F.col(name), F.col("_carry")).alias(name))
+        )
 
-def slice_starts(sizes: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Given one row per slice with its ``count``, add the rows before it as ``slice_start``."""
-    running = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    return sizes.withColumn("slice_start", F.sum("count").over(running) - F.col("count"))
+    def _window(self, part: str) -> WindowSpec:
+        return Window.partitionBy(*map(named, self.keys), part).orderBy(*map(named, self.order))
 
 
 def in_log_order(keys: Sequence[str], order: Sequence[str] = LOG_ORDER) -> SlicedWindow:
-    """Changes in log order, sliced every 16 MiB of the source's log."""
+    """Changes in log order, sliced every 256 MiB of the source's log."""
     return SlicedWindow(keys, order, [F.col("log_file"), F.shiftright("log_pos", _LOG_SLICE_BITS)])
 
 

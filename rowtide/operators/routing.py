@@ -98,7 +98,7 @@ def compact_topic(records: DataFrame) -> DataFrame:
 
 
 def sample_keys(records: DataFrame, one_in: int) -> DataFrame:
-    """All records of about one key in ``one_in``. The choice depends on the key alone."""
+    """All records of about one key in ``one_in``, chosen by the key alone; none without a key."""
     # The prefix keeps the choice independent of partitions that were derived from the same key.
     draw = F.pmod(F.xxhash64(F.lit("sample"), "record_key"), F.lit(one_in))
     return records.where(F.col("record_key").isNotNull() & (draw == 0))

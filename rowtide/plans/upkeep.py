@@ -11,7 +11,7 @@ from rowtide.operators.envelopes import in_hour_folders
 from rowtide.operators.replicas import deleted_keys
 from rowtide.plans import inputs, outputs
 from rowtide.storage.hourly import HourlyTable
-from rowtide.storage.scratch import materialize
+from rowtide.storage.scratch import staged
 
 FIRST_HOUR = datetime(2024, 12, 22, 18, tzinfo=UTC)
 LAST_HOUR = datetime(2024, 12, 23, 11, tzinfo=UTC)
@@ -28,10 +28,10 @@ def late_folder_writes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purge_deleted_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all job versions by hour, then erase those of deleted jobs and account for them."""
-    changes = materialize(typed_changes(inputs.records(spark, data_dir, "job_feed"), JOB))
     table = _new_job_table(spark)
-    table.append(in_hour_folders(changes.where(~is_delete()), JOB))
-    return upkeep.purge(table, deleted_keys(changes, JOB))
+    with staged(typed_changes(inputs.records(spark, data_dir, "job_feed"), JOB)) as changes:
+        table.append(in_hour_folders(changes.where(~is_delete()), JOB))
+        return upkeep.purge(table, deleted_keys(changes, JOB))
 
 
 def refile_landed_rows(spark: SparkSession, data_dir: str) -> DataFrame:

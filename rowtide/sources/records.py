@@ -16,12 +16,11 @@ from dataclasses import dataclass, field, replace
 from typing import Protocol
 from urllib.parse import parse_qsl
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowtide.frames import empty_frame
 from rowtide.functions.topics import partition_for
-from rowtide.operators.ordered import slice_starts
 from rowtide.storage.locations import Location
 from rowtide.storage.scratch import scratch_location, staged
 
@@ -221,8 +220,9 @@ class RecordFolder:
             F.min("row_index").alias("first_index"),
             F.min("order").alias("first_order"),
         )
+        in_order = Window.partitionBy(*_PARTITION).orderBy("first_order", "file_name")
         return (
-            slice_starts(slices, _PARTITION, "first_order")
+            slices.withColumn("slice_start", F.sum("count").over(in_order) - F.col("count"))
             .join(self._next_offsets(rows.sparkSession), _PARTITION, "left")
             .withColumn("shift", F.expr("coalesce(next_offset, 0) + slice_start - first_index"))
             .select(*_PARTITION, "file_name", "shift")

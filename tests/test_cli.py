@@ -1,5 +1,6 @@
 """The commands, chained as an operator would use them."""
 
+import re
 import shlex
 
 import pytest
@@ -10,7 +11,7 @@ from rowtide.storage.batches import BatchTable
 from rowtide.storage.hourly import HourlyTable
 from rowtide.streaming.tables import LiveReplica
 from rowtide.streaming.transactions import TransactionGate
-from tests.brute_force import audits, jobs
+from tests.brute_force import audits, decoding, jobs
 from tests.helpers import assert_same_rows, rows_of
 
 
@@ -98,6 +99,35 @@ def test_release_transactions(spark, target, command):
     assert rows_of(released.select("topic").distinct()) == [("hub.shop.orders",)]
 
 
+def test_feeds_are_filtered_compacted_and_rekeyed(spark, sample, tmp_path, command):
+    command(
+        "copy --source {data}/shop_feed.parquet --folder {tmp}/shop --include-database shop"
+        " --include-table .*s --no-tombstones"
+    )
+    command("copy --source {tmp}/shop --folder {tmp}/sampled --one-key-in 1")
+    command("compact-topic --source {data}/job_feed.parquet --folder {tmp}/newest")
+    command(
+        "rekey --source {tmp}/shop --topic hub.shop.customers,hub.shop.orders,hub.shop.payments"
+        " --by customerNumber=bigint --server bycustomer --feed {tmp}/rekeyed"
+    )
+    kept = [r for r in sample.records("shop_feed") if re.fullmatch(r"hub\.shop\..*s", r.topic)]
+    expected = {
+        "shop": [(r.topic, r.key) for r in kept if r.value is not None],
+        "sampled": [(r.topic, r.key) for r in kept if None not in (r.key, r.value)],
+        "newest": [("src.ops.job", row[3].encode()) for row in decoding.compact_job_topic(sample)],
+        "rekeyed": [(r[4], r[5] and r[5].encode()) for r in decoding.rekeyed_records(sample)],
+    }
+    for folder, keys in expected.items():
+        assert_same_rows(spark.read.parquet(str(tmp_path / folder))["topic", "record_key"], keys)
+
+
+def test_a_saved_model_scores_the_feed(command):
+    command("train failure --history {data}/job_archive.parquet --model {tmp}/model")
+    scored = command("score failure --model {tmp}/model --source {data}/job_feed.parquet", True)
+    scores = [score for (score,) in rows_of(scored.select("failure_probability"))]
+    assert 0 < min(scores) < max(scores) < 1
+
+
 def test_run_writes_or_previews_a_ready_made_job(sample, command, capsys):
     assert_same_rows(command("run offset_gaps --data {data}", True), audits.offset_gaps(sample))
     command("run topic_summary --data {data}")

@@ -1,6 +1,7 @@
 """The building blocks that keep hot groups out of single tasks agree with their naive forms."""
 
 import random
+from functools import partial
 from statistics import fmean, median
 
 import pyarrow as pa
@@ -28,7 +29,9 @@ def test_sliced_window_equals_a_plain_window(spark, slice_bits):
         for n in draw.sample(range(-400, 400), 300)
     ]
     frame, value = frame_of(spark, rows, "key", "n", "value"), F.col("value")
-    sliced = in_number_order(["key"], "n", slice_bits).annotate(
+    window = in_number_order(["key"], "n", slice_bits)
+    annotated = partial(
+        window.annotate,
         frame,
         previous={"a": value},
         following={"b": value},
@@ -46,7 +49,13 @@ def test_sliced_window_equals_a_plain_window(spark, slice_bits):
         F.max(value * F.col("n")).over(earlier),
         F.sum(value).over(Window.partitionBy("key")),
     )
-    assert_same_rows(sliced, rows_of(plain))
+    expected = rows_of(plain)
+    assert_same_rows(annotated(), expected)
+    assert_same_rows(annotated(where="a < b"), [row for row in expected if row[3:5] == (-2, 9)])
+    assert_same_rows(
+        window.with_max_before(frame.dropna(subset="key"), "d", value * F.col("n")),
+        [(*row[:3], row[6]) for row in expected if row[0] is not None],
+    )
 
 
 def test_one_hot_group_is_spread_over_all_tasks(spark):
@@ -57,7 +66,7 @@ def test_one_hot_group_is_spread_over_all_tasks(spark):
     for result in (
         window.annotate(rows, previous={"out": F.col("id")}),
         window.annotate(rows, sum_before={"out": F.lit(1)}),
-        window.number(rows, "out"),
+        window.with_row_number(rows, "out"),
     ):
         per_task = result.groupBy(F.spark_partition_id()).agg(F.count("out"))
         assert max(count for _, count in rows_of(per_task)) < 16_000
@@ -80,7 +89,7 @@ def test_numbering_has_no_gaps_where_the_order_has(spark):
     numbers = [-5, 0, 1, 17, 2**40]
     frame = frame_of(spark, [(key, n) for key in "ab" for n in numbers], "key", "n")
     expected = [(key, n, place) for key in "ab" for place, n in enumerate(numbers, start=1)]
-    assert_same_rows(in_number_order(["key"], "n", 2).number(frame, "place"), expected)
+    assert_same_rows(in_number_order(["key"], "n", 2).with_row_number(frame, "place"), expected)
 
 
 def test_runs_and_gaps_across_word_boundaries(spark):

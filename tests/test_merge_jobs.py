@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from rowtide.catalog import CUSTOMERS, JOB
 from rowtide.operators.changes import typed_changes
+from rowtide.storage import batches
 from rowtide.storage.locations import Location
 from rowtide.storage.replica import Replica
 from rowtide.streaming.monitors import ChangeRates, FailureWindows, HeartbeatSessions
@@ -61,6 +62,8 @@ def stream_for(job, inbox):
 def test_a_crash_after_any_commit_changes_nothing(
     spark, hostile, inbox, target, monkeypatch, kind, arguments, topics, expected
 ):
+    # Makes lookups skip files by zone, as they do in large tables.
+    monkeypatch.setattr(batches, "_PRUNE_ABOVE_BYTES", 0)
     everything = [row for feed in ("job", "shop", "txn") for row in hostile.rows(f"{feed}_feed")]
     records = [row for row in everything if row["topic"].startswith(topics)]
 
