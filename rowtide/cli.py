@@ -17,6 +17,7 @@ from rowtide.operators.changes import typed_changes
 from rowtide.operators.envelopes import after_rows
 from rowtide.plans.registry import JOBS
 from rowtide.publishing import CapturedTable, Publisher, capture_and_land
+from rowtide.session import session_builder
 from rowtide.sources.database import FileTable, JdbcTable, SourceTable
 from rowtide.sources.records import RecordFolder, no_records, open_feed
 from rowtide.specs import Field, TableSpec, load_specs
@@ -390,7 +391,7 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = build_parser().parse_args(arguments)
-    builder = SparkSession.builder.appName(f"rowtide {options.command}")
+    builder = session_builder(f"rowtide {options.command}")
     spark = builder.config("spark.ui.enabled", options.spark_ui).getOrCreate()
     use_storage(spark, dict(options.storage))
     result = options.action(spark, options)

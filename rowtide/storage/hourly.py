@@ -146,6 +146,7 @@ class HourlyTable:
     def replace_folders(self, rows: DataFrame) -> None:
         """Replace the folders that the rows name, and only those, with these rows."""
         self.recover()
+        self._refuse_to_drop_columns()
         self._commit(self._stage(by_folder(rows), "rewrite"))
 
     def rewrite_folders(self, rows: DataFrame, expected_rows: dict[str, int]) -> None:
@@ -154,6 +155,7 @@ class HourlyTable:
         The rows are staged, one file per task and folder, and counted against ``expected_rows``
         before any file is replaced. From then on :meth:`recover` can finish the job.
         """
+        self._refuse_to_drop_columns()
         stage = self._stage(rows, "rewrite")
         staged_rows = dict(self._load(stage, [stage]).groupBy(folder_label()).count().collect())
         if staged_rows != expected_rows:
@@ -182,6 +184,13 @@ class HourlyTable:
             if (stage / _READY).exists():
                 self._apply(stage)
 
+    def _refuse_to_drop_columns(self) -> None:
+        if self.file_format == "parquet":
+            for (file,) in self.read().select("_metadata.file_path").take(1):
+                stored = self.spark.read.parquet(unquote(file)).columns
+                if undeclared := [name for name in stored if name not in self.schema.names]:
+                    raise ValueError(f"rewriting would drop the undeclared columns {undeclared}")
+
     def _stage(self, rows: DataFrame, purpose: str) -> Location:
         stage = (self.location / "_pending").new_child(purpose)
         self._write(rows, stage)

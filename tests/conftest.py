@@ -4,8 +4,8 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
+from rowtide.session import session_builder
 from rowtide.sources.records import RecordFolder
 from rowtide.streaming.runner import Target
 from tests.brute_force.feeds import Tables
@@ -16,17 +16,14 @@ from tests.hostile_data import write_hostile_tables
 def spark(tmp_path_factory):
     """A session in a time zone that is hours and a half from UTC, since none may matter."""
     settings = {
-        "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/St_Johns",
-        "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
-    session = SparkSession.builder.master("local[8]").config(map=settings).getOrCreate()
+    session = session_builder("tests").master("local[8]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return session
 
