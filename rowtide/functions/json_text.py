@@ -17,19 +17,27 @@ _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
+    # The default limits would take a record with a very long text or number for malformed.
+    "maxStringLen": str(2**31 - 1),
+    "maxNumLen": "100000",
 }
 
 # A Unicode noncharacter, which the standard reserves for use inside a program.
 _MARK = "\ufdd0"
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+# Skips strings, integers and punctuation (group 1) up to a number of any other form (group 2).
 _NEXT_FRACTIONAL_NUMBER = (
     rf'\G((?:"{_STRING_BODY}"|-?\d++(?![.eE])|[^"\d-]++)*+)'
     r"(-?\d++(?:\.\d++)?(?:[eE][-+]?\d++)?)"
 )
+# A marked number as a member's whole text, or still quoted inside nested JSON.
 _MARKED_NUMBER = rf'\A{_MARK}([-+.\deE]++)\z|"{_MARK}([-+.\deE]++)"'
+# How the parser prints a double, alone or inside nested JSON, and one that is out of range.
 _PRINTED_DOUBLE = r"(?s)\A(?:-?\d++\.|[\[{].*?\.\d++[E,\]}])"
 _OVERFLOW = 'Infinity"'
+# The end of a fraction or exponent. It can also occur inside a string, which only costs time.
 _UNQUOTED_FRACTION = r"[.eE][-+]?\d++\s*+[,\]}]"
+# In compact JSON: any string, with its content in group 1 if it is a member's name.
 _NAME_OR_STRING = rf'"(?:({_STRING_BODY})(?=":)|{_STRING_BODY})"'
 _SHORT_NUMBER_AFTER_NAME = r'(?<=[^\\{,]":)-?\d{1,18}+(?:(\.)\d++)?(?!\d)'
 

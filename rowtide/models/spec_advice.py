@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowtide.functions.json_text import TEXT_MAP
 from rowtide.functions.times import DAY_SECONDS
 from rowtide.functions.typed_text import TIME_TYPES, as_instant, read_as
 from rowtide.operators.changes import changes_of
@@ -25,6 +26,8 @@ _CANDIDATES = (
     "double",
 )
 _MIN_FIT = 0.9
+# The distinct values per new row that make a field a key. Copies keep a true key below one.
+_MIN_UNIQUE = 0.9
 # How far from its commit a count may lie to pass for a time. Day counts look like any small number.
 _PLAUSIBLE_DAYS = {"epoch_micros": 7300, "epoch_millis": 7300, "epoch_days": 730}
 # The share of a field's distinct values that must be keys of a table for it to be the parent: if
@@ -55,6 +58,7 @@ def _members(records: DataFrame) -> DataFrame:
             "text",
             "commit_time",
             "nullif(array_position(key_names, field_name), 0) AS key_place",
+            "op IN ('c', 'r') AS is_new",
             "op = 'u' AND before IS NOT NULL AND NOT before[field_name] <=> text AS was_updated",
         )
     )
@@ -62,12 +66,14 @@ def _members(records: DataFrame) -> DataFrame:
 
 def _typed_fields(members: DataFrame) -> DataFrame:
     text = F.col("text")
+    new_values = F.hll_sketch_estimate(F.hll_sketch_agg(F.when(F.col("is_new"), text)))
     profile = members.groupBy(*_FIELD).agg(
         F.count("*").alias("seen_count"),
         F.avg("place").alias("place"),
         (F.count(text) / F.count("*")).alias("filled_share"),
         (F.count_if("was_updated") / F.count("*")).alias("updated_share"),
         F.expr("IF(2 * count(key_place) > count(*), int(min(key_place)), NULL) AS key_no"),
+        F.try_divide(new_values, F.count_if("is_new")).alias("unique_share"),
         F.bool_or(text.isin("true", "false")).alias("has_truth_words"),
         *(F.try_divide(F.count_if(_fits(text, c)), F.count(text)).alias(c) for c in _CANDIDATES),
     )
@@ -85,15 +91,30 @@ def _typed_fields(members: DataFrame) -> DataFrame:
     return chosen.select("*", "choice.*").drop("choice", *_CANDIDATES)
 
 
-def _parents(members: DataFrame, declared: DataFrame) -> DataFrame:
+def _with_fallback_key(fields: DataFrame) -> DataFrame:
+    """Key a table whose records have no key by its first steady field that tells rows apart."""
+    of_table = Window.partitionBy("table_path")
+    qualifies = (
+        F.col("field_name").rlike(_ID_NAME)
+        & F.expr("filled_share = 1 AND updated_share = 0")
+        & (F.col("unique_share") >= _MIN_UNIQUE)
+    )
+    rank = F.when(qualifies, F.struct("place", "field_name"))
+    is_chosen = (F.count("key_no").over(of_table) == 0) & (rank == F.min(rank).over(of_table))
+    return fields.withColumn("key_no", F.when(is_chosen, 1).otherwise(F.col("key_no")))
+
+
+def _parents(members: DataFrame, records: DataFrame) -> DataFrame:
     """For each field that looks like a foreign key, the table whose keys contain most of it."""
     number = read_as(F.col("text"), "bigint").alias("value")
     values = members.where(F.col("field_name").rlike(_ID_NAME)).select(*_FIELD, number)
     values = values.dropna().distinct()
+    key = F.from_json(key_text(), TEXT_MAP)
     keys = (
-        changes_of(declared)
-        .withColumn("text", F.expr("image[key_field]"))
-        .select(F.col("table_path").alias("refers_to"), "key_field", number)
+        records.select(F.col("table_path").alias("refers_to"), "record_key")
+        .distinct()
+        .select("refers_to", F.explode(F.when(F.size(key) == 1, key)).alias("key_field", "text"))
+        .select("refers_to", "key_field", number)
         .distinct()
     )
     is_namesake = F.expr("field_name = key_field")
@@ -116,19 +137,14 @@ def suggest_fields(records: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     """One row per field of each table that has changes but no spec, with the evidence for it.
 
     ``field_type`` is the most specific type that fits nine in ten values (``fit_share``); an epoch
-    unit must also put them near their commit. ``key_no`` is the field's place in the record key.
+    unit must also put them near their commit. ``key_no`` is the field's place in the table's key.
     ``is_time_column`` marks the time that is filled most and updated least, so that the versions
-    of a row share a folder. ``refers_to`` is a declared table whose keys contain the field's values
+    of a row share a folder. ``refers_to`` is a table whose record keys contain the field's values
     (``contained_share``).
     """
     known = specs_frame(records.sparkSession, specs)
     records = with_table_path(records).where("table_path IS NOT NULL")
     members = materialize(_members(records.join(F.broadcast(known), "table_path", "left_anti")))
-    single_keys = known.where("size(key_columns) = 1").selectExpr(
-        "table_path", "key_columns[0] AS key_field"
-    )
-    parents = _parents(members, records.join(F.broadcast(single_keys), "table_path"))
-
     of_table = Window.partitionBy("table_path")
     is_time = F.col("field_type").isin(*TIME_TYPES)
     steadiest = of_table.orderBy(
@@ -141,8 +157,8 @@ def suggest_fields(records: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     )
     is_own_key = F.col("key_no").isNotNull() & (F.count("key_no").over(of_table) == 1)
     return (
-        _typed_fields(members)
-        .join(parents, _FIELD, "left")
+        _with_fallback_key(_typed_fields(members))
+        .join(_parents(members, records), _FIELD, "left")
         .select(
             "table_path",
             F.row_number().over(of_table.orderBy("place", "field_name")).alias("field_no"),

@@ -182,6 +182,7 @@ class HeartbeatSessions(MergeJob):
         )
 
     def _joined(self, pieces: DataFrame) -> DataFrame:
+        """Join pieces into sessions. A job has few, so they need no sliced window."""
         by_start = Window.partitionBy("id").orderBy("session_start")
         reach = F.max("session_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
         silence = F.unix_micros("session_start") - F.unix_micros(reach)

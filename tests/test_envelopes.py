@@ -69,6 +69,12 @@ def test_long_texts_are_read_whole(spark):
     assert row == (note, "2.50", value[len('{"after":') : -1])
 
 
+def test_a_text_beyond_the_parsers_default_limit_is_not_malformed(spark):
+    value = """concat('{"after":{"note":"', repeat('x', int(21000000 + id)), '"}}')"""
+    decoded = with_envelope(spark.range(1).selectExpr(f"binary({value}) AS record_value"))
+    assert rows_of(decoded.selectExpr("form", "length(after.note)")) == [("bare", 21_000_000)]
+
+
 def test_clashing_field_names_get_columns_of_their_own(spark):
     spec = TableSpec("a.b", (Field("ID"), Field("id"), Field("year"), Field("a.b`c")))
     rows = after_rows(frame_of(spark, {"after": {"ID": 1, "id": 2, "year": 3, "a.b`c": 4}}), spec)

@@ -123,6 +123,28 @@ def test_a_withheld_spec_is_suggested_again(spark, large_sample, path, added_sin
     assert suggested["shop_test.orders"].time_field == "placedAt"
 
 
+def test_keys_and_parents_are_found_without_any_spec(spark):
+    teams = [("hub.hr.teams", {"team_id": n}, {"team_id": n}) for n in range(5)]
+    staff = [
+        ("hub.hr.staff", None, {"team_id": n % 5, "badge_no": 700 + n, "floor": n % 3})
+        for n in range(40)
+    ]
+    records = [
+        record(n, envelope("c", n, row), key, topic)
+        for n, (topic, key, row) in enumerate(teams + staff)
+    ]
+    fields = spec_advice.suggest_fields(records_frame(spark, records), [])
+    assert_same_rows(
+        fields.select("table_path", "field_name", "key_no", "refers_to"),
+        [
+            ("hr.teams", "team_id", 1, None),
+            ("hr.staff", "team_id", None, "hr.teams"),
+            ("hr.staff", "badge_no", 1, None),
+            ("hr.staff", "floor", None, None),
+        ],
+    )
+
+
 def test_advice_and_alerts_cope_with_odd_feeds(spark, hostile):
     suggested = rows_of(insights.suggest_table_specs(spark, hostile.folder))
     assert {row[0] for row in suggested} == {"shop", "shop_eu.customers"}
