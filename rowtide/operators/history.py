@@ -59,17 +59,19 @@ def version_history(records: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def with_validity(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+def with_validity(changes: DataFrame, keys: Sequence[str], resumes_at: Column) -> DataFrame:
     """Make every distinct change a version: add ``version_no`` and ``valid_to``.
 
-    A delete closes its predecessor and gets no number of its own.
+    A delete closes its predecessor and shares its number. Where only the end of a history is
+    given, ``resumes_at`` is the known number of its first change; for all others it is null.
     """
+    step = F.coalesce(resumes_at, (~is_delete()).cast("int"))
     annotated = in_log_order(keys).annotate(
-        changes,
+        changes.withColumn("_step", step),
         following={"valid_to": F.col("commit_time")},
-        sum_before={"version_no": (~is_delete()).cast("int")},
+        sum_before={"version_no": F.col("_step")},
     )
-    return annotated.withColumn("version_no", F.expr("IF(op = 'd', NULL, int(version_no + 1))"))
+    return annotated.withColumn("version_no", F.expr("int(version_no + _step)")).drop("_step")
 
 
 def transitions(records: DataFrame, spec: TableSpec, field: str) -> DataFrame:

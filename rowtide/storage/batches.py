@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from rowtide.frames import last_per_key, matching, named, not_matching, packed, quoted
+from rowtide.frames import last_per_key, look_up, matching, named, not_matching, packed, quoted
 from rowtide.storage.locations import Location
 
 # This many folders of one level are merged into one of the next, so both the number of folders and
@@ -158,13 +158,19 @@ class BatchTable:
         # The limit lets the optimizer drop joins against a table that is still empty.
         return rows if commits else rows.limit(0)
 
+    def _is_large(self, commits: list[_Commit]) -> bool:
+        return self._size(commits) > _PRUNE_ABOVE_BYTES
+
     def _search(self, commits: list[_Commit], wanted: DataFrame) -> DataFrame:
+        return matching(self._scan_zones(commits, wanted), wanted)
+
+    def _scan_zones(self, commits: list[_Commit], wanted: DataFrame) -> DataFrame:
         rows = self._scan(commits)
-        if self._zone is not None and self._size(commits) > _PRUNE_ABOVE_BYTES:
+        if self._zone is not None and self._is_large(commits):
             zones = wanted.select(self._zone).distinct().take(_MAX_LISTED_ZONES + 1)
             if len(zones) <= _MAX_LISTED_ZONES:
                 rows = rows.where(F.col(_ZONE).isin([zone for (zone,) in zones]))
-        return matching(rows, wanted)
+        return rows
 
     def _gains_from_merging(self, commits: list[_Commit]) -> bool:
         return self._size(commits) < _MERGE_BELOW_BYTES
@@ -246,6 +252,32 @@ class KeyedTable(BatchTable):
             )
         )
 
+    def tails(
+        self, entries: DataFrame, group: Sequence[str], order: Sequence[str], before: int
+    ) -> DataFrame:
+        """Of each group that has entries, at least the rows from its first entry in ``order`` on.
+
+        The ``order`` columns must be fixed for a key and differ within a group. If earlier rows are
+        left out, the last of them is included and marked as ``is_anchor``. So a long group that
+        grows at its end is scanned, but not shuffled.
+        """
+        commits, place = self._live(before), packed(order)
+        starts = entries.groupBy(*map(named, group)).agg(F.min(place).alias("_start"))
+        rows = look_up(self._scan_zones(commits, starts), starts, group, "inner")
+        is_anchor = F.lit(False)
+        if self._is_large(commits):
+            anchors = (
+                rows.where(place < F.col("_start"))
+                .groupBy(*map(named, group))
+                .agg(F.max(F.struct(place.alias("place"), _DELETED)).alias("_anchor"))
+                .where(~F.col("_anchor")[_DELETED])
+            )
+            anchor = F.col("_anchor.place")
+            rows = look_up(rows, anchors, group).where(anchor.isNull() | (place >= anchor))
+            is_anchor = place.eqNullSafe(anchor)
+        marked = rows.withColumn("is_anchor", is_anchor).drop("_start", "_anchor")
+        return self._visible(marked, commits)
+
     def versions(self, before: int | None = None) -> DataFrame:
         """Every stored version, unresolved: a shuffle-free superset of the table's rows."""
         return self._scan(self._live(before)).drop(_BATCH, _ZONE, _DELETED)

@@ -9,6 +9,7 @@ from rowtide.functions.times import utc_hour
 from rowtide.operators.changes import (
     COPY_IDENTITY,
     DELIVERY,
+    LOG_ORDER,
     LOG_ORDER_SCHEMA,
     LONE_READ_SCHEMA,
     POSITION,
@@ -155,7 +156,7 @@ class LiveHistory(MergeJob):
     """Keeps a history table with one version and validity range per distinct change of a row.
 
     A late change is put in its place: it shortens its predecessor and renumbers its successors.
-    Only the histories that a batch touches are read, and only the versions that differ are written.
+    A history is recomputed from its earliest new change on, and only what differs is written.
     """
 
     def __init__(self, spark: SparkSession, target: Target, spec: TableSpec):
@@ -179,11 +180,11 @@ class LiveHistory(MergeJob):
         added, displaced = (
             entries.where(has_key(self._spec)) for entries in self._ledger.record(batch, batch_id)
         )
-        touched = added.unionByName(displaced).select(*map(named, keys)).distinct()
-        stored = self._versions.lookup(touched, before=batch_id)
+        stored = self._versions.tails(added.unionByName(displaced), keys, LOG_ORDER, batch_id)
         validity = packed(["valid_to", "version_no"])
         kept = not_matching(stored, displaced.select(*DELIVERY)).withColumn("_stored", validity)
-        renewed = with_validity(union_all([kept, added]), keys)
+        resumes_at = F.when(F.col("is_anchor"), F.col("version_no"))
+        renewed = with_validity(union_all([kept, added]), keys, resumes_at)
         differing = renewed.where(~validity.eqNullSafe(F.col("_stored")))
         revisions = union_all([differing, displaced.withColumn("_is_gone", F.lit(True))])
         self._versions.append(revisions, batch_id, deletes=F.col("_is_gone"))

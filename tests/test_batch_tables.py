@@ -74,6 +74,15 @@ def test_a_lookup_in_a_large_table_pushes_its_zones_to_the_scan(spark, tmp_path,
     assert_same_rows(found, [(5, 5), (990, 990), (None, 0)])
 
 
+def test_tails_start_at_the_last_row_before_an_entry(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "_PRUNE_ABOVE_BYTES", 0)
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id", "version"])
+    table.append(rows(spark, *((key, n) for key in (1, 2, 3) for n in (10, 20, 30))), 0)
+    table.append(rows(spark, (2, 20)), 1, deletes=F.lit(True))
+    tails = table.tails(rows(spark, (1, 25), (1, 40), (2, 25)), ["id"], ["version"], before=2)
+    assert_same_rows(tails, [(1, 20, True), (1, 30, False), (2, 10, False), (2, 30, False)])
+
+
 def test_only_a_location_made_by_this_run_can_be_discarded(spark, tmp_path):
     given = Location(spark, str(tmp_path))
     own = given.new_child("work")
