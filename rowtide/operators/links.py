@@ -150,6 +150,7 @@ def conflict_groups(records: DataFrame) -> DataFrame:
         changes_of(records, NO_FIELDS, ["transaction"])
         .select(F.col("transaction")["id"].alias("txn_id"), *row)
         .where("txn_id IS NOT NULL")
+        .distinct()
     )
     # Tying each transaction to a row's least one connects them all with a star instead of pairs.
     keyed = touches.where("record_key IS NOT NULL")
