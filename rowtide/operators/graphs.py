@@ -1,6 +1,6 @@
 """Chains and connected components by repeated joins, in a logarithmic number of steps.
 
-Every step is written to shared scratch space, which keeps plans short and survives lost executors.
+Every step is written to the caller's workspace, so plans stay short and survive lost executors.
 Nodes with very many neighbours only ever meet partial aggregates and joins against unique keys,
 which adaptive execution splits.
 """
@@ -9,16 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.frames import look_up
-from rowtide.storage.scratch import IterationState
+from rowtide.storage.scratch import IterationState, Workspace
 
 
-def chain_ends(links: DataFrame) -> DataFrame:
+def chain_ends(links: DataFrame, work: Workspace) -> DataFrame:
     """Follow ``node -> next`` links, at most one per node, to a node without a link.
 
     Returns ``node``, ``next``, ``last`` and ``hops``; the last two are null if the chain runs into
     a ring. Each step doubles the distance that a node looks ahead.
     """
-    state = IterationState()
+    state = IterationState(work)
     reach = state.save(
         links.selectExpr("node", "next", "next AS last", "1L AS hops", "false AS has_ended")
     )
@@ -43,14 +43,14 @@ def chain_ends(links: DataFrame) -> DataFrame:
     )
 
 
-def least_connected(edges: DataFrame) -> DataFrame:
+def least_connected(edges: DataFrame, work: Workspace) -> DataFrame:
     """Map every node to the least node of its component, given edges with ``high > low``.
 
     Returns ``node`` and ``least``, leaving out the least nodes themselves. Uses the alternating
     large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014), which never add edges.
     """
-    state = IterationState()
+    state = IterationState(work)
     edges = state.save(edges.selectExpr("high", "low", "true AS moved").distinct())
     while not edges.where("moved").isEmpty():
         edges = state.save(_small_star(_large_star(edges)))

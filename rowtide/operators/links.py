@@ -20,7 +20,7 @@ from rowtide.operators.envelopes import key_text
 from rowtide.operators.graphs import chain_ends, least_connected
 from rowtide.operators.routing import with_table_path
 from rowtide.specs import TableSpec
-from rowtide.storage.scratch import materialize
+from rowtide.storage.scratch import Workspace
 
 _ROLE_SCHEMA = """table_path string, key_field string,
     foreign_keys array<struct<field_name string, parent_table string>>"""
@@ -57,17 +57,20 @@ def orphans(records: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
         lambda key: key.withField("parent_id", read_as(image[key["field_name"]], "bigint")),
     )
     changes = changes_of(with_table_path(records).join(F.broadcast(roles), "table_path"))
-    facts = materialize(
-        changes.select(
-            "topic",
-            "record_key",
-            "table_path",
-            "op",
-            *LOG_ORDER,
-            read_as(image[F.col("key_field")], "bigint").alias("own_id"),
-            pointers.alias("pointers"),
-        )
+    facts = changes.select(
+        "topic",
+        "record_key",
+        "table_path",
+        "op",
+        *LOG_ORDER,
+        read_as(image[F.col("key_field")], "bigint").alias("own_id"),
+        pointers.alias("pointers"),
     )
+    with Workspace(records.sparkSession, "orphans") as work:
+        return work.result(_dangling(work.store(facts)))
+
+
+def _dangling(facts: DataFrame) -> DataFrame:
     keyed = facts.where("record_key IS NOT NULL")
     current = last_per_key(keyed, ["record_key", "topic"], LOG_ORDER).where(~is_delete())
     parents = (
@@ -98,12 +101,17 @@ def key_changes(records: DataFrame, spec: TableSpec) -> DataFrame:
     the latest counts, then the greatest new key.
     """
     [key] = spec.key_columns
-    halves = materialize(
+    halves = (
         typed_changes(records, spec.narrowed())
         .where(has_key(spec) & F.col("op").isin("c", "d"))
         .select(*POSITION, "op", named(key).alias("node"))
         .distinct()
     )
+    with Workspace(records.sparkSession, "key-changes") as work:
+        return work.result(chain_ends(_key_links(work.store(halves)), work))
+
+
+def _key_links(halves: DataFrame) -> DataFrame:
     # A delete links to the greatest other key inserted at its position: the first or the second.
     inserts = halves.where("op = 'c'")
     greatest = inserts.groupBy(*POSITION).agg(F.max("node").alias("greatest"))
@@ -117,7 +125,7 @@ def key_changes(records: DataFrame, spec: TableSpec) -> DataFrame:
         .selectExpr(*POSITION, "node", "IF(node = greatest, second, greatest) AS next")
         .where("next IS NOT NULL")
     )
-    return chain_ends(last_per_key(links, ["node"], [*POSITION, "next"]))
+    return last_per_key(links, ["node"], [*POSITION, "next"])
 
 
 def hierarchy(rows: DataFrame, key: str, parent: str) -> DataFrame:
@@ -126,8 +134,13 @@ def hierarchy(rows: DataFrame, key: str, parent: str) -> DataFrame:
     The outcome is top if the chain ends at a row without a parent, broken if it ends at one whose
     parent is missing, and ring if it never ends.
     """
-    nodes = materialize(rows.select(named(key).alias("node"), named(parent).alias("next")))
-    ends = chain_ends(matching(nodes, nodes.selectExpr("node AS next")))
+    with Workspace(rows.sparkSession, "hierarchy") as work:
+        nodes = work.store(rows.select(named(key).alias("node"), named(parent).alias("next")))
+        ends = chain_ends(matching(nodes, nodes.selectExpr("node AS next")), work)
+        return work.result(_outcomes(nodes, ends, key, parent))
+
+
+def _outcomes(nodes: DataFrame, ends: DataFrame, key: str, parent: str) -> DataFrame:
     roots = nodes.selectExpr("node AS root_id", "IF(next IS NULL, 'top', 'broken') AS outcome")
     chained = nodes.join(ends.selectExpr("node", "struct(last, hops) AS chain"), "node", "left")
     rooted = chained.withColumn("root_id", F.expr("IF(chain IS NULL, node, chain.last)"))
@@ -146,17 +159,22 @@ def conflict_groups(records: DataFrame) -> DataFrame:
     Different groups can be replayed independently. A group is named by its least transaction id.
     """
     row = ["topic", "record_key"]
-    touches = materialize(
+    touches = (
         changes_of(records, NO_FIELDS, ["transaction"])
         .select(F.col("transaction")["id"].alias("txn_id"), *row)
         .where("txn_id IS NOT NULL")
         .distinct()
     )
+    with Workspace(records.sparkSession, "conflicts") as work:
+        return work.result(_grouped_by_rows(work, work.store(touches), row))
+
+
+def _grouped_by_rows(work: Workspace, touches: DataFrame, row: list[str]) -> DataFrame:
     # Tying each transaction to a row's least one connects them all with a star instead of pairs.
     keyed = touches.where("record_key IS NOT NULL")
     hubs = keyed.groupBy(*row).agg(F.min("txn_id").alias("low"))
     edges = look_up(keyed, hubs, row).selectExpr("txn_id AS high", "low").where("high > low")
-    members = least_connected(edges).selectExpr("node AS txn_id", "least AS group_id")
+    members = least_connected(edges, work).selectExpr("node AS txn_id", "least AS group_id")
     sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     grouped = touches.select("txn_id").distinct().join(members, "txn_id", "left")
     grouped = grouped.withColumn("group_id", F.coalesce("group_id", "txn_id"))

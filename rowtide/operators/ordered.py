@@ -119,6 +119,10 @@ class SlicedWindow:
         numbered = self._carried(rows, name, F.lit(1), _SUM)
         return numbered.withColumn(name, F.col(name) + 1)
 
+    def with_sum_before(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
+        """Add the sum of the values of all earlier rows, in the way of :meth:`with_max_before`."""
+        return self._carried(rows, name, value, _SUM)
+
     def with_max_before(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add the greatest value of all earlier rows, shuffling the rows only once.
 

@@ -3,12 +3,16 @@
 import re
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowtide.frames import session_settings
 from rowtide.storage.locations import Location
 
+# Once a table is written, nothing reads the shuffle files that led to it.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def scratch_location(spark: SparkSession, purpose: str) -> Location:
     """A new, unused location that every executor can reach."""
@@ -48,15 +52,49 @@ def staged(frame: DataFrame) -> Iterator[DataFrame]:
         location.discard()
 
 
+class Workspace:
+    """The intermediate tables of one operator, which go when its ``with`` block ends."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark, self._purpose = spark, purpose
+        self.location = scratch_location(spark, purpose)
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.location.discard()
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        """:func:`materialize` a frame until the block ends, and free its shuffle files now."""
+        return self._write(frame, self.location.new_child("table"))
+
+    def result(self, frame: DataFrame) -> DataFrame:
+        """Like :meth:`store`, for the one table that the operator's caller goes on to read."""
+        return self._write(frame, scratch_location(self._spark, f"{self._purpose}-result"))
+
+    def releasing_shuffles(self) -> AbstractContextManager[None]:
+        """A block whose writes free their shuffle files as soon as they are done."""
+        return session_settings(self._spark, _RELEASE_SHUFFLES)
+
+    def _write(self, frame: DataFrame, location: Location) -> DataFrame:
+        with self.releasing_shuffles():
+            frame.write.option("parquet.compression.codec.zstd.level", 1).parquet(
+                location.path, compression="zstd"
+            )
+        return self._spark.read.schema(frame.schema).parquet(location.path)
+
+
 class IterationState:
-    """Materializes the successive states of a loop and keeps only the latest on disk."""
+    """Materializes the successive states of a loop and keeps only the latest, in a workspace."""
 
-    def __init__(self) -> None:
+    def __init__(self, work: Workspace) -> None:
+        self._work = work
         self._location: Location | None = None
 
     def save(self, frame: DataFrame) -> DataFrame:
         """Store the next state. Frames returned earlier can no longer be read."""
-        location = scratch_location(frame.sparkSession, "iteration")
+        location = self._work.location.new_child("iteration")
         stored = materialize(frame, location)
         if self._location:
             self._location.discard()

@@ -13,6 +13,7 @@ from rowtide.frames import look_up
 from rowtide.operators import distributions, number_runs
 from rowtide.operators.graphs import chain_ends, least_connected
 from rowtide.operators.ordered import in_number_order
+from rowtide.storage.scratch import Workspace
 from tests.brute_force.shop import follow
 from tests.helpers import assert_same_rows, plan_of, rows_of
 
@@ -117,7 +118,7 @@ def test_quantiles_are_exact(spark, size):
 def test_long_chains_and_rings_are_followed(spark):
     links = {n: n + 1 for n in range(70)}
     links |= {100: 100, 101: 102, 102: 103, 103: 101, 104: 103, 105: 3}
-    ends = chain_ends(frame_of(spark, links.items(), "node", "next"))
+    ends = chain_ends(frame_of(spark, links.items(), "node", "next"), Workspace(spark, "chains"))
     assert_same_rows(ends, [(node, links[node], *follow(links, node)) for node in links])
 
 
@@ -126,4 +127,6 @@ def test_components_of_a_shuffled_path_and_a_star(spark):
     star = [(500, leaf) for leaf in range(200, 260)]
     edges = [(max(edge), min(edge)) for edge in [*zip(path, path[1:]), *star]]
     expected = [(n, 0) for n in range(1, 100)] + [(n, 200) for n in [*range(201, 260), 500]]
-    assert_same_rows(least_connected(frame_of(spark, edges, "high", "low")), expected)
+    with Workspace(spark, "stars") as work:
+        assert_same_rows(least_connected(frame_of(spark, edges, "high", "low"), work), expected)
+    assert not work.location.exists()
