@@ -42,6 +42,8 @@ _MAIN_WORDS = frozenset("content main".split())
 # A class such as has-sidebar or tag-cookies describes the content and not the element's role.
 _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|no|with|tag|category)-\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Eight digits are already beyond Unicode, and thousands are more than Python converts.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -86,7 +88,7 @@ class Block:
 def blocks_of(html: str) -> list[Block]:
     """The blocks of a page in order, with references decoded and white space collapsed."""
     reader = _BlockReader()
-    reader.feed(html)
+    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     reader.close()
     reader.end_block()
     _hand_down_marks(reader.elements)
