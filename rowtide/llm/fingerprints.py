@@ -66,7 +66,8 @@ class _Sketcher:
     def sketch(self, text: str) -> np.ndarray:
         """One hash per tuple of selected k-mers."""
         kmers = self._kmers(text)
-        keys = (paired(kmers, _occurrence_numbers(kmers)) >> np.uint64(32)).astype(np.uint32)
+        numbered = paired(kmers, _occurrence_numbers(kmers))
+        keys = (numbered >> np.uint64(32)).astype(np.uint32)
         places = np.hstack(
             [
                 start + self._least(keys[start : start + _KMERS_AT_ONCE])
@@ -77,7 +78,7 @@ class _Sketcher:
             places = np.take_along_axis(places, self._least(keys[places]), axis=1)
         tuples = self._salts
         for in_text_order in np.sort(places, axis=1).T:
-            tuples = paired(tuples, kmers[in_text_order])
+            tuples = paired(tuples, numbered[in_text_order])
         return (tuples >> np.uint64(32)).astype(">u4")
 
     def _kmers(self, text: str) -> np.ndarray:
