@@ -6,6 +6,7 @@ from collections import Counter
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -83,6 +84,14 @@ def tuples_of(table):
     return list(zip(*(column.to_pylist() for column in columns)))
 
 
+def run_sql(statement, folder):
+    """Run a DuckDB statement over the tables of a data folder."""
+    with duckdb.connect() as database:
+        for file in Path(folder).glob("*.parquet"):
+            database.read_parquet(str(file)).create_view(file.stem)
+        return database.sql(statement).to_arrow_table()
+
+
 def rows_of(frame):
     return tuples_of(frame.toArrow())
 
