@@ -12,8 +12,8 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # HTML elements that begin a block, that have no content, and whose content isn't running text.
 _BLOCKS = HEADINGS | frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset
-    figcaption figure footer form header hgroup html legend li main menu nav ol p pre section summary
-    table tbody td tfoot th thead tr ul""".split()
+    figcaption figure footer form header hgroup html legend li main menu nav ol p pre section
+    summary table tbody td tfoot th thead tr ul""".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _MUTED = frozenset(
@@ -145,7 +145,7 @@ def _is_hidden(attributes: dict[str, str | None]) -> bool:
 
 
 class _BlockReader(HTMLParser):
-    """Collects blocks. A link or muted element that is left open ends with the element around it."""
+    """Collects blocks. A link or muted element left open ends with the element around it."""
 
     def __init__(self) -> None:
         super().__init__()

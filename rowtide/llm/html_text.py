@@ -70,7 +70,8 @@ def extract_text(
         decoded = (source.as_py().decode("utf-8-sig", "replace") for source in sources)
         return pa.array((main_text(html, rules) for html in decoded), pa.string())
 
-    return pages.withColumn("text", F.arrow_udf(extracted, "string")(text_bytes(named(html_column))))
+    text = F.arrow_udf(extracted, "string")(text_bytes(named(html_column)))
+    return pages.withColumn("text", text)
 
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:

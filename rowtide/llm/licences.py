@@ -5,7 +5,7 @@ document frequencies from the whole corpus. A file that states no licence inheri
 nearest directory above it that has a licence file.
 
 Few passages need a vector. A template's commonest terms are too light to reach the threshold by
-themselves, so a passage that holds none of the remaining *key terms* can't match and is passed over.
+themselves, so a passage that holds none of the remaining *key terms* can't match and is skipped.
 """
 
 from collections.abc import Mapping, Sequence
@@ -123,7 +123,7 @@ def _wordings(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> Da
 
 
 def _vectors(texts: DataFrame, key: list[str], frequencies: DataFrame, n_files: int) -> DataFrame:
-    """A row per text and term, with its ``weight`` (sublinear TF, smoothed IDF) and the ``norm``."""
+    """A row per text and term: its ``weight`` (sublinear TF, smoothed IDF) and the ``norm``."""
     counts = texts.select(*key, F.explode(_terms("text")).alias("term")).groupBy(*key, "term")
     rarity = 1 + F.ln((1 + n_files) / (1 + F.coalesce("files", F.lit(0))))
     weighted = look_up(counts.count(), frequencies, ["term"]).select(
@@ -145,7 +145,8 @@ def _passages(files: DataFrame, key_terms: list[str]) -> DataFrame:
     """The lines, paragraphs and whole licence files that hold a key term."""
     holds_key_term = F.exists(_terms("text"), lambda term: term.isin(key_terms))
     whole = F.array(F.when(F.col("is_licence_file"), F.col("text")))
-    cuts = F.array_distinct(F.concat(F.split("text", "\n"), F.split("text", _PARAGRAPH_BREAK), whole))
+    lines, paragraphs = F.split("text", "\n"), F.split("text", _PARAGRAPH_BREAK)
+    cuts = F.array_distinct(F.concat(lines, paragraphs, whole))
     return (
         files.where(holds_key_term)
         .select("digest", "is_licence_file", F.explode(cuts).alias("text"))

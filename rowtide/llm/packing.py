@@ -59,7 +59,7 @@ def pack_documents(
     The columns are ``doc_id``, ``copy``, ``doc_tokens``, ``start`` and ``length`` within the
     document, the piece's ``ids``, ``sequence_id``, ``offset`` within the sequence, ``tier`` and
     ``step_id``. Every id lies in exactly one piece, and all sequences but one per cell fill their
-    tier. Sequences and steps are numbered from 0 without gaps; only a tier's last step may be short.
+    tier. Sequences and steps are numbered densely from 0; only a tier's last step may be short.
 
     Repeated rows are all packed, as ``copy`` 0, 1 and so on. A null ``doc_id`` is packed like any
     other, a row without ids has no piece, other columns are ignored, and an empty table gives no

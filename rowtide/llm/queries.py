@@ -30,7 +30,8 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut passages of 35 words or more that occur twice, and report what each document keeps."""
-    cut = remove_repeats(table(spark, data_dir, "documents").select("doc_id", "text"), recipe.REPEATS)
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    cut = remove_repeats(docs, recipe.REPEATS)
     words = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(WORD_PATTERN), 0)
     return cut.withColumn("kept_words", words).select(
         "doc_id",

@@ -26,7 +26,7 @@ def write_archives(
 ) -> None:
     """Write a record per row into a new folder of archives, each one a single gzip stream.
 
-    Of equal payloads of at least ``min_revisit_bytes``, that with the least id is a response and the
+    Of equal payloads of at least ``min_revisit_bytes``, that with the least id is a response; the
     others revisit it. A null page is empty, a null URL is ``about:blank``, and a row without an id
     is a response that nothing revisits. Repeated rows give equal records. Other columns are
     ignored, and an empty table gives an archive without records.

@@ -55,7 +55,7 @@ def normalise_archives(spark: SparkSession, source: str, target: str, level: int
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:
-    """``archive``, ``offset``, ``length``, ``record_type``, ``record_id`` and ``url`` per record."""
+    """Per record: ``archive``, ``offset``, ``length``, ``record_type``, ``record_id``, ``url``."""
     entries = spark.read.json(folder, _INDEX_SCHEMA, pathGlobFilter=f"*{INDEX_SUFFIX}")
     archive = F.regexp_replace("_metadata.file_path", rf"\{INDEX_SUFFIX}$", "")
     return entries.select(archive.alias("archive"), "*")
