@@ -7,6 +7,7 @@ value is still parsed once; only doubtful ones are looked at again.
 """
 
 from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,9 +20,12 @@ _STRICT = {
     "columnNameOfCorruptRecord": "error",
     # The default limits would take a record with a very long text or number for malformed.
     "maxStringLen": str(2**31 - 1),
-    "maxNumLen": "100000",
+    "maxNumLen": str(2**31 - 1),
 }
 
+# A member name that no text can know, and so none can forge the frame that it is parsed in.
+_FRAME = f"_{uuid4().hex}"
+
 # A Unicode noncharacter, which the standard reserves for use inside a program.
 _MARK = "\ufdd0"
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
@@ -59,17 +63,18 @@ def parse_object(text: Column, fields: str) -> Column:
     ``fields`` is a DDL list such as ``"op string, after map<string,string>"``. A member of another
     kind than declared is null and leaves the other members alone.
     """
-    # Inside this frame, trailing content is a syntax error or a second item.
-    framed = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
-    frame = "closed boolean, error string"
-    only_kinds_differ = F.from_json(framed, frame, _STRICT)["error"].isNull()
+    # The sentinel is the frame's second item only if the text was exactly one value.
+    framed = F.concat(F.lit(f'{{"{_FRAME}":['), text, F.lit(f',{{"{_FRAME}":true}}]}}'))
+    only_kinds_differ = F.from_json(framed, "other int, error string", _STRICT)["error"].isNull()
 
     def sole_item(parsed: Column) -> Column:
-        is_single = parsed["closed"] & (F.array_size(parsed["items"]) == 1)
+        items = parsed[_FRAME]
+        is_single = (F.array_size(items) == 2) & F.get(items, 1)[_FRAME]
         is_valid = parsed["error"].isNull() | only_kinds_differ
-        return F.when(is_single & is_valid, F.get(parsed["items"], 0))
+        return F.when(is_single & is_valid, F.get(items, 0).dropFields(_FRAME))
 
-    return let(F.from_json(framed, f"items array<struct<{fields}>>, {frame}", _STRICT), sole_item)
+    layout = f"{_FRAME} array<struct<{fields}, {_FRAME} boolean>>, error string"
+    return let(F.from_json(framed, layout, _STRICT), sole_item)
 
 
 def may_have_lost_digits(values: Column, text: Column) -> Column:

@@ -31,6 +31,7 @@ from rowtide.specs import Field, TableSpec
 MEMBERS = ("before", "after", "source", "op", "ts_ms", "transaction")
 _IMAGES = ("before", "after")
 _SCALARS = ("op", "ts_ms")
+_PAYLOAD_AT_END = r'(?s),"payload":(\{.*\})\}\z'
 
 Fields = tuple[Field, ...] | None
 
@@ -40,6 +41,27 @@ def key_text() -> Column:
     return utf8_text(F.col("record_key"))
 
 
+def bare_key_text() -> Column:
+    """A record's key as text; for one wrapped as ``payload`` beside a ``schema``, its payload."""
+
+    def unwrapped(key: Column) -> Column:
+        is_wrapped = parse_object(key, f"payload {TEXT_MAP}")["payload"].isNotNull()
+        # Cutting the payload out keeps its escapes, so it equals the bare key byte for byte.
+        cut = F.nullif(F.regexp_extract(key, _PAYLOAD_AT_END, 1), F.lit(""))
+        is_usual = F.json_object_keys(key) == F.lit(["schema", "payload"])
+        payload = F.coalesce(F.when(is_usual, cut), object_at(key, "$.payload"))
+        return F.when(key.contains('"payload"') & is_wrapped, payload).otherwise(key)
+
+    return let(key_text(), unwrapped)
+
+
+def with_bare_keys(records: DataFrame) -> DataFrame:
+    """Unwrap the keys, so that a row has one key whether or not its server wraps them."""
+    is_bare = ~F.col("record_key").contains(b'"payload"')
+    key = F.when(is_bare, F.col("record_key")).otherwise(bare_key_text().cast("binary"))
+    return records.withColumn("record_key", key)
+
+
 def value_text() -> Column:
     """A record's value as text."""
     return utf8_text(F.col("record_value"))
@@ -73,22 +95,25 @@ def with_envelope(
 
 @lru_cache(maxsize=256)
 def _envelope(members: tuple[str, ...], fields: Fields, exact_numbers: bool) -> Column:
-    """Read the envelope, a second time if its images hold numbers that parsing may have altered."""
+    """Read the envelope, a second time if it holds numbers that parsing may have altered."""
     text = F.col("record_value").cast("string")
-    images = [name for name in _IMAGES if name in members]
+    spelled = [name for name in (*_IMAGES, "op") if name in members]
     delicate = [field.name for field in fields or () if depends_on_spelling(field.type)]
-    if not (exact_numbers and images and (fields is None or delicate)):
+    if not (exact_numbers and spelled and (fields is None or delicate)):
         return _read(text, members, fields)
 
-    def delicate_values(image: Column) -> Column:
-        return F.array(*(image[name] for name in delicate)) if fields else F.map_values(image)
+    def delicate_values(envelope: Column, name: str) -> Column:
+        member = envelope[name]
+        if name == "op":
+            return F.array(member)
+        return F.array(*(member[field] for field in delicate)) if fields else F.map_values(member)
 
     def restore(envelope: Column) -> Column:
         parts = (_restored(envelope[name], name, fields).alias(name) for name in members)
         return F.struct(envelope["is_wrapped"].alias("is_wrapped"), *parts)
 
     def verify(envelope: Column) -> Column:
-        doubts = (may_have_lost_digits(delicate_values(envelope[name]), text) for name in images)
+        doubts = (may_have_lost_digits(delicate_values(envelope, name), text) for name in spelled)
         exact = let(_read(protect_numbers(text), members, fields), restore)
         return F.when(reduce(or_, doubts), exact).otherwise(envelope)
 

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 from rowtide.catalog import JOB, LANDED_JOB
 from rowtide.functions.json_text import member_kinds, outline
 from rowtide.operators.changes import distinct_changes, has_key, typed_changes
-from rowtide.operators.envelopes import after_rows, image_json, in_hour_folders, with_envelope
+from rowtide.operators.envelopes import (
+    after_rows,
+    image_json,
+    in_hour_folders,
+    with_bare_keys,
+    with_envelope,
+)
 from rowtide.sources.records import RecordFolder
 from rowtide.specs import Field, TableSpec
 from tests.brute_force.decoding import kind_of
@@ -75,6 +81,19 @@ def test_a_text_beyond_the_parsers_default_limit_is_not_malformed(spark):
     assert rows_of(decoded.selectExpr("form", "length(after.note)")) == [("bare", 21_000_000)]
 
 
+def test_a_very_long_number_is_not_malformed(spark):
+    decoded = with_envelope(frame_of(spark, '{"after":{"n":' + "7" * 100_001 + "}}"))
+    assert rows_of(decoded.selectExpr("form", "length(after.n)")) == [("bare", 100_001)]
+
+
+def test_a_wrapped_key_reads_as_its_bare_form(spark):
+    bare = '{"id":"🧭","n":1.50,"payload":2}'
+    keys = [bare, f'{{"schema":{{"fields":[]}},"payload":{bare}}}', '{"payload": {"id": 1}}', None]
+    records = records_frame(spark, [record(0, None, key) for key in (*keys, b"\xff")])
+    expected = [bare.encode(), bare.encode(), b'{"id":1}', None, b"\xff"]
+    assert [key for (key,) in rows_of(with_bare_keys(records).select("record_key"))] == expected
+
+
 def test_clashing_field_names_get_columns_of_their_own(spark):
     spec = TableSpec("a.b", (Field("ID"), Field("id"), Field("year"), Field("a.b`c")))
     rows = after_rows(frame_of(spark, {"after": {"ID": 1, "id": 2, "year": 3, "a.b`c": 4}}), spec)
