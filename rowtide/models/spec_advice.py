@@ -9,10 +9,10 @@ from rowtide.functions.json_text import TEXT_MAP
 from rowtide.functions.times import DAY_SECONDS
 from rowtide.functions.typed_text import TIME_TYPES, as_instant, read_as
 from rowtide.operators.changes import changes_of
-from rowtide.operators.envelopes import key_text
+from rowtide.operators.envelopes import bare_key_text
 from rowtide.operators.routing import with_table_path
 from rowtide.specs import TableSpec, specs_frame
-from rowtide.storage.scratch import materialize
+from rowtide.storage.scratch import Workspace
 
 # Candidate types from the most to the least specific. The first that fits enough values wins.
 _CANDIDATES = (
@@ -36,6 +36,9 @@ _MIN_CONTAINED_BY_NAME, _MIN_CONTAINED = 0.5, 0.95
 _ID_NAME = r"(?:(?:\A|_)(?i:id|number|no|key)|[a-z](?:Id|ID|Number|No|Key))\z"
 
 _FIELD = ["table_path", "field_name"]
+_PARENT = ["refers_to", "key_field"]
+# Fields and keys are first compared by how many values they have in each span of 65,536 integers.
+_SPAN_BITS = 16
 
 
 def _fits(text: Column, candidate: str) -> Column:
@@ -50,7 +53,7 @@ def _members(records: DataFrame) -> DataFrame:
     """One row per change and member of its image."""
     return (
         changes_of(records)
-        .withColumn("key_names", F.json_object_keys(key_text()))
+        .withColumn("key_names", F.json_object_keys(bare_key_text()))
         .select("*", F.posexplode("image").alias("place", "field_name", "text"))
         .selectExpr(
             *_FIELD,
@@ -104,35 +107,76 @@ def _with_fallback_key(fields: DataFrame) -> DataFrame:
     return fields.withColumn("key_no", F.when(is_chosen, 1).otherwise(F.col("key_no")))
 
 
-def _parents(members: DataFrame, records: DataFrame) -> DataFrame:
-    """For each field that looks like a foreign key, the table whose keys contain most of it."""
-    number = read_as(F.col("text"), "bigint").alias("value")
-    values = members.where(F.col("field_name").rlike(_ID_NAME)).select(*_FIELD, number)
-    values = values.dropna().distinct()
-    key = F.from_json(key_text(), TEXT_MAP)
-    keys = (
+def _id_values(members: DataFrame) -> DataFrame:
+    """The distinct integers of each field that is named like an id."""
+    named_like_id = members.where(F.col("field_name").rlike(_ID_NAME))
+    return named_like_id.select(*_FIELD, _integer()).dropna().distinct()
+
+
+def _key_values(records: DataFrame) -> DataFrame:
+    """The distinct integers of each table's single-column record keys."""
+    key = F.from_json(bare_key_text(), TEXT_MAP)
+    return (
         records.select(F.col("table_path").alias("refers_to"), "record_key")
         .distinct()
         .select("refers_to", F.explode(F.when(F.size(key) == 1, key)).alias("key_field", "text"))
-        .select("refers_to", "key_field", number)
+        .select(*_PARENT, _integer())
+        .dropna()
         .distinct()
     )
+
+
+def _integer() -> Column:
+    return read_as(F.col("text"), "bigint").alias("value")
+
+
+def _is_contained_enough() -> Column:
     is_namesake = F.expr("field_name = key_field")
-    is_neighbour = F.expr("split_part(table_path, '.', 1) = split_part(refers_to, '.', 1)")
-    share = F.col("contained") / F.col("count")
-    merit = F.struct(is_namesake, share.alias("share"), is_neighbour, "refers_to")
+    least_share = F.when(is_namesake, _MIN_CONTAINED_BY_NAME).otherwise(_MIN_CONTAINED)
+    return F.col("contained") / F.col("count") >= least_share
+
+
+def _possible_parents(values: DataFrame, keys: DataFrame) -> DataFrame:
+    """The fields and tables whose counts per span leave room for enough containment."""
+    span = F.shiftright("value", _SPAN_BITS).alias("span")
+    wanted = values.groupBy(*_FIELD, span).agg(F.count("*").alias("wanted"))
+    offered = keys.groupBy(*_PARENT, span).agg(F.count("*").alias("offered"))
     return (
-        values.join(keys, "value")
-        .groupBy(*_FIELD, "refers_to", "key_field")
-        .agg(F.count("*").alias("contained"))
-        .join(values.groupBy(*_FIELD).count(), _FIELD)
-        .where(share >= F.when(is_namesake, _MIN_CONTAINED_BY_NAME).otherwise(_MIN_CONTAINED))
-        .groupBy(*_FIELD)
-        .agg(F.max(merit).alias("best"))
-        .selectExpr(*_FIELD, "best.refers_to", "best.share AS contained_share")
+        wanted.withColumn("count", F.sum("wanted").over(Window.partitionBy(*_FIELD)))
+        .join(offered, "span")
+        .groupBy(*_FIELD, *_PARENT, "count")
+        .agg(F.sum(F.least("wanted", "offered")).alias("contained"))
+        .where(_is_contained_enough())
+        .drop("contained")
     )
 
 
+def _parents(work: Workspace, values: DataFrame, keys: DataFrame) -> DataFrame:
+    """For each field that looks like a foreign key, the table whose keys contain most of it.
+
+    A table whose key has the field's name wins, so other tables are only tried where none does.
+    """
+    possible = work.store(_possible_parents(values, keys))
+    is_neighbour = F.expr("split_part(table_path, '.', 1) = split_part(refers_to, '.', 1)")
+    merit = F.struct(F.expr("contained / count AS share"), is_neighbour, "refers_to")
+
+    def best_of(candidates: DataFrame) -> DataFrame:
+        return (
+            values.join(candidates, _FIELD)
+            .join(keys, [*_PARENT, "value"])
+            .groupBy(*_FIELD, *_PARENT, "count")
+            .agg(F.count("*").alias("contained"))
+            .where(_is_contained_enough())
+            .groupBy(*_FIELD)
+            .agg(F.max(merit).alias("best"))
+            .selectExpr(*_FIELD, "best.refers_to", "best.share AS contained_share")
+        )
+
+    by_name = work.store(best_of(possible.where("field_name = key_field")))
+    others = possible.where("field_name <> key_field").join(by_name, _FIELD, "left_anti")
+    return by_name.unionByName(best_of(others))
+
+
 def suggest_fields(records: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     """One row per field of each table that has changes but no spec, with the evidence for it.
 
@@ -144,7 +188,13 @@ def suggest_fields(records: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     """
     known = specs_frame(records.sparkSession, specs)
     records = with_table_path(records).where("table_path IS NOT NULL")
-    members = materialize(_members(records.join(F.broadcast(known), "table_path", "left_anti")))
+    members = _members(records.join(F.broadcast(known), "table_path", "left_anti"))
+    with Workspace(records.sparkSession, "suggestions") as work:
+        values, keys = work.store(_id_values(members)), work.store(_key_values(records))
+        return work.result(_suggestions(_typed_fields(members), _parents(work, values, keys)))
+
+
+def _suggestions(fields: DataFrame, parents: DataFrame) -> DataFrame:
     of_table = Window.partitionBy("table_path")
     is_time = F.col("field_type").isin(*TIME_TYPES)
     steadiest = of_table.orderBy(
@@ -157,8 +207,8 @@ def suggest_fields(records: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     )
     is_own_key = F.col("key_no").isNotNull() & (F.count("key_no").over(of_table) == 1)
     return (
-        _with_fallback_key(_typed_fields(members))
-        .join(_parents(members, records), _FIELD, "left")
+        _with_fallback_key(fields)
+        .join(parents, _FIELD, "left")
         .select(
             "table_path",
             F.row_number().over(of_table.orderBy("place", "field_name")).alias("field_no"),

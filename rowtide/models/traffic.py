@@ -1,8 +1,8 @@
 """The daily rhythm of each topic: forecasts of its volume, and the hours that break with it.
 
 Records are first counted per topic and hour, so everything after that works on a table whose size
-follows the calendar and not the traffic. Estimates are medians, which snapshots, outages and bulk
-statements in the history hardly move.
+follows the calendar and not the traffic. Estimates lean on medians, which snapshots, outages and
+bulk statements in the history hardly move.
 """
 
 from datetime import date
@@ -10,135 +10,161 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowtide.frames import union_all
 from rowtide.functions.times import HOUR_SECONDS, period_number
 from rowtide.operators.changes import NO_FIELDS, is_delete, lag_millis, with_change
-from rowtide.storage.scratch import materialize
+from rowtide.storage.scratch import Workspace
 
-# Traffic drifts, so the shape of the day to come is taken from the last four weeks.
-_PROFILE_HOURS = 28 * 24
+# Traffic drifts, so a day's weight in a forecast halves every two weeks.
+_DAILY_DECAY = 0.5 ** (1 / 14)
 # An hour of the day is estimated from that hour, counted twice, and from its two neighbours.
-_NEIGHBOURS = "array(-1, 0, 0, 1)"
+_NEIGHBOURS = (-1, 0, 0, 1)
 
 # Scales a median absolute deviation to the standard deviation of a normal distribution.
 _MAD_TO_SIGMA = 1.4826
-# The least spread assumed for the logarithm of an hour's median lag, and the changes that it takes
-# for that median to mean something.
+# The least spread assumed for the logarithm of an hour's median lag. It is widened for hours with
+# fewer changes than it takes for that median to be steady.
 _MIN_LOG_LAG_SPREAD = 0.25
-_MIN_LAGGED_CHANGES = 5
+_STEADY_CHANGES = 5
 
 
 def _arrival_hour() -> Column:
     return period_number(F.col("record_time"), HOUR_SECONDS).alias("hour_no")
 
 
-def _daily_profile(hours: DataFrame, *keys: str) -> DataFrame:
-    """The ``usual_records`` of each ``hour_of_day``."""
-    votes = hours.selectExpr("*", f"explode({_NEIGHBOURS}) AS shift")
-    hour_of_day = F.pmod(F.col("hour_no") + F.col("shift"), F.lit(24)).alias("hour_of_day")
-    return votes.groupBy(*keys, hour_of_day).agg(F.median("records").alias("usual_records"))
+def _votes(hours: DataFrame) -> DataFrame:
+    """Each hour once for every ``hour_of_day`` that it has a say in."""
+    shifted = hours.withColumn("shift", F.explode(F.lit(list(_NEIGHBOURS))))
+    return shifted.withColumn("hour_of_day", F.expr("pmod(hour_no + shift, 24)"))
 
 
 def forecast_volume(records: DataFrame, day: date) -> DataFrame:
     """The records that each topic is expected to get in each hour of a UTC day.
 
-    Only records from before that day are learned from; ``history_records`` counts them.
+    All records from before that day are learned from; ``history_records`` counts them. The forecast
+    is a mean over all days since the topic's first record, in which recent days weigh more, silent
+    hours count as 0, and what an hour has beyond the usual for its time counts only by its root.
     """
     end = (day - date(1970, 1, 1)).days * 24
     history = records.where(F.col("record_time") < F.timestamp_seconds(F.lit(end * HOUR_SECONDS)))
-    is_recent = F.col("hour_no") >= end - _PROFILE_HOURS
-    topics = (
-        history.groupBy("topic", _arrival_hour())
-        .count()
-        .groupBy("topic")
-        .agg(
-            F.sum("count").alias("history_records"),
-            F.least(F.min(F.when(is_recent, F.col("hour_no"))), F.lit(end - 24)).alias("start"),
-            F.collect_list(F.when(is_recent, F.struct("hour_no", "count"))).alias("recent"),
-        )
-    )
-    hours = (
-        topics.withColumn("recent", F.map_from_entries("recent"))
-        .withColumn("hour_no", F.explode(F.sequence("start", F.lit(end - 1))))
-        .selectExpr("topic", "history_records", "hour_no", "nvl(recent[hour_no], 0) AS records")
+    of_topic = Window.partitionBy("topic")
+    hours = history.groupBy("topic", _arrival_hour()).count().withColumns(
+        {"history_records": F.sum("count").over(of_topic), "start": F.min("hour_no").over(of_topic)}
     )
-    return _daily_profile(hours, "topic", "history_records").select(
-        "topic",
-        F.timestamp_seconds((F.col("hour_of_day") + end) * HOUR_SECONDS).alias("forecast_hour"),
-        "history_records",
-        F.col("usual_records").alias("forecast_records"),
+    usual = F.median("count").over(Window.partitionBy("topic", "hour_of_day"))
+    ordinary = F.least(F.col("count"), usual + 2 * F.sqrt(usual))
+    weight = F.pow(_DAILY_DECAY, F.floor((end - 1 - F.col("hour_no")) / 24))
+    # The weights of all days that had this hour, silent or not, form a geometric series.
+    last_like_it = end - 24 + F.pmod("hour_no", F.lit(24))
+    days = F.floor((last_like_it - F.col("start")) / 24) + 1
+    all_weights = len(_NEIGHBOURS) * (1 - F.pow(_DAILY_DECAY, days)) / (1 - _DAILY_DECAY)
+    part = (ordinary + F.sqrt(F.col("count") - ordinary)) * weight / all_weights
+    sums = (F.expr(f"sum(IF(hour_of_day = {hour}, part, 0))") for hour in range(24))
+    return (
+        _votes(hours)
+        .withColumn("part", part)
+        .groupBy("topic", "history_records")
+        .agg(F.array(*sums).alias("day"))
+        .select("*", F.posexplode("day").alias("hour_of_day", "forecast_records"))
+        .withColumn("forecast_hour", _hour_start(F.col("hour_of_day") + end))
+        .select("topic", "forecast_hour", "history_records", "forecast_records")
     )
 
 
-def _hourly_traffic(records: DataFrame) -> DataFrame:
-    """Records, deletes and median lag per topic and hour, with silent hours as zeros.
+def _hour_start(hour_no: Column) -> Column:
+    return F.timestamp_seconds(hour_no.cast("bigint") * HOUR_SECONDS)
 
-    A topic is watched from its first record to the last record of any topic. A silence of more than
-    four weeks means that the topic was out of use, or that a timestamp strayed, and is skipped.
-    """
+
+def _hourly_traffic(records: DataFrame) -> DataFrame:
+    """Records, deletes and median lag per topic and hour with records."""
     is_logged = F.col("is_change") & (F.col("op") != "r")
     lag = F.when(is_logged, F.greatest(lag_millis(), F.lit(0)))
-    heard = materialize(
+    return (
         with_change(records, NO_FIELDS)
         .groupBy("topic", _arrival_hour())
         .agg(
             F.count("*").alias("records"),
             F.count_if(F.col("is_change") & is_delete()).alias("deletes"),
-            F.when(F.count(lag) >= _MIN_LAGGED_CHANGES, F.percentile_approx(lag, 0.5)).alias("lag"),
+            F.percentile_approx(lag, 0.5).alias("lag"),
+            F.count(lag).alias("lagged"),
         )
     )
+
+
+def _periods(heard: DataFrame) -> DataFrame:
+    """The hours with records and the silences between them, with the ``usual_records`` of each.
+
+    A topic is watched from its first record to the last record of any topic. A silence has a say in
+    each hour of the day at most once, so even one of years doesn't become the topic's habit.
+    """
     last_hour = heard.agg(F.max("hour_no")).first()[0] or 0
     by_hour = Window.partitionBy("topic").orderBy("hour_no")
-    silent = (
-        heard.withColumn("silent_until", F.lead("hour_no", 1, last_hour + 1).over(by_hour) - 1)
-        .where(F.expr("silent_until - hour_no").between(1, _PROFILE_HOURS))
-        .selectExpr(
-            "topic",
-            "explode(sequence(hour_no + 1, silent_until)) AS hour_no",
-            "0L AS records",
-            "0L AS deletes",
-        )
+    silences = (
+        heard.withColumn("next", F.lead("hour_no", 1, last_hour + 1).over(by_hour))
+        .selectExpr("topic", "hour_no + 1 AS hour_no", "next - hour_no - 1 AS hours")
+        .withColumn("records", F.lit(0))
+        .where("hours > 0")
+    )
+    periods = union_all([heard.withColumn("hours", F.lit(1)), silences])
+    hours = periods.withColumn("first_hour", F.col("hour_no")).withColumn(
+        "hour_no", F.expr("explode(sequence(hour_no, hour_no + least(hours, 24) - 1))")
+    )
+    profile = _votes(hours).groupBy("topic", "hour_of_day").agg(F.median("records").alias("usual"))
+    times_passed = F.expr("ceil((first_hour + hours - hour_no) / 24)")
+    return (
+        hours.withColumn("hour_of_day", F.expr("pmod(hour_no, 24)"))
+        .join(profile, ["topic", "hour_of_day"])
+        .groupBy("topic", "first_hour", "hours", "records", "deletes", "lag", "lagged")
+        .agg(F.sum(F.col("usual") * times_passed).alias("usual_records"))
     )
-    return heard.unionByName(silent, allowMissingColumns=True)
 
 
 def anomalies(records: DataFrame, threshold: float = 4.0) -> DataFrame:
-    """The hours of arrival in which a topic broke with its habits.
+    """The hours of arrival, and the silences of any length, in which a topic broke with its habits.
 
     ``finding`` is outage or burst (records), mass_delete (deletes) or high_lag (median milliseconds
-    from commit to topic). ``score`` is the distance of ``observed`` from ``expected`` in the
-    topic's own typical deviations, and is at least ``threshold``.
+    from commit to topic), from ``hour_start`` to before ``hour_end``. ``score`` is the distance of
+    ``observed`` from ``expected`` in the topic's own typical deviations, at least ``threshold``.
     """
-    hours = _hourly_traffic(records)
+    with Workspace(records.sparkSession, "anomalies") as work:
+        return work.result(_findings(_periods(work.store(_hourly_traffic(records))), threshold))
+
+
+def _findings(periods: DataFrame, threshold: float) -> DataFrame:
     of_topic = Window.partitionBy("topic")
     # Each hour counts once, so one mass delete can't pass for the usual mix.
     delete_share = F.avg(F.try_divide("deletes", "records")).over(of_topic)
     compared = (
-        hours.withColumn("hour_of_day", F.expr("pmod(hour_no, 24)"))
-        .join(_daily_profile(hours, "topic"), ["topic", "hour_of_day"])
-        .withColumn("usual_deletes", delete_share * F.col("records"))
+        periods.withColumn("usual_deletes", delete_share * F.col("records"))
         .withColumn("usual_lag", F.median("lag").over(of_topic))
         .selectExpr(
             "topic",
-            "hour_no",
+            "first_hour",
+            "hours",
+            "lagged",
             """stack(3, 'records', double(records), usual_records,
                         'deletes', double(deletes), usual_deletes,
                         'lag', double(lag), usual_lag) AS (measure, observed, expected)""",
         )
-        .dropna()
+        .dropna(subset=["observed", "expected"])
     )
     # Square roots give counts of any size a spread of one; lags are compared by their ratio.
     deviation = F.expr("""IF(measure = 'lag', log1p(observed) - log1p(expected),
                              2 * (sqrt(observed + 3 / 8) - sqrt(expected + 3 / 8)))""")
     typical = F.median(F.abs("deviation")).over(Window.partitionBy("topic", "measure"))
-    least_spread = F.when(F.col("measure") == "lag", _MIN_LOG_LAG_SPREAD).otherwise(1.0)
+    unsteadiness = F.sqrt(F.greatest(F.try_divide(F.lit(_STEADY_CHANGES), "lagged"), F.lit(1)))
+    lag_spread = unsteadiness * F.greatest(_MAD_TO_SIGMA * typical, F.lit(_MIN_LOG_LAG_SPREAD))
+    count_spread = F.greatest(_MAD_TO_SIGMA * typical, F.lit(1))
+    spread = F.when(F.col("measure") == "lag", lag_spread).otherwise(count_spread)
     finding = F.expr("""CASE WHEN measure = 'records' THEN IF(deviation > 0, 'burst', 'outage')
                              WHEN deviation > 0 THEN IF(measure = 'lag', 'high_lag', 'mass_delete')
                         END""")
     return (
         compared.withColumn("deviation", deviation)
-        .withColumn("score", F.abs("deviation") / F.greatest(_MAD_TO_SIGMA * typical, least_spread))
+        .withColumn("score", F.abs("deviation") / spread)
         .withColumn("finding", finding)
         .where(F.col("finding").isNotNull() & (F.col("score") >= threshold))
-        .withColumn("hour_start", F.timestamp_seconds(F.col("hour_no") * HOUR_SECONDS))
-        .select("topic", "hour_start", "finding", "observed", "expected", "score")
+        .withColumn("hour_start", _hour_start(F.col("first_hour")))
+        .withColumn("hour_end", _hour_start(F.col("first_hour") + F.col("hours")))
+        .select("topic", "hour_start", "hour_end", "finding", "observed", "expected", "score")
     )

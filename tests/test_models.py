@@ -107,6 +107,36 @@ def test_planted_anomalies_are_found_and_the_daily_rhythm_is_not(spark):
     assert_same_rows(found, [(START + timedelta(hours=n), event) for n, event in planted.items()])
 
 
+def steady(hours, per_hour=20):
+    times = [START + timedelta(hours=hour) for hour in hours for _ in range(per_hour)]
+    return [record(n, None, time=time) for n, time in enumerate(times)]
+
+
+def test_old_records_shape_the_forecast(spark):
+    records = records_frame(spark, steady([day * 24 + 9 for day in range(-60, -40)]))
+    rows = rows_of(traffic.forecast_volume(records, START.date()))
+    forecast = {hour.hour: value for _, hour, _, value in rows}
+    assert forecast[9] > forecast[8] > forecast[20] == 0
+
+
+def test_a_silence_of_any_length_is_one_outage(spark):
+    silent_until = 72 + 29 * 24
+    records = records_frame(spark, steady([*range(72), *range(silent_until, silent_until + 72)]))
+    found = traffic.anomalies(records).select("hour_start", "hour_end", "finding", "expected")
+    start, end = (START + timedelta(hours=hour) for hour in (72, silent_until))
+    assert rows_of(found) == [(start, end, "outage", 29 * 24 * 20)]
+
+
+def test_a_lone_change_can_have_too_much_lag(spark):
+    lags = [3_000_000 if hour == 30 else 300 for hour in range(72)]
+    records = [
+        record(n, envelope("u", n, {}, commit=n * 3_600_000 - lag), time=START + timedelta(hours=n))
+        for n, lag in enumerate(lags)
+    ]
+    found = traffic.anomalies(records_frame(spark, records)).select("hour_start", "finding")
+    assert rows_of(found) == [(START + timedelta(hours=30), "high_lag")]
+
+
 @pytest.mark.parametrize(
     "path, added_since",
     [("shop.orders", ["channel"]), ("shop.payments", ["memo"]), ("shop.orderdetails", [])],
@@ -123,8 +153,9 @@ def test_a_withheld_spec_is_suggested_again(spark, large_sample, path, added_sin
     assert suggested["shop_test.orders"].time_field == "placedAt"
 
 
-def test_keys_and_parents_are_found_without_any_spec(spark):
-    teams = [("hub.hr.teams", {"team_id": n}, {"team_id": n}) for n in range(5)]
+@pytest.mark.parametrize("as_key", [dict, lambda row: {"schema": {}, "payload": row}])
+def test_keys_and_parents_are_found_without_any_spec(spark, as_key):
+    teams = [("hub.hr.teams", as_key({"team_id": n}), {"team_id": n}) for n in range(5)]
     staff = [
         ("hub.hr.staff", None, {"team_id": n % 5, "badge_no": 700 + n, "floor": n % 3})
         for n in range(40)
