@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from rowtide import catalog
 from rowtide.functions.topics import topic_name
 from rowtide.models.jobs import DurationModel, FailureModel, new_jobs
-from rowtide.operators import delivery, replicas, routing, upkeep
-from rowtide.operators.capture import WireFormat
+from rowtide.operators import delivery, replicas, routing, undo, upkeep
+from rowtide.operators.capture import LogPosition, WireFormat
 from rowtide.operators.changes import typed_changes
-from rowtide.operators.envelopes import after_rows
+from rowtide.operators.envelopes import after_rows, with_bare_keys
 from rowtide.plans.registry import JOBS
 from rowtide.publishing import CapturedTable, Publisher, capture_and_land
 from rowtide.session import session_builder
@@ -25,7 +25,15 @@ from rowtide.storage.batches import BatchTable
 from rowtide.storage.hourly import HourlyTable
 from rowtide.storage.locations import topic_folder, use_storage
 from rowtide.storage.scratch import staged
-from rowtide.streaming.landing import DeclaredLanding, TopicLanding, ValidatedLanding
+from rowtide.storage.self_described import SelfDescribedTables
+from rowtide.streaming.capture import LogCapture, SnapshotThenFollow
+from rowtide.streaming.evolving import ServerReplicas, with_history
+from rowtide.streaming.landing import (
+    DeclaredLanding,
+    TopicLanding,
+    ValidatedLanding,
+    ValidatedTables,
+)
 from rowtide.streaming.monitors import ChangeRates, FailureWindows, HeartbeatSessions
 from rowtide.streaming.runner import Target
 from rowtide.streaming.sales import OrderPayments, OrderTotals
@@ -42,6 +50,11 @@ def _pair(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _position(text: str) -> LogPosition:
+    file, *numbers = text.split(":")
+    return LogPosition(file, *map(int, numbers))
+
+
 def _spec(spark: SparkSession, options: Options, job: TableSpec = catalog.JOB) -> TableSpec:
     """The spec of the chosen topic, from ``--specs`` or else from the bundled catalog."""
     known = _declared(spark, options) if options.specs else [job, *catalog.SHOP_TABLES]
@@ -56,11 +69,12 @@ def _declared(spark: SparkSession, options: Options) -> list[TableSpec]:
 
 
 def _replayed(spark: SparkSession, options: Options) -> DataFrame:
-    return open_feed(options.source).replay(spark, options.topic.split(","))
+    return with_bare_keys(open_feed(options.source).replay(spark, options.topic.split(",")))
 
 
 def _streamed(spark: SparkSession, options: Options, *topics: str) -> DataFrame:
-    return open_feed(options.source).stream(spark, topics or options.topic.split(","))
+    wanted = topics or options.topic.split(",")
+    return with_bare_keys(open_feed(options.source).stream(spark, wanted))
 
 
 def _target(options: Options) -> Target:
@@ -68,14 +82,20 @@ def _target(options: Options) -> Target:
 
 
 def _publisher(spark: SparkSession, options: Options, server: str) -> Publisher:
-    wire = WireFormat(server, options.wrapped, not options.no_tombstones, options.epoch_times)
+    wire = WireFormat(
+        server,
+        wrapped=options.wrapped,
+        wrapped_keys=options.wrapped_keys,
+        tombstones=not options.no_tombstones,
+        epoch_times=options.epoch_times,
+    )
     return Publisher(spark, open_feed(options.feed), wire)
 
 
 def _landed(spark: SparkSession, options: Options) -> tuple[HourlyTable, TableSpec]:
     spec = _spec(spark, options, catalog.LANDED_JOB)
     schema = after_rows(no_records(spark), spec, options.keep).schema
-    path = topic_folder(options.root, options.topic)
+    path = topic_folder(spark, options.root, options.topic)
     return HourlyTable(spark, path, schema, options.format), spec
 
 
@@ -94,7 +114,7 @@ def _land(spark: SparkSession, options: Options) -> None:
         options.format,
         options.keep,
         options.drop_empty,
-        options.plain_folders,
+        options.file_sink,
     )
     job.run(_streamed(spark, options))
 
@@ -112,6 +132,28 @@ def _land_validated(spark: SparkSession, options: Options) -> None:
     ValidatedLanding(spark, _target(options), options.topic, spec).run(_streamed(spark, options))
 
 
+def _redrive(spark: SparkSession, options: Options) -> None:
+    """Check quarantined records against a corrected spec, and land those that now pass."""
+    spec = _spec(spark, options)
+    for field_type, fallback in options.fallback:
+        spec = spec.with_fallback(field_type, fallback)
+    tables = ValidatedTables(spark, options.root, options.topic, spec)
+    tables.redrive()
+    _report_replaced(tables.quarantined)
+
+
+def _land_by_schemas(spark: SparkSession, options: Options) -> DataFrame:
+    """Land a feed's tables by the schemas in its wrappers, and list the topics without one."""
+    return SelfDescribedTables(spark, options.root).land(open_feed(options.source).replay(spark))
+
+
+def _replicate_server(spark: SparkSession, options: Options) -> None:
+    """Keep typed replicas of all tables of a feed, following their schema history."""
+    records = with_bare_keys(open_feed(options.source).stream(spark))
+    history = open_feed(options.schema_history).stream(spark, options.history_topic)
+    ServerReplicas(spark, _target(options)).run(with_history(records, history))
+
+
 _TABLE_VIEWS = {"replica": LiveReplica, "history": LiveHistory, "once-only": OnceOnlyLanding}
 _FEED_VIEWS = {
     "growing": GrowingLanding,
@@ -148,6 +190,33 @@ def _publish_log(spark: SparkSession, options: Options) -> None:
     )
 
 
+def _follow_log(spark: SparkSession, options: Options) -> None:
+    """Publish row events as they arrive in a folder, each once, with wrapped keys and values."""
+    publisher = _publisher(spark, options, options.server)
+    included = (_declared(spark, options), options.include_database, options.include_table)
+    reader = spark.readStream.schema(spark.read.parquet(options.events).schema)
+    LogCapture(publisher, _target(options), *included).run(reader.parquet(options.events))
+
+
+def _snapshot_then_follow(spark: SparkSession, options: Options) -> None:
+    """Publish a table's rows at a log position, and then the later changes of its log."""
+    job = SnapshotThenFollow(
+        _publisher(spark, options, options.server),
+        _target(options),
+        _spec(spark, options),
+        FileTable(options.rows),
+        options.position,
+        options.taken_at,
+    )
+    job.run(_streamed(spark, options))
+
+
+def _undo(spark: SparkSession, options: Options) -> DataFrame:
+    """Publish the changes that take back a period, holding back rows that were changed since."""
+    records, feed = open_feed(options.source).replay(spark), open_feed(options.feed)
+    return undo.undo_period(records, options.since, options.until, feed, options.held_back)
+
+
 def _snapshot(spark: SparkSession, options: Options) -> None:
     """Publish every row of some tables, from files or a database, as a snapshot read."""
     keys = {name: columns.split(",") for name, columns in options.key}
@@ -236,7 +305,7 @@ def _rebuild(spark: SparkSession, options: Options) -> None:
     """Rebuild a table from its whole topic, atomically replacing the previous result."""
     spec = _spec(spark, options)
     rows = replicas.current_rows(typed_changes(_replayed(spark, options), spec), spec)
-    BatchTable(spark, topic_folder(options.root, options.topic), rows.schema).replace(rows)
+    BatchTable(spark, topic_folder(spark, options.root, options.topic), rows.schema).replace(rows)
 
 
 def _read_hours(spark: SparkSession, options: Options) -> DataFrame:
@@ -301,7 +370,18 @@ _ARGUMENTS = {
     "--format": {"choices": ["parquet", "csv"], "default": "parquet"},
     "--keep": {"nargs": "*", "default": [], "help": "record columns or op, stored with each row"},
     "--drop-empty": {**_SWITCH, "help": "skip records without an after image"},
-    "--plain-folders": {**_SWITCH, "help": "land a table that can be rewritten in place"},
+    "--file-sink": {**_SWITCH, "help": "use Spark's file sink, which rules out later upkeep"},
+    "--fallback": {**_PAIRS, "metavar": "TYPE=TYPE", "help": "such as iso_time=epoch_micros"},
+    "--wrapped-keys": {**_SWITCH, "help": "wrap keys as schema and payload"},
+    "--bare-keys": {"dest": "wrapped_keys", "action": "store_false", "help": "don't wrap keys"},
+    "--bare-values": {"dest": "wrapped", "action": "store_false", "help": "don't wrap envelopes"},
+    "--rows": {"required": True, "help": "Parquet dump of the table at that position"},
+    "--position": {"type": _position, "required": True, "metavar": "FILE:POS[:ROW]"},
+    "--schema-history": {"required": True, "help": f"feed of table definitions: {_FEED}"},
+    "--history-topic": {"action": "append", "help": "its topic, if the feed holds others too"},
+    "--since": _MOMENT,
+    "--until": _MOMENT,
+    "--held-back": {"required": True, "help": "folder for the rows that can't be restored"},
     "--wrapped": {**_SWITCH, "help": "wrap envelopes as schema and payload"},
     "--no-tombstones": {**_SWITCH, "help": "don't follow deletes with null-valued records"},
     "--epoch-times": {**_SWITCH, "help": "write times as counts since 1970"},
@@ -334,13 +414,16 @@ _ARGUMENTS = {
 
 _TOPIC = "--source --topic --specs"
 _STREAM = "--root --checkpoint --interval --drain"
-_WIRE = "--feed --wrapped --no-tombstones --epoch-times"
+_WIRE = "--feed --wrapped --wrapped-keys --no-tombstones --epoch-times"
 _LANDED = "--root --topic --specs --format --keep"
 
 _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], DataFrame | None], str]] = {
-    "land": (_land, f"{_TOPIC} {_STREAM} --format --keep --drop-empty --plain-folders"),
+    "land": (_land, f"{_TOPIC} {_STREAM} --format --keep --drop-empty --file-sink"),
     "land-tables": (_land_tables, f"specs --source --server {_STREAM}"),
     "land-validated": (_land_validated, f"{_TOPIC} {_STREAM}"),
+    "redrive": (_redrive, "--root --topic --specs --fallback"),
+    "land-by-schemas": (_land_by_schemas, "--source --root --output"),
+    "replicate-server": (_replicate_server, f"--source --schema-history --history-topic {_STREAM}"),
     "maintain": (_maintain, f"view {_TOPIC} {_STREAM}"),
     "release-transactions": (
         _release_transactions,
@@ -350,6 +433,16 @@ _COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], DataFrame | None],
         _publish_log,
         f"specs --events --server --include-database --include-table {_WIRE}",
     ),
+    "follow-log": (
+        _follow_log,
+        "specs --events --server --include-database --include-table --feed --bare-keys"
+        f" --bare-values --no-tombstones --epoch-times {_STREAM}",
+    ),
+    "snapshot-then-follow": (
+        _snapshot_then_follow,
+        f"--rows --position --taken-at --server {_TOPIC} {_WIRE} {_STREAM}",
+    ),
+    "undo": (_undo, "--source --since --until --feed --held-back --output"),
     "snapshot": (
         _snapshot,
         f"--server --database --table --key --split --ranges --jdbc-from-env --taken-at {_WIRE}",

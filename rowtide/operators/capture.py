@@ -1,14 +1,15 @@
 """Produce change records from table snapshots, pairs of dumps and logged row events.
 
-Each producer yields *row changes*: ``db_name``, ``tbl_name``, ``key_text``, ``op``, ``before``,
-``after``, ``source``, ``transaction``, ``record_time`` and ``sequence``. :func:`encode` serialises
-those as messages for any feed to publish.
+Each producer yields *row changes*: ``db_name``, ``tbl_name``, ``key_text``, ``key_schema``, ``op``,
+``before``, ``after``, ``source``, ``transaction``, ``record_time`` and ``sequence``. :func:`encode`
+serialises those as messages for any feed to publish.
 """
 
 import json
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +17,8 @@ from pyspark.sql import types as T
 
 from rowtide.frames import all_present, named, packed
 from rowtide.functions.times import ISO_MICROS_OPTIONS, as_utc, wall_clock_as_utc
-from rowtide.functions.topics import matches_any, topic_for
-from rowtide.operators.changes import is_delete
+from rowtide.functions.topics import matches_any, topic_for, topic_name
+from rowtide.operators.changes import LOG_ORDER, POSITION, is_delete
 from rowtide.operators.envelopes import MEMBERS
 from rowtide.specs import TableSpec, specs_frame
 
@@ -41,13 +42,27 @@ _CONNECT_TYPES = {
 }
 
 
+class LogPosition(NamedTuple):
+    """A place in a database's log."""
+
+    file: str
+    pos: int
+    row: int = 0
+
+    def column(self) -> Column:
+        """The position as a struct that compares with those of changes."""
+        parts = (F.lit(self.file), F.lit(self.pos).cast("bigint"), F.lit(self.row).cast("bigint"))
+        return F.struct(*(part.alias(name) for part, name in zip(parts, POSITION)))
+
+
 @dataclass(frozen=True)
 class WireFormat:
     """How a server writes its records.
 
-    ``wrapped`` puts each envelope as ``payload`` beside its ``schema``. ``tombstones`` follows each
-    delete with a null-valued record. ``epoch_times`` writes timestamps as microseconds and dates as
-    days since 1970 instead of ISO text. ``transactions`` writes the member ``transaction``.
+    ``wrapped`` puts each envelope as ``payload`` beside its ``schema``, and ``wrapped_keys`` does
+    the same for keys. ``tombstones`` follows each delete with a null-valued record. ``epoch_times``
+    writes timestamps as microseconds and dates as days since 1970 instead of ISO text.
+    ``transactions`` writes the member ``transaction``.
     ``omitted`` names members of ``source`` to leave out. Without ``POSITION_MEMBERS`` a feed can be
     landed but not put in log order, so no table can be rebuilt from it.
     """
@@ -58,17 +73,22 @@ class WireFormat:
     epoch_times: bool = False
     transactions: bool = True
     omitted: tuple[str, ...] = ()
+    wrapped_keys: bool = False
 
 
 def snapshot_reads(
-    rows: DataFrame, table_path: str, keys: Sequence[str], taken_at: datetime
+    rows: DataFrame,
+    table_path: str,
+    keys: Sequence[str],
+    taken_at: datetime,
+    position: LogPosition | None = None,
 ) -> DataFrame:
     """One snapshot read per source row. Without key columns, the records have no key."""
     row = packed(rows.columns)
     reads = rows.select(
         F.lit("r").alias("op"), F.when(F.lit(False), row).alias("before"), row.alias("after")
     )
-    return _from_dump(reads, table_path, keys, taken_at)
+    return dump_changes(reads, table_path, keys, taken_at, position)
 
 
 def dump_differences(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -100,33 +120,34 @@ def _refuse_bad_keys(dumps: dict[str, DataFrame], keys: Sequence[str]) -> None:
 
 
 def dump_changes(
-    old: DataFrame, new: DataFrame, table_path: str, keys: Sequence[str], taken_at: datetime
+    images: DataFrame,
+    table_path: str,
+    keys: Sequence[str],
+    taken_at: datetime,
+    position: LogPosition | None = None,
 ) -> DataFrame:
-    """The :func:`dump_differences` as row changes made at the time of the new dump."""
-    return _from_dump(dump_differences(old, new, keys), table_path, keys, taken_at)
+    """Complete ``op``, ``before`` and ``after`` to row changes made at the time of a dump.
 
-
-def _from_dump(
-    images: DataFrame, table_path: str, keys: Sequence[str], taken_at: datetime
-) -> DataFrame:
-    """Complete row images to row changes. The dump's time serves as their log position."""
+    Without a position they are placed by that time in a file with the empty name, so they come
+    before every change of a real log.
+    """
     database, _, table = table_path.partition(".")
     moment = F.lit(as_utc(taken_at))
+    position = position or LogPosition("", int(as_utc(taken_at).timestamp() * 1000))
     source = {
         "db": F.lit(database),
         "table": F.lit(table),
         "snapshot": F.col("op") == "r",
         "ts_ms": F.unix_millis(moment),
-        "file": F.lit("dump"),
-        "pos": F.unix_millis(moment),
-        "row": F.lit(0),
+        **{name: F.lit(value) for name, value in position._asdict().items()},
     }
-    row = F.coalesce("after", "before")
+    row, row_type = F.coalesce("after", "before"), images.schema["after"].dataType
     key = F.to_json(F.struct(*(row[name].alias(name) for name in keys)), _JSON_OPTIONS)
     return images.select(
         F.lit(database).alias("db_name"),
         F.lit(table).alias("tbl_name"),
         (key if keys else F.lit(None).cast("string")).alias("key_text"),
+        _schema_text(T.StructType([row_type[name] for name in keys])).alias("key_schema"),
         "op",
         "before",
         "after",
@@ -142,11 +163,13 @@ def logged_changes(
     specs: Iterable[TableSpec],
     databases: Sequence[str] | None = None,
     tables: Sequence[str] | None = None,
+    split_key_changes: bool = False,
 ) -> DataFrame:
     """The row changes of a log's insert, update and delete events, once per log position.
 
     Only tables with a spec are captured, since the spec names their key. ``databases`` and
     ``tables`` narrow that down by regular expressions for whole names and ``database.table`` paths.
+    ``split_key_changes`` turns an update of a key into a delete and an insert.
     """
     included = events.where(F.col("event_kind").isin(*_OPS)).withColumn(
         "table_path", F.concat("db_name", F.lit("."), "tbl_name")
@@ -156,18 +179,24 @@ def logged_changes(
             included = included.where(matches_any(F.col(column), patterns))
     keyed = specs_frame(events.sparkSession, specs).select("table_path", "key_columns")
     ops = F.create_map(*(F.lit(text) for pair in _OPS.items() for text in pair))
-    row = F.when(is_delete(), F.col("before")).otherwise(F.col("after"))
-    key = F.map_from_arrays("key_columns", F.transform("key_columns", lambda name: row[name]))
-    return (
+    changes = (
         included.join(F.broadcast(keyed), "table_path")
         .dropDuplicates(["log_pos"])
         .withColumn("op", ops[F.col("event_kind")])
         .withColumns({"before": _logged_image("old_row"), "after": _logged_image("new_row")})
+    )
+    row = F.when(is_delete(), F.col("before")).otherwise(F.col("after"))
+    key = F.map_from_arrays("key_columns", _key_values(row))
+    key_fields = """transform(key_columns,
+        name -> named_struct('type', 'string', 'optional', true, 'field', name))"""
+    return (
+        (_split_key_changes(changes) if split_key_changes else changes)
         .withColumn("key_text", F.when(F.array_size("key_columns") > 0, F.to_json(key)))
         .selectExpr(
             "db_name",
             "tbl_name",
             "key_text",
+            f"to_json(struct('struct' AS type, {key_fields} AS fields)) AS key_schema",
             "op",
             "before",
             "after",
@@ -175,11 +204,27 @@ def logged_changes(
                       'log' AS file, log_pos AS pos, 0 AS row, sql_text AS query) AS source""",
             "named_struct('id', txn_no) AS transaction",
             "commit_time AS record_time",
-            "log_pos AS sequence",
+            "struct(log_pos, op = 'c' AS is_insert) AS sequence",
         )
     )
 
 
+def _key_values(row: Column) -> Column:
+    return F.transform("key_columns", lambda name: row[name])
+
+
+def _split_key_changes(changes: DataFrame) -> DataFrame:
+    is_split = F.expr("op = 'u' AND before IS NOT NULL AND after IS NOT NULL") & (
+        _key_values(F.col("before")) != _key_values(F.col("after"))
+    )
+    return (
+        changes.withColumn("is_split", is_split)
+        .withColumn("op", F.expr("explode(IF(is_split, array('d', 'c'), array(op)))"))
+        .withColumn("before", F.expr("IF(is_split AND op = 'c', NULL, before)"))
+        .withColumn("after", F.expr("IF(is_split AND op = 'd', NULL, after)"))
+    )
+
+
 def _logged_image(row: str) -> Column:
     """A logged row as a map. Nameless entries are skipped; of a repeated name the first counts."""
     is_first = f"array_position({row}.field_name, entry.field_name) = place + 1"
@@ -203,21 +248,51 @@ def encode(row_changes: DataFrame, wire: WireFormat) -> DataFrame:
     members = [name for name in MEMBERS if name != "transaction" or wire.transactions]
     value = F.to_json(packed(members), _JSON_OPTIONS)
     if wire.wrapped:
-        layout = _connect_schema(enveloped.select(*members).schema)
-        opening = f'{{"schema":{json.dumps(layout, separators=(",", ":"))},"payload":'
-        value = F.concat(F.lit(opening), value, F.lit("}"))
-    messages = enveloped.select(
-        topic_for(wire.server, F.concat_ws(".", "db_name", "tbl_name")).alias("topic"),
-        F.col("key_text").cast("binary").alias("record_key"),
-        value.cast("binary").alias("record_value"),
+        value = _wrapped(_schema_text(enveloped.select(*members).schema), value)
+    key = F.col("key_text")
+    key = _wrapped(F.col("key_schema"), key) if wire.wrapped_keys else key
+    topic = topic_for(wire.server, F.concat_ws(".", "db_name", "tbl_name"))
+    addressed = enveloped.withColumns({"topic": topic, "record_key": key.cast("binary")})
+    return with_tombstones(addressed, value, wire.tombstones)
+
+
+def relayed(changes: DataFrame, spec: TableSpec, wire: WireFormat) -> DataFrame:
+    """Typed changes as messages in log order, keyed by the spec, with their values unchanged."""
+    key_type = T.StructType()
+    for name, column in zip(spec.key_fields, spec.key_columns):
+        key_type.add(name, spec.schema[column].dataType)
+    key = F.to_json(packed(spec.key_columns).cast(key_type), _JSON_OPTIONS)
+    key = _wrapped(_schema_text(key_type), key) if wire.wrapped_keys else key
+    address = {
+        "topic": F.lit(topic_name(wire.server, spec.path)),
+        "record_key": key.cast("binary"),
+        "record_time": F.col("commit_time"),
+        "sequence": packed(LOG_ORDER),
+    }
+    return with_tombstones(changes.withColumns(address), F.col("record_value"), wire.tombstones)
+
+
+def with_tombstones(addressed: DataFrame, value: Column, enabled: bool = True) -> DataFrame:
+    """Messages from rows with an ``op`` and all else but a value; a delete gets a second, null one.
+
+    The value is computed last, so counting the messages doesn't serialise them.
+    """
+    kinds = F.expr(f"explode(IF({enabled} AND op = 'd', array(true, false), array(true)))")
+    return addressed.withColumn("has_value", kinds).select(
+        "topic",
+        "record_key",
+        F.when(F.col("has_value"), value.cast("binary")).alias("record_value"),
         "record_time",
         "sequence",
-        "op",
     )
-    if wire.tombstones:
-        values = F.expr("IF(op = 'd', array(record_value, NULL), array(record_value))")
-        messages = messages.withColumn("record_value", F.explode(values))
-    return messages.drop("op")
+
+
+def _wrapped(schema: Column, payload: Column) -> Column:
+    return F.concat(F.lit('{"schema":'), schema, F.lit(',"payload":'), payload, F.lit("}"))
+
+
+def _schema_text(kind: T.DataType) -> Column:
+    return F.lit(json.dumps(_connect_schema(kind), separators=(",", ":")))
 
 
 def _on_wire(value: Column, kind: T.DataType, wire: WireFormat) -> Column:

@@ -23,7 +23,7 @@ from rowtide.operators.changes import (
 )
 from rowtide.operators.envelopes import key_text, value_text
 from rowtide.operators.ordered import in_offset_order
-from rowtide.storage.scratch import materialize
+from rowtide.storage.scratch import Workspace
 
 _PARTITION = ("topic", "record_partition")
 _GTID = r"\A[^:]+:\d{1,18}\z"
@@ -99,7 +99,7 @@ def delivery_order(feeds: Mapping[str, DataFrame]) -> DataFrame:
     partition = ("feed", *_PARTITION)
     identity = (*COPY_IDENTITY, "lone_read", "feed")
     # Within a partition, only the first copy of a change can overtake anything.
-    arrivals = materialize(
+    arrivals = (
         _changes_by_feed(feeds)
         .withColumn("lone_read", lone_read())
         .groupBy(*identity, "record_partition")
@@ -114,10 +114,15 @@ def delivery_order(feeds: Mapping[str, DataFrame]) -> DataFrame:
             F.expr("record_partition = home AS is_first"),
         )
     )
+    with Workspace(arrivals.sparkSession, "delivery-order") as work:
+        return work.result(_disorder(work, work.store(arrivals), partition))
+
+
+def _disorder(work: Workspace, arrivals: DataFrame, partition: tuple[str, ...]) -> DataFrame:
     position, is_overtaken = F.col("position"), "is_first AND newest > position"
     overtaken = in_offset_order(partition).with_max_before(arrivals, "newest", position)
     key = (*partition, "record_key")
-    late = materialize(overtaken.where(is_overtaken).groupBy(*key).agg(F.count("*").alias("late")))
+    late = work.store(overtaken.where(is_overtaken).groupBy(*key).agg(F.count("*").alias("late")))
     # Only a late change can be stale, so only the few keys that have one are walked.
     suspects = matching(arrivals, late.select(*key).dropna())
     stale = in_offset_order(key).annotate(suspects, max_before={"newest": position})

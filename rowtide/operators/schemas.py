@@ -129,8 +129,8 @@ def cast_failures(records: DataFrame, specs: Iterable[TableSpec]) -> DataFrame:
 def table_definitions(history: DataFrame) -> DataFrame:
     """The table definitions in a schema history topic, each with the span of log it is in force.
 
-    Returns ``table_path``, ``ddl_offset``, ``columns`` (name and typeName), ``since`` and
-    ``until``. Of definitions at one position the first counts; a dropped table has no columns.
+    Returns ``table_path``, ``ddl_offset``, ``columns`` (name and typeName), ``is_dropped``,
+    ``since`` and ``until``. Of definitions at one position the first counts.
     """
     message = parse_object(value_text(), f"position {TEXT_MAP}, tableChanges array<string>")
     entry = parse_object(F.col("entry"), "id string, table struct<columns array<string>>")
@@ -148,25 +148,30 @@ def table_definitions(history: DataFrame) -> DataFrame:
             F.col("record_offset").alias("ddl_offset"),
             "entry_no",
             F.filter(columns, lambda column: column["name"].isNotNull()).alias("columns"),
+            F.col("entry.table").isNull().alias("is_dropped"),
         )
         .dropna(subset=["table_path", "log_file", "log_pos"])
         .withColumn("since", F.struct("log_file", "log_pos"))
     )
     in_force = first_per_key(definitions, ["table_path", "since"], ["ddl_offset", "entry_no"])
     until = F.lead("since").over(Window.partitionBy("table_path").orderBy("since"))
-    return in_force.select("table_path", "ddl_offset", "columns", "since", until.alias("until"))
+    return in_force.select(
+        "table_path", "ddl_offset", "columns", "is_dropped", "since", until.alias("until")
+    )
 
 
 def rows_against_definitions(records: DataFrame, history: DataFrame) -> DataFrame:
     """Per topic and definition in force: how many changes have extra members, or lack columns.
 
-    Changes are first grouped by the stretch of log between two definitions and by their member
-    names, so the comparison runs once per layout rather than once per change.
+    Each change is joined to its definition and then grouped by its member names, so the comparison
+    runs once per layout. The join includes a hash, as in :func:`look_up`, so that a hot table is
+    split should the history be too large to broadcast.
     """
     changes = with_table_path(changes_of(records, exact_numbers=False)).selectExpr(
         "topic", "table_path AS path", "struct(log_file, log_pos) AS at", "map_keys(image) AS names"
     )
-    is_in_force = F.expr("path = table_path AND since <= at AND (until IS NULL OR at < until)")
+    is_in_force = F.expr("""xxhash64(path) = xxhash64(table_path) AND path = table_path
+                            AND since <= at AND (until IS NULL OR at < until)""")
     layouts = (
         changes.join(table_definitions(history), is_in_force, "left")
         .withColumn("declared", F.expr("coalesce(columns.name, array())"))

@@ -5,11 +5,11 @@ folder, less than the file listing that Spark holds for any read of the table.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from itertools import accumulate, batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.frames import local_frame, look_up, named, not_matching
@@ -23,10 +23,10 @@ from rowtide.functions.times import (
 from rowtide.operators.envelopes import after_rows, in_hour_folders
 from rowtide.specs import TableSpec
 from rowtide.storage.hourly import FolderStats, HourlyTable, by_folder, folder_label
-from rowtide.storage.scratch import materialize
+from rowtide.storage.scratch import Workspace
 
 # Folders are rewritten this many at a time, which bounds staging space and broadcast plans.
-_FOLDERS_PER_WAVE = 1000
+FOLDERS_PER_WAVE = 1000
 DEFAULT_FILE_BYTES = 128 << 20
 
 
@@ -56,14 +56,21 @@ def late_writes(records: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def backfill_days(
-    table: HourlyTable, records: DataFrame, spec: TableSpec, first: date, last: date
+    table: HourlyTable,
+    records: DataFrame,
+    spec: TableSpec,
+    first: date,
+    last: date,
+    extras: Mapping[str, Column] | None = None,
 ) -> None:
     """Rebuild the folders of the UTC days from ``first`` through ``last`` from replayed records.
 
     Missing folders are added, and all other days are left alone. So is a folder for which the
     replay has no row, since its records may simply have left the topic. Repeating it is harmless.
+    ``extras`` gives the values of columns that come from neither a record nor its row.
     """
-    keep = [name for name in table.schema.names if name not in (*spec.columns, *FOLDER_COLUMNS)]
+    others = [name for name in table.schema.names if name not in (*spec.columns, *FOLDER_COLUMNS)]
+    keep = [(extras or {}).get(name, named(name)).alias(name) for name in others]
     rows = after_rows(records, spec, keep).where(utc_day(spec.folder_time()).between(first, last))
     table.replace_folders(in_hour_folders(rows, spec))
 
@@ -78,7 +85,7 @@ def compact(table: HourlyTable, file_bytes: int = DEFAULT_FILE_BYTES) -> list[Fo
     stats = table.folder_stats()
     wanted_files = {folder.label: math.ceil(folder.size / file_bytes) for folder in stats}
     fragmented = [folder for folder in stats if folder.files > wanted_files[folder.label]]
-    for wave in batched(fragmented, _FOLDERS_PER_WAVE):
+    for wave in batched(fragmented, FOLDERS_PER_WAVE):
         files = {folder.label: wanted_files[folder.label] for folder in wave}
         tasks = math.ceil(sum(folder.size for folder in wave) / file_bytes)
         rows = _in_files(table.read_folders(files), files, tasks)
@@ -109,35 +116,38 @@ def purge(table: HourlyTable, doomed: DataFrame) -> DataFrame:
     """Erase from the table's files every row whose key is in ``doomed``, a frame of key columns.
 
     Folders without such rows are not touched. Returns ``start_hour``, ``rows_before``,
-    ``rows_erased`` and ``rows_after``, as read back, for each folder that held rows. The old files
-    of a table that this run didn't create wait in its ``replaced_files()`` to be cleared.
+    ``rows_erased``, ``rows_after`` as read back, and ``rows_pending``, for each folder that held
+    rows. The rows of a table that this run didn't create are pending and not erased: no reader sees
+    them, but they are on disk until the table's owner clears its ``replaced_files()``.
     """
     table.recover()
     keys = doomed.columns
     doomed = doomed.select(*(named(k).try_cast(table.schema[k].dataType).alias(k) for k in keys))
-    doomed = materialize(doomed.dropna().distinct().withColumn("_is_doomed", F.lit(True)))
-    tally = materialize(
-        table.read()
-        .groupBy(*FOLDER_COLUMNS, *map(named, keys))
-        .agg(F.count("*").alias("_rows"))
-        .join(doomed, keys, "left")
-        .groupBy(folder_label().alias("label"), folder_start().alias("start_hour"))
-        .agg(
-            F.sum("_rows").alias("rows_before"),
-            F.expr("sum(IF(_is_doomed, _rows, 0))").alias("rows_erased"),
+    with Workspace(table.spark, "purge") as work:
+        doomed = work.store(doomed.dropna().distinct().withColumn("_is_doomed", F.lit(True)))
+        tally = work.result(
+            table.read()
+            .groupBy(*FOLDER_COLUMNS, *map(named, keys))
+            .agg(F.count("*").alias("_rows"))
+            .join(doomed, keys, "left")
+            .groupBy(folder_label().alias("label"), folder_start().alias("start_hour"))
+            .agg(
+                F.sum("_rows").alias("rows_before"),
+                F.expr("sum(IF(_is_doomed, _rows, 0))").alias("removed"),
+            )
         )
-    )
-    affected = tally.where("rows_erased > 0").selectExpr("label", "rows_before - rows_erased")
-    rows_left = dict(affected.collect())
-    thinned = sorted(label for label, count in rows_left.items() if count)
-    for wave in batched(thinned, _FOLDERS_PER_WAVE):
-        survivors = not_matching(table.read_folders(wave), doomed.drop("_is_doomed"))
-        table.rewrite_folders(by_folder(survivors), {label: rows_left[label] for label in wave})
-    if len(thinned) < len(rows_left):
-        table.empty_folders(f for f in table.folder_stats() if rows_left.get(f.label) == 0)
+        affected = tally.where("removed > 0").selectExpr("label", "rows_before - removed")
+        for wave in map(dict, batched(sorted(affected.collect()), FOLDERS_PER_WAVE)):
+            survivors = not_matching(table.read_folders(wave), doomed.drop("_is_doomed"))
+            table.rewrite_folders(by_folder(survivors), wave)
     remaining = table.read().groupBy(folder_label().alias("label")).count()
+    erased, pending = ("removed", "0L") if table.location.is_own else ("0L", "removed")
     return tally.join(remaining, "label", "left").selectExpr(
-        "start_hour", "rows_before", "rows_erased", "coalesce(count, 0) AS rows_after"
+        "start_hour",
+        "rows_before",
+        f"{erased} AS rows_erased",
+        "coalesce(count, 0) AS rows_after",
+        f"{pending} AS rows_pending",
     )
 
 

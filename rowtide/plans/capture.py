@@ -6,13 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.catalog import JOB, LANDED_JOB, SCHEDULER_SERVER
+from rowtide.frames import look_up, packed
 from rowtide.functions.typed_text import read_as
-from rowtide.operators.capture import POSITION_MEMBERS, WireFormat, dump_differences
+from rowtide.operators.capture import POSITION_MEMBERS, LogPosition, WireFormat, dump_differences
+from rowtide.operators.changes import DELIVERY, POSITION, is_delete, typed_changes
 from rowtide.operators.envelopes import key_text, member_count, value_text, with_envelope
+from rowtide.operators.published import log_records
 from rowtide.plans import inputs, outputs
 from rowtide.publishing import CapturedTable, Publisher, capture_and_land
 from rowtide.sources.database import FileTable
 from rowtide.sources.records import RecordFolder
+from rowtide.storage.scratch import Workspace
+from rowtide.streaming.capture import SnapshotThenFollow
+
+OLD_DUMP_POSITION = LogPosition("log.000991", 1_454_400_000)
 
 # The tables of the trade database, with their key columns.
 _TRADE_KEYS = {
@@ -45,28 +52,39 @@ def publish_row_events(spark: SparkSession, data_dir: str) -> DataFrame:
     Publisher(spark, feed, _EDGE_LOG).publish_log(
         inputs.table(spark, data_dir, "row_events"), inputs.specs(spark, data_dir), ["shop"]
     )
-    records = feed.replay(spark)
-    # A tombstone has no value, so its log position is that of the delete just before it.
-    after_deletes = (
-        with_envelope(records, ("source", "op"))
-        .where("op = 'd'")
-        .selectExpr("topic", "record_partition", "record_offset + 1 AS record_offset", "source.pos")
+    return log_records(feed.replay(spark)).select(
+        "log_pos",
+        "is_tombstone",
+        "topic",
+        "key_text",
+        "op",
+        "ts_ms",
+        "before_fields",
+        "after_fields",
+        "value_text",
     )
-    return (
-        _with_texts(with_envelope(records, exact_numbers=False))
-        .join(after_deletes, ["topic", "record_partition", "record_offset"], "left")
-        .select(
-            read_as(F.coalesce("source.pos", "pos"), "bigint").alias("log_pos"),
-            (F.col("form") == "tombstone").alias("is_tombstone"),
-            "topic",
-            "key_text",
-            "op",
-            read_as(F.col("ts_ms"), "bigint").alias("ts_ms"),
-            member_count("before").alias("before_fields"),
-            member_count("after").alias("after_fields"),
-            "value_text",
-        )
+
+
+def snapshot_then_follow(
+    spark: SparkSession, data_dir: str, position: LogPosition = OLD_DUMP_POSITION
+) -> DataFrame:
+    """Publish the old job dump at its log position, follow the log, and read the changes back."""
+    feed = _new_feed(spark)
+    job = SnapshotThenFollow(
+        Publisher(spark, feed, WireFormat(SCHEDULER_SERVER)),
+        outputs.drained_target(spark, "capture"),
+        JOB,
+        FileTable(inputs.table_file(data_dir, "job_dump_old")),
+        position,
+        inputs.OLD_DUMP_TIME,
     )
+    job.run(inputs.batched_stream(spark, data_dir, "job_feed"))
+    published = typed_changes(feed.replay(spark), JOB).drop("topic", "record_key", *DELIVERY)
+    with Workspace(spark, "followed") as work:
+        changes = work.result(published)
+    newest = changes.groupBy("id").agg(F.max(packed(POSITION)).alias("newest"))
+    is_current = ~is_delete() & (packed(POSITION) == F.col("newest"))
+    return look_up(changes, newest, ["id"]).select(*changes.columns, is_current.alias("is_current"))
 
 
 def snapshot_job_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,13 @@ from rowtide.functions.times import FOLDER_COLUMNS
 from rowtide.operators.changes import DELIVERY
 from rowtide.operators.envelopes import key_text, value_text
 from rowtide.plans import inputs, outputs
-from rowtide.streaming.landing import DeclaredLanding, TopicLanding, ValidatedLanding
+from rowtide.storage.self_described import SelfDescribedTables
+from rowtide.streaming.landing import (
+    DeclaredLanding,
+    TopicLanding,
+    ValidatedLanding,
+    ValidatedTables,
+)
 from rowtide.streaming.tables import GrowingLanding, OnceOnlyLanding
 
 
@@ -59,11 +65,34 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the job feed's good changes, and return the records set aside with their reasons."""
     job = ValidatedLanding(spark, outputs.drained_target(spark, "validated"), JOB_TOPIC, LANDED_JOB)
     job.run(inputs.feed(spark, data_dir, "job_feed").stream(spark))
-    return job.quarantined().select(
+    return job.tables.quarantined.read().select(
         *DELIVERY, "reason", key_text().alias("key_text"), value_text().alias("value_text")
     )
 
 
+def redrive_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the job feed, then admit 64-bit ids and epoch times and land what was set aside."""
+    target = outputs.drained_target(spark, "validated")
+    job = ValidatedLanding(spark, target, JOB_TOPIC, LANDED_JOB)
+    job.run(inputs.feed(spark, data_dir, "job_feed").stream(spark))
+    corrected = JOB.with_fallback("iso_time", "epoch_micros")
+    tables = ValidatedTables(spark, target.root, JOB_TOPIC, corrected)
+    tables.redrive()
+    status = """CASE WHEN is_redriven THEN 'redriven' WHEN NOT is_redriven THEN 'accepted'
+                     ELSE 'quarantined' END AS status"""
+    remaining = tables.quarantined.read().select(*DELIVERY, "reason")
+    return union_all([tables.accepted.read(), remaining]).selectExpr(
+        *DELIVERY, status, "reason", "op", *JOB.columns, *FOLDER_COLUMNS
+    )
+
+
+def land_by_wrapper_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the shop's tables by the schemas that their records carry, and profile each column."""
+    tables = SelfDescribedTables(spark, outputs.new_path(spark, "self-described"))
+    tables.land(inputs.records(spark, data_dir, "shop_feed"))
+    return tables.profile()
+
+
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each change of the job table once, although some are published again after a crash."""
     job = OnceOnlyLanding(spark, outputs.drained_target(spark, "once-only"), JOB)
@@ -75,18 +104,8 @@ def stream_land_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the job feed in a table that grows new columns, and report how full each one is."""
     job = GrowingLanding(spark, outputs.drained_target(spark, "growing"))
     job.run(inputs.batched_stream(spark, data_dir, "job_feed"))
-    rows = job.read()
-    totals = [
-        F.struct(
-            F.lit(name).alias("field_name"),
-            F.count("*").alias("row_count"),
-            F.count(named(name)).alias("filled_count"),
-            F.coalesce(F.sum(F.length(named(name))), F.lit(0)).alias("total_chars"),
-        )
-        for name in rows.columns
-    ]
-    if not totals:
-        return empty_frame(
-            spark, "field_name string, row_count bigint, filled_count bigint, total_chars bigint"
-        )
-    return rows.agg(F.array(*totals).alias("totals")).select(F.inline("totals"))
+    return job.members().groupBy("field_name").agg(
+        F.lit(job.read().count()).cast("bigint").alias("row_count"),
+        F.count("text").alias("filled_count"),
+        F.coalesce(F.sum(F.length("text")), F.lit(0)).alias("total_chars"),
+    )

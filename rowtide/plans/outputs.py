@@ -1,4 +1,4 @@
-"""Where the ready-made jobs write: each run gets a new folder under ``spark.checkpoint.dir``."""
+"""Where the ready-made jobs write: each run gets a new folder under the output root."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -6,24 +6,24 @@ from pyspark.sql.types import StructType
 from rowtide.frames import session_settings
 from rowtide.storage.batches import BatchTable
 from rowtide.storage.hourly import WRITE_SETTINGS, HourlyTable
-from rowtide.storage.scratch import scratch_location
+from rowtide.storage.scratch import output_location
 from rowtide.streaming.runner import Target
 
 
 def new_path(spark: SparkSession, purpose: str) -> str:
     """A new folder for a job's output."""
-    return scratch_location(spark, purpose).path
+    return output_location(spark, purpose).path
 
 
 def hourly_table(spark: SparkSession, schema: StructType, purpose: str) -> HourlyTable:
     """A new landed table. As this run made it, files that are replaced in it are gone at once."""
-    return HourlyTable(spark, scratch_location(spark, purpose), schema)
+    return HourlyTable(spark, output_location(spark, purpose), schema)
 
 
 def drained_target(spark: SparkSession, purpose: str) -> Target:
     """A new output and checkpoint for a streaming job that stops once it has caught up."""
-    folder = new_path(spark, purpose)
-    return Target(f"{folder}/data", f"{folder}/checkpoint", drain=True)
+    folder = output_location(spark, purpose)
+    return Target(folder / "data", f"{folder}/checkpoint", drain=True)
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
@@ -33,9 +33,13 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def stored_by(rows: DataFrame, column: str, purpose: str) -> DataFrame:
-    """Write a result with one folder per value of a column, and read it back."""
-    spark = rows.sparkSession
-    path = new_path(spark, purpose)
+    """Write a result with one folder per value of a column, and read it back.
+
+    A folder's name can't tell empty text from null, so the files hold the value as well.
+    """
+    spark, exact = rows.sparkSession, f"exact_{column}"
+    path, doubled = new_path(spark, purpose), rows.withColumn(exact, rows[column])
     with session_settings(spark, WRITE_SETTINGS):
-        rows.hint("rebalance", column).write.partitionBy(column).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+        doubled.hint("rebalance", column).write.partitionBy(column).parquet(path)
+    stored_rows = spark.read.schema(doubled.schema).parquet(path)
+    return stored_rows.withColumn(column, stored_rows[exact]).select(*rows.columns)

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.catalog import JOB, ORDER_LINES, PRODUCTS, shop_topic
-from rowtide.operators import history, replicas
+from rowtide.operators import history, replicas, undo
 from rowtide.operators.changes import DELIVERY, LOG_ORDER, distinct_changes, typed_changes
 from rowtide.plans import inputs, outputs
+from rowtide.sources.records import RecordFolder
 from rowtide.storage.replica import Replica
 
 RESTORE_POINT = datetime(2025, 1, 2, 2, 30, tzinfo=UTC)
+BAD_PERIOD = (datetime(2025, 1, 1, tzinfo=UTC), datetime(2025, 1, 2, tzinfo=UTC))
 
 
 def job_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,3 +86,11 @@ def order_lines_price_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.join_as_of(inserted, products, PRODUCTS, "product").selectExpr(
         *DELIVERY, *facts, "product.list_price", "product.commit_time AS price_commit"
     )
+
+
+def undo_logged_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the changes that take back a bad day in the shop, holding back rows changed since."""
+    records = inputs.records(spark, data_dir, "shop_feed")
+    folder = outputs.new_path(spark, "undo")
+    feed = RecordFolder(f"{folder}/ready")
+    return undo.undo_period(records, *BAD_PERIOD, feed, f"{folder}/held_back").drop("replaced_json")

@@ -10,7 +10,7 @@ from rowtide.operators.envelopes import key_text, value_text, with_envelope
 from rowtide.plans import inputs, outputs
 from rowtide.sources.records import RecordFolder
 from rowtide.specs import Field
-from rowtide.storage.scratch import materialize
+from rowtide.storage.scratch import Workspace
 
 # The include lists: regular expressions for whole database names, and for whole table paths.
 INCLUDED_DATABASES = ("shop", "aud[a-z]*")
@@ -48,16 +48,19 @@ def rekey_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     records = inputs.feed(spark, data_dir, "shop_feed").replay(spark, topics)
     target = RecordFolder(outputs.new_path(spark, "by-customer"), partitions=16)
     key = [Field("customerNumber", "bigint")]
-    rekeyed = materialize(routing.rekey(records, key, "bycustomer", target.partitions))
-    target.publish(routing.rekeyed_messages(rekeyed))
-    return rekeyed.select("topic", *DELIVERY, "op", "new_topic", "new_key", "new_partition")
+    with Workspace(spark, "rekeyed") as work:
+        rekeyed = work.store(routing.rekey(records, key, "bycustomer", target.partitions))
+        target.publish(routing.rekeyed_messages(rekeyed))
+        routes = rekeyed.select("topic", *DELIVERY, "op", "new_topic", "new_key", "new_partition")
+        return work.result(routes)
 
 
 def compact_job_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the newest record of each job key as a feed from which new consumers can start."""
-    survivors = materialize(routing.compact_topic(inputs.raw_records(spark, data_dir, "job_feed")))
-    RecordFolder(outputs.new_path(spark, "compacted-topic")).append(survivors)
-    return survivors.select(
+    survivors = routing.compact_topic(inputs.raw_records(spark, data_dir, "job_feed"))
+    # Readers of the feed declare the transport schema, so they don't see the extra count.
+    survivors.write.parquet(path := outputs.new_path(spark, "compacted-topic"))
+    return spark.read.schema(survivors.schema).parquet(path).select(
         *DELIVERY,
         "record_time",
         key_text().alias("key_text"),

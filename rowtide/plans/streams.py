@@ -1,15 +1,24 @@
 """Streaming jobs that keep a derived table current. Each returns it once it has caught up."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rowtide.catalog import CUSTOMERS, JOB, shop_topic
-from rowtide.frames import union_all
+from rowtide.frames import empty_frame, named, union_all
+from rowtide.functions.typed_text import TIME_TYPES, as_instant
 from rowtide.plans import inputs, outputs
+from rowtide.specs import Field, TableSpec
+from rowtide.streaming.evolving import ServerReplicas, with_history
 from rowtide.streaming.monitors import ChangeRates, FailureWindows, HeartbeatSessions
 from rowtide.streaming.sales import OrderPayments, OrderTotals
 from rowtide.streaming.tables import LiveHistory, LiveReplica
 from rowtide.streaming.transactions import TransactionGate, with_markers
 
+_VALUES = """integer_value bigint, decimal_value decimal(18,2), double_value double,
+    boolean_value boolean, time_value timestamp, text_value string"""
+_VALUE_KINDS = {"int": "integer", "bigint": "integer", **dict.fromkeys(TIME_TYPES, "time")}
+
 
 def stream_upsert_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a live copy of the job table by applying the stream's inserts, updates and deletes."""
@@ -67,3 +76,30 @@ def stream_complete_transactions(spark: SparkSession, data_dir: str) -> DataFram
     streams = (inputs.batched_stream(spark, data_dir, name) for name in ("shop_feed", "txn_feed"))
     job.run(with_markers(*streams))
     return job.read()
+
+
+def stream_apply_schema_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep typed replicas of all shop tables as their columns change, and list their values."""
+    job = ServerReplicas(spark, outputs.drained_target(spark, "server-replicas"))
+    streams = (inputs.batched_stream(spark, data_dir, name) for name in ("shop_feed", "ddl_feed"))
+    job.run(with_history(*streams))
+    values = StructType.fromDDL(_VALUES)
+    blank = F.struct(*(F.lit(None).cast(value.dataType).alias(value.name) for value in values))
+
+    def cell(spec: TableSpec, field: Field) -> Column:
+        name = f"{_VALUE_KINDS.get(field.type, field.type)}_value"
+        value = as_instant(named(spec.column_of[field.name]), field.type)
+        return F.struct(
+            F.lit(field.name).alias("field_name"),
+            F.lit(field.type).alias("field_type"),
+            blank.withField(name, value.cast(values[name].dataType)).alias("value"),
+        )
+
+    listings = (
+        rows.select("key_text", F.inline(F.array(*(cell(spec, field) for field in spec.fields))))
+        .select(F.lit(topic).alias("topic"), "key_text", "field_name", "field_type", "value.*")
+        for topic, (spec, rows) in job.replicas().items()
+        if spec.fields
+    )
+    header = "topic string, key_text string, field_name string, field_type string"
+    return union_all([empty_frame(spark, f"{header}, {_VALUES}"), *listings])

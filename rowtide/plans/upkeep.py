@@ -31,7 +31,7 @@ def purge_deleted_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     table = _new_job_table(spark)
     with staged(typed_changes(inputs.records(spark, data_dir, "job_feed"), JOB)) as changes:
         table.append(in_hour_folders(changes.where(~is_delete()), JOB))
-        return upkeep.purge(table, deleted_keys(changes, JOB))
+        return upkeep.purge(table, deleted_keys(changes, JOB)).drop("rows_pending")
 
 
 def refile_landed_rows(spark: SparkSession, data_dir: str) -> DataFrame:

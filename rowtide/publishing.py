@@ -6,14 +6,15 @@ from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from rowtide.frames import union_all
 from rowtide.functions.times import as_utc
 from rowtide.functions.topics import topic_name
 from rowtide.operators.capture import (
+    LogPosition,
     WireFormat,
     dump_changes,
+    dump_differences,
     encode,
     logged_changes,
     snapshot_reads,
@@ -23,6 +24,7 @@ from rowtide.sources.records import Feed
 from rowtide.specs import TableSpec
 from rowtide.storage.hourly import HourlyTable
 from rowtide.storage.locations import Location
+from rowtide.storage.scratch import Workspace, staged
 from rowtide.streaming.landing import TopicLanding
 from rowtide.streaming.runner import Target
 
@@ -42,13 +44,25 @@ class Publisher:
     feed: Feed
     wire: WireFormat
 
-    def snapshot(self, tables: Mapping[str, CapturedTable], taken_at: datetime) -> None:
-        """Publish every row of the tables, given by ``database.table``, as a snapshot read."""
-        messages = (
-            encode(snapshot_reads(source.read(self.spark), path, keys, taken_at), self.wire)
-            for path, (source, keys) in tables.items()
-        )
-        self.feed.publish(union_all(messages), presorted=True)
+    def snapshot(
+        self,
+        tables: Mapping[str, CapturedTable],
+        taken_at: datetime,
+        position: LogPosition | None = None,
+        token: str | None = None,
+    ) -> None:
+        """Publish every row of the tables, given by ``database.table``, as a snapshot read.
+
+        Give the ``position`` at which they were read if changes from a log are to follow them.
+        """
+        with Workspace(self.spark, "snapshot") as work:
+            messages = []
+            for path, (source, keys) in tables.items():
+                rows = source.read(self.spark)
+                rows = rows if source.is_repeatable else work.store(rows)
+                reads = snapshot_reads(rows, path, keys, taken_at, position)
+                messages.append(encode(reads, self.wire))
+            self.feed.publish(union_all(messages), presorted=True, token=token)
 
     def publish_differences(
         self,
@@ -57,11 +71,13 @@ class Publisher:
         old: SourceTable,
         new: SourceTable,
         taken_at: datetime,
+        token: str | None = None,
     ) -> None:
         """Publish the inserts, updates and deletes that lead from one dump to the next."""
         rows = (dump.read(self.spark) for dump in (old, new))
-        changes = dump_changes(*rows, table_path, keys, taken_at)
-        self.feed.publish(encode(changes, self.wire), presorted=True)
+        with staged(dump_differences(*rows, keys)) as differences:
+            changes = dump_changes(differences, table_path, keys, taken_at)
+            self.feed.publish(encode(changes, self.wire), presorted=True, token=token)
 
     def publish_log(
         self,
@@ -73,21 +89,6 @@ class Publisher:
         """Publish the row events of the included tables, each key's records in log order."""
         self.feed.publish(encode(logged_changes(events, specs, databases, tables), self.wire))
 
-    def follow_log(
-        self,
-        events: DataFrame,
-        specs: Sequence[TableSpec],
-        databases: Sequence[str] | None = None,
-        tables: Sequence[str] | None = None,
-    ) -> DataStreamWriter:
-        """:meth:`publish_log` for a stream of events; give the writer a checkpoint and start it.
-
-        A batch that is interrupted is published again, so consumers may see copies of its changes.
-        """
-        return events.writeStream.foreachBatch(
-            lambda batch, _: self.publish_log(batch, specs, databases, tables)
-        )
-
 
 def capture_and_land(
     publisher: Publisher, spec: TableSpec, dumps: Mapping[datetime, SourceTable], target: Target
@@ -107,10 +108,11 @@ def capture_and_land(
         dump = dumps[taken_at]
         note = published / f"{as_utc(taken_at):%Y%m%dT%H%M%S.%fZ}"
         if not note.exists():
+            keys, token = spec.key_fields, landing.token(note.name)
             if previous is None:
-                publisher.snapshot({spec.path: CapturedTable(dump, spec.key_fields)}, taken_at)
+                publisher.snapshot({spec.path: CapturedTable(dump, keys)}, taken_at, token=token)
             else:
-                publisher.publish_differences(spec.path, spec.key_fields, previous, dump, taken_at)
+                publisher.publish_differences(spec.path, keys, previous, dump, taken_at, token)
             note.touch()
         previous = dump
     landing.run(publisher.feed.stream(spark, [topic]))

@@ -16,6 +16,10 @@ _PARTS_PER_COUNT = 256
 class SourceTable(Protocol):
     """A table whose present rows can be read, each exactly once."""
 
+    @property
+    def is_repeatable(self) -> bool:
+        """Whether every task gets the same rows each time that they are read."""
+
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows, with the columns and types that the source declares."""
 
@@ -33,12 +37,16 @@ class FileTable:
     ranges: int = 8
     file_format: str = "parquet"
 
+    @property
+    def is_repeatable(self) -> bool:
+        return self.split_column is None
+
     def read(self, spark: SparkSession) -> DataFrame:
         rows = spark.read.load(self.path, self.file_format)
         if self.split_column is not None:
             return rows.repartitionByRange(self.ranges, named(self.split_column))
         if leaves_cores_idle(rows):
-            return rows.repartition(spark.sparkContext.defaultParallelism)
+            return rows.repartition(spark.sparkContext.defaultParallelism, named(rows.columns[0]))
         return rows
 
 
@@ -55,6 +63,7 @@ class JdbcTable:
     split_column: str
     ranges: int = 8
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
+    is_repeatable = False
 
     def read(self, spark: SparkSession) -> DataFrame:
         properties = dict(self.properties)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, field, replace
 from typing import Protocol
 from urllib.parse import parse_qsl
@@ -19,10 +20,11 @@ from urllib.parse import parse_qsl
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rowtide.frames import empty_frame
+from rowtide.frames import cached, empty_frame
 from rowtide.functions.topics import partition_for
 from rowtide.storage.locations import Location
-from rowtide.storage.scratch import scratch_location, staged
+from rowtide.storage.scratch import scratch_location
+from rowtide.storage.writes import WriteLog
 
 RECORD_SCHEMA = """record_key binary, record_value binary, topic string, record_partition int,
     record_offset bigint, record_time timestamp, time_type int"""
@@ -39,6 +41,10 @@ _KAFKA_NAMES = {
 }
 RECORD_COLUMNS = tuple(_KAFKA_NAMES)
 _PARTITION = ["topic", "record_partition"]
+_SLICE_SCHEMA = """topic string, record_partition int, task int, count bigint, end_index bigint,
+    end_offset bigint"""
+# The part of a monotonically increasing id that counts the rows of its task.
+_ROW_IN_TASK = 2**33 - 1
 
 
 class Feed(Protocol):
@@ -50,8 +56,14 @@ class Feed(Protocol):
     def replay(self, spark: SparkSession, topics: Sequence[str] | None = None) -> DataFrame:
         """The records from the beginning to the present end, as a bounded table."""
 
-    def publish(self, messages: DataFrame, presorted: bool = False) -> None:
-        """Append messages. ``presorted`` promises that each task holds one range of sequences."""
+    def publish(
+        self, messages: DataFrame, presorted: bool = False, token: str | None = None
+    ) -> None:
+        """Append messages; where the feed can tell, only once per ``token``.
+
+        ``presorted`` promises that each task holds one range of sequences, and holds the same
+        messages whenever the frame is read, as a scan of files does.
+        """
 
 
 def no_records(spark: SparkSession) -> DataFrame:
@@ -114,7 +126,9 @@ class KafkaFeed:
         reader = spark.read.format("kafka").options(**self.read_options(topics))
         return from_kafka(reader.option("endingOffsets", "latest").load())
 
-    def publish(self, messages: DataFrame, presorted: bool = False) -> None:
+    def publish(
+        self, messages: DataFrame, presorted: bool = False, token: str | None = None
+    ) -> None:
         options = {"kafka.bootstrap.servers": self.servers, **self.options}
         to_kafka(messages).write.format("kafka").options(**options).save()
 
@@ -164,7 +178,12 @@ class RecordFolder:
         return self._subscribed(self._scan(spark), topics)
 
     def _scan(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(RECORD_SCHEMA).parquet(self.path)
+        head = self._log(spark).head()
+        records = spark.read.schema(RECORD_SCHEMA).parquet(self.path)
+        return records.where(head.is_visible()) if any(head) else records
+
+    def _log(self, spark: SparkSession) -> WriteLog:
+        return WriteLog(Location(spark, self.path))
 
     def _subscribed(self, records: DataFrame, topics: Sequence[str] | None) -> DataFrame:
         wanted = topics or self.topics
@@ -189,48 +208,84 @@ class RecordFolder:
 
     def append(self, records: DataFrame) -> None:
         """Add records as they are, with the partitions and offsets that they already have."""
-        records.select(*RECORD_COLUMNS).write.mode("append").parquet(self.path)
+        log = self._log(records.sparkSession)
+        log.set_aside_uncommitted()
+        self._commit(log, log.begin(), records)
 
-    def publish(self, messages: DataFrame, presorted: bool = False) -> None:
+    def publish(
+        self, messages: DataFrame, presorted: bool = False, token: str | None = None
+    ) -> None:
         """Append messages, giving them consecutive offsets after each partition's present end.
 
-        The messages are staged in files that each hold one range of sequences. An offset is then a
-        row's place in its file plus the size of earlier files, so no partition, however hot, has to
-        pass through one task. One publisher may write to a folder at a time.
+        Each task holds one range of sequences. A first pass, which needs no values, counts its
+        messages per partition. An offset is then a row's place in its task plus the counts of
+        earlier tasks, so the records are written once and no partition, however hot, has to pass
+        through one task. The counts are stored with the write, and the next one starts from them.
+
+        Replays see all of a publish or nothing. One publisher may write to a folder at a time.
         """
+        spark = messages.sparkSession
+        log = self._log(spark)
+        log.set_aside_uncommitted()
+        if token and log.has(token):
+            return
         if "record_partition" not in messages.columns:
             partition = partition_for(_route(), self.partitions)
             messages = messages.withColumn("record_partition", partition)
-        if not presorted:
-            messages = messages.repartitionByRange("sequence")
-        ordered = messages.withColumn("order", _publishing_order()).drop("sequence")
-        with staged(ordered.sortWithinPartitions(*_PARTITION, "order")) as files:
-            rows = files.selectExpr("*", "_metadata.file_name", "_metadata.row_index")
-            # Staging tells the planner the true size of the shifts, so it can broadcast them.
-            with staged(self._shifts(rows)) as shifts:
-                numbered = rows.join(shifts, [*_PARTITION, "file_name"]).selectExpr(
-                    "*", "row_index + shift AS record_offset", "0 AS time_type"
-                )
-                self.append(numbered)
-
-    def _shifts(self, rows: DataFrame) -> DataFrame:
-        """What to add to a row's place in its file to get its offset, per file and partition."""
-        slices = rows.groupBy(*_PARTITION, "file_name").agg(
-            F.count("*").alias("count"),
-            F.min("row_index").alias("first_index"),
-            F.min("order").alias("first_order"),
-        )
-        in_order = Window.partitionBy(*_PARTITION).orderBy("first_order", "file_name")
-        return (
-            slices.withColumn("slice_start", F.sum("count").over(in_order) - F.col("count"))
-            .join(self._next_offsets(rows.sparkSession), _PARTITION, "left")
-            .withColumn("shift", F.expr("coalesce(next_offset, 0) + slice_start - first_index"))
-            .select(*_PARTITION, "file_name", "shift")
-        )
+        ends, number = self._end_offsets(spark, log), log.begin()
+        # The cache holds on to the sampled bounds, so both passes see the same ranges.
+        ranged = messages if presorted else messages.repartitionByRange("sequence")
+        with nullcontext(ranged) if presorted else cached(ranged) as ranges:
+            rows = ranges.withColumn("task", F.spark_partition_id())
+            path = _slices_of(log, number).path
+            _slices(rows, ends).write.parquet(path)
+            slices = spark.read.schema(_SLICE_SCHEMA).parquet(path)
+            self._commit(log, number, _numbered(rows, slices), token)
+
+    def _commit(
+        self, log: WriteLog, number: int, records: DataFrame, token: str | None = None
+    ) -> None:
+        writer = records.select(*RECORD_COLUMNS).write.options(**log.writer_options(number))
+        writer.mode("append").parquet(self.path)
+        log.commit(number, token)
+
+    def _end_offsets(self, spark: SparkSession, log: WriteLog) -> DataFrame:
+        """Each partition's end as ``count``. Only records that came otherwise are scanned."""
+        if (slices := _slices_of(log, log.head().number)).exists():
+            ends = spark.read.schema(_SLICE_SCHEMA).parquet(slices.path)
+        elif Location(spark, self.path).exists():
+            ends = self._scan(spark).withColumn("end_offset", F.col("record_offset") + 1)
+        else:
+            ends = empty_frame(spark, _SLICE_SCHEMA)
+        return ends.groupBy(*_PARTITION).agg(F.max("end_offset").alias("count"))
+
+
+def _slices_of(log: WriteLog, number: int) -> Location:
+    return log.location / "slices" / str(number)
+
+
+def _slices(rows: DataFrame, ends: DataFrame) -> DataFrame:
+    """Where each task's messages for a partition end, in the sorted task and in the partition."""
+    in_task = Window.partitionBy("task").orderBy(*_PARTITION)
+    in_partition = Window.partitionBy(*_PARTITION).orderBy("task")
+    return (
+        rows.groupBy(*_PARTITION, "task")
+        .count()
+        .unionByName(ends.withColumn("task", F.lit(-1)))
+        .withColumn("end_index", F.sum("count").over(in_task))
+        .withColumn("end_offset", F.sum("count").over(in_partition))
+    )
+
 
-    def _next_offsets(self, spark: SparkSession) -> DataFrame:
-        records = self._scan(spark) if Location(spark, self.path).exists() else no_records(spark)
-        return records.groupBy(*_PARTITION).agg((F.max("record_offset") + 1).alias("next_offset"))
+def _numbered(rows: DataFrame, slices: DataFrame) -> DataFrame:
+    offset = """IF(end_index - index BETWEEN 1 AND count, end_offset - end_index + index,
+                   raise_error('the messages changed while they were being published'))"""
+    return (
+        rows.sortWithinPartitions(*_PARTITION, "sequence", F.col("record_value").isNull())
+        .withColumn("index", F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK))
+        .join(slices, [*_PARTITION, "task"], "left")
+        .selectExpr("*", f"{offset} AS record_offset", "0 AS time_type")
+    )
 
 
 def open_feed(address: str) -> Feed:

@@ -21,7 +21,8 @@ MAX_DECLARED_FIELDS = 1_000_000
 _RESERVED_NAMES = frozenset(
     FOLDER_COLUMNS
     + ("topic", "record_key", "record_value", "record_partition", "record_offset", "record_time")
-    + ("time_type", "op", "log_file", "log_pos", "log_row", "commit_time", "reason", "verdict")
+    + ("time_type", "op", "log_file", "log_pos", "log_row", "commit_time", "reason", "key_text")
+    + ("is_redriven",)
 )
 
 _SPEC_SCHEMA = """table_path string, key_columns array<string>,
@@ -30,12 +31,27 @@ _SPEC_SCHEMA = """table_path string, key_columns array<string>,
 
 @dataclass(frozen=True)
 class Field:
-    """A member of a row image, with its type, its parent table and the column name it gets."""
+    """A member of a row image, with its type, its parent table and the column name it gets.
+
+    Text that doesn't fit the type is read as ``fallback``, another encoding of the same values.
+    """
 
     name: str
     type: str | None = "text"
     refers_to: str | None = None
     alias: str | None = None
+    fallback: str | None = None
+
+    def __post_init__(self) -> None:
+        if self.fallback and spark_type(self.fallback) != spark_type(self.type):
+            raise ValueError(f"{self.fallback} doesn't encode the values of {self.type}")
+
+    def read(self, image: str) -> Column:
+        """The field's value in the named image; null if it is absent or unreadable."""
+        value = read_member(image, self.name, self.type)
+        if not self.fallback:
+            return value
+        return F.coalesce(value, read_member(image, self.name, self.fallback))
 
 
 @dataclass(frozen=True)
@@ -84,8 +100,7 @@ class TableSpec:
 
     def typed(self, image: str) -> list[Column]:
         """One typed column per field of the named image; absent and unreadable values are null."""
-        values = (read_member(image, field.name, field.type) for field in self.fields)
-        return [value.alias(column) for value, column in zip(values, self.columns)]
+        return [field.read(image).alias(self.column_of[field.name]) for field in self.fields]
 
     def folder_time(self) -> Column:
         """The instant that decides a typed row's folder; null if no time field is declared."""
@@ -99,6 +114,11 @@ class TableSpec:
         fields = tuple(replace(f, type=types.get(f.name, f.type)) for f in self.fields)
         return replace(self, fields=fields)
 
+    def with_fallback(self, field_type: str, fallback: str) -> TableSpec:
+        """The same spec, in which all fields of a type may also come in another encoding."""
+        fields = (replace(f, fallback=fallback) if f.type == field_type else f for f in self.fields)
+        return replace(self, fields=tuple(fields))
+
     def narrowed(self, *names: str) -> TableSpec:
         """The same spec with only its key and the named fields."""
         wanted = {*self.key_fields, *names}
@@ -110,20 +130,30 @@ def load_specs(settings: DataFrame) -> list[TableSpec]:
 
     Entries without a name don't count, and of a repeated name the first counts.
     """
+    refuse_too_many_fields(settings)
+    return sorted(map(_spec_from, settings.collect()), key=lambda spec: spec.path or "")
+
+
+def refuse_too_many_fields(settings: DataFrame) -> None:
+    """Check that a table with a column ``field_specs`` is small enough to collect."""
     size = settings.agg(F.sum(F.array_size("field_specs") + 1)).first()[0] or 0
     if size > MAX_DECLARED_FIELDS:
         raise ValueError(f"specs declare {size} fields; split them over several jobs")
-    return sorted(map(_spec_from, settings.collect()), key=lambda spec: spec.path)
 
 
-def _spec_from(row: Row) -> TableSpec:
+def declared_fields(entries: Iterable[Row | None]) -> tuple[Field, ...]:
+    """The fields in a value of ``field_specs``: those with a name, and of repeats the first."""
     fields = {}
-    for entry in row.field_specs:
+    for entry in entries:
         if entry is not None and entry.field_name:
-            field = Field(entry.field_name, entry.field_type, entry.refers_to)
+            field = Field(entry.field_name, entry.field_type, entry.asDict().get("refers_to"))
             fields.setdefault(field.name, field)
+    return tuple(fields.values())
+
+
+def _spec_from(row: Row) -> TableSpec:
     keys = dict.fromkeys(name for name in row.key_columns if name)
-    return TableSpec(row.table_path, tuple(fields.values()), tuple(keys), row.time_column)
+    return TableSpec(row.table_path, declared_fields(row.field_specs), tuple(keys), row.time_column)
 
 
 def specs_frame(spark: SparkSession, specs: Iterable[TableSpec]) -> DataFrame:

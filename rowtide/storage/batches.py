@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from rowtide.frames import last_per_key, look_up, matching, named, not_matching, packed, quoted
+from rowtide.frames import last_per_key, matching, named, not_matching, packed, quoted
 from rowtide.storage.locations import Location
 
 # This many folders of one level are merged into one of the next, so both the number of folders and
@@ -21,12 +21,41 @@ from rowtide.storage.locations import Location
 _FOLDERS_PER_LEVEL = 8
 # Without versions to resolve, merging only serves to avoid small files.
 _MERGE_BELOW_BYTES = 16 << 30
-# Lookups skip files by zone if the table is large enough to gain and the zones are few enough.
-_PRUNE_ABOVE_BYTES = 256 << 20
-_MAX_LISTED_ZONES = 2000
+# Zones share this many folders, which bounds what a lookup has to name.
+_ZONE_FOLDERS = 1 << 14
 
-_BATCH, _ZONE, _DELETED = "_rowtide_batch", "_rowtide_zone", "_rowtide_deleted"
-_BOOKKEEPING = [StructField(_BATCH, LongType()), StructField(_ZONE, LongType())]
+RESERVED_PREFIX = "_rowtide_"
+_BATCH, _PLACE, _ZONE, _DELETED = (
+    RESERVED_PREFIX + name for name in ("batch", "place", "zone", "deleted")
+)
+_BOOKKEEPING = [StructField(_BATCH, LongType()), StructField(_PLACE, LongType())]
+
+
+class Zoning(NamedTuple):
+    """Keeps rows with a nearby integer ``place`` together, in zones of ``2 ** bits`` places."""
+
+    place: Column
+    bits: int
+
+    def columns(self) -> dict[str, Column]:
+        """A row's place, with 0 for null, and the number of its zone's folder."""
+        place = F.coalesce(self.place.cast("bigint"), F.lit(0))
+        return {_PLACE: place, _ZONE: F.pmod(F.shiftright(place, self.bits), F.lit(_ZONE_FOLDERS))}
+
+
+def id_zone(column: str) -> Zoning:
+    """Zones of a million ids. Ids are handed out in order, so recent changes touch few."""
+    return Zoning(named(column), 20)
+
+
+def time_zone(column: str) -> Zoning:
+    """Zones of about eighteen hours."""
+    return Zoning(F.unix_seconds(named(column)), 16)
+
+
+def name_zone(column: str) -> Zoning:
+    """A zone per value."""
+    return Zoning(F.xxhash64(named(column)), 0)
 
 
 class _Commit(NamedTuple):
@@ -39,7 +68,7 @@ class _Commit(NamedTuple):
 
 
 def _stamped(rows: DataFrame, batch_id: int) -> DataFrame:
-    if clashing := {_BATCH, _ZONE}.intersection(rows.columns):
+    if clashing := {_BATCH, _PLACE, _ZONE}.intersection(rows.columns):
         raise ValueError(f"the column names {sorted(clashing)} are reserved")
     return rows.withColumn(_BATCH, F.lit(batch_id).cast("bigint"))
 
@@ -47,22 +76,22 @@ def _stamped(rows: DataFrame, batch_id: int) -> DataFrame:
 class BatchTable:
     """A table that grows by whole batches.
 
-    ``zone`` is a coarse function of a row that is equal for rows that tend to be needed together,
-    such as their hour or log file. Files are clustered by it, so :meth:`lookup` can skip most of
-    them. Without a ``schema``, that of the newest batch applies to all.
+    With a ``zone``, each batch has a subfolder per zone, and its files are sorted by place. A
+    :meth:`lookup` opens only the zones that it needs, so its cost doesn't follow the table's size.
+    Without a ``schema``, that of the newest batch applies to all.
     """
 
     def __init__(
         self,
         spark: SparkSession,
-        path: str,
+        path: str | Location,
         schema: StructType | str | None = None,
-        zone: Column | None = None,
+        zone: Zoning | None = None,
     ):
         self.spark = spark
         self.location = Location(spark, path)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._zone = None if zone is None else F.xxhash64(zone)
+        self._zone = zone
 
     @property
     def schema(self) -> StructType:
@@ -84,7 +113,7 @@ class BatchTable:
 
     def batch(self, batch_id: int) -> DataFrame:
         """The rows that one batch brought."""
-        return self._scan(self._own(batch_id)).drop(_BATCH, _ZONE, _DELETED)
+        return self._scan(self._own(batch_id)).drop(_BATCH, _PLACE, _DELETED)
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The rows that agree with a wanted row in all of its columns, with null equal to null.
@@ -95,6 +124,16 @@ class BatchTable:
         commits = self._live(before)
         return self._visible(self._search(commits, wanted), commits)
 
+    def zone_of(self, batch_id: int | None = None, **values: str) -> DataFrame:
+        """The rows of the table or of one batch with these values, which determine their zone."""
+        commits = self._live() if batch_id is None else self._own(batch_id)
+        wanted = self.spark.sql("VALUES (0)").withColumns({n: F.lit(v) for n, v in values.items()})
+        [(number,)] = wanted.select(self._zone.columns()[_ZONE]).collect()
+        rows = self._load_zones(commits, [number])
+        for name, value in values.items():
+            rows = rows.where(named(name) == value)
+        return self._visible(rows, commits)
+
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Commit a batch, unless it is committed already."""
         if batch_id >= self.next_batch_id():
@@ -154,23 +193,28 @@ class BatchTable:
         return StructType([*self.schema, *_BOOKKEEPING])
 
     def _scan(self, commits: list[_Commit]) -> DataFrame:
-        rows = self.spark.read.schema(self._stored_schema()).parquet(*self._paths(commits))
-        # The limit lets the optimizer drop joins against a table that is still empty.
-        return rows if commits else rows.limit(0)
+        return self._load(self._paths(commits))
 
-    def _is_large(self, commits: list[_Commit]) -> bool:
-        return self._size(commits) > _PRUNE_ABOVE_BYTES
+    def _load(self, paths: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(self._stored_schema())
+        rows = reader.parquet(*paths, recursiveFileLookup=True)
+        # The limit lets the optimizer drop joins against a table that is still empty.
+        return rows if paths else rows.limit(0)
 
     def _search(self, commits: list[_Commit], wanted: DataFrame) -> DataFrame:
-        return matching(self._scan_zones(commits, wanted), wanted)
+        if self._zone is None or not commits:
+            return matching(self._scan(commits), wanted)
+        zones = wanted.withColumns(self._zone.columns()).agg(
+            F.collect_set(_ZONE), F.min(_PLACE), F.max(_PLACE)
+        )
+        numbers, first, last = zones.first()
+        rows = self._load_zones(commits, numbers)
+        return matching(rows.where(F.col(_PLACE).between(first, last)), wanted)
 
-    def _scan_zones(self, commits: list[_Commit], wanted: DataFrame) -> DataFrame:
-        rows = self._scan(commits)
-        if self._zone is not None and self._is_large(commits):
-            zones = wanted.select(self._zone).distinct().take(_MAX_LISTED_ZONES + 1)
-            if len(zones) <= _MAX_LISTED_ZONES:
-                rows = rows.where(F.col(_ZONE).isin([zone for (zone,) in zones]))
-        return rows
+    def _load_zones(self, commits: list[_Commit], numbers: list[int]) -> DataFrame:
+        pattern = f"{_ZONE}={{{','.join(map(str, numbers))}}}"
+        folders = (zone for c in commits for zone in (self.location / c.folder).glob(pattern))
+        return self._load([folder.path for folder in folders])
 
     def _gains_from_merging(self, commits: list[_Commit]) -> bool:
         return self._size(commits) < _MERGE_BELOW_BYTES
@@ -179,14 +223,15 @@ class BatchTable:
         return stored
 
     def _visible(self, stored: DataFrame, commits: list[_Commit]) -> DataFrame:
-        return stored.drop(_BATCH, _ZONE, _DELETED)
+        return stored.drop(_BATCH, _PLACE, _DELETED)
 
     def _commit(self, rows: DataFrame, first: int, last: int, level: int) -> None:
+        writer = rows.write
         if self._zone is not None:
-            zoned = rows.withColumn(_ZONE, self._zone)
-            rows = zoned.hint("rebalance", _ZONE).sortWithinPartitions(_ZONE)
+            zoned = rows.withColumns(self._zone.columns()).hint("rebalance", _ZONE)
+            writer = zoned.sortWithinPartitions(_ZONE, _PLACE).write.partitionBy(_ZONE)
         folder = self.location.new_child(f"{first:010d}-{last:010d}-{level}")
-        rows.write.parquet(folder.path)
+        writer.parquet(folder.path)
         (self.location / "_commits" / folder.name).touch()
 
     def _merge_small_folders(self) -> None:
@@ -208,11 +253,11 @@ class KeyedTable(BatchTable):
     def __init__(
         self,
         spark: SparkSession,
-        path: str,
+        path: str | Location,
         schema: StructType | str,
         keys: Sequence[str],
         order: Sequence[str] = (_BATCH,),
-        zone: Column | None = None,
+        zone: Zoning | None = None,
     ):
         super().__init__(spark, path, schema, zone)
         self.keys = list(keys)
@@ -252,36 +297,6 @@ class KeyedTable(BatchTable):
             )
         )
 
-    def tails(
-        self, entries: DataFrame, group: Sequence[str], order: Sequence[str], before: int
-    ) -> DataFrame:
-        """Of each group that has entries, at least the rows from its first entry in ``order`` on.
-
-        The ``order`` columns must be fixed for a key and differ within a group. If earlier rows are
-        left out, the last of them is included and marked as ``is_anchor``. So a long group that
-        grows at its end is scanned, but not shuffled.
-        """
-        commits, place = self._live(before), packed(order)
-        starts = entries.groupBy(*map(named, group)).agg(F.min(place).alias("_start"))
-        rows = look_up(self._scan_zones(commits, starts), starts, group, "inner")
-        is_anchor = F.lit(False)
-        if self._is_large(commits):
-            anchors = (
-                rows.where(place < F.col("_start"))
-                .groupBy(*map(named, group))
-                .agg(F.max(F.struct(place.alias("place"), _DELETED)).alias("_anchor"))
-                .where(~F.col("_anchor")[_DELETED])
-            )
-            anchor = F.col("_anchor.place")
-            rows = look_up(rows, anchors, group).where(anchor.isNull() | (place >= anchor))
-            is_anchor = place.eqNullSafe(anchor)
-        marked = rows.withColumn("is_anchor", is_anchor).drop("_start", "_anchor")
-        return self._visible(marked, commits)
-
-    def versions(self, before: int | None = None) -> DataFrame:
-        """Every stored version, unresolved: a shuffle-free superset of the table's rows."""
-        return self._scan(self._live(before)).drop(_BATCH, _ZONE, _DELETED)
-
     def _stored_schema(self) -> StructType:
         return super()._stored_schema().add(_DELETED, BooleanType())
 
@@ -289,7 +304,7 @@ class KeyedTable(BatchTable):
         return True
 
     def _reduced(self, stored: DataFrame) -> DataFrame:
-        return last_per_key(stored.drop(_ZONE), self.keys, self._order)
+        return last_per_key(stored.drop(_PLACE), self.keys, self._order)
 
     def _visible(self, stored: DataFrame, commits: list[_Commit]) -> DataFrame:
         resolved = self._reduced(stored) if len(commits) > 1 else stored

@@ -1,15 +1,16 @@
 """Landed tables: Parquet or CSV files in ``year=/month=/day=/hour=`` folders.
 
-A table is fed either by Spark's streaming file sink, whose commit log then decides what readers
-see, or through the methods here, which leave plain folders that can be rewritten in place. One
-writer may use a table at a time.
+Tasks write files straight into those folders, and a :class:`WriteLog` makes each write visible
+at once. A write may also replace whole folders; their old files are hidden from that moment and
+then taken out. So :meth:`HourlyTable.read` never sees half a write, and any other reader sees the
+right rows whenever no write is under way. One writer may use a table at a time.
 
 Replacing files never deletes those of a table that was given by its path. They are set aside in its
 ``_replaced`` folder, which readers ignore, until the table's owner clears that.
 """
 
-from collections import defaultdict
-from collections.abc import Callable, Collection, Iterable
+import json
+from collections.abc import Callable, Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from itertools import groupby
@@ -17,6 +18,7 @@ from typing import NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -24,6 +26,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from rowtide.frames import named, session_settings
 from rowtide.functions.times import FOLDER_COLUMNS, ISO_MICROS_OPTIONS, as_utc, folder_start
 from rowtide.storage.locations import Location
+from rowtide.storage.writes import Head, WriteLog, file_prefix, is_from_write
 
 # Writing many small folders is bound by file creation, so even little data should use all cores.
 WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
@@ -36,9 +39,10 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
     **ISO_MICROS_OPTIONS,
 }
-_FOLDER_GLOB = "/".join(f"{name}=*" for name in FOLDER_COLUMNS)
-_READY, _REPLACED = "_READY", "_replaced"
-_CONCURRENT_RENAMES = 8
+_FOLDER_GLOB = "".join(f"{name}=*/" for name in FOLDER_COLUMNS)
+# Each task puts its own files in place, so nothing is left to move when the job ends.
+_COMMIT_BY_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+_CONCURRENT_SWEEPS = 8
 
 
 class FolderStats(NamedTuple):
@@ -75,20 +79,24 @@ class HourlyTable:
             raise ValueError(f"cannot land files of format {file_format!r}")
         stored = [field for field in schema if field.name not in FOLDER_COLUMNS]
         self.spark = spark
-        self.location = path if isinstance(path, Location) else Location(spark, path)
+        self.location = Location(spark, path)
         self.schema = StructType([*stored, *(StructField(n, StringType()) for n in FOLDER_COLUMNS)])
         self.file_format = file_format
         self.options = _CSV_DIALECT if file_format == "csv" else {}
+        self._log = WriteLog(self.location)
 
     def read(self) -> DataFrame:
         """All rows. The declared schema keeps folder names as text, leading zeros included."""
-        return self._load(self.location, [self.location] if self.location.exists() else [])
+        return self._committed(self._all_files)
 
     def read_hours(self, first: datetime, last: datetime) -> DataFrame:
         """The rows in the folders from the first hour through the last; no others are listed."""
         first, last = (as_utc(t).replace(minute=0, second=0, microsecond=0) for t in (first, last))
         if self.has_sink_log():
             return self.read().where(folder_start().between(first, last))
+        return self._committed(lambda: self._load(self._hour_folders(first, last)))
+
+    def _hour_folders(self, first: datetime, last: datetime) -> list[Location]:
         hour = timedelta(hours=1)
         hours = (first + n * hour for n in range((last - first) // hour + 1))
         folders = []
@@ -97,19 +105,31 @@ class HourlyTable:
             folders += self.location.glob(
                 f"year={day.year:04d}/month={day.month:02d}/day={day.day:02d}/hour={{{names}}}"
             )
-        return self._load(self.location, folders)
+        return folders
 
     def read_folders(self, labels: Collection[str]) -> DataFrame:
         """The rows of the folders with these labels; the files of all others are pruned."""
         return self.read().where(folder_label().isin(*labels))
 
-    def _load(self, base: Location, folders: list[Location]) -> DataFrame:
+    def _committed(self, list_files: Callable[[], DataFrame]) -> DataFrame:
+        """Hide what isn't committed. Files are listed again if a rewrite overtook the listing."""
+        while True:
+            head = self._log.head()
+            replaced, rows = self._unswept(head), list_files()
+            if self._log.head().rewrite == head.rewrite:
+                is_stale = folder_label().isin(*replaced) & ~is_from_write(head.rewrite)
+                return rows.where(head.is_visible() & ~is_stale)
+
+    def _all_files(self) -> DataFrame:
+        return self._load([self.location] if self.location.exists() else [])
+
+    def _load(self, folders: list[Location]) -> DataFrame:
         reader = self.spark.read.format(self.file_format).schema(self.schema)
         if self.file_format == "csv":
             # An unquoted empty field is null anyway. By default, a quoted one would be as well.
             reader = reader.options(**self.options, multiLine=True, nullValue=uuid4().hex)
         if folders:
-            reader = reader.option("basePath", base.path)
+            reader = reader.option("basePath", self.location.path)
         return reader.load([folder.path for folder in folders])
 
     def has_sink_log(self) -> bool:
@@ -118,133 +138,130 @@ class HourlyTable:
 
     def is_in_use(self) -> bool:
         """Whether rows have been written here, or a stream has committed even an empty batch."""
-        return bool(self.location.glob("{year=*,_batches,_spark_metadata/[0-9]*}"))
+        return bool(self.location.glob("{year=*,_writes/done-*,_spark_metadata/[0-9]*}"))
 
     def folder_stats(self) -> list[FolderStats]:
         """One entry per folder that holds rows, from file footers alone."""
-        files = self.read().groupBy(
-            folder_label().alias("label"), "_metadata.file_path", "_metadata.file_size"
-        )
-        folders = files.count().groupBy("label")
-        totals = folders.agg(F.min("file_path"), F.sum("count"), F.count("*"), F.sum("file_size"))
-        return [
-            FolderStats(label, unquote(_folder_name(file)), *counts)
-            for label, file, *counts in sorted(totals.collect())
-        ]
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows to the folders that their folder columns name."""
+        return _stats_of(self.read())
+
+    def append(self, rows: DataFrame, token: str | None = None) -> None:
+        """Add rows to the folders that their folder columns name, once per ``token`` if given."""
         self.recover()
-        self._write(by_folder(rows), self.location)
+        if not (token and self._log.has(token)):
+            self._log.commit(self._write(by_folder(rows)), token)
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of a streaming batch exactly once, however often the batch is retried."""
-        self.recover()
-        if not self._batch_marker(batch_id).exists():
-            self._commit(self._stage(by_folder(rows), f"batch-{batch_id}"))
+        self.append(rows, f"batch-{batch_id}")
 
     def replace_folders(self, rows: DataFrame) -> None:
         """Replace the folders that the rows name, and only those, with these rows."""
-        self.recover()
-        self._refuse_to_drop_columns()
-        self._commit(self._stage(by_folder(rows), "rewrite"))
+        self._rewrite(by_folder(rows), None)
 
     def rewrite_folders(self, rows: DataFrame, expected_rows: dict[str, int]) -> None:
-        """Replace folders with rows that were read from this very table.
+        """Replace folders, given by label, with rows that were read from this very table.
 
-        The rows are staged, one file per task and folder, and counted against ``expected_rows``
-        before any file is replaced. From then on :meth:`recover` can finish the job.
+        The rows are written, one file per task and folder, and counted against ``expected_rows``
+        before they replace anything. A folder that expects no rows is emptied.
         """
-        self._refuse_to_drop_columns()
-        stage = self._stage(rows, "rewrite")
-        staged_rows = dict(self._load(stage, [stage]).groupBy(folder_label()).count().collect())
-        if staged_rows != expected_rows:
-            stage.discard()
-            raise RuntimeError(f"rewritten folders of {self.location.path} fail their row counts")
-        self._commit(stage)
-
-    def empty_folders(self, folders: Iterable[FolderStats]) -> None:
-        """Replace the files of some folders with nothing."""
-        _for_each(self._set_aside, (folder.name for folder in folders))
-        self._discard_own_replaced_files()
+        self._rewrite(rows, expected_rows)
 
     def replaced_files(self) -> Location:
         """Where files go when they leave the table. A purge is final once this is cleared."""
-        return self.location / _REPLACED
+        return self._log.replaced_files
 
     def recover(self) -> None:
-        """Finish whatever an interrupted writer had completely staged."""
+        """Take out the files of an interrupted write, and those that a committed one replaced."""
         if self.has_sink_log():
             raise ValueError(
                 f"{self.location.path} belongs to a streaming file sink, whose log would not know "
-                "rewritten files; land it as plain folders or copy its hours to a plain table"
+                "other files; land it without that sink, or copy its hours to a new table"
             )
-        pending = self.location / "_pending"
-        for stage in (pending / name for name in pending.names()):
-            if (stage / _READY).exists():
-                self._apply(stage)
-
-    def _refuse_to_drop_columns(self) -> None:
-        if self.file_format == "parquet":
-            for (file,) in self.read().select("_metadata.file_path").take(1):
-                stored = self.spark.read.parquet(unquote(file)).columns
-                if undeclared := [name for name in stored if name not in self.schema.names]:
-                    raise ValueError(f"rewriting would drop the undeclared columns {undeclared}")
-
-    def _stage(self, rows: DataFrame, purpose: str) -> Location:
-        stage = (self.location / "_pending").new_child(purpose)
-        self._write(rows, stage)
-        return stage
-
-    def _commit(self, stage: Location) -> None:
-        (stage / _READY).touch()
-        self._apply(stage)
-        stage.discard()
-        self._discard_own_replaced_files()
-
-    def _apply(self, stage: Location) -> None:
-        """Move staged files into the table. This can be repeated from any point of interruption."""
-        purpose, detail = stage.name.split("-")[:2]
-        staged_files = defaultdict(list)
-        for file in stage.glob(f"{_FOLDER_GLOB}/part-*"):
-            staged_files[_folder_name(file.path)].append(file)
-
-        def bring_in(folder: str) -> None:
-            if purpose == "rewrite":
-                self._set_aside(folder, keep=stage.name)
-            for file in staged_files[folder]:
-                name = file.name.replace("part-", f"part-{stage.name}-", 1)
-                file.move_to(self.location / folder / name)
-
-        _for_each(bring_in, staged_files)
-        if purpose == "batch" and not self._batch_marker(int(detail)).exists():
-            self._batch_marker(int(detail)).touch()
-
-    def _set_aside(self, folder: str, keep: str | None = None) -> None:
-        for name in (self.location / folder).names():
-            if keep is None or keep not in name:
-                (self.location / folder / name).move_to(self.replaced_files() / folder / name)
-
-    def _discard_own_replaced_files(self) -> None:
-        if self.location.is_own:
-            self.location.discard(_REPLACED)
-
-    def _batch_marker(self, batch_id: int) -> Location:
-        return self.location / "_batches" / str(batch_id)
-
-    def _write(self, rows: DataFrame, target: Location) -> None:
+        self._log.set_aside_uncommitted(_FOLDER_GLOB)
+        head = self._log.head()
+
+        def sweep(name: str) -> None:
+            folder = self.location / name
+            for file in folder.names():
+                if not file.startswith(file_prefix(head.rewrite)):
+                    self._log.set_aside(folder / file)
+
+        if replaced := self._unswept(head):
+            # These calls wait for the file system and not for the processor.
+            with ThreadPoolExecutor(_CONCURRENT_SWEEPS) as pool:
+                list(pool.map(sweep, replaced.values()))
+            self._rewrite_note(head.rewrite, "swept").touch()
+
+    def _rewrite(self, rows: DataFrame, expected_rows: dict[str, int] | None) -> None:
+        self.recover()
+        try:
+            number = self._write(rows)
+            written = _stats_of(self._all_files().where(is_from_write(number)))
+            emptied = [] if expected_rows is None else self._verified(written, expected_rows)
+            replaced = {folder.label: folder.name for folder in (*written, *emptied)}
+            self._refuse_to_drop_columns(replaced.values())
+            self._rewrite_note(number, "json").write_text(json.dumps(replaced))
+            self._log.commit(number, is_rewrite=True)
+        finally:
+            self.recover()
+
+    def _verified(self, written: list[FolderStats], expected: dict[str, int]) -> list[FolderStats]:
+        """Check the row counts of a rewrite, and return the folders that it leaves empty."""
+        empty = [label for label, count in expected.items() if not count]
+        if dict.fromkeys(empty, 0) | {folder.label: folder.rows for folder in written} != expected:
+            raise RuntimeError(f"rewritten folders of {self.location.path} fail their row counts")
+        return _stats_of(self.read_folders(empty)) if empty else []
+
+    def _rewrite_note(self, number: int, kind: str) -> Location:
+        return self._log.location / "rewrites" / f"{number}.{kind}"
+
+    def _unswept(self, head: Head) -> dict[str, str]:
+        """The labels and names of the folders that may still hold replaced files."""
+        if not head.rewrite or self._rewrite_note(head.rewrite, "swept").exists():
+            return {}
+        return json.loads(self._rewrite_note(head.rewrite, "json").read_text())
+
+    def _refuse_to_drop_columns(self, folders: Collection[str]) -> None:
+        if self.file_format == "parquet" and folders:
+            stored = self._column_names([(self.location / name).path for name in folders])
+            if undeclared := sorted(stored.difference(self.schema.names)):
+                raise ValueError(f"rewriting would drop the undeclared columns {undeclared}")
+
+    def _column_names(self, paths: Sequence[str]) -> set[str]:
+        """The columns of all files at the paths. Files whose types differ are looked at apart."""
+        reader = self.spark.read.option("recursiveFileLookup", True)
+        try:
+            return set(reader.parquet(*paths, mergeSchema=True).columns)
+        except Py4JJavaError as error:
+            if "CANNOT_MERGE" not in str(error):
+                raise
+        listed = reader.schema(self.schema).parquet(*paths).inputFiles()
+        files = sorted(map(unquote, listed), key=lambda file: file.rpartition("/")[2])
+        half = len(files) // 2
+        return self._column_names(files[:half]) | self._column_names(files[half:])
+
+    def _write(self, rows: DataFrame) -> int:
+        """Write rows that nobody sees yet, and return the number under which to commit them."""
+        number = self._log.begin()
+        options = {**self.options, **self._log.writer_options(number), **_COMMIT_BY_TASK}
         writer = rows.select(*map(named, self.schema.names)).write.format(self.file_format)
-        writer = writer.options(**self.options).partitionBy(*FOLDER_COLUMNS).mode("append")
+        writer = writer.options(**options).partitionBy(*FOLDER_COLUMNS).mode("append")
         with session_settings(rows.sparkSession, WRITE_SETTINGS):
-            writer.save(target.path)
+            writer.save(self.location.path)
+        return number
+
+
+def _stats_of(rows: DataFrame) -> list[FolderStats]:
+    label = folder_label().alias("label")
+    files = rows.groupBy(label, "_metadata.file_path", "_metadata.file_size")
+    folders = files.count().groupBy("label")
+    totals = folders.agg(F.min("file_path"), F.sum("count"), F.count("*"), F.sum("file_size"))
+    return [
+        FolderStats(label, unquote(_folder_name(file)), *counts)
+        for label, file, *counts in sorted(totals.collect())
+    ]
 
 
 def _folder_name(file_path: str) -> str:
     """The ``year=/month=/day=/hour=`` part of a data file's path."""
     return "/".join(file_path.split("/")[-len(FOLDER_COLUMNS) - 1 : -1])
-
-
-def _for_each(action: Callable[[str], None], folders: Iterable[str]) -> None:
-    """Renames wait for the file system and not for the processor, so several run at once."""
-    with ThreadPoolExecutor(_CONCURRENT_RENAMES) as pool:
-        list(pool.map(action, folders))

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import closing
 from copy import copy
 from urllib.parse import quote, unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_EMPTY_NAME = "%"
+
 
 def gcs_service_account(key_file: str) -> dict[str, str]:
     """Storage settings for ``gs://`` roots, given the path of a service account's JSON key."""
@@ -27,34 +30,41 @@ def use_storage(spark: SparkSession, settings: Mapping[str, str]) -> None:
         spark.conf.set(key, value)
 
 
-def topic_folder(root: str, topic: str) -> str:
-    """The folder of a topic's table. Topics come from the data, so none may escape the root."""
-    if not topic.strip("."):
-        raise ValueError(f"{topic!r} is not a topic name")
-    return f"{root.rstrip('/')}/{quote(topic, safe='')}"
+def folder_name(topic: str) -> str:
+    """A topic as a folder's name. Topics come from the data, so none may escape or be hidden."""
+    name = quote(topic, safe="") or _EMPTY_NAME
+    return f"%{ord(name[0]):02X}{name[1:]}" if name[0] in "._" else name
+
+
+def topic_folder(spark: SparkSession, root: str | Location, topic: str) -> Location:
+    """The folder of a topic's table."""
+    return Location(spark, root) / folder_name(topic)
 
 
-def topics_under(spark: SparkSession, root: str) -> list[str]:
+def topics_under(spark: SparkSession, root: str | Location) -> list[str]:
     """The topics that have a :func:`topic_folder` under the root."""
-    return [unquote(name) for name in Location(spark, root).names()]
+    return ["" if name == _EMPTY_NAME else unquote(name) for name in Location(spark, root).names()]
 
 
 class Location:
-    """A file or folder, which need not exist yet."""
+    """A file or folder, which need not exist yet. ``is_own`` says that this run made it."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str | Location):
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        unqualified = self._hadoop_path(path)
+        unqualified = self._hadoop_path(str(path))
         self._files = unqualified.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.path = self._files.makeQualified(unqualified).toString()
-        self.is_own = False
+        self.is_own = isinstance(path, Location) and path.is_own
+
+    def __str__(self) -> str:
+        return self.path
 
     def __truediv__(self, name: str) -> Location:
         return self._at(f"{self.path}/{name}")
 
     def _at(self, path: str) -> Location:
         other = copy(self)
-        other.path, other.is_own = path, False
+        other.path, other.is_own = path, self.is_own and ".." not in path.split("/")
         return other
 
     @property
@@ -97,6 +107,16 @@ class Location:
         """Create an empty file, failing if one is here already."""
         self._files.create(self._handle, False).close()
 
+    def write_text(self, text: str) -> None:
+        """Create a small file, failing if one is here already."""
+        with closing(self._files.create(self._handle, False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self) -> str:
+        """The content of a small file."""
+        with closing(self._files.open(self._handle)) as stream:
+            return stream.readAllBytes().decode()
+
     def move_to(self, target: Location) -> None:
         """Rename this file, creating the target's folders."""
         self._files.mkdirs(target._handle.getParent())
@@ -109,8 +129,8 @@ class Location:
         child.is_own = True
         return child
 
-    def discard(self, name: str | None = None) -> None:
-        """Remove a location made by :meth:`new_child`, or one named entry of it."""
+    def discard(self) -> None:
+        """Remove a location made by :meth:`new_child`, or one below it."""
         if not self.is_own:
             raise PermissionError(f"{self.path} was not made by this run")
-        self._files.delete((self / name if name else self)._handle, True)
+        self._files.delete(self._handle, True)

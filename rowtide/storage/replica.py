@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
@@ -11,18 +11,11 @@ from rowtide.functions.times import as_utc, utc_day
 from rowtide.operators.changes import LOG_ORDER, LOG_ORDER_SCHEMA, changes_of, has_key, is_delete
 from rowtide.operators.replicas import last_changes
 from rowtide.specs import TableSpec
-from rowtide.storage.batches import KeyedTable
+from rowtide.storage.batches import KeyedTable, Zoning, id_zone
 from rowtide.storage.scratch import staged
 
-_IDS_PER_ZONE_BITS = 20
 
-
-def id_zone(column: str) -> Column:
-    """A zone of neighbouring ids. Ids are handed out in order, so recent changes touch few."""
-    return F.shiftright(named(column), _IDS_PER_ZONE_BITS)
-
-
-def key_zone(spec: TableSpec) -> Column | None:
+def key_zone(spec: TableSpec) -> Zoning | None:
     """The :func:`id_zone` of a table whose key starts with an integer."""
     leading = spec.schema[spec.key_columns[0]]
     return id_zone(leading.name) if isinstance(leading.dataType, IntegralType) else None

@@ -1,22 +1,34 @@
-"""Scratch space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
+"""Scratch space and outputs, in the shared folder that ``spark.checkpoint.dir`` names.
+
+Intermediate tables go to its ``scratch`` folder, which can have a retention rule of its own.
+"""
 
 import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rowtide.frames import session_settings
 from rowtide.storage.locations import Location
 
+OUTPUT_ROOT_SETTING = "spark.rowtide.output.dir"
+
 # Once a table is written, nothing reads the shuffle files that led to it.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def scratch_location(spark: SparkSession, purpose: str) -> Location:
     """A new, unused location that every executor can reach."""
-    return Location(spark, _shared_folder(spark)).new_child(purpose)
+    return (Location(spark, _shared_folder(spark)) / "scratch").new_child(purpose)
+
+
+def output_location(spark: SparkSession, purpose: str) -> Location:
+    """A new location for a lasting result, under the output root or else the shared ``outputs``."""
+    root = spark.conf.get(OUTPUT_ROOT_SETTING, None) or f"{_shared_folder(spark)}/outputs"
+    return Location(spark, root).new_child(purpose)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -26,8 +38,12 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rowtide-"))
-    return context.getCheckpointDir()
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='rowtide-')}"
 
 
 def materialize(frame: DataFrame, location: Location | None = None) -> DataFrame:

@@ -6,31 +6,30 @@ A row is filed under its own time field, however late it arrives, so no folder i
 from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from rowtide.frames import cached, named, run_together
+from rowtide.frames import cached, named, not_matching, run_together
 from rowtide.functions.times import FOLDER_COLUMNS, hour_folder
 from rowtide.functions.topics import table_path_of
 from rowtide.functions.typed_text import TIME_TYPES
 from rowtide.operators.changes import DELIVERY, has_key, with_change
 from rowtide.operators.envelopes import after_rows, in_hour_folders, with_envelope
 from rowtide.operators.routing import drop_tombstones
+from rowtide.operators.upkeep import FOLDERS_PER_WAVE
 from rowtide.sources.records import RECORD_COLUMNS, RECORD_SCHEMA, no_records
 from rowtide.specs import TableSpec
-from rowtide.storage.hourly import WRITE_SETTINGS, HourlyTable, by_folder
-from rowtide.storage.locations import topic_folder, topics_under
+from rowtide.storage.hourly import WRITE_SETTINGS, HourlyTable, by_folder, folder_label
+from rowtide.storage.locations import Location, topic_folder, topics_under
+from rowtide.storage.scratch import staged
 from rowtide.streaming.runner import StreamJob, Target
 
 _CSV_INTERVAL = "5 seconds"
-
-
-def _file_sink(rows: DataFrame, table: HourlyTable, *outer_folders: str) -> DataStreamWriter:
-    writer = by_folder(rows).writeStream.format(table.file_format).options(**table.options)
-    return writer.partitionBy(*outer_folders, *FOLDER_COLUMNS).option("path", table.location.path)
+_BYTES = ("record_key", "record_value")
 
 
 class TopicLanding(StreamJob):
@@ -39,9 +38,9 @@ class TopicLanding(StreamJob):
     The table is a log of row versions: nothing is merged or deduplicated. ``keep`` and
     ``drop_empty`` are those of :func:`after_rows`. CSV is landed every five seconds by default.
 
-    Spark's file sink makes each batch visible all at once, but its log rules out rewriting files.
-    With ``plain_folders`` batches still land exactly once but appear file by file, and the table
-    can be compacted, purged and backfilled in place while the job is stopped.
+    Each batch appears all at once to readers of ``table``, which can be compacted, purged and
+    backfilled while the job is stopped. ``file_sink`` lands through Spark's own sink instead, whose
+    log hides unfinished batches from any Spark reader but rules out rewriting files.
     """
 
     SETTINGS = WRITE_SETTINGS
@@ -55,16 +54,17 @@ class TopicLanding(StreamJob):
         file_format: str = "parquet",
         keep: Sequence[str | Column] = (),
         drop_empty: bool = False,
-        plain_folders: bool = False,
+        file_sink: bool = False,
     ):
         if file_format == "csv":
             target = replace(target, interval=target.interval or _CSV_INTERVAL)
         super().__init__(spark, target)
         self._spec = spec
         self._typed_rows = partial(after_rows, spec=spec, keep=keep, drop_empty=drop_empty)
-        self._plain_folders = plain_folders
+        self._file_sink = file_sink
         schema = self._typed_rows(no_records(spark)).schema if keep else spec.schema
-        self.table = HourlyTable(spark, topic_folder(target.root, topic), schema, file_format)
+        folder = topic_folder(spark, target.root, topic)
+        self.table = HourlyTable(spark, folder, schema, file_format)
 
     @property
     def output_path(self) -> str:
@@ -75,9 +75,12 @@ class TopicLanding(StreamJob):
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
         rows = in_hour_folders(self._typed_rows(records), self._spec)
-        if self._plain_folders:
+        if not self._file_sink:
             return rows.writeStream.foreachBatch(self.table.append_batch)
-        return _file_sink(rows, self.table)
+        writer = by_folder(rows).writeStream.format(self.table.file_format)
+        return writer.options(**self.table.options, path=self.output_path).partitionBy(
+            *FOLDER_COLUMNS
+        )
 
 
 class DeclaredLanding(StreamJob):
@@ -104,7 +107,7 @@ class DeclaredLanding(StreamJob):
     def table(self, topic: str) -> HourlyTable:
         """A topic's table. One without declared fields stores offsets, as files need a column."""
         schema = self.spec_of(topic).schema or StructType.fromDDL("record_offset bigint")
-        return HourlyTable(self.spark, topic_folder(self.target.root, topic), schema)
+        return HourlyTable(self.spark, topic_folder(self.spark, self.target.root, topic), schema)
 
     def has_output(self) -> bool:
         return any(self.table(topic).is_in_use() for topic in self.topics())
@@ -129,11 +132,12 @@ class DeclaredLanding(StreamJob):
             run_together(batch.sparkSession, [partial(land, topic) for (topic,) in topics])
 
 
-def validated(records: DataFrame, spec: TableSpec) -> DataFrame:
+def validated(records: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
     """Add ``op``, the typed image and a ``reason`` that is null for good records.
 
     The reason is the first that applies of malformed, not_a_change, bad_id (the key is missing or
-    unreadable) and bad_time (a time field is unreadable). Tombstones are skipped.
+    unreadable) and bad_time (a time field is unreadable). Tombstones are skipped, and only bad
+    records keep their bytes. ``keep`` names further columns to pass on.
     """
     has_bad_time = F.lit(False)
     for field in spec.fields:
@@ -150,54 +154,89 @@ def validated(records: DataFrame, spec: TableSpec) -> DataFrame:
     return (
         with_change(drop_tombstones(records), spec.fields)
         .withColumnsRenamed(evidence)
-        .select(*RECORD_COLUMNS, "op", *evidence.values(), *spec.typed("_image"))
+        .select(*RECORD_COLUMNS, *keep, "op", *evidence.values(), *spec.typed("_image"))
         .withColumn("reason", reason)
+        .withColumns({name: F.expr(f"IF(reason IS NULL, NULL, {name})") for name in _BYTES})
         .drop(*evidence.values())
     )
 
 
-class ValidatedLanding(StreamJob):
-    """Lands good changes and sets bad records aside with a reason, instead of landing null rows.
+class ValidatedTables:
+    """A topic's good changes in ``<root>/accepted`` and its bad records in ``<root>/quarantined``.
 
-    The two tables are the folders ``verdict=accepted`` and ``verdict=quarantined`` of one sink. So
-    each record is parsed once, and a batch is committed to both tables or to neither.
+    The former are typed images with their op and offset, filed by their time field. The latter are
+    kept byte for byte with their reason, filed by their hour of arrival.
     """
 
+    def __init__(self, spark: SparkSession, root: str | Location, topic: str, spec: TableSpec):
+        self.spec = spec
+        header = StructType.fromDDL(
+            "record_partition int, record_offset bigint, is_redriven boolean, op string"
+        )
+        schemas = {
+            "accepted": StructType([*header, *spec.schema]),
+            "quarantined": StructType.fromDDL(f"{RECORD_SCHEMA}, reason string"),
+        }
+        self.accepted, self.quarantined = (
+            HourlyTable(spark, topic_folder(spark, Location(spark, root) / name, topic), schema)
+            for name, schema in schemas.items()
+        )
+
+    def append_batch(self, checked: DataFrame, batch_id: int) -> None:
+        """Land a batch of :func:`validated` records, at most once in either table."""
+        with cached(checked):
+            writes = (
+                partial(self.accepted.append_batch, self._good(checked, False), batch_id),
+                partial(self.quarantined.append_batch, _bad(checked), batch_id),
+            )
+            run_together(checked.sparkSession, writes)
+
+    def redrive(self) -> None:
+        """Check the quarantined records against this spec, and land those that now pass.
+
+        The spec may widen the types that the table was landed with. Records are landed before they
+        leave the quarantine, unless they are there already, so this can be interrupted or repeated.
+        """
+        stored = self.quarantined.read().withColumnRenamed("reason", "_former_reason")
+        with staged(validated(stored, self.spec, ["_former_reason", *FOLDER_COLUMNS])) as checked:
+            passed = self._good(checked, True)
+            labels = [label for (label,) in passed.select(folder_label()).distinct().collect()]
+            if labels:
+                landed = self.accepted.read_folders(labels).where("is_redriven")
+                self.accepted.append(not_matching(passed, landed.select(*DELIVERY)))
+            folders = checked.groupBy(folder_label()).agg(
+                F.count("reason"), F.expr("every(reason <=> _former_reason) AS is_unchanged")
+            )
+            changed = folders.where("NOT is_unchanged").drop("is_unchanged").collect()
+            for wave in map(dict, batched(sorted(changed), FOLDERS_PER_WAVE)):
+                remaining = _bad(checked.where(folder_label().isin(*wave)))
+                self.quarantined.rewrite_folders(by_folder(remaining), wave)
+
+    def _good(self, checked: DataFrame, is_redriven: bool) -> DataFrame:
+        rows = checked.where("reason IS NULL").withColumn("is_redriven", F.lit(is_redriven))
+        return in_hour_folders(rows, self.spec)
+
+
+def _bad(checked: DataFrame) -> DataFrame:
+    return checked.where("reason IS NOT NULL").withColumns(hour_folder(F.col("record_time")))
+
+
+class ValidatedLanding(StreamJob):
+    """Lands good changes and sets bad records aside with a reason, instead of landing null rows."""
+
     SETTINGS = WRITE_SETTINGS
 
     def __init__(self, spark: SparkSession, target: Target, topic: str, spec: TableSpec):
         super().__init__(spark, target)
-        self._spec = spec
-        extra = StructType.fromDDL(f"{RECORD_SCHEMA}, op string, reason string, verdict string")
-        schema = StructType([*spec.schema, *extra])
-        self._table = HourlyTable(spark, topic_folder(target.root, topic), schema)
+        self.tables = ValidatedTables(spark, target.root, topic, spec)
 
     @property
     def output_path(self) -> str:
-        return self._table.location.path
+        return self.tables.accepted.location.path
 
     def has_output(self) -> bool:
-        return self._table.is_in_use()
+        return self.tables.accepted.is_in_use() or self.tables.quarantined.is_in_use()
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
-        is_bad = F.col("reason").isNotNull()
-        filed_at = F.when(is_bad, F.col("record_time")).otherwise(self._spec.folder_time())
-        rows = validated(records, self._spec).withColumns(
-            {
-                "verdict": F.when(is_bad, "quarantined").otherwise("accepted"),
-                "record_key": F.when(is_bad, F.col("record_key")),
-                "record_value": F.when(is_bad, F.col("record_value")),
-                **hour_folder(filed_at),
-            }
-        )
-        return _file_sink(rows, self._table, "verdict")
-
-    def accepted(self) -> DataFrame:
-        """The images of good changes with their op and offset, filed by their time field."""
-        rows = self._table.read().where("verdict = 'accepted'")
-        return rows.select(*DELIVERY, "op", *map(named, self._spec.columns), *FOLDER_COLUMNS)
-
-    def quarantined(self) -> DataFrame:
-        """The bad records, byte for byte and with their reason, filed by their hour of arrival."""
-        rows = self._table.read().where("verdict = 'quarantined'")
-        return rows.select(*RECORD_COLUMNS, "reason", *FOLDER_COLUMNS)
+        checked = validated(records, self.tables.spec)
+        return checked.writeStream.foreachBatch(self.tables.append_batch)

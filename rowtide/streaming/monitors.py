@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from rowtide.catalog import JOB
 from rowtide.frames import cached, union_all
-from rowtide.functions.times import period_number, utc_day, utc_hour
+from rowtide.functions.times import period_number, utc_hour
 from rowtide.operators.changes import (
     CHANGE_COLUMNS,
     NO_FIELDS,
@@ -15,8 +15,7 @@ from rowtide.operators.changes import (
     is_delete,
     typed_changes,
 )
-from rowtide.storage.batches import BatchTable, KeyedTable
-from rowtide.storage.replica import id_zone
+from rowtide.storage.batches import BatchTable, KeyedTable, id_zone, time_zone
 from rowtide.streaming.runner import MergeJob, Target
 from rowtide.streaming.tables import CopyLedger
 
@@ -82,7 +81,7 @@ class FailureWindows(MergeJob):
             self.table_path("windows"),
             "hostname string, window_start timestamp, finish_count bigint, failed_count bigint",
             keys=["window_start", "hostname"],
-            zone=utc_day(F.col("window_start")),
+            zone=time_zone("window_start"),
         )
 
     def prepare(self, records: DataFrame) -> DataFrame:
@@ -135,7 +134,7 @@ class HeartbeatSessions(MergeJob):
         super().__init__(spark, target)
         self._gap_seconds = gap_seconds
         self._beats = BatchTable(
-            spark, self.table_path("beats"), "id bigint, beat timestamp", utc_hour(F.col("beat"))
+            spark, self.table_path("beats"), "id bigint, beat timestamp", time_zone("beat")
         )
         self._sessions = KeyedTable(
             spark,

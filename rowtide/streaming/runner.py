@@ -21,7 +21,7 @@ class Target:
     stops once it has caught up.
     """
 
-    root: str
+    root: str | Location
     checkpoint: str
     interval: str | None = None
     drain: bool = False
@@ -50,7 +50,7 @@ class StreamJob(ABC):
     @property
     def output_path(self) -> str:
         """The folder that holds the job's data."""
-        return self.target.root
+        return str(self.target.root)
 
     def start(self, records: DataFrame) -> StreamingQuery:
         """Start the job, or resume it from its checkpoint."""
@@ -71,6 +71,10 @@ class StreamJob(ABC):
         finally:
             query.stop()
 
+    def token(self, step: int | str) -> str:
+        """A name for one step of this job that is the same after a restart, and no other job's."""
+        return f"{(Location(self.spark, self.target.checkpoint) / 'claims').names()[0]}-{step}"
+
     def claim_checkpoint(self) -> None:
         """Tie the checkpoint to the output, and refuse a pair that would silently lose rows.
 
@@ -90,7 +94,7 @@ class StreamJob(ABC):
                 f"{output.path} already holds landed rows, but the checkpoint {checkpoint.path} "
                 "is empty; restore it or choose a new output"
             )
-        else:
+        elif not any((output / claim).exists() for claim in claims.names()):
             claim = output.new_child("_claim")
             claim.touch()
             (claims / claim.name).touch()

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowtide.catalog import CUSTOMERS, ORDER_LINES, ORDERS, PAYMENTS, shop_topic
-from rowtide.frames import cached, look_up, matching, run_together, union_all
+from rowtide.frames import cached, look_up, run_together, union_all
 from rowtide.functions.times import HOUR_SECONDS, period_number
 from rowtide.operators.changes import CHANGE_COLUMNS, changes_of, typed_changes
-from rowtide.storage.batches import BatchTable, KeyedTable
-from rowtide.storage.replica import Replica, id_zone
+from rowtide.storage.batches import BatchTable, KeyedTable, id_zone
+from rowtide.storage.replica import Replica
 from rowtide.storage.scratch import staged
 from rowtide.streaming.runner import MergeJob, Target
 
@@ -21,7 +21,8 @@ class OrderTotals(MergeJob):
     """Keeps one row per current order, with its customer's country and the sum of its lines.
 
     The three tables are replicated, and each batch recomputes only the orders that it affects:
-    those that changed, those with a changed line, and those whose customer's country changed.
+    those that changed, those with a changed line, and those whose customer's country changed. The
+    last are found in a list of the orders that each customer has ever had.
     """
 
     TOPICS = tuple(map(shop_topic, (ORDERS, ORDER_LINES, CUSTOMERS)))
@@ -33,6 +34,13 @@ class OrderTotals(MergeJob):
             Replica(spark, self.table_path("lines"), ORDER_LINES.narrowed("quantity", "unitPrice")),
             Replica(spark, self.table_path("customers"), CUSTOMERS.narrowed("country")),
         )
+        self._owners = KeyedTable(
+            spark,
+            self.table_path("owners"),
+            "customer_number bigint, order_id bigint",
+            keys=["customer_number", "order_id"],
+            zone=id_zone("customer_number"),
+        )
         self._view = KeyedTable(
             spark,
             self.table_path("totals"),
@@ -47,21 +55,22 @@ class OrderTotals(MergeJob):
         return changes_of(records, fields).select(*CHANGE_COLUMNS, "image")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        def merge(replica: Replica) -> None:
+        def typed(replica: Replica) -> DataFrame:
             own = batch.where(F.col("topic") == shop_topic(replica.spec))
-            replica.merge(own.select(*CHANGE_COLUMNS, *replica.spec.typed("image")), batch_id)
+            return own.select(*CHANGE_COLUMNS, *replica.spec.typed("image"))
 
         with cached(batch):
-            run_together(batch.sparkSession, [partial(merge, table) for table in self._replicas])
-        with staged(self._affected_orders(batch_id)) as affected:
-            self._view.append(self._totals(affected), batch_id, deletes=F.col("op").isNull())
-
-    def _affected_orders(self, batch_id: int) -> DataFrame:
+            owners = typed(self._replicas[0])[self._owners.keys].dropna().distinct()
+            merges = [partial(table.merge, typed(table), batch_id) for table in self._replicas]
+            merges.append(partial(self._owners.append, owners, batch_id))
+            run_together(batch.sparkSession, merges)
         orders, lines, customers = self._replicas
         moved = customers.effects(batch_id).where("NOT old.country <=> new.country")
-        of_moved = matching(orders.versions(before=batch_id), moved[customers.keys])
-        causes = (orders.batch(batch_id), lines.batch(batch_id), of_moved)
-        return union_all(cause.select("order_id") for cause in causes).distinct()
+        with cached(moved[customers.keys]) as movers:
+            of_moved = self._owners.lookup(movers, before=batch_id)
+            causes = (orders.batch(batch_id), lines.batch(batch_id), of_moved)
+            with staged(union_all(c.select("order_id") for c in causes).distinct()) as affected:
+                self._view.append(self._totals(affected), batch_id, deletes=F.col("op").isNull())
 
     def _totals(self, affected: DataFrame) -> DataFrame:
         """The view's rows for some orders; ``op`` is null for those that don't exist."""

@@ -1,11 +1,23 @@
 """Streaming jobs that keep one source table: live, without repeats, growing, or as a history."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rowtide.frames import cached, first_per_key, look_up, named, not_matching, packed, union_all
-from rowtide.functions.times import utc_hour
+from rowtide.frames import (
+    cached,
+    first_per_key,
+    last_per_key,
+    look_up,
+    named,
+    not_matching,
+    packed,
+    run_together,
+    union_all,
+)
+from rowtide.functions.json_text import let
 from rowtide.operators.changes import (
     COPY_IDENTITY,
     DELIVERY,
@@ -21,11 +33,12 @@ from rowtide.operators.changes import (
 )
 from rowtide.operators.history import with_validity
 from rowtide.specs import TableSpec
-from rowtide.storage.batches import BatchTable, KeyedTable
+from rowtide.storage.batches import RESERVED_PREFIX, BatchTable, KeyedTable, name_zone, time_zone
 from rowtide.storage.replica import Replica, key_zone
+from rowtide.storage.scratch import staged
 from rowtide.streaming.runner import MergeJob, Target
 
-_MAX_COLUMNS = 10_000
+OVERFLOW_COLUMN = f"{RESERVED_PREFIX}overflow"
 
 
 class LiveReplica(MergeJob):
@@ -46,22 +59,25 @@ class LiveReplica(MergeJob):
         return self.replica.read().select(*map(named, self.replica.spec.columns), *POSITION)
 
 
+def once_only_table(spark: SparkSession, path: str, spec: TableSpec) -> BatchTable:
+    """A table of all that tells one typed change from another, zoned by time of commit."""
+    header = StructType.fromDDL(
+        "op string, log_file string, log_pos bigint, log_row bigint, commit_time timestamp"
+    )
+    return BatchTable(spark, path, StructType([*header, *spec.schema]), time_zone("commit_time"))
+
+
 class OnceOnlyLanding(MergeJob):
     """Lands each change once, however far apart its deliveries arrive.
 
     Deliveries are one change if they agree in op, position, commit time and typed image. They thus
-    share their hour of commit, and only those hours of the table are searched for earlier ones.
+    share their time of commit, and only those times of the table are searched for earlier ones.
     """
 
     def __init__(self, spark: SparkSession, target: Target, spec: TableSpec):
         super().__init__(spark, target)
         self._spec = spec
-        header = StructType.fromDDL(
-            "op string, log_file string, log_pos bigint, log_row bigint, commit_time timestamp"
-        )
-        schema = StructType([*header, *spec.schema])
-        hour = utc_hour(F.col("commit_time"))
-        self._changes = BatchTable(spark, self.table_path("changes"), schema, zone=hour)
+        self._changes = once_only_table(spark, self.table_path("changes"), spec)
 
     def prepare(self, records: DataFrame) -> DataFrame:
         return typed_changes(records, self._spec).select(*map(named, self._changes.schema.names))
@@ -80,42 +96,66 @@ class GrowingLanding(MergeJob):
 
     Names are lower-cased. Each batch is written with all columns known by then, so the newest
     files carry the table's schema across restarts and older files read as null in later columns.
+
+    No record stops the job or loses a member. Once there are ``max_columns``, further names go to
+    the map ``OVERFLOW_COLUMN``, as do names that the table reserves for itself.
     """
 
-    def __init__(self, spark: SparkSession, target: Target):
+    def __init__(self, spark: SparkSession, target: Target, max_columns: int = 1000):
         super().__init__(spark, target)
         self._rows = BatchTable(spark, self.table_path("rows"))
+        self._max_columns = max_columns
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        return changes_of(records).where(~is_delete()).select("after")
+        return changes_of(records).where(~is_delete()).select(_lowered("after").alias("row"))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        columns = self._rows.schema.names
         with cached(batch):
-            members = batch.selectExpr("explode(map_keys(after)) AS member").distinct()
-            seen = members.selectExpr("lower(member)", "member").take(_MAX_COLUMNS + 1)
-            spellings = {column: [] for column in self.columns()}
-            for column, member in sorted(seen):
-                spellings.setdefault(column, []).append(member)
-            if max(len(seen), len(spellings)) > _MAX_COLUMNS:
-                raise ValueError(f"the rows have more than {_MAX_COLUMNS} different members")
-            columns = (_first_of(members).alias(column) for column, members in spellings.items())
-            self._rows.append(batch.select(*columns), batch_id)
-
-    def columns(self) -> list[str]:
-        """The columns that the table has grown so far."""
-        return self._rows.schema.names
+            names = batch.selectExpr("explode(map_keys(row)) AS name").groupBy("name").count()
+            is_reserved = F.col("name").startswith(RESERVED_PREFIX)
+            room = max(self._max_columns - len(set(columns) - {OVERFLOW_COLUMN}), 0)
+            unknown = names.where(~F.col("name").isin(columns))
+            commonest = unknown.orderBy(is_reserved, F.desc("count"), "name").take(room + 1)
+            added = sorted(n for n, _ in commonest[:room] if not n.startswith(RESERVED_PREFIX))
+            if len(added) < len(commonest) and OVERFLOW_COLUMN not in columns:
+                added.append(OVERFLOW_COLUMN)
+            self._rows.append(batch.select(*_spread([*columns, *added])), batch_id)
 
     def read(self) -> DataFrame:
         """Old and new files as one table."""
         return self._rows.read()
 
+    def members(self) -> DataFrame:
+        """A ``field_name`` and ``text`` per row and column, and per entry of the overflow."""
+        rows = self.read()
+        own = [name for name in rows.columns if name != OVERFLOW_COLUMN]
+        texts = F.map_from_arrays(F.lit(own), F.array(*map(named, own)))
+        entries = F.map_entries(texts.cast("map<string, string>"))
+        if OVERFLOW_COLUMN in rows.columns:
+            entries = F.coalesce(F.concat(entries, F.map_entries(OVERFLOW_COLUMN)), entries)
+        return rows.select(F.inline(entries)).toDF("field_name", "text")
 
-def _first_of(members: list[str]) -> Column:
-    """The text of whichever of the members comes first in a row."""
-    if len(members) == 1:
-        return F.col("after")[members[0]]
-    present = F.map_filter("after", lambda member, _: member.isin(members))
-    return F.get(F.map_values(present), 0)
+
+def _lowered(image: str) -> Column:
+    """An image with its names in lower case. Of those that then clash, the first counts."""
+
+    def renamed(names: Column) -> Column:
+        firsts = F.filter(
+            F.zip_with(names, F.map_values(image), lambda n, text: F.struct(n.alias("name"), text)),
+            lambda entry, place: F.array_position(names, entry["name"]) == place + 1,
+        )
+        has_clash = F.size(F.array_distinct(names)) < F.size(names)
+        plain = F.map_from_arrays(names, F.map_values(image))
+        return F.when(has_clash, F.map_from_entries(firsts)).otherwise(plain)
+
+    return let(F.transform(F.map_keys(image), lambda name: F.lower(name)), renamed)
+
+
+def _spread(columns: list[str]) -> list[Column]:
+    row, own = F.col("row"), [name for name in columns if name != OVERFLOW_COLUMN]
+    overflow = F.map_filter(row, lambda name, _: ~name.isin(own))
+    return [(overflow if name == OVERFLOW_COLUMN else row[name]).alias(name) for name in columns]
 
 
 class CopyLedger:
@@ -130,7 +170,7 @@ class CopyLedger:
         self.entry = StructType([*payload, *header])
         schema = StructType([*self.entry, *identity]).add("_displaced", self.entry)
         keys = (*COPY_IDENTITY, "lone_read")
-        self._copies = KeyedTable(spark, path, schema, keys, zone=F.col("log_file"))
+        self._copies = KeyedTable(spark, path, schema, keys, zone=name_zone("log_file"))
 
     def record(self, changes: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """Store a batch. Returns the entries that count from now on, and those that they displace.
@@ -156,7 +196,8 @@ class LiveHistory(MergeJob):
     """Keeps a history table with one version and validity range per distinct change of a row.
 
     A late change is put in its place: it shortens its predecessor and renumbers its successors.
-    A history is recomputed from its earliest new change on, and only what differs is written.
+    Each row's latest version is kept apart as well, so only a late change makes a batch read that
+    row's history. Only what differs is written.
     """
 
     def __init__(self, spark: SparkSession, target: Target, spec: TableSpec):
@@ -164,13 +205,12 @@ class LiveHistory(MergeJob):
         self._spec = spec
         self._ledger = CopyLedger(spark, self.table_path("copies"), spec.schema)
         validity = StructType.fromDDL("valid_to timestamp, version_no int")
+        schema = StructType([*self._ledger.entry, *validity])
+        keys, zone = spec.key_columns, key_zone(spec)
         self._versions = KeyedTable(
-            spark,
-            self.table_path("versions"),
-            StructType([*self._ledger.entry, *validity]),
-            keys=(*spec.key_columns, *DELIVERY),
-            zone=key_zone(spec),
+            spark, self.table_path("versions"), schema, (*keys, *DELIVERY), zone=zone
         )
+        self._latest = KeyedTable(spark, self.table_path("latest"), schema, keys, zone=zone)
 
     def prepare(self, records: DataFrame) -> DataFrame:
         return typed_changes(records, self._spec)
@@ -180,14 +220,29 @@ class LiveHistory(MergeJob):
         added, displaced = (
             entries.where(has_key(self._spec)) for entries in self._ledger.record(batch, batch_id)
         )
-        stored = self._versions.tails(added.unionByName(displaced), keys, LOG_ORDER, batch_id)
-        validity = packed(["valid_to", "version_no"])
-        kept = not_matching(stored, displaced.select(*DELIVERY)).withColumn("_stored", validity)
-        resumes_at = F.when(F.col("is_anchor"), F.col("version_no"))
-        renewed = with_validity(union_all([kept, added]), keys, resumes_at)
-        differing = renewed.where(~validity.eqNullSafe(F.col("_stored")))
-        revisions = union_all([differing, displaced.withColumn("_is_gone", F.lit(True))])
-        self._versions.append(revisions, batch_id, deletes=F.col("_is_gone"))
+        place, validity = packed(LOG_ORDER), packed(["valid_to", "version_no"])
+        entries = added.unionByName(displaced).groupBy(*map(named, keys))
+        starts = entries.agg(F.min(place).alias("_start"))
+        latest = self._latest.lookup(starts.drop("_start"), before=batch_id)
+        in_order = F.when(place < F.col("_start"), F.col("version_no"))
+        with cached(look_up(latest, starts, keys).withColumn("_resumes_at", in_order)) as known:
+            late = known.where("_resumes_at IS NULL").select(*map(named, keys))
+            histories = self._versions.lookup(late, before=batch_id)
+            stored = union_all([known.where("_resumes_at IS NOT NULL").drop("_start"), histories])
+            kept = not_matching(stored, displaced.select(*DELIVERY)).withColumn("_stored", validity)
+            renewed = with_validity(union_all([kept, added]), keys, F.col("_resumes_at"))
+            revised = union_all([renewed.withColumn("_stays", F.lit(True)), displaced])
+            with staged(revised) as versions:
+                self._store(versions, ~validity.eqNullSafe(F.col("_stored")), batch_id)
+
+    def _store(self, versions: DataFrame, differs: Column, batch_id: int) -> None:
+        is_gone = F.col("_stays").isNull()
+        latest = last_per_key(versions, self._spec.key_columns, ["_stays", *LOG_ORDER])
+        writes = (
+            partial(self._versions.append, versions.where(differs), batch_id, is_gone),
+            partial(self._latest.append, latest, batch_id, is_gone),
+        )
+        run_together(versions.sparkSession, writes)
 
     def read(self) -> DataFrame:
         """Every version with ``valid_from``, ``valid_to`` and ``is_current``."""

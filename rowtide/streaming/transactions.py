@@ -1,9 +1,11 @@
 """Release changes downstream only when their whole source transaction has arrived."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.frames import cached, first_per_key, look_up, not_matching, union_all
+from rowtide.frames import cached, first_per_key, look_up, matching, run_together, union_all
 from rowtide.functions.json_text import parse_object
 from rowtide.functions.typed_text import read_as
 from rowtide.operators.changes import (
@@ -17,12 +19,13 @@ from rowtide.operators.changes import (
 )
 from rowtide.operators.envelopes import value_text
 from rowtide.sources.records import RECORD_COLUMNS, RECORD_SCHEMA
-from rowtide.storage.batches import BatchTable, KeyedTable
+from rowtide.storage.batches import BatchTable, KeyedTable, Zoning
 from rowtide.storage.scratch import staged
 from rowtide.streaming.runner import MergeJob, Target
 
 _PLACE = ("txn_id", "txn_order")
 _IDENTITY = (*COPY_IDENTITY, "lone_read", *_PLACE)
+_ZONE_BITS = 16
 
 
 def with_markers(records: DataFrame, markers: DataFrame) -> DataFrame:
@@ -38,22 +41,29 @@ class TransactionGate(MergeJob):
     Then they are appended to ``released`` in one commit, once each, as the original records with
     ``txn_id`` and ``txn_order``. A transaction is open without an END marker, and otherwise
     complete or incomplete. Markers and changes may come in any order, on any topics, however late.
+
+    Counts are kept running, and held changes are read once, when their transaction is complete.
     """
 
     def __init__(self, spark: SparkSession, target: Target):
         super().__init__(spark, target)
-        # Transaction ids end in a counter, so ids that differ only in four digits are neighbours.
-        zone = F.expr("left(txn_id, length(txn_id) - 4)")
+        # Transaction ids end in a counter, which brings recent ones together.
+        counter = F.regexp_extract("txn_id", r"\d{1,18}\z", 0).try_cast("bigint")
+        zone = Zoning(F.coalesce(counter, F.xxhash64("txn_id")), _ZONE_BITS)
         placed_record = f"{RECORD_SCHEMA}, txn_id string, txn_order bigint"
+        identity = f"op string, log_file string, log_pos bigint, log_row bigint, {LONE_READ_SCHEMA}"
         self.released = BatchTable(spark, self.table_path("released"), placed_record)
-        # A change keeps its value here only while it is held back.
-        self._seen = KeyedTable(
+        self._held = KeyedTable(
+            spark, self.table_path("held"), f"{placed_record}, {identity}", _IDENTITY, zone=zone
+        )
+        # A row without an op stands for one of a transaction's orders or topics. A very large
+        # transaction goes on in further zones, so its batches don't search its earlier changes.
+        stretch = F.coalesce("txn_order", F.lit(0)).bitwiseAND(-1 << _ZONE_BITS)
+        self._seen = BatchTable(
             spark,
             self.table_path("seen"),
-            f"""{placed_record}, op string, log_file string, log_pos bigint, log_row bigint,
-                {LONE_READ_SCHEMA}""",
-            keys=_IDENTITY,
-            zone=zone,
+            f"txn_id string, txn_order bigint, topic string, record_key binary, {identity}",
+            Zoning(zone.place.bitwiseXOR(stretch), _ZONE_BITS),
         )
         self._progress = KeyedTable(
             spark,
@@ -87,27 +97,38 @@ class TransactionGate(MergeJob):
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         distinct = first_per_key(batch, (*_IDENTITY, "expected_count"), DELIVERY)
         with staged(distinct) as arrivals:
-            touched = arrivals.select("txn_id").distinct()
-            stored = self._seen.lookup(touched, before=batch_id)
-            announced = self._progress.lookup(touched, before=batch_id)
-            self._progress.append(_tally(union_all([arrivals, stored, announced])), batch_id)
-            unseen = not_matching(arrivals.where("op IS NOT NULL"), stored.select(*_IDENTITY))
-            self._release(unseen, stored.where("record_value IS NOT NULL"), batch_id)
-
-    def _release(self, unseen: DataFrame, held: DataFrame, batch_id: int) -> None:
-        """Pass on the waiting changes of complete transactions, and remember the new ones."""
-        progress = self._progress.batch(batch_id)
-        verdicts = progress.selectExpr("txn_id", "status = 'complete' AS goes")
-        waiting = union_all([unseen.withColumn("is_new", F.lit(True)), held])
-        with cached(look_up(waiting, verdicts, ["txn_id"]).where("is_new OR goes")) as moved:
-            self.released.append(moved.where("goes")[self.released.schema.names], batch_id)
-            kept_value = F.expr("IF(goes, NULL, record_value)")
-            self._seen.append(moved.withColumn("record_value", kept_value), batch_id)
+            changes = arrivals.where("op IS NOT NULL")
+            facts = (changes[_IDENTITY], changes[_PLACE].dropna(), changes["txn_id", "topic"])
+            self._seen.append_unseen(union_all(facts).distinct(), batch_id)
+            news = self._seen.batch(batch_id)
+            gains = news.where("op IS NULL").selectExpr(
+                "txn_id",
+                "bigint(txn_order IS NOT NULL) AS seen_count",
+                "bigint(topic IS NOT NULL) AS topic_count",
+            )
+            earlier = self._progress.lookup(arrivals.select("txn_id").distinct(), before=batch_id)
+            evidence = union_all([arrivals["txn_id", "expected_count"], gains, earlier])
+            self._progress.append(_tally(evidence), batch_id)
+            self._release(matching(changes, news[_IDENTITY]), batch_id)
+
+    def _release(self, unseen: DataFrame, batch_id: int) -> None:
+        """Pass on the waiting changes of complete transactions, and hold the other new ones."""
+        complete = self._progress.batch(batch_id).where("status = 'complete'").select("txn_id")
+        due = self._held.lookup(complete, before=batch_id).withColumn("was_held", F.lit(True))
+        judged = look_up(unseen, complete.withColumn("is_complete", F.lit(True)), ["txn_id"])
+        with cached(union_all([judged, due])) as moved:
+            going = moved.where("is_complete OR was_held")[self.released.schema.names]
+            writes = (
+                partial(self.released.append, going, batch_id),
+                partial(
+                    self._held.append, moved.where("is_complete IS NULL"), batch_id, moved.was_held
+                ),
+            )
+            run_together(moved.sparkSession, writes)
 
     def held(self) -> DataFrame:
         """The changes that are still waiting for the rest of their transaction."""
-        waiting = self._seen.read().where("record_value IS NOT NULL")
-        return waiting.select(*self.released.schema.names)
+        return self._held.read().select(*self.released.schema.names)
 
     def read(self) -> DataFrame:
         """The ``status`` and counts of every transaction heard of so far."""
@@ -117,8 +138,8 @@ class TransactionGate(MergeJob):
 def _tally(evidence: DataFrame) -> DataFrame:
     counts = evidence.groupBy("txn_id").agg(
         F.max("expected_count").alias("expected_count"),
-        F.count_distinct("txn_order").alias("seen_count"),
-        F.count_distinct("topic").alias("topic_count"),
+        F.coalesce(F.sum("seen_count"), F.lit(0)).alias("seen_count"),
+        F.coalesce(F.sum("topic_count"), F.lit(0)).alias("topic_count"),
     )
     status = F.expr("""CASE WHEN expected_count IS NULL THEN 'open'
                             WHEN seen_count >= expected_count THEN 'complete'

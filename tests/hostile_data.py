@@ -46,6 +46,9 @@ BROKEN_VALUES = [
     *[b'[{"op":"c"}]', b'{"op":"c"} tail', b'{"op":"c"},{"op":"d"}', b'{"op":"c"}]', b'{"op":NaN}'],
     *[b'{"after":{"id":tru},"op":"c"}', b'{"after":{"id":1,},"op":"c"}', b'{"payload":{}}'],
     *[b'{"schema":null,"payload":null}', b'{"payload":[1],"op":7,"ts_ms":1.5,"after":{"id":1}}'],
+    *[b'{"op":"c"}],"x":[1', b'{"op":"c"}],"closed":true} garbage', b'{"op":"c"},{}]}'],
+    b'{"op":1.50}',
+    *[b'{"op":"c"},null],"items":[{}', b'{"op":"c","after":{"x":[1'],
 ]
 STATEMENTS = [
     None,
@@ -65,6 +68,8 @@ SHOP_TABLES = {
     "audit.logins": "customerNumber score:double year:int Year:text a.b:blob day:epoch_days",
 }
 ODD_TOPICS = ("hub", "hub.shop", "x/y.shop.orders", "hub.shop_eu.customers", "hub.shop.a.b")
+ODD_TOPICS += ("", ".shop.orders", "_.shop.orders")
+COLUMN_TYPES = ["INT", "TEXT", "BIGINT", "DECIMAL", "DOUBLE", "DATE", "DATETIME(3)", "TIMESTAMP"]
 PARENTS = {
     "customerNumber": "shop.customers",
     "managerId": "shop.employees",
@@ -172,8 +177,15 @@ class _Maker:
                 other = {**message, "after": message["after"] and self.image(kinds)}
                 yield topic, key, self.serialise(self.sometimes(message, other, share=0.3))
 
+    def wrapped(self, message):
+        names = [*message["after"], None] if isinstance(message["after"], dict) else []
+        kinds = ["int16", "int64", "double", "boolean", "string", None]
+        columns = [{"field": name, "type": self.choice(kinds)} for name in (*names, *names[:1])]
+        members = [7, {"field": "before"}, {"field": "after", "fields": [*columns, "x"]}]
+        return {"schema": self.sometimes({"fields": members}, {}, None), "payload": message}
+
     def serialise(self, message):
-        text = compact(self.sometimes(message, {"schema": {}, "payload": message}, share=0.2))
+        text = compact(self.sometimes(message, self.wrapped(message), share=0.2))
         data = text.encode()
         damaged = (data[: len(data) // 2], data.replace(b"north", b"n\xffrth"), b" %b\n" % data)
         return self.sometimes(data, *damaged, share=0.06)
@@ -209,7 +221,7 @@ class _Maker:
         def entry():
             path = self.choice(list(SHOP_TABLES))
             columns = [
-                self.sometimes({"name": name, "typeName": self.choice(["INT", "TEXT"])}, 3, {})
+                self.sometimes({"name": name, "typeName": self.choice(COLUMN_TYPES)}, 3, {})
                 for name in _kinds(SHOP_TABLES[path])
             ]
             table = self.sometimes({"columns": columns}, None)

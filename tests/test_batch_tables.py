@@ -6,11 +6,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from rowtide.storage import batches
-from rowtide.storage.batches import BatchTable, KeyedTable
-from rowtide.storage.locations import Location, gcs_service_account, topic_folder, use_storage
-from rowtide.storage.scratch import scratch_location
-from tests.helpers import assert_same_rows, data_files, plan_of, rows_of
+from rowtide.storage.batches import BatchTable, KeyedTable, Zoning
+from rowtide.storage.locations import Location, folder_name, gcs_service_account, use_storage
+from rowtide.storage.scratch import OUTPUT_ROOT_SETTING, output_location, scratch_location
+from tests.helpers import assert_same_rows, data_files, rows_of
 
 SCHEMA = "id bigint, version bigint"
 
@@ -65,24 +64,15 @@ def test_a_revision_writes_only_what_differs(spark, tmp_path):
     assert_same_rows(table.batch(1).select("id"), [(2,), (3,), (4,)])
 
 
-def test_a_lookup_in_a_large_table_pushes_its_zones_to_the_scan(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(batches, "_PRUNE_ABOVE_BYTES", 0)
-    table = BatchTable(spark, str(tmp_path), SCHEMA, zone=F.expr("id div 100"))
-    table.append(spark.range(1000).selectExpr("nullif(id, 0) AS id", "id AS version"), 0)
+@pytest.mark.parametrize("size", [1_000, 10_000])
+def test_a_lookup_opens_the_same_files_in_a_table_ten_times_larger(spark, tmp_path, size):
+    table = BatchTable(spark, str(tmp_path), SCHEMA, Zoning(F.col("id"), 7))
+    table.append(spark.range(size).selectExpr("nullif(id, 0) AS id", "id AS version"), 0)
     found = table.lookup(rows(spark, (5, 0), (990, 0), (None, 0), (-1, 0)).select("id"))
-    assert "PushedFilters: [In(_rowtide_zone" in plan_of(found)
+    assert len(found.inputFiles()) == 2
     assert_same_rows(found, [(5, 5), (990, 990), (None, 0)])
 
 
-def test_tails_start_at_the_last_row_before_an_entry(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(batches, "_PRUNE_ABOVE_BYTES", 0)
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["id", "version"])
-    table.append(rows(spark, *((key, n) for key in (1, 2, 3) for n in (10, 20, 30))), 0)
-    table.append(rows(spark, (2, 20)), 1, deletes=F.lit(True))
-    tails = table.tails(rows(spark, (1, 25), (1, 40), (2, 25)), ["id"], ["version"], before=2)
-    assert_same_rows(tails, [(1, 20, True), (1, 30, False), (2, 10, False), (2, 30, False)])
-
-
 def test_only_a_location_made_by_this_run_can_be_discarded(spark, tmp_path):
     given = Location(spark, str(tmp_path))
     own = given.new_child("work")
@@ -94,10 +84,18 @@ def test_only_a_location_made_by_this_run_can_be_discarded(spark, tmp_path):
     assert given.exists() and given.names() == []
 
 
-def test_a_topic_cannot_escape_its_root():
-    assert topic_folder("/data/", "../a/b") == "/data/..%2Fa%2Fb"
-    with pytest.raises(ValueError):
-        topic_folder("/data", "..")
+def test_a_topic_can_neither_escape_its_root_nor_hide():
+    names = map(folder_name, ("../a/b", "..", ".a.b", "_a.b", ""))
+    assert list(names) == ["%2E.%2Fa%2Fb", "%2E.", "%2Ea.b", "%5Fa.b", "%"]
+
+
+def test_outputs_lie_apart_from_scratch_space(spark, tmp_path):
+    shared = Location(spark, spark.conf.get("spark.checkpoint.dir"))
+    assert (shared / "scratch").holds(scratch_location(spark, "work"))
+    assert (shared / "outputs").holds(output_location(spark, "result"))
+    session = spark.newSession()
+    session.conf.set(OUTPUT_ROOT_SETTING, str(tmp_path))
+    assert Location(spark, str(tmp_path)).holds(output_location(session, "result"))
 
 
 def test_storage_settings_reach_the_file_system_layer(spark):

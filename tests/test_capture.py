@@ -2,29 +2,41 @@
 
 import json
 import math
+import re
+from contextlib import suppress
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from rowtide.catalog import JOB, LANDED_JOB
 from rowtide.operators import routing
-from rowtide.operators.capture import WireFormat, dump_differences
+from rowtide.operators.capture import LogPosition, WireFormat, dump_differences
 from rowtide.operators.changes import typed_changes
 from rowtide.operators.replicas import current_rows
+from rowtide.operators.undo import undo_period
 from rowtide.plans import capture, inputs
 from rowtide.plans.routing import rekey_by_customer
 from rowtide.publishing import CapturedTable, Publisher, capture_and_land
 from rowtide.sources.database import FileTable
+from rowtide.sources.records import RecordFolder
 from rowtide.specs import Field
+from rowtide.storage.batches import BatchTable
+from rowtide.storage.writes import WriteLog
+from rowtide.streaming.capture import LogCapture, SnapshotThenFollow
 from tests.brute_force import decoding, jobs
 from tests.brute_force.feeds import JOB_FIELDS, Record, compact, first_by_name, grouped, millis
 from tests.helpers import (
     START,
     assert_same_rows,
+    deliver,
     dicts_of,
     envelope,
+    plan_of,
     record,
     records_frame,
     rows_of,
@@ -36,6 +48,10 @@ def published(spark, feed):
     return sorted(records, key=lambda r: (r.topic, r.place))
 
 
+def key_of(published_record):
+    return published_record.key_text
+
+
 def job_dumps(tables):
     return {
         inputs.OLD_DUMP_TIME: FileTable(f"{tables.folder}/job_dump_old.parquet", "id", 3),
@@ -100,17 +116,100 @@ def test_wrapping_tombstones_and_tables_can_be_switched(spark, hostile, inbox):
     assert "d" in {r.op for r in records}
 
 
-def test_a_followed_log_is_published_once_as_changes(spark, hostile, inbox, tmp_path):
-    specs = inputs.specs(spark, hostile.folder)
-    schema = inputs.table(spark, hostile.folder, "row_events").schema
-    events = spark.readStream.schema(schema).parquet(f"{hostile.folder}/row_events.*")
-    writer = Publisher(spark, inbox, WireFormat("edge")).follow_log(events, specs, ["shop"])
-    writer = writer.option("checkpointLocation", str(tmp_path / "checkpoint"))
-    for _ in range(2):
-        writer.trigger(availableNow=True).start().awaitTermination()
+def run_with_a_crash_after_each_publish(job, stream, monkeypatch):
+    commit = WriteLog.commit
+
+    def commit_and_crash(log, *arguments):
+        commit(log, *arguments)
+        raise OSError("lost")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(WriteLog, "commit", commit_and_crash)
+        for _ in range(4):
+            with suppress(OSError, StreamingQueryException):
+                return job.run(stream)
+    pytest.fail("the job never caught up")
+
+
+def test_a_followed_log_is_published_once_across_batches_and_crashes(
+    spark, hostile, inbox, target, tmp_path, monkeypatch
+):
+    events, log = inputs.table(spark, hostile.folder, "row_events"), str(tmp_path / "log")
+    events = events.where("event_kind <> 'update'")
+    publisher = Publisher(spark, inbox, WireFormat("edge"))
+    job = LogCapture(publisher, target, inputs.specs(spark, hostile.folder), ["shop"])
+    for arrived in (events.where("log_pos < 400"), events):
+        arrived.write.mode("append").parquet(log)
+        stream = spark.readStream.schema(events.schema).parquet(log)
+        run_with_a_crash_after_each_publish(job, stream, monkeypatch)
     records = published(spark, inbox)
-    assert len(records) == len(list(expected_events(hostile)))
+    assert len(records) == sum(row[4] != "u" for row in expected_events(hostile))
     assert all(r.is_change for r in records if r.image is not None)
+    for partition in grouped(records, lambda r: (r.topic, r.partition)).values():
+        assert [r.offset for r in partition] == list(range(len(partition)))
+
+
+@pytest.mark.parametrize("file", ["binlog.000002", "mysql-bin.000002"])
+def test_the_log_takes_over_from_a_snapshot_whatever_it_is_called(
+    spark, inbox, target, tmp_path, monkeypatch, file
+):
+    def change(op, pos, key, state):
+        message = envelope(op, pos, {"id": key, "state": state})
+        return record(pos, message | {"source": message["source"] | {"file": file}})
+
+    spec, feed = JOB.narrowed("state"), RecordFolder(str(tmp_path / "feed"))
+    pq.write_table(pa.table({"id": [1, 2, 3], "state": ["dumped"] * 3}), tmp_path / "dump")
+    source, position = FileTable(str(tmp_path / "dump")), LogPosition(file, 10)
+    job = SnapshotThenFollow(
+        Publisher(spark, feed, WireFormat("src")), target, spec, source, position, START
+    )
+    deliver(inbox.path, [change("u", 9, 1, "older"), change("u", 12, 2, "newer")])
+    deliver(inbox.path, [change("u", 12, 2, "newer"), change("d", 11, 3, "dumped")])
+    run_with_a_crash_after_each_publish(job, inbox.stream(spark), monkeypatch)
+    ops = {key: [r.op for r in own] for key, own in grouped(published(spark, feed), key_of).items()}
+    assert ops == {'{"id":1}': ["r"], '{"id":2}': ["r", "u"], '{"id":3}': ["r", "d", None]}
+    rebuilt = current_rows(typed_changes(feed.replay(spark), spec), spec)
+    assert_same_rows(rebuilt.select("id", "state"), [(1, "dumped"), (2, "newer")])
+
+
+def test_a_publish_writes_its_records_once_and_reads_no_earlier_ones(
+    spark, sample, inbox, monkeypatch
+):
+    tables = {"a.b": CapturedTable(FileTable(f"{sample.folder}/nation.parquet"), ["n_nationkey"])}
+    publisher = Publisher(spark, inbox, WireFormat("s"))
+    publisher.snapshot(tables, START)
+    write, plans = DataFrameWriter.parquet, []
+
+    def noted_write(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted_write)
+    publisher.snapshot(tables, START)
+    assert ["n_name" in plan for plan in plans] == [False, True]
+    assert not any(re.search(r"FileScan parquet \[[^\]]*record_offset", plan) for plan in plans)
+    assert len({r.place for r in published(spark, inbox)}) == 2 * len(sample.rows("nation"))
+
+
+def test_undoing_publishes_the_ready_rows_and_holds_back_the_others(spark, inbox, tmp_path):
+    changes = [
+        ("a", envelope("u", 1, {"n": 2}, before={"n": 1})),
+        ("b", envelope("c", 2, {"n": 3})),
+        ("c", envelope("d", 3, {"n": 4})),
+        ("c", envelope("c", 90, {"n": 5})),
+    ]
+    records = records_frame(spark, [record(n, c, key) for n, (key, c) in enumerate(changes)])
+    undo_period(records, START, START + timedelta(minutes=1), inbox, str(tmp_path / "held"))
+    assert_same_rows(
+        [(r.key_text, r.op, compact(r.before), compact(r.after)) for r in published(spark, inbox)],
+        [
+            ("a", "u", '{"n":2}', '{"n":1}'),
+            ("b", "d", '{"n":3}', "null"),
+            ("b", None, "null", "null"),
+        ],
+    )
+    held = BatchTable(spark, str(tmp_path / "held")).read()
+    assert rows_of(held.select("key_text", "status")) == [("c", "conflict")]
 
 
 def test_a_job_snapshot_reads_back_exactly(spark, tables):

@@ -2,6 +2,7 @@
 
 import re
 import shlex
+from collections import Counter
 
 import pytest
 
@@ -9,9 +10,10 @@ from rowtide.catalog import JOB, LANDED_JOB
 from rowtide.cli import main
 from rowtide.storage.batches import BatchTable
 from rowtide.storage.hourly import HourlyTable
+from rowtide.streaming.evolving import ServerReplicas
 from rowtide.streaming.tables import LiveReplica
 from rowtide.streaming.transactions import TransactionGate
-from tests.brute_force import audits, decoding, jobs
+from tests.brute_force import audits, decoding, jobs, recovery
 from tests.helpers import assert_same_rows, rows_of
 
 
@@ -31,7 +33,7 @@ def command(spark, sample, tmp_path, target):
 
 def test_land_then_look_after_the_table(spark, sample, target, command):
     source, root = "--source {data}/job_feed.parquet", f"--root {target.root}"
-    command(f"land {source} --plain-folders {{stream}}")
+    command(f"land {source} {{stream}}")
     command(f"backfill {source} {root} --first-day 2025-01-01 --last-day 2025-01-01")
     command(f"compact {root}")
     table = HourlyTable(spark, f"{target.root}/src.ops.job", LANDED_JOB.schema)
@@ -39,8 +41,8 @@ def test_land_then_look_after_the_table(spark, sample, target, command):
 
     hours = command(f"read-hours {root} --first-hour 2025-01-01 --last-hour 2025-01-01T23", True)
     assert_same_rows(hours, rows_of(table.read().where("year = '2025' AND day = '01'")))
-    erased = sum(row[2] for row in rows_of(command(f"purge {source} {root}", True)))
-    assert erased and table.read().count() == len(sample.rows("job_feed")) - erased
+    pending = sum(row[-1] for row in rows_of(command(f"purge {source} {root}", True)))
+    assert pending and table.read().count() == len(sample.rows("job_feed")) - pending
 
 
 def test_snapshot_then_inspect_and_rebuild(spark, sample, tmp_path, command):
@@ -77,10 +79,48 @@ def test_a_published_log_can_be_landed_by_table(spark, sample, target, command):
     assert spark.read.parquet(f"{target.root}/edge.shop.orders").count() == len(positions)
 
 
-def test_land_validated_writes_both_tables(spark, target, command):
+def test_land_validated_writes_both_tables_for_a_redrive(spark, sample, target, command):
     command("land-validated --source {data}/job_feed.parquet {stream}")
-    verdicts = spark.read.parquet(f"{target.root}/src.ops.job").select("verdict").distinct()
-    assert_same_rows(verdicts, [("accepted",), ("quarantined",)])
+    command(f"redrive --root {target.root} --fallback iso_time=epoch_micros")
+    is_bad = [row[2] == "quarantined" for row in recovery.redrive_quarantine(sample)]
+    for name, verdict in (("accepted", False), ("quarantined", True)):
+        stored = spark.read.parquet(f"{target.root}/{name}/src.ops.job")
+        assert stored.count() == is_bad.count(verdict)
+
+
+def test_a_followed_log_wraps_keys_and_values_unless_told_otherwise(spark, tmp_path, command):
+    command(
+        "follow-log {data}/table_specs.parquet --events {data}/row_events.* --server edge"
+        " --include-table shop.orders --no-tombstones --bare-values --feed {tmp}/feed {stream}"
+    )
+    starts = ("left(string(record_key), 9)", "left(string(record_value), 9)")
+    records = spark.read.parquet(str(tmp_path / "feed"))
+    assert rows_of(records.selectExpr(*starts).distinct()) == [('{"schema"', '{"before"')]
+
+
+def test_snapshot_then_follow_and_undo(spark, sample, tmp_path, command):
+    command(
+        "snapshot-then-follow --rows {data}/job_dump_old.parquet --position log.000991:1454400000"
+        " --taken-at 2024-12-31T03:30 --source {data}/job_feed.parquet --server src"
+        " --no-tombstones --feed {tmp}/feed {stream}"
+    )
+    expected = list(recovery.snapshot_then_follow(sample))
+    assert spark.read.parquet(str(tmp_path / "feed")).count() == len(expected)
+    period = "--since 2025-01-01 --until 2030-01-01 --held-back {tmp}/held"
+    plan = command(f"undo --source {{tmp}}/feed {period} --feed {{tmp}}/undo", True)
+    assert rows_of(plan.select("status").distinct()) == [("ready",)]
+
+
+def test_tables_are_typed_by_their_wrappers_or_their_history(spark, sample, target, command):
+    unknown = command("land-by-schemas --source {data}/shop_feed.parquet --root {tmp}/lake", True)
+    described = {row[0] for row in recovery.land_by_wrapper_schemas(sample)}
+    topics = Counter(c.topic for c in sample.changes("shop_feed") if c.topic not in described)
+    assert_same_rows(unknown, topics.items())
+    command(
+        "replicate-server --source {data}/shop_feed.parquet {stream}"
+        " --schema-history {data}/ddl_feed.parquet"
+    )
+    assert "hub.shop.orders" in ServerReplicas(spark, target).replicas()
 
 
 def test_maintain_and_restore(spark, sample, target, command):

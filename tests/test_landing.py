@@ -2,17 +2,26 @@
 
 import time
 from dataclasses import replace
+from itertools import count
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from rowtide.catalog import JOB_TOPIC, LANDED_JOB
+from rowtide.catalog import JOB, JOB_TOPIC, LANDED_JOB
 from rowtide.operators.changes import DELIVERY
 from rowtide.plans import inputs
 from rowtide.storage.locations import Location
-from rowtide.streaming.landing import DeclaredLanding, TopicLanding, ValidatedLanding
+from rowtide.storage.writes import WriteLog
+from rowtide.streaming.landing import (
+    DeclaredLanding,
+    TopicLanding,
+    ValidatedLanding,
+    ValidatedTables,
+)
+from rowtide.streaming.runner import Target
+from tests.brute_force import recovery
 from tests.brute_force.decoding import landed_row, quarantine_reason
 from tests.brute_force.feeds import folder_of, job_row
 from tests.helpers import assert_same_rows, data_files, deliver, envelope, record, rows_of
@@ -28,7 +37,7 @@ def land(spark, inbox, target, **options):
     return job.table
 
 
-@pytest.mark.parametrize("options", [{}, {"file_format": "csv"}, {"plain_folders": True}], ids=str)
+@pytest.mark.parametrize("options", [{}, {"file_format": "csv"}, {"file_sink": True}], ids=str)
 def test_restarts_neither_lose_nor_repeat_rows(spark, hostile, inbox, target, options):
     records = hostile.rows("job_feed")
     for part in (records[:100], records[100:]):
@@ -52,26 +61,53 @@ def test_rows_are_filed_under_their_own_hour_however_late(spark, inbox, target):
     }
 
 
-def test_an_interrupted_batch_shows_no_rows_and_is_landed_by_the_next_run(spark, inbox, target):
+def lost(*arguments, **options):
+    raise OSError("lost")
+
+
+def test_an_interrupted_batch_shows_no_rows_and_is_landed_by_the_next_run(
+    spark, inbox, target, monkeypatch
+):
     deliver(inbox.path, [insert(1, None)])
     table = land(spark, inbox, target, keep=["record_offset"])
-    # What a task of a batch that never committed leaves behind.
-    [committed] = Path(target.root).rglob("part-*")
-    committed.with_name("part-orphan.parquet").write_bytes(committed.read_bytes())
-
     deliver(inbox.path, [insert(2, None), insert(3, None)])
     crash = F.expr("IF(record_offset = 3, raise_error('lost'), record_offset) AS record_offset")
     with pytest.raises(StreamingQueryException):
         land(spark, inbox, target, keep=[crash])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(WriteLog, "commit", lost)
+        land(spark, inbox, target, keep=["record_offset"])
+    assert len(data_files(target.root)) == 2
     assert rows_of(table.read().select("id")) == [(1,)]
     land(spark, inbox, target, keep=["record_offset"])
-    assert_same_rows(table.read().select("id"), [(1,), (2,), (3,)])
+    for rows in (table.read(), spark.read.parquet(table.location.path)):
+        assert_same_rows(rows.select("id"), [(1,), (2,), (3,)])
+
+
+def test_a_batch_that_is_run_again_lands_once(spark, inbox, target):
+    deliver(inbox.path, [insert(1, None)])
+    land(spark, inbox, target)
+    for file in Path(target.checkpoint, "commits").iterdir():
+        file.unlink()
+    assert land(spark, inbox, target).read().count() == 1
+
 
+def test_landing_and_restart_on_a_file_system_known_only_from_its_settings(spark, inbox, tmp_path):
+    (tmp_path / "store").mkdir()
+    storage = {"fs.viewfs.mounttable.lake.link./mount": (tmp_path / "store").as_uri()}
+    root = "viewfs://lake/mount"
+    target = Target(f"{root}/data", f"{root}/checkpoint", drain=True, storage=storage)
+    for key in (1, 2):
+        deliver(inbox.path, [insert(key, "2025-01-04T07:10:00Z")])
+        table = land(spark.newSession(), inbox, target)
+    assert all(file.startswith(root) for file in table.read().inputFiles())
+    assert_same_rows(table.read().select("id", "hour"), [(1, "07"), (2, "07")])
 
-@pytest.mark.parametrize("plain_folders", [False, True])
-def test_an_empty_checkpoint_on_landed_rows_is_refused(spark, inbox, target, plain_folders):
+
+@pytest.mark.parametrize("file_sink", [False, True])
+def test_an_empty_checkpoint_on_landed_rows_is_refused(spark, inbox, target, file_sink):
     deliver(inbox.path, [insert(1, None)])
-    land(spark, inbox, target, plain_folders=plain_folders)
+    land(spark, inbox, target, file_sink=file_sink)
     with pytest.raises(ValueError, match="already holds landed rows"):
         land(spark, inbox, replace(target, checkpoint=f"{target.checkpoint}-new"))
 
@@ -108,22 +144,22 @@ def test_csv_has_no_header_and_lands_every_five_seconds(spark, inbox, target):
     assert file.read_text() == "1,,,,2025-01-04T07:10:00.000001Z,,,,,\n"
 
 
-def test_declared_tables_survive_a_crash_while_files_are_moved(
+def test_declared_tables_survive_a_crash_and_are_committed_without_moving_files(
     spark, hostile, inbox, target, monkeypatch
 ):
     deliver(inbox.path, hostile.rows("shop_feed"))
     job = DeclaredLanding(spark, target, inputs.specs(spark, hostile.folder))
-    move, moved = Location.move_to, []
+    monkeypatch.setattr(Location, "move_to", lost)
+    commit, commits = WriteLog.commit, count()
 
-    def crash_midway(file, destination):
-        moved.append(file)
-        if len(moved) > 6:
-            raise OSError("lost")
-        move(file, destination)
+    def crash_midway(log, *arguments):
+        (commit if next(commits) < 3 else lost)(log, *arguments)
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Location, "move_to", crash_midway)
+    monkeypatch.setattr(WriteLog, "commit", crash_midway)
+    with pytest.raises(StreamingQueryException):
         job.run(inbox.stream(spark))
+    monkeypatch.undo()
+    assert sum(not job.table(topic).read().isEmpty() for topic in job.topics()) == 3
     job.run(inbox.stream(spark))
 
     specs = hostile.specs()
@@ -143,9 +179,32 @@ def test_every_record_is_accepted_quarantined_or_skipped(spark, hostile, inbox,
     reasons = {r: quarantine_reason(r) for r in hostile.records("job_feed") if r.value is not None}
     images = {r: job_row(r.image) for r, reason in reasons.items() if not reason}
     assert_same_rows(
-        job.accepted(), [(*r.place, r.op, *row, *folder_of(row[4])) for r, row in images.items()]
+        job.tables.accepted.read(),
+        [(*r.place, False, r.op, *row, *folder_of(row[4])) for r, row in images.items()],
     )
     assert_same_rows(
-        job.quarantined().select(*DELIVERY, "record_key", "record_value", "reason"),
+        job.tables.quarantined.read().select(*DELIVERY, "record_key", "record_value", "reason"),
         [(*r.place, r.key, r.value, reason) for r, reason in reasons.items() if reason],
     )
+
+
+def test_a_redrive_can_be_interrupted_and_repeated(spark, hostile, inbox, target, monkeypatch):
+    deliver(inbox.path, hostile.rows("job_feed"))
+    ValidatedLanding(spark, target, JOB_TOPIC, LANDED_JOB).run(inbox.stream(spark))
+    corrected = JOB.with_fallback("iso_time", "epoch_micros")
+    tables = ValidatedTables(spark, target.root, JOB_TOPIC, corrected)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(tables.quarantined, "rewrite_folders", lost)
+        tables.redrive()
+    tables.redrive()
+    files = data_files(target.root)
+    tables.redrive()
+    assert data_files(target.root) == files
+
+    reasons = {row[:2]: row[3] for row in recovery.redrive_quarantine(hostile)}
+    assert_same_rows(tables.accepted.read()[DELIVERY], [at for at in reasons if not reasons[at]])
+    bad = (r for r in hostile.records("job_feed") if reasons.get(r.place))
+    assert_same_rows(
+        tables.quarantined.read().select("record_key", "record_value", "reason"),
+        [(r.key, r.value, reasons[r.place]) for r in bad],
+    )

@@ -1,5 +1,6 @@
 """Stateful streaming jobs under restarts, crashes between commits, and unlucky arrival orders."""
 
+import re
 from collections import Counter
 from dataclasses import replace
 from datetime import timedelta
@@ -12,9 +13,10 @@ from pyspark.sql import functions as F
 
 from rowtide.catalog import CUSTOMERS, JOB
 from rowtide.operators.changes import typed_changes
-from rowtide.storage import batches
+from rowtide.storage.batches import BatchTable
 from rowtide.storage.locations import Location
 from rowtide.storage.replica import Replica
+from rowtide.streaming.evolving import ServerReplicas, with_history
 from rowtide.streaming.monitors import ChangeRates, FailureWindows, HeartbeatSessions
 from rowtide.streaming.sales import OrderPayments, OrderTotals
 from rowtide.streaming.tables import GrowingLanding, LiveHistory, LiveReplica, OnceOnlyLanding
@@ -32,19 +34,19 @@ from tests.helpers import (
     rows_of,
 )
 
-MARKERS = "hub.transaction"
+MARKERS, HISTORY = "hub.transaction", "hub.history"
 
-# Each job with its further arguments, the topics that it is given, and its brute-force version.
+# Each job with its further arguments, a pattern for its topics, and its brute-force version.
 CASES = [
     (LiveReplica, [JOB], "src.", jobs.stream_upsert_jobs),
     (OnceOnlyLanding, [JOB], "src.", decoding.stream_drop_redeliveries),
     (FailureWindows, [], "src.", jobs.stream_failure_windows),
     (HeartbeatSessions, [], "src.", jobs.stream_heartbeat_sessions),
-    (ChangeRates, [], ("hub", "x"), shop.stream_change_rates),
+    (ChangeRates, [], "(?!src.)", shop.stream_change_rates),
     (LiveHistory, [CUSTOMERS], "hub.shop.customers", shop.stream_customer_history),
     (OrderTotals, [], "hub.shop.", shop.stream_order_totals),
     (OrderPayments, [], "hub.shop.", shop.stream_orders_with_payments),
-    (TransactionGate, [], ("hub", "x"), shop.stream_complete_transactions),
+    (TransactionGate, [], "(?!src.)", shop.stream_complete_transactions),
 ]
 
 
@@ -53,6 +55,9 @@ def stream_for(job, inbox):
     if isinstance(job, TransactionGate):
         is_marker = F.col("topic") == MARKERS
         return with_markers(records.where(~is_marker), records.where(is_marker))
+    if isinstance(job, ServerReplicas):
+        is_definition = F.col("topic") == HISTORY
+        return with_history(records.where(~is_definition), records.where(is_definition))
     return records
 
 
@@ -62,10 +67,8 @@ def stream_for(job, inbox):
 def test_a_crash_after_any_commit_changes_nothing(
     spark, hostile, inbox, target, monkeypatch, kind, arguments, topics, expected
 ):
-    # Makes lookups skip files by zone, as they do in large tables.
-    monkeypatch.setattr(batches, "_PRUNE_ABOVE_BYTES", 0)
     everything = [row for feed in ("job", "shop", "txn") for row in hostile.rows(f"{feed}_feed")]
-    records = [row for row in everything if row["topic"].startswith(topics)]
+    records = [row for row in everything if re.match(topics, row["topic"])]
 
     def run():
         job = kind(spark, target, *arguments)
@@ -156,6 +159,74 @@ def test_new_columns_appear_without_rewriting_old_files(spark, inbox, target):
     assert_same_rows(table, [(None,) * 4, ("x", "1", None, None), (None, "1", "mine", "é")])
 
 
+def test_no_number_or_name_of_members_stops_a_growing_table(spark, inbox, target):
+    job = GrowingLanding(spark, target, max_columns=20)
+    player = Player(job, inbox)
+    members = {"_rowtide_batch": "a", "_rowtide_deleted": "b", "_rowtide_overflow": "c"}
+    many = {f"m{n}": str(n) for n in range(10_001)}
+    player.play(job_change("c", 1, **members))
+    assert len(player.play(job_change("c", 2, **many)).columns) == 21
+    expected = [*members.items(), *many.items(), ("id", "1"), ("id", "1")]
+    assert_same_rows(job.members().dropna(), expected)
+
+
+def test_replicas_follow_definitions_that_come_late_retype_and_drop(spark, inbox, target):
+    job, offsets = ServerReplicas(spark, target), count()
+
+    def play(topic, value):
+        deliver(inbox.path, [record(next(offsets), value, "key", topic)])
+        job.run(stream_for(job, inbox))
+        return [rows_of(rows[spec.columns]) for spec, rows in job.replicas().values()]
+
+    def define(pos, **types):
+        columns = [{"name": name, "typeName": kind} for name, kind in types.items()]
+        entry = {"id": "shop.t", "table": {"columns": columns} if types else None}
+        return play(HISTORY, {"position": {"file": "log.1", "pos": pos}, "tableChanges": [entry]})
+
+    assert play("hub.shop.t", envelope("c", 5, {"a": 7, "b": "x"})) == []
+    assert define(1, a="INT") == [[(7,)]]
+    assert play("hub.shop.t", envelope("u", 6, {"a": 8, "b": "y"})) == [[(8,)]]
+    assert define(9, b="TEXT", a="TEXT") == [[("y", "8")]]
+    assert define(8) == [[]]
+    assert define(10) == []
+
+
+def shop_traffic(zones, pos):
+    """A customer, an order and a line, in a transaction, for each of some far apart ids."""
+    for zone in zones:
+        key, at = zone << 20, 10 * (pos + zone)
+        row = {"customerNumber": key, "orderId": key, "lineNo": 1, "country": f"land {pos}"}
+        for order, table in enumerate(("customers", "orders", "orderdetails")):
+            transaction = {"id": f"t:{key}", "total_order": at + order}
+            change = envelope("u", at + order, row, transaction=transaction)
+            yield record(at + order, change, str(key), f"hub.shop.{table}")
+
+
+@pytest.mark.parametrize("case", [5, 6, 8], ids=lambda case: CASES[case][0].__name__)
+def test_a_small_batch_reads_no_more_files_from_a_table_ten_times_larger(
+    spark, tmp_path, target, monkeypatch, case
+):
+    kind, arguments, topics, _ = CASES[case]
+    load, opened = BatchTable._load, {}
+
+    def apply(job, zones, batch_id):
+        records = [r for r in shop_traffic(zones, 100 * batch_id) if re.match(topics, r["topic"])]
+        batch = records_frame(spark, records).withColumn("is_marker", F.lit(False))
+        job.apply_batch(job.prepare(batch), batch_id)
+
+    def counted_load(table, paths):
+        opened[size].extend((rows := load(table, paths)).inputFiles())
+        return rows
+
+    for size in (2, 20):
+        job, opened[size] = kind(spark, replace(target, root=f"{tmp_path}/{size}"), *arguments), []
+        apply(job, range(size), 0)
+        with monkeypatch.context() as patch:
+            patch.setattr(BatchTable, "_load", counted_load)
+            apply(job, [1], 1)
+    assert 0 < len(opened[20]) <= len(opened[2])
+
+
 def test_order_totals_follow_each_of_their_tables(spark, inbox, target):
     order = {"orderId": 1, "customerNumber": 7, "status": "new"}
     line = {"orderId": 1, "lineNo": 1, "quantity": 3, "unitPrice": "1.10"}

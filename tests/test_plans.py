@@ -2,9 +2,7 @@
 
 import inspect
 from concurrent.futures import ThreadPoolExecutor
-from pathlib import Path
 
-import duckdb
 import pytest
 
 from rowtide.plans import (
@@ -17,13 +15,13 @@ from rowtide.plans import (
     upkeep_sql,
 )
 from rowtide.plans.registry import JOBS
-from tests.brute_force import audits, decoding, jobs, shop
+from tests.brute_force import audits, decoding, jobs, recovery, shop
 from tests.brute_force.feeds import compact, load_json
-from tests.helpers import assert_same_rows, dicts_of, tuples_of
+from tests.helpers import assert_same_rows, dicts_of, run_sql, tuples_of
 
 BRUTE_FORCE = {
     name: function
-    for module in (audits, decoding, jobs, shop)
+    for module in (audits, decoding, jobs, recovery, shop)
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if name in JOBS
 }
@@ -67,18 +65,11 @@ def test_no_job_goes_untested():
     assert SQL.keys() <= BRUTE_FORCE.keys()
 
 
-def run_sql(statement, folder):
-    with duckdb.connect() as database:
-        for file in Path(folder).glob("*.parquet"):
-            database.read_parquet(str(file)).create_view(file.stem)
-        return database.sql(statement).to_arrow_table()
-
-
 def comparable_rows(result):
     """The result's rows, with any JSON of a whole row escaped in one way."""
     return [
-        tuple(compact(load_json(v)) if name == "row_json" else v for name, v in row.items())
-        for row in dicts_of(result)
+        tuple(compact(load_json(v)) if v and name.endswith("_json") else v for name, v in row)
+        for row in map(dict.items, dicts_of(result))
     ]
 
 
