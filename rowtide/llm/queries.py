@@ -38,7 +38,6 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.size("kept_words") + F.col("n_removed")).alias("n_words"),
         "n_removed",
         F.sha2(F.array_join("kept_words", " "), 256).alias("kept_sha256"),
-        "removed_spans",
     )
 
 

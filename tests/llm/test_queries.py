@@ -26,8 +26,8 @@ def corpus(data_root):
 @pytest.mark.parametrize("job", SQL)
 def test_a_job_matches_its_sql(spark, corpus, job):
     stated, result = run_sql(SQL[job], corpus.folder), job(spark, corpus.folder)
-    assert result.columns[: stated.num_columns] == stated.column_names
-    assert_same_rows(result.select(stated.column_names), tuples_of(stated))
+    assert result.columns == stated.column_names
+    assert_same_rows(result, tuples_of(stated))
 
 
 def test_page_texts_are_the_blocks_of_the_articles(spark, corpus):
