@@ -3,8 +3,8 @@
 1. Each document gets a signature of universal hash minima, cut into bands. Documents with equal
    sets go on as one.
 2. Those that share a band meet in the *neighbourhood* of the least of them, its hub.
-3. A neighbourhood is cut into blocks of bounded size. A task compares a block's signatures, checks
-   the promising pairs on their sets, and emits a spanning forest instead of pairs.
+3. A neighbourhood is cut into slightly overlapping blocks of bounded size. A task compares a
+   block's signatures, checks the promising pairs on their sets, and emits a spanning forest.
 4. Alternating large-star and small-star steps give the components.
 5. In neighbourhoods of several blocks, documents that are still in different components are
    compared across blocks, so no candidate is lost. A large group of near copies has merged by
@@ -28,6 +28,7 @@ from rowtide.operators.graphs import least_connected
 from rowtide.storage.scratch import Workspace
 
 _SHINGLES_AT_ONCE = 256
+_BRIDGES_PER_BLOCK = 16
 
 
 @dataclass(frozen=True)
@@ -140,7 +141,8 @@ def _components(work: Workspace, texts: DataFrame, sets: DataFrame, settings: Mi
         return work.store(map_groups(filled, ["hub", "a", "b"], confirm, "high long, low long"))
 
     sizes = members.groupBy("hub").agg(_block_count(F.col("weight"), settings).alias("blocks"))
-    roots = least_connected(links_in(_own_blocks(look_up(members, sizes, ["hub"]))), work)
+    first_links = links_in(_own_blocks(look_up(members, sizes, ["hub"]), settings))
+    roots = least_connected(first_links, work)
     crowded = sizes.where("blocks > 1").select("hub")
     if crowded.isEmpty():
         return roots
@@ -173,9 +175,14 @@ def _block_count(weight: Column, settings: MinHash) -> Column:
     return F.coalesce(F.ceil(F.sum(weight) / settings.block_shingles), F.lit(0))
 
 
-def _own_blocks(members: DataFrame) -> DataFrame:
-    """Put each member in one block of its neighbourhood, and the hub in all of them."""
-    blocks = "IF(id = hub, sequence(0L, blocks - 1), array(pmod(xxhash64(id, hub), blocks)))"
+def _own_blocks(members: DataFrame, settings: MinHash) -> DataFrame:
+    """Put each member in one block of its neighbourhood, and a few of each block in a second.
+
+    Those few tie the blocks of a group of near copies together, whatever its hub is like.
+    """
+    is_bridge = f"pmod(xxhash64(id), {settings.block_shingles}) < {_BRIDGES_PER_BLOCK} * weight"
+    own, other = (f"pmod(xxhash64(id, hub, {lot}), blocks)" for lot in (1, 2))
+    blocks = f"array_distinct(array({own}, IF({is_bridge}, {other}, {own})))"
     placed = members.selectExpr("hub", "id", f"explode({blocks}) AS a")
     return placed.selectExpr("hub", "id", "id AS component", "struct(a, a AS b) AS tile")
 

@@ -5,6 +5,7 @@ from itertools import combinations
 
 import pytest
 
+from rowtide.llm import minhash
 from rowtide.llm.minhash import MinHash, drop_near_duplicates, near_duplicates
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.helpers import frame, least_reachable, words
@@ -48,6 +49,21 @@ def test_components_match_all_pairs_whatever_the_block_size(spark, settings):
     assert_same_rows(near_duplicates(frame(spark, docs), settings), expected)
 
 
+def test_a_crowd_merges_in_linear_work_although_its_hub_is_no_member(spark, monkeypatch):
+    shared, compared, map_groups = words("crowd", 60), [], minhash.map_groups
+    texts = [shared + words("hub", 25), *([*shared, f"own{n}"] for n in range(600))]
+
+    def counted(tiles, *arguments):
+        compared.append(tiles.count())
+        return map_groups(tiles, *arguments)
+
+    monkeypatch.setattr(minhash, "map_groups", counted)
+    docs = frame(spark, enumerate(map(" ".join, texts)))
+    found = near_duplicates(docs, MinHash(block_shingles=6000))
+    assert rows_of(found.where("kept").select("doc_id").orderBy("doc_id")) == [(0,), (1,)]
+    assert sum(compared) < 4 * len(texts)
+
+
 def test_odd_texts_and_the_exact_threshold(spark):
     long = words("long", 150_000)
     texts = [None, "", " \t", "One", "one\n", "É", "é", "a b c d e f", "A b c d e", "a b c d"]
