@@ -7,6 +7,9 @@ window is stretched to the end of their run, so a crowd hides no neighbours.
 The order is cut into blocks, and a task compares two blocks at most. Every vector carries its
 windows of all passes, so a pair is counted only in the first pass that holds it. Tasks can
 therefore emit counts and a spanning forest, and pairs never become rows.
+
+Equal vectors go on as one. Vectors within half the threshold's angle of a crowd's centre form a
+*clique*: by the triangle inequality they are all linked, so they are counted and never compared.
 """
 
 import math
@@ -17,7 +20,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.frames import look_up, named
@@ -27,6 +30,8 @@ from rowtide.storage.scratch import Workspace
 
 _KEY_BITS = 62
 _ROWS_AT_ONCE = 256
+_MIN_SAMPLED_CROWD = 4
+_NO_CLIQUE = -1
 _FINDINGS = "point long, n_links long, high long, low long"
 
 
@@ -36,12 +41,14 @@ class ProjectionPasses:
 
     Windows hold at least ``window`` vectors and blocks ``block_size``. There are as many passes as
     it takes, for the number of vectors, to miss a link at the threshold at most at ``miss_rate``.
+    Centres of crowds are looked for among ``sample_size`` vectors, which only saves work.
     """
 
     threshold: float = 0.9
     miss_rate: float = 1e-4
     window: int = 512
     block_size: int = 2048
+    sample_size: int = 2048
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -79,18 +86,20 @@ def near_duplicate_vectors(
     is_usable = vec_id.isNotNull() & is_finite & F.exists(vector, lambda value: value != 0)
     rows = vectors.select(vec_id.alias("id"), F.when(is_usable, vector).alias("vector"))
     with Workspace(vectors.sparkSession, "projections") as work:
-        points = work.store(
+        distinct = work.store(
             rows.where("vector IS NOT NULL")
             .groupBy("vector")
             .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
             .withColumns({"point": F.monotonically_increasing_id(), "size": F.size("vector")})
         )
+        points = work.store(distinct.withColumn("clique", _clique(distinct, settings)))
 
         def compare(key: tuple, tile: pa.Table) -> pa.Table:
             return _compare(settings, *(part.as_py() for part in key[1:]), tile)
 
         tiles = _tiles(points.join(_windows(work, points, settings), "point"), settings.block_size)
-        found = work.store(tiles.groupBy("size", "pass", "a", "b").applyInArrow(compare, _FINDINGS))
+        compared = tiles.groupBy("size", "pass", "a", "b").applyInArrow(compare, _FINDINGS)
+        found = work.store(compared.unionByName(_within_cliques(points)))
         roots = least_connected(found.where("high > low"), work).withColumnRenamed("node", "id")
         verdicts = (
             points.join(found.groupBy("point").agg(F.sum("n_links").alias("n")), "point", "left")
@@ -107,35 +116,77 @@ def near_duplicate_vectors(
         )
 
 
+def _clique(points: DataFrame, settings: ProjectionPasses) -> Column:
+    """The number of the first crowd whose centre a point is close to."""
+    sample = points.orderBy(F.xxhash64("vector")).limit(settings.sample_size).toArrow()
+    # A hair more than the cosine of half the angle, to stay clear of rounding.
+    least_cosine = math.cos(math.acos(settings.threshold) / 2) + 1e-9
+    centres = {
+        size: _centres(_directions(alike["vector"].combine_chunks()), least_cosine)
+        for size, alike in _by_size(sample)
+    }
+
+    def first_close(vectors: pa.Array) -> pa.Array:
+        places, cliques = np.arange(len(vectors)), np.full(len(vectors), _NO_CLIQUE)
+        columns = {"vector": vectors, "size": vectors.value_lengths(), "place": places}
+        for size, alike in _by_size(pa.record_batch(columns)):
+            if centres.get(size):
+                is_close = _directions(alike["vector"]) @ np.stack(centres[size], 1) >= least_cosine
+                cliques[alike["place"]] = np.where(is_close.any(1), is_close.argmax(1), _NO_CLIQUE)
+        return pa.array(cliques)
+
+    return F.arrow_udf(first_close, "long")("vector")
+
+
+def _centres(directions: np.ndarray, least_cosine: float) -> list[np.ndarray]:
+    """The mean directions of a sample's crowds, the largest first."""
+    is_near, centres = directions @ directions.T >= least_cosine, []
+    while (sizes := is_near.sum(axis=1)).max() >= _MIN_SAMPLED_CROWD:
+        crowd = np.flatnonzero(is_near[sizes.argmax()])
+        centres.append((total := directions[crowd].sum(axis=0)) / np.linalg.norm(total))
+        is_near[:, crowd] = is_near[:, directions @ centres[-1] >= least_cosine] = False
+    return centres
+
+
+def _within_cliques(points: DataFrame) -> DataFrame:
+    members, clique = points.where(F.col("clique") != _NO_CLIQUE), ["size", "clique"]
+    totals = members.groupBy(clique).agg(F.sum("copies").alias("total"), F.min("id").alias("low"))
+    return look_up(members, totals, clique).selectExpr(
+        "point", "total - copies AS n_links", "id AS high", "low"
+    )
+
+
 def _windows(work: Workspace, points: DataFrame, settings: ProjectionPasses) -> DataFrame:
-    """Per point and pass, its rank and the ranks ``back`` and ``reach`` that its window spans."""
+    """Per point and pass: its rank, the ranks ``back`` and ``reach`` that its window spans, and the
+    ``first`` and ``last`` of its clique, whose members stand together within a prefix."""
     count = points.count()
     keys = points.mapInArrow(
         partial(_keys, settings.seed, settings.passes(count)),
-        "size int, pass int, key long, id long, point long",
-    )
+        "size int, pass int, clique long, key long, id long, point long",
+    ).withColumn("prefix", F.shiftright("key", _KEY_BITS - settings.prefix_bits(count)))
+    line, order = ["size", "pass"], ["prefix", "clique", "key", "id", "point"]
     # Stored, since the ranges come from a sample and must be the same for every reader.
     ranged = work.store(
-        keys.repartitionByRange(*keys.columns).withColumn("part", F.spark_partition_id())
+        keys.repartitionByRange(*line, *order).withColumn("part", F.spark_partition_id())
     )
-    in_order = SlicedWindow(["size", "pass"], ["key", "id", "point"], [F.col("part")])
-    prefix = F.shiftright("key", _KEY_BITS - settings.prefix_bits(count)).alias("prefix")
-    ranked = work.store(
-        in_order.with_row_number(ranged, "rank").select("size", "pass", prefix, "point", "rank")
+    in_order = SlicedWindow(line, order, [F.col("part")])
+    ranked = work.store(in_order.with_row_number(ranged, "rank").drop("key", "id", "part"))
+    stretch, run = [*line, "prefix", "clique"], Window.partitionBy(*line, "prefix")
+    stretches = (
+        ranked.groupBy(stretch)
+        .agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
+        .withColumns({"start": F.min("first").over(run), "end": F.max("last").over(run)})
     )
-    run = ["size", "pass", "prefix"]
-    runs = ranked.groupBy(run).agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
-    back = F.greatest(F.least(F.col("rank") - settings.window, "first"), F.lit(0)).alias("back")
-    reach = F.greatest(F.col("rank") + settings.window, "last").alias("reach")
-    windows = F.sort_array(F.collect_list(F.struct("pass", "rank", back, reach)))
-    return look_up(ranked, runs, run).groupBy("point").agg(windows.alias("windows"))
+    back = F.greatest(F.least(F.col("rank") - settings.window, "start"), F.lit(0)).alias("back")
+    reach = F.greatest(F.col("rank") + settings.window, "end").alias("reach")
+    windows = F.sort_array(F.collect_list(F.struct("pass", "rank", back, reach, "first", "last")))
+    return look_up(ranked, stretches, stretch).groupBy("point").agg(windows.alias("windows"))
 
 
 def _keys(seed: int, passes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     place_values = 1 << np.arange(_KEY_BITS, dtype=np.int64)
     for batch in batches:
-        for size in pc.unique(batch["size"]).to_pylist():
-            alike = batch.filter(pc.equal(batch["size"], size))
+        for size, alike in _by_size(batch):
             directions = _directions(alike["vector"])
             for number in range(passes):
                 planes = np.random.default_rng([seed, number]).standard_normal((size, _KEY_BITS))
@@ -143,6 +194,7 @@ def _keys(seed: int, passes: int, batches: Iterable[pa.RecordBatch]) -> Iterator
                     {
                         "size": alike["size"],
                         "pass": np.full(len(alike), number, np.int32),
+                        "clique": alike["clique"],
                         "key": (directions @ planes > 0) @ place_values,
                         "id": alike["id"],
                         "point": alike["point"],
@@ -151,20 +203,46 @@ def _keys(seed: int, passes: int, batches: Iterable[pa.RecordBatch]) -> Iterator
 
 
 def _tiles(points: DataFrame, block_size: int) -> DataFrame:
-    """Send each point, in each pass, to the pairs of blocks ``a <= b`` that its window touches."""
-    blocks = f"sequence(back DIV {block_size}, reach DIV {block_size})"
+    """Send each point, in each pass, to the pairs of blocks ``a <= b`` that its window touches.
+
+    Blocks that one clique has to itself, from ``inner`` up to ``outer``, don't meet each other.
+    """
+    blocks = {
+        "own": "rank",
+        "lowest": "back",
+        "highest": "reach",
+        "inner": f"first + {block_size} - 1",
+        "outer": "last + 1",
+    }
+    own, lowest, highest, inner, outer = map(F.col, blocks)
+
+    def through(first: Column, last: Column) -> Column:
+        return F.when(first <= last, F.sequence(first, last)).otherwise(F.array())
+
+    is_inside = (F.col("clique") != _NO_CLIQUE) & (inner <= own) & (own < outer)
+    around = F.concat(through(lowest, inner - 1), through(outer, highest))
+    others = F.when(is_inside, around).otherwise(through(lowest, highest))
     return (
         points.selectExpr("*", "windows.rank ranks", "windows.reach reaches", "inline(windows)")
-        .selectExpr("*", f"rank DIV {block_size} AS own", f"explode({blocks}) AS other")
-        .selectExpr("*", "least(own, other) AS a", "greatest(own, other) AS b")
-        .drop("windows", "back", "reach", "own", "other")
+        .withColumns({name: F.expr(f"({rank}) DIV {block_size}") for name, rank in blocks.items()})
+        .withColumn("other", F.explode(others))
+        .selectExpr(
+            *points.drop("windows").columns,
+            "pass",
+            "rank",
+            "ranks",
+            "reaches",
+            "least(own, other) AS a",
+            "greatest(own, other) AS b",
+        )
     )
 
 
 def _compare(settings: ProjectionPasses, number: int, a: int, b: int, tile: pa.Table) -> pa.Table:
     """For each point with links that no earlier pass held: their number, and a spanning edge."""
     tile = tile.sort_by("rank").combine_chunks().to_batches()[0]
-    directions, ids, copies = _directions(tile["vector"]), *_numbers(tile, "id", "copies")
+    directions = _directions(tile["vector"])
+    ids, copies, cliques = (tile[name].to_numpy() for name in ("id", "copies", "clique"))
     ranks, reaches = _matrix(tile["ranks"]).T, _matrix(tile["reaches"]).T
     blocks = ranks[number] // settings.block_size
     end_of_a, start_of_b = np.searchsorted(blocks, [a + 1, b])
@@ -175,7 +253,9 @@ def _compare(settings: ProjectionPasses, number: int, a: int, b: int, tile: pa.T
         first = max(start + 1, start_of_b)
         last = np.searchsorted(ranks[number], reaches[number, start:end].max(), "right")
         cosines = directions[start:end] @ directions[first:last].T
-        left, right = np.nonzero(cosines >= settings.threshold)
+        theirs = cliques[first:last]
+        is_open = (theirs == _NO_CLIQUE) | (theirs != cliques[start:end, None])
+        left, right = np.nonzero((cosines >= settings.threshold) & is_open)
         left, right = _first_met(left + start, right + first, ranks, reaches, number)
         np.add.at(n_links, left, copies[right])
         np.add.at(n_links, right, copies[left])
@@ -205,8 +285,9 @@ def _united(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarra
     return roots
 
 
-def _numbers(batch: pa.RecordBatch, *names: str) -> list[np.ndarray]:
-    return [batch[name].to_numpy() for name in names]
+def _by_size(rows: pa.Table | pa.RecordBatch) -> Iterator[tuple[int, pa.Table | pa.RecordBatch]]:
+    for size in pc.unique(rows["size"]).to_pylist():
+        yield size, rows.filter(pc.equal(rows["size"], size))
 
 
 def _matrix(lists: pa.ListArray) -> np.ndarray:

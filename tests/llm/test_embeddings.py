@@ -1,24 +1,25 @@
 """Links between vectors against all pairs of cosines."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
+from rowtide.llm import embeddings
 from rowtide.llm.embeddings import ProjectionPasses, near_duplicate_vectors
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.helpers import frame, least_reachable
 
 VECTORS = "vec_id long, embedding array<double>"
+TIGHT = ProjectionPasses(miss_rate=1e-6, window=40, block_size=48)
 
 
-@pytest.mark.parametrize(
-    "settings", [ProjectionPasses(), ProjectionPasses(miss_rate=1e-6, window=40, block_size=96)]
-)
+@pytest.mark.parametrize("settings", [ProjectionPasses(), TIGHT, replace(TIGHT, sample_size=0)])
 def test_links_match_all_pairs_even_in_a_crowd_larger_than_a_window(spark, settings):
     random = np.random.default_rng(1)
     borderline = random.normal(np.repeat(random.normal(size=(60, 24)), 5, axis=0), 0.33)
-    crowd = random.normal(size=24) + 0.02 * random.normal(size=(250, 24))
+    crowd = random.normal(random.normal(size=24), random.exponential(0.12, (250, 1)))
     vectors = random.permutation([*borderline, *crowd, *borderline[:30], *crowd[:5]])
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = units @ units.T >= 0.9
@@ -28,6 +29,20 @@ def test_links_match_all_pairs_even_in_a_crowd_larger_than_a_window(spark, setti
     assert_same_rows(near_duplicate_vectors(table, settings), expected)
 
 
+def test_a_tight_crowd_takes_linear_work(spark, monkeypatch):
+    crowd = np.random.default_rng(2).normal(np.ones(24), 0.02, (4000, 24))
+    tiles, compared = embeddings._tiles, []
+
+    def counted(*arguments):
+        compared.append((placed := tiles(*arguments)).count())
+        return placed
+
+    monkeypatch.setattr(embeddings, "_tiles", counted)
+    found = near_duplicate_vectors(frame(spark, enumerate(crowd.tolist()), VECTORS), TIGHT)
+    assert rows_of(found.select("n_links", "component_id").distinct()) == [(3999, 0)]
+    assert sum(compared) < 8 * len(crowd) * TIGHT.passes(len(crowd))
+
+
 def test_odd_vectors_and_clashing_columns(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     cases = [(n, vector, 0, n) for n, vector in enumerate(unusable)] + [
