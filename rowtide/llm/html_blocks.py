@@ -9,12 +9,13 @@ from html.parser import HTMLParser
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
-# HTML elements that begin a block, that have no content, and whose content isn't running text.
+# HTML elements that begin a block, group blocks within a text, have no content, or hold no text.
 _BLOCKS = HEADINGS | frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset
     figcaption figure footer form header hgroup html legend li main menu nav ol p pre section
     summary table tbody td tfoot th thead tr ul""".split()
 )
+_GROUPING = frozenset("blockquote dl figure li ol table tbody tfoot thead tr ul".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _MUTED = frozenset(
     """audio button canvas datalist iframe label noscript object script select style svg template
@@ -32,10 +33,11 @@ _ENDED_BY = {
 # Elements, and words in a class, id or role, that mark a page's furniture or its article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog disqus footer gdpr masthead
-    menu modal nav navbar navigation newsletter notice pagination popup promo related replies reply
-    share sidebar signup social sponsor sponsored subscribe widget""".split()
+    """ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs byline
+    comment comments complementary consent contentinfo cookie cookies copyright dialog disqus foot
+    footer gdpr masthead menu modal nav navbar navigation newsletter notice pagination popup promo
+    related replies reply responses share side sidebar signup social sponsor sponsored subscribe
+    widget""".split()
 )
 _STORY_WORDS = frozenset("article entry post story".split())
 _MAIN_WORDS = frozenset("content main".split())
@@ -60,11 +62,13 @@ class Mark(IntFlag):
 
 @dataclass(eq=False)
 class Element:
-    """A block-level element. ``within`` adds the marks of its ancestors to its own."""
+    """A block-level element. ``within`` adds the marks of its ancestors to its own, and ``flow`` is
+    the nearest ancestor that is no list, table or quotation."""
 
     tag: str
     parent: "Element | None"
     marks: Mark
+    flow: "Element | None" = None
     within: Mark = Mark.NONE
     chars: int = 0
 
@@ -96,25 +100,27 @@ def blocks_of(html: str) -> list[Block]:
 
 
 def _hand_down_marks(elements: list[Element]) -> None:
-    """Fill in ``within``, given the elements in page order."""
+    """Fill in ``within`` and the total ``chars``, given the elements in page order."""
     page, leading = elements[0], set()
     for element in reversed(elements[1:]):
         element.parent.chars += element.chars
         if element.tag in ("h1", "main") or element in leading:
             leading.add(element.parent)
-    outer_leads = any(e.tag == "h1" and _is_clear(e) for e in elements)
-    for element in elements[1:]:
-        marks, around = element.marks, element.parent.within
-        if marks & Mark.HEADER and not (marks | around) & (Mark.ARTICLE | Mark.STORY | Mark.MAIN):
-            marks |= Mark.FURNITURE
+    _inherit(elements)
+    if all(e.within & Mark.FURNITURE for e in elements if e.tag in ("h1", "main")):
         # A form or layout wrapper around the headline and most of the page isn't furniture.
-        if element in leading and not outer_leads and 2 * element.chars > page.chars:
-            marks &= ~(Mark.FURNITURE | Mark.HEADER) if element.tag != "header" else marks
-        element.within = around | marks
+        for element in leading:
+            if element.tag != "header" and 2 * element.chars > page.chars:
+                element.marks &= ~(Mark.FURNITURE | Mark.HEADER)
+        _inherit(elements)
 
 
-def _is_clear(element: Element) -> bool:
-    return not any(ancestor.marks & Mark.FURNITURE for ancestor in element.lineage())
+def _inherit(elements: list[Element]) -> None:
+    for element in elements[1:]:
+        element.within = element.parent.within | element.marks
+        is_in_article = element.within & (Mark.ARTICLE | Mark.STORY | Mark.MAIN)
+        if element.marks & Mark.HEADER and not is_in_article:
+            element.within |= Mark.FURNITURE
 
 
 def _marks(tag: str, attributes: dict[str, str | None]) -> Mark:
@@ -212,7 +218,9 @@ class _BlockReader(HTMLParser):
         ended = {"p", *HEADINGS, *_ENDED_BY.get(tag, ())}
         while self._current.tag in ended:
             self._end_element()
-        self._current = Element(tag, self._current, _marks(tag, attributes))
+        parent = self._current
+        flow = parent.flow if parent.tag in _GROUPING else parent
+        self._current = Element(tag, parent, _marks(tag, attributes), flow)
         self.elements.append(self._current)
         self._open[tag] += 1
 

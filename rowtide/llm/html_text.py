@@ -12,6 +12,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -78,9 +79,7 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The main text of one page."""
     blocks, is_article = _candidates(blocks_of(html))
     labels = [_first_pass(block, rules, is_article) for block in blocks]
-    if not is_article and _Label.GOOD not in labels:
-        labels = [_Label.GOOD if label is _Label.NEAR_GOOD else label for label in labels]
-    verdicts = _second_pass(blocks, labels, is_article)
+    verdicts = _second_pass(blocks, labels if is_article else _seeded(blocks, labels), is_article)
     return "\n".join(block.text for block, is_kept in zip(blocks, verdicts) if is_kept)
 
 
@@ -110,7 +109,7 @@ def _prose_chars(blocks: Iterable[Block]) -> float:
 
 
 def _around_headline(blocks: list[Block], prose: float) -> list[Block]:
-    """The blocks of the least element that holds the headline and most prose, else all."""
+    """The blocks of the least element that holds the headline and a quarter of the prose."""
     headline = next((block.element for block in blocks if block.element.tag == "h1"), None)
     if not headline:
         return blocks
@@ -127,7 +126,7 @@ def _around_headline(blocks: list[Block], prose: float) -> list[Block]:
     held = 0.0
     for reach in sorted(chars):
         held += chars[reach]
-        if 2 * held >= prose:
+        if 4 * held >= prose and held > headline.chars:
             return [block for block in blocks if distances[block.element] <= reach]
     return blocks
 
@@ -147,6 +146,18 @@ def _first_pass(block: Block, rules: BlockRules, is_article: bool) -> _Label:
     return _Label.SHORT if is_article or block.element.tag in _PROSE_TAGS else _Label.BAD
 
 
+def _seeded(blocks: list[Block], labels: list[_Label]) -> list[_Label]:
+    """Give a short article good blocks to start from: a headline right above a paragraph, and the
+    nearly good blocks of a page without better ones."""
+    has_good = _Label.GOOD in labels
+    seeded = [_Label.GOOD if not has_good and old is _Label.NEAR_GOOD else old for old in labels]
+    for place, (block, below) in enumerate(pairwise(blocks)):
+        is_headline = block.element.tag == "h1" and labels[place + 1] is not _Label.BAD
+        if is_headline and _continues(below, block):
+            seeded[place] = _Label.GOOD
+    return seeded
+
+
 def _second_pass(blocks: list[Block], labels: list[_Label], is_article: bool) -> Iterator[bool]:
     """Whether to keep each block. The edges of an article count as good, those of a page as bad."""
     labelled = list(zip(blocks, labels))
@@ -161,9 +172,10 @@ def _second_pass(blocks: list[Block], labels: list[_Label], is_article: bool) ->
             yield is_article or right[1]
         elif block.element.tag in HEADINGS:
             # A heading shares the fate of what it introduces.
-            yield right[1] or (is_article and left[1] and next_label is not _Label.BAD)
+            is_within = left[1] and (is_article or block.element.flow is left[0].element.flow)
+            yield right[1] or (is_within and next_label is not _Label.BAD)
         elif len(good) == 1:
-            yield is_article or label is _Label.NEAR_GOOD or _are_siblings(block, good[0])
+            yield is_article or label is _Label.NEAR_GOOD or _continues(block, good[0])
         else:
             yield bool(good)
 
@@ -179,6 +191,6 @@ def _nearest_decided(
             nearest = block, label is _Label.GOOD
 
 
-def _are_siblings(one: Block, other: Block) -> bool:
-    is_alike = one.element.tag == other.element.tag and one.element.tag in _PROSE_TAGS
-    return is_alike and one.element.parent is other.element.parent
+def _continues(block: Block, other: Block) -> bool:
+    """Whether a block is a paragraph, list item or cell in the same flow of text as another."""
+    return block.element.tag in _PROSE_TAGS and block.element.flow is other.element.flow

@@ -44,6 +44,12 @@ def test_short_blocks_follow_their_nearest_decided_neighbours():
     assert main_text(page).split("\n") == [FIRST, "kept", "kept too", LAST]
 
 
+def test_a_short_unmarked_article_is_found_by_its_headline():
+    story = f"<h1>{TITLE}</h1><p>{KEYWORDS}<h2>Steps</h2><ol><li>One<li>Two</ol>"
+    page = f"<div>{LINKS}</div><div>{story}</div><div><p>{FIRST}</div>"
+    assert main_text(page).split("\n") == [TITLE, KEYWORDS, "Steps", "One", "Two"]
+
+
 def test_references_white_space_and_inline_markup():
     page = """<article><p> Fish &amp;\n\tch<b>ips</b>&nbsp;&#8364;5 &lt;p&gt;<br>next<!-- no -->
         <span hidden>no <span>no</span> no</span><button>no</button></p><p> </p><p>x</article>"""
