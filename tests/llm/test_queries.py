@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from rowtide.llm import queries, queries_sql, recipe
+from rowtide.llm.__main__ import main
 from tests.brute_force.feeds import Tables
 from tests.helpers import assert_same_rows, dicts_of, run_sql, tuples_of
 
@@ -64,3 +65,8 @@ def test_grades_agree_with_the_labels(spark, corpus):
     labels = corpus.rows("labels")
     wrong = [r for r in labels if kept[r["doc_id"]] != (r["quality"] == 1 and r["toxic"] == 0)]
     assert len(kept) == len(corpus.rows("documents")) and len(wrong) < 0.02 * len(labels)
+
+
+def test_a_job_runs_from_the_command_line(spark, sample, tmp_path):
+    main(["page_texts", "--data", sample.folder, "--output", str(tmp_path / "texts")])
+    assert spark.read.parquet(str(tmp_path / "texts")).count() == len(sample.rows("pages"))
