@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-_ROUNDS = 6
+_PHASES = 6
 _STEPS = 150
 _FIRST_ADMISSIONS = 64
 _RIDGE = 0.01
@@ -32,15 +32,15 @@ def fit_cumulative_link(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The column weights and rising thresholds of greatest likelihood under an L1 penalty.
 
-    Each round admits the columns whose gradients most exceed the penalty and descends on the
-    admitted ones alone, so that the bulk of a vocabulary costs only one pass per round.
+    Each phase admits the columns whose gradients most exceed the penalty and descends on the
+    admitted ones alone, so that the bulk of a vocabulary costs only one pass per phase.
     """
     norms = np.sqrt(np.bincount(matrix.columns, matrix.values**2))
     weights, gaps = np.zeros(len(norms)), np.zeros(n_grades - 1)
-    for round_number in range(_ROUNDS):
+    for phase in range(_PHASES):
         slopes, _ = _gradients(matrix, grades, weights, gaps)
         excess = np.where(weights == 0, (np.abs(slopes) - penalty) / norms, 0)
-        best = np.argsort(-excess, kind="stable")[: _FIRST_ADMISSIONS << round_number]
+        best = np.argsort(-excess, kind="stable")[: _FIRST_ADMISSIONS << phase]
         is_active = weights != 0
         is_active[best[excess[best] > 0]] = True
         used = is_active[matrix.columns]

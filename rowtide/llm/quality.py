@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.frames import named
@@ -66,17 +66,17 @@ def fit_quality_model(
     n_grades: int,
     *,
     sample_size: int = 10_000,
-    max_sample_text_bytes: int = 65_536,
+    sample_bytes: int = 64 << 20,
     penalty: float = 0.5,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> QualityModel:
     """Learn from ``ratings``: an id column and a ``grade`` from 0 (worst) to ``n_grades - 1``.
 
-    The sample is the ``sample_size`` rated documents with the least hashes among those of at most
-    ``max_sample_text_bytes``, which bounds what is gathered for the fit. Ratings with a null or
-    unknown id or a grade outside the scale are ignored, and of several ratings of an id the worst
-    counts. Repeated rows count once. Without any usable rating, every text gets the best grade.
+    The sample is the rated documents with the least hashes: at most ``sample_size``, with at most
+    ``sample_bytes`` of text, of which none has over a tenth. Ratings with a null or unknown id or a
+    grade outside the scale are ignored, and of several ratings of an id the worst counts. Repeated
+    rows count once. Without any usable rating, every text with words gets the best grade.
     """
     if n_grades < 2:
         raise ValueError("a scale needs at least two grades")
@@ -88,8 +88,15 @@ def fit_quality_model(
         .groupBy("id")
         .agg(F.min("grade").alias("grade"))
     )
-    usable = texts.where(F.length("text").between(1, max_sample_text_bytes)).drop("text").distinct()
-    chosen = usable.join(grades, "id").orderBy(F.xxhash64("id"), "digest").limit(sample_size)
+    sized = texts.withColumn("size", F.length("text")).drop("text").distinct()
+    usable = sized.where(F.col("size").between(1, sample_bytes // 10)).join(grades, "id")
+    order = (F.xxhash64("id"), "digest")
+    chosen = (
+        usable.orderBy(*order)
+        .limit(sample_size)
+        .withColumn("total", F.sum("size").over(Window.orderBy(*order)))
+        .where(F.col("total") <= sample_bytes)
+    )
     sample = texts.join(F.broadcast(chosen), ["id", "digest"])
     examples = sample.select(F.xxhash64("id", "digest").alias("draw"), "grade", "text").distinct()
     schema = "draw long, grade int, features array<long>, values array<float>"

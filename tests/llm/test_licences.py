@@ -37,7 +37,7 @@ def test_files_take_their_header_or_the_nearest_licence_file(spark):
         ("a", "library/z.c", "int z;", "MIT", "inherited", "LICENSE"),
         ("a", "odd/Licence.txt", "Ask first.", "NOASSERTION", "licence_file", "odd/Licence.txt"),
         ("a", "odd/w.c", "int w;", "NOASSERTION", "inherited", "odd/Licence.txt"),
-        ("a", None, "The license of a driver", None, "none", None),
+        ("a", None, "The license of a pilot", None, "none", None),
         ("b", "main.py", "Er kommt mit.", None, "none", None),
         (None, "LICENSE", "Licensed under CC BY 4.0.", "CC-BY-4.0", "licence_file", "LICENSE"),
         (None, "notes", "", "CC-BY-4.0", "inherited", "LICENSE"),
