@@ -21,13 +21,13 @@ def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
             yield from zip(*(c.to_pylist() for c in batch.slice(start, _CHUNK_ROWS).columns))
 
 
-def in_chunks(rows: Rows) -> Iterator[list[tuple]]:
-    """Lists of rows whose byte strings are few enough to be worked on within the CPU's cache."""
+def in_chunks(rows: Rows, chunk_bytes: int = _CHUNK_BYTES) -> Iterator[list[tuple]]:
+    """Lists of rows with about so many bytes in byte strings: by default, what a CPU caches."""
     chunk, size = [], 0
     for row in rows:
         chunk.append(row)
         size += sum(len(value) for value in row if isinstance(value, bytes))
-        if size >= _CHUNK_BYTES or len(chunk) >= _CHUNK_ROWS:
+        if size >= chunk_bytes or len(chunk) >= _CHUNK_ROWS:
             yield chunk
             chunk, size = [], 0
     if chunk:

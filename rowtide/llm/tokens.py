@@ -1,7 +1,7 @@
 """Token ids of texts, from a vocabulary file of the ``tokenizers`` library."""
 
-from collections.abc import Iterator, Sequence
-from itertools import batched, chain, pairwise
+from collections.abc import Sequence
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rowtide.llm.columns import text_bytes
+from rowtide.llm.tasks import in_chunks, rows_of
+from rowtide.llm.words import Words
 
 ID_BYTES = 4
 
 _MAX_VOCABULARY_BYTES = 64 << 20
-_CACHED_WORDS = 1_000_000
-_TEXTS_AT_ONCE = 1024
+_CACHED_WORDS = 3_000_000
+_BYTES_AT_ONCE = 4 << 20
 _WORDS_AT_ONCE = 256
 _SPACING_PROBE = " It's  a\ttest,\n\nof 12 (spaced) wörds .\r\n"
 
@@ -31,14 +33,15 @@ def token_ids(spark: SparkSession, text: Column, tokenizer_file: str, end_id: in
     path = Path(tokenizer_file)
     if path.stat().st_size > _MAX_VOCABULARY_BYTES:
         raise ValueError(f"{tokenizer_file} is too large to broadcast")
-    vocabulary = spark.sparkContext.broadcast(path.read_text(encoding="utf-8"))
+    shared = spark.sparkContext.broadcast({"vocabulary": path.read_text(encoding="utf-8")})
 
-    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = None
-        for texts in batches:
-            encoder = encoder or _Encoder(Tokenizer.from_str(vocabulary.value))
-            starts = range(0, len(texts), _TEXTS_AT_ONCE)
-            yield pa.concat_arrays([encoder.encode(texts.slice(s, _TEXTS_AT_ONCE)) for s in starts])
+    def encoded(texts: pa.Array) -> pa.Array:
+        # A Python worker keeps its copy of a broadcast from task to task, and with it the encoder.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = _Encoder(Tokenizer.from_str(shared.value["vocabulary"]))
+        encode = shared.value["encoder"].encode
+        chunks = in_chunks(rows_of([pa.record_batch({"text": texts})]), _BYTES_AT_ONCE)
+        return pa.concat_arrays([encode([text for (text,) in chunk]) for chunk in chunks])
 
     ids = F.arrow_udf(encoded, "binary")(text_bytes(text))
     return F.concat(ids, F.lit(end_id.to_bytes(ID_BYTES, "little")))
@@ -51,37 +54,47 @@ class _Encoder:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
-        self._known: dict[bytes, bytes] = {}
-        probe = _SPACING_PROBE.encode()
-        self._goes_by_word = self._of_text(probe) == b"".join(self._of_words(probe.split()))
-
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """The packed ids of each text."""
-        if not self._goes_by_word:
-            return pa.array(map(self._of_text, texts.to_pylist()), pa.binary())
-        words = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
-        coded = words.flatten().view(pa.binary()).dictionary_encode()
-        ids = self._looked_up(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
-        by_text = pa.ListArray.from_arrays(words.offsets, ids.take(coded.indices))
+        self._forget()
+        probe = [_SPACING_PROBE.encode()]
+        goes_by_word = self._by_word(probe).equals(self._by_text(probe))
+        self.encode = self._by_word if goes_by_word else self._by_text
+
+    def _forget(self) -> None:
+        """Start without known words: their sorted hashes, and for each its entry in ``_ids``."""
+        self._hashes, self._entries = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        self._ids = pa.array([], pa.binary())
+
+    def _by_text(self, texts: Sequence[bytes]) -> pa.Array:
+        decoded = (text.decode(errors="replace") for text in texts)
+        encodings = (self._tokenizer.encode(text, add_special_tokens=False) for text in decoded)
+        return pa.array((np.array(e.ids, "<u4").tobytes() for e in encodings), pa.binary())
+
+    def _by_word(self, texts: Sequence[bytes]) -> pa.Array:
+        if len(self._hashes) > _CACHED_WORDS:
+            self._forget()
+        words = Words(texts)
+        hashes, codes = np.unique(words.hashes(), return_inverse=True)
+        places = np.searchsorted(self._hashes, hashes)
+        is_new = places == np.searchsorted(self._hashes, hashes, "right")
+        examples = np.empty(len(hashes), np.int64)
+        examples[codes] = np.arange(len(codes))
+        self._learn(words, examples[is_new], hashes[is_new], places[is_new])
+        entries = self._entries[places + np.cumsum(is_new) - is_new]
+        by_text = pa.ListArray.from_arrays(words.bounds, self._ids.take(entries[codes]))
         return pc.binary_join(by_text, b"")
 
-    def _looked_up(self, words: list[bytes]) -> pa.Array:
-        if len(self._known) > _CACHED_WORDS:
-            self._known.clear()
-        ids = list(map(self._known.get, words))
-        new = [place for place, found in enumerate(ids) if found is None]
-        groups = batched((words[place] for place in new), _WORDS_AT_ONCE)
-        for place, found in zip(new, chain.from_iterable(map(self._of_words, groups))):
-            ids[place] = self._known[words[place]] = found
-        return pa.array(ids, pa.binary())
-
-    def _of_text(self, text: bytes) -> bytes:
-        encoding = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False)
-        return np.array(encoding.ids, "<u4").tobytes()
-
-    def _of_words(self, words: Sequence[bytes]) -> list[bytes]:
-        decoded = [word.decode(errors="replace") for word in words]
-        encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, "<u4").tobytes()
+    def _learn(self, words: Words, new: np.ndarray, hashes: np.ndarray, places: np.ndarray) -> None:
+        spans = zip(words.starts[new].tolist(), words.ends[new].tolist())
+        spelled = (words.data[start:end].decode(errors="replace") for start, end in spans)
+        learned = map(self._of_words, batched(spelled, _WORDS_AT_ONCE))
+        self._hashes, self._entries, self._ids = (
+            np.insert(self._hashes, places, hashes),
+            np.insert(self._entries, places, len(self._ids) + np.arange(len(new))),
+            pa.concat_arrays([self._ids, *learned]),
+        )
+
+    def _of_words(self, words: Sequence[str]) -> pa.Array:
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         bounds = ID_BYTES * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return [ids[start:end] for start, end in pairwise(bounds.tolist())]
+        buffers = map(pa.py_buffer, (bounds.astype(np.int32), np.array(encoding.ids, "<u4")))
+        return pa.Array.from_buffers(pa.binary(), len(words), [None, *buffers])
