@@ -5,6 +5,7 @@ functions the least few of these are selected, put back into the order of the te
 tuple. Two texts agree in a tuple only if they share its k-mers *and* have them in the same order.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,13 +40,22 @@ def fingerprint(text: Column, settings: OrderMinHash = OrderMinHash()) -> Column
     It depends on nothing but the text, so equal texts and repeated rows agree. Null is the empty
     text, and a text shorter than a k-mer is its own only k-mer.
     """
+    return fingerprints([text], settings)[0]
+
+
+def fingerprints(texts: Sequence[Column], settings: OrderMinHash = OrderMinHash()) -> Column:
+    """An array with the :func:`fingerprint` of each text. A batch sketches equal texts once."""
     sketcher = _Sketcher(settings)
 
-    def fingerprints(texts: pa.Array) -> pa.Array:
-        sketches = (sketcher.sketch(text.as_py().decode(errors="replace")) for text in texts)
-        return pa.array((s.tobytes().hex(_SEPARATOR, s.itemsize) for s in sketches), pa.string())
+    def sketched(*columns: pa.Array) -> pa.Array:
+        coded = pa.concat_arrays(columns).dictionary_encode()
+        sketches = (sketcher.sketch(t.as_py().decode(errors="replace")) for t in coded.dictionary)
+        printed = pa.array((s.tobytes().hex(_SEPARATOR, s.itemsize) for s in sketches), pa.string())
+        by_row = coded.indices.to_numpy().reshape(len(columns), -1).T.ravel()
+        bounds = np.arange(0, len(coded) + 1, len(columns))
+        return pa.ListArray.from_arrays(bounds, printed.take(by_row))
 
-    return F.arrow_udf(fingerprints, "string")(text_bytes(text))
+    return F.arrow_udf(sketched, "array<string>")(*map(text_bytes, texts))
 
 
 def likeness(one: Column, other: Column) -> Column:
