@@ -36,8 +36,10 @@ def version_history(records: DataFrame, spec: TableSpec) -> DataFrame:
     along = in_log_order(spec.key_columns)
     # A delete has no content, so it differs from its neighbours on both sides.
     content = F.when(~is_delete(), packed(spec.value_columns))
+    changes = _row_histories(records, spec).withColumn("_content", content)
+    # Beyond the first window, only the changes that open a version or bound a slice are shuffled.
     boundaries = along.annotate(
-        _row_histories(records, spec).withColumn("_content", content).drop(*spec.value_columns),
+        along.sliced(changes.drop(*spec.value_columns)),
         previous={"_previous": F.col("_content")},
         sum_before={"changes_before": F.lit(1)},
         total={"changes_in_all": F.lit(1)},

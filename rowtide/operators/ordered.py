@@ -54,6 +54,12 @@ class SlicedWindow:
     order: Sequence[str]
     slices: Sequence[Column]
 
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slice``. Where rows keep it between two :meth:`annotate`, they share a shuffle."""
+        if "_slice" in rows.columns:
+            return rows
+        return rows.withColumn("_slice", F.struct(*self.slices))
+
     def annotate(
         self,
         rows: DataFrame,
@@ -104,7 +110,7 @@ class SlicedWindow:
             spread[name] = F.first(name).over(_whole(in_slice))
 
         return (
-            rows.withColumn("_slice", F.struct(*self.slices))
+            self.sliced(rows)
             .withColumns(local)
             .withColumn("_inner_slice", F.when(~is_first & ~is_last, F.col("_slice")))
             .where(f"_inner_slice IS NULL OR ({where})")
@@ -133,7 +139,7 @@ class SlicedWindow:
 
     def _carried(self, rows: DataFrame, name: str, value: Column, running: _Running) -> DataFrame:
         aggregate, combine = running
-        sliced = rows.withColumn("_slice", F.struct(*self.slices))
+        sliced = self.sliced(rows)
         parts = [*self.keys, "_slice"]
         of_group = Window.partitionBy(*self.keys).orderBy("_slice")
         carries = (

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from rowtide.plans import inputs
+from rowtide.plans import inputs, outputs
 from rowtide.plans.registry import JOBS
 from tests.helpers import plan_of
 
@@ -22,6 +22,8 @@ BUDGETS = {
     "broken_change_chains": (1, 3),
     "offset_gaps": (0, 3),
     "order_lines_price_as_of": (2, 5),
+    "job_state_history": (1, 6),
+    "job_state_transitions": (1, 7),
 }
 
 
@@ -29,6 +31,7 @@ BUDGETS = {
 def plan(spark, sample, monkeypatch):
     """The plan of a job as it is for a large feed, which needs no spreading."""
     monkeypatch.setattr(inputs, "leaves_cores_idle", lambda scan: False)
+    monkeypatch.setattr(outputs, "stored", lambda rows, purpose: rows)
     session = spark.newSession()
     session.conf.set("spark.sql.maxMetadataStringLength", "1000")
     return lambda name: plan_of(JOBS[name](session, sample.folder))
