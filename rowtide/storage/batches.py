@@ -53,6 +53,12 @@ def time_zone(column: str) -> Zoning:
     return Zoning(F.unix_seconds(named(column)), 16)
 
 
+def counter_zone(column: str, bits: int) -> Zoning:
+    """Zones of names that end in a counter, such as log files. Other names are spread by hash."""
+    counter = F.regexp_extract(named(column), r"\d{1,18}\z", 0).try_cast("bigint")
+    return Zoning(F.coalesce(counter, F.xxhash64(named(column))), bits)
+
+
 def name_zone(column: str) -> Zoning:
     """A zone per value."""
     return Zoning(F.xxhash64(named(column)), 0)

@@ -33,7 +33,7 @@ from rowtide.operators.changes import (
 )
 from rowtide.operators.history import with_validity
 from rowtide.specs import TableSpec
-from rowtide.storage.batches import RESERVED_PREFIX, BatchTable, KeyedTable, name_zone, time_zone
+from rowtide.storage.batches import RESERVED_PREFIX, BatchTable, KeyedTable, counter_zone, time_zone
 from rowtide.storage.replica import Replica, key_zone
 from rowtide.storage.scratch import staged
 from rowtide.streaming.runner import MergeJob, Target
@@ -170,7 +170,7 @@ class CopyLedger:
         self.entry = StructType([*payload, *header])
         schema = StructType([*self.entry, *identity]).add("_displaced", self.entry)
         keys = (*COPY_IDENTITY, "lone_read")
-        self._copies = KeyedTable(spark, path, schema, keys, zone=name_zone("log_file"))
+        self._copies = KeyedTable(spark, path, schema, keys, zone=counter_zone("log_file", bits=5))
 
     def record(self, changes: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """Store a batch. Returns the entries that count from now on, and those that they displace.

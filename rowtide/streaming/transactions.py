@@ -19,7 +19,7 @@ from rowtide.operators.changes import (
 )
 from rowtide.operators.envelopes import value_text
 from rowtide.sources.records import RECORD_COLUMNS, RECORD_SCHEMA
-from rowtide.storage.batches import BatchTable, KeyedTable, Zoning
+from rowtide.storage.batches import BatchTable, KeyedTable, Zoning, counter_zone
 from rowtide.storage.scratch import staged
 from rowtide.streaming.runner import MergeJob, Target
 
@@ -47,9 +47,7 @@ class TransactionGate(MergeJob):
 
     def __init__(self, spark: SparkSession, target: Target):
         super().__init__(spark, target)
-        # Transaction ids end in a counter, which brings recent ones together.
-        counter = F.regexp_extract("txn_id", r"\d{1,18}\z", 0).try_cast("bigint")
-        zone = Zoning(F.coalesce(counter, F.xxhash64("txn_id")), _ZONE_BITS)
+        zone = counter_zone("txn_id", _ZONE_BITS)
         placed_record = f"{RECORD_SCHEMA}, txn_id string, txn_order bigint"
         identity = f"op string, log_file string, log_pos bigint, log_row bigint, {LONE_READ_SCHEMA}"
         self.released = BatchTable(spark, self.table_path("released"), placed_record)
