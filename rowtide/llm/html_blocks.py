@@ -2,7 +2,6 @@
 
 import re
 from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass
 from enum import IntFlag
 from html.parser import HTMLParser
@@ -69,15 +68,14 @@ class Element:
     parent: "Element | None"
     marks: Mark
     flow: "Element | None" = None
+    classes: str | None = None
     within: Mark = Mark.NONE
     chars: int = 0
 
-    def lineage(self) -> Iterator["Element"]:
-        """This element and its ancestors, from the inside out."""
-        element = self
-        while element:
-            yield element
-            element = element.parent
+    def is_like(self, other: "Element") -> bool:
+        """Whether the other is this element, or a sibling that markup gives the same part."""
+        is_twin = (self.tag, self.classes, self.parent) == (other.tag, other.classes, other.parent)
+        return self is other or (is_twin and bool(self.classes or self.tag == "section"))
 
 
 @dataclass(frozen=True)
@@ -158,9 +156,11 @@ class _BlockReader(HTMLParser):
         self.blocks: list[Block] = []
         self.elements = [Element("", None, Mark.NONE)]
         self._current, self._open = self.elements[0], Counter()
+        self._current.flow = self._current
         self._parts: list[str] = []
         self._link_chars, self._link_owner = 0, None
         self._muted: list[str] = []
+        self._is_after_break = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         attributes = dict(attrs)
@@ -169,10 +169,11 @@ class _BlockReader(HTMLParser):
                 self._muted.append(tag)
         elif tag in _BLOCKS:
             self._begin(tag, attributes)
-        elif tag == "hr":
+        elif tag == "hr" or (tag == "br" and self._is_after_break):
             self.end_block()
         elif tag == "br":
             self._parts.append(" ")
+            self._is_after_break = True
         elif tag in _MUTED or (attrs and tag not in _VOID and self._is_aside(tag, attributes)):
             self._muted.append(tag)
         elif tag == "a" and "href" in attributes:
@@ -194,6 +195,7 @@ class _BlockReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._muted:
             self._parts.append(data)
+            self._is_after_break &= data.isspace()
             self._link_chars += len("".join(data.split())) if self._link_owner else 0
 
     def parse_marked_section(self, i: int, report: int = 1) -> int:
@@ -220,7 +222,7 @@ class _BlockReader(HTMLParser):
             self._end_element()
         parent = self._current
         flow = parent.flow if parent.tag in _GROUPING else parent
-        self._current = Element(tag, parent, _marks(tag, attributes), flow)
+        self._current = Element(tag, parent, _marks(tag, attributes), flow, attributes.get("class"))
         self.elements.append(self._current)
         self._open[tag] += 1
 

@@ -5,6 +5,7 @@ second gives each ambiguous block a label from its nearest decided neighbours.
 
 Adverts, notices and reader comments are prose too, so markup is heard first where a page has it:
 blocks in marked furniture are out, and a marked article confines the search and makes it lenient.
+Without one, only blocks in the element with the most prose can be good by themselves.
 """
 
 import re
@@ -12,7 +13,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
-from itertools import pairwise
+from itertools import compress, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,7 +33,8 @@ STOP_WORDS = frozenset(
     se son sont sur un une
     al como con del el este las lo los más no para pero por su sus una y""".split()
 )
-_PROSE_TAGS = frozenset("p pre blockquote li dd td".split())
+_PROSE_TAGS = frozenset("p pre blockquote li dt dd th td".split())
+_PAGE_TAGS = ("", "html", "body")
 _WORD = re.compile(r"\w+")
 
 
@@ -43,11 +45,14 @@ class _Label(Enum):
     SHORT = auto()
 
 
+_Labelled = list[tuple[Block, _Label]]
+
+
 @dataclass(frozen=True)
 class BlockRules:
     """A block is short below ``short_chars``. It reads like prose from a stop-word density of
     ``low_stop_density``, and is surely good from ``high_stop_density`` and ``long_chars``. It is
-    navigation above ``max_link_density``, or above twice that within a marked article."""
+    navigation above ``max_link_density``, or above twice that in a paragraph or marked article."""
 
     short_chars: int = 70
     long_chars: int = 200
@@ -62,9 +67,9 @@ def extract_text(
 ) -> DataFrame:
     """All rows and columns, with the main ``text`` of the whole page, which replaces such a column.
 
-    Blocks are joined by one line feed, and a line break within one is a space. The text is empty
-    for a null or empty page and for one without an article. Broken markup is read as far as it
-    goes. A row's result depends on it alone, so repeated rows agree; an empty table stays empty.
+    Blocks are joined by one line feed. One ``<br>`` is a space and two end a block. The text is
+    empty for a null or empty page and for one without an article. Broken markup is read as far as
+    it goes. Each row is judged alone, so repeated rows agree; an empty table stays empty.
     """
 
     def extracted(sources: pa.Array) -> pa.Array:
@@ -78,9 +83,11 @@ def extract_text(
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The main text of one page."""
     blocks, is_article = _candidates(blocks_of(html))
-    labels = [_first_pass(block, rules, is_article) for block in blocks]
-    verdicts = _second_pass(blocks, labels if is_article else _seeded(blocks, labels), is_article)
-    return "\n".join(block.text for block, is_kept in zip(blocks, verdicts) if is_kept)
+    labelled = [(block, _first_pass(block, rules, is_article)) for block in blocks]
+    if labelled and not is_article:
+        labelled = _seeded(_in_main_flow(labelled))
+    is_kept = _second_pass(labelled, is_article)
+    return "\n".join(block.text for block, _ in compress(labelled, is_kept))
 
 
 def _candidates(blocks: Sequence[Block]) -> tuple[list[Block], bool]:
@@ -95,7 +102,7 @@ def _candidates(blocks: Sequence[Block]) -> tuple[list[Block], bool]:
             earlier = [] if "h1" in tags else usable[: usable.index(marked[0])]
             headline = [block for block in earlier if block.element.tag == "h1"][-1:]
             return headline + marked, has_headline or mark is not Mark.MAIN
-    return _around_headline(usable, prose), False
+    return usable, False
 
 
 def _is_furniture(block: Block) -> bool:
@@ -108,32 +115,11 @@ def _prose_chars(blocks: Iterable[Block]) -> float:
     return sum(len(block.text) * (1 - block.link_density) for block in blocks)
 
 
-def _around_headline(blocks: list[Block], prose: float) -> list[Block]:
-    """The blocks of the least element that holds the headline and a quarter of the prose."""
-    headline = next((block.element for block in blocks if block.element.tag == "h1"), None)
-    if not headline:
-        return blocks
-    # An element's distance is the number of steps up from the headline that take it in.
-    distances = {element: steps for steps, element in enumerate(headline.parent.lineage())}
-    chars = Counter()
-    for block in blocks:
-        unknown, element = [], block.element
-        while element not in distances:
-            unknown.append(element)
-            element = element.parent
-        distances.update(dict.fromkeys(unknown, distances[element]))
-        chars[distances[element]] += _prose_chars([block])
-    held = 0.0
-    for reach in sorted(chars):
-        held += chars[reach]
-        if 4 * held >= prose and held > headline.chars:
-            return [block for block in blocks if distances[block.element] <= reach]
-    return blocks
-
-
 def _first_pass(block: Block, rules: BlockRules, is_article: bool) -> _Label:
-    if block.link_density > rules.max_link_density * (2 if is_article else 1):
-        return _Label.SHORT if is_article and block.element.tag == "h1" else _Label.BAD
+    tag = block.element.tag
+    if block.link_density > rules.max_link_density:
+        is_mild = block.link_density <= 2 * rules.max_link_density and (is_article or tag == "p")
+        return _Label.SHORT if is_mild or (is_article and tag == "h1") else _Label.BAD
     if len(block.text) < rules.short_chars:
         return _Label.SHORT
     words = _WORD.findall(block.text.lower())
@@ -143,27 +129,45 @@ def _first_pass(block: Block, rules: BlockRules, is_article: bool) -> _Label:
     if stop_density >= rules.low_stop_density:
         return _Label.GOOD if is_article else _Label.NEAR_GOOD
     # Code, tables and other languages lack stop words, so in their own tags they get a second look.
-    return _Label.SHORT if is_article or block.element.tag in _PROSE_TAGS else _Label.BAD
+    return _Label.SHORT if is_article or tag in _PROSE_TAGS else _Label.BAD
 
 
-def _seeded(blocks: list[Block], labels: list[_Label]) -> list[_Label]:
+def _in_main_flow(labelled: _Labelled) -> _Labelled:
+    """Find the element that holds the most prose, favouring one that follows a headline.
+
+    Prose elsewhere becomes ambiguous. Boxes of loose text between its paragraphs are left out.
+    """
+    chars = Counter()
+    for block, label in labelled:
+        weight = _prose_chars([block]) if label is not _Label.BAD else 0
+        chars[block.element.flow, block.element.tag] += weight
+    elements = (block.element for block, _ in labelled)
+    headed = {below.flow for above, below in pairwise(elements) if above.tag == "h1"}
+    flow, tag = max(chars, key=lambda key: chars[key] * (3 if key[0] in headed else 1))
+    return [
+        (block, label if label is _Label.BAD or block.element.flow.is_like(flow) else _Label.SHORT)
+        for block, label in labelled
+        if tag != "p" or block.element.tag != "div" or label is _Label.BAD
+    ]
+
+
+def _seeded(labelled: _Labelled) -> _Labelled:
     """Give a short article good blocks to start from: a headline right above a paragraph, and the
     nearly good blocks of a page without better ones."""
-    has_good = _Label.GOOD in labels
-    seeded = [_Label.GOOD if not has_good and old is _Label.NEAR_GOOD else old for old in labels]
-    for place, (block, below) in enumerate(pairwise(blocks)):
-        is_headline = block.element.tag == "h1" and labels[place + 1] is not _Label.BAD
-        if is_headline and _continues(below, block):
-            seeded[place] = _Label.GOOD
+    has_good, seeded = any(label is _Label.GOOD for _, label in labelled), []
+    for (block, label), (below, its_label) in pairwise([*labelled, (None, _Label.BAD)]):
+        is_headline = block.element.tag == "h1" and its_label is not _Label.BAD
+        is_best = label is _Label.NEAR_GOOD and not has_good
+        is_seed = is_best or (is_headline and _continues(below, block))
+        seeded.append((block, _Label.GOOD if is_seed else label))
     return seeded
 
 
-def _second_pass(blocks: list[Block], labels: list[_Label], is_article: bool) -> Iterator[bool]:
+def _second_pass(labelled: _Labelled, is_article: bool) -> Iterator[bool]:
     """Whether to keep each block. The edges of an article count as good, those of a page as bad."""
-    labelled = list(zip(blocks, labels))
     before = _nearest_decided(labelled, is_article)
     after = reversed(list(_nearest_decided(reversed(labelled), is_article)))
-    following = [*labels[1:], None]
+    following = [*(label for _, label in labelled[1:]), None]
     for (block, label), left, right, next_label in zip(labelled, before, after, following):
         good = [neighbour for neighbour, is_good in (left, right) if is_good]
         if label in (_Label.GOOD, _Label.BAD):
@@ -192,5 +196,7 @@ def _nearest_decided(
 
 
 def _continues(block: Block, other: Block) -> bool:
-    """Whether a block is a paragraph, list item or cell in the same flow of text as another."""
-    return block.element.tag in _PROSE_TAGS and block.element.flow is other.element.flow
+    """Whether a block is in the same flow of text as another, and isn't loose on the page."""
+    element = block.element
+    is_loose = element.tag not in _PROSE_TAGS and element.flow.tag in _PAGE_TAGS
+    return element.flow is other.element.flow and not is_loose

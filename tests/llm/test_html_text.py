@@ -27,6 +27,11 @@ PAGES = {
         <section class=comments><article>{OTHER}</article></section></article></main>""",
     "unnamed": f"""<div>{LINKS}</div><div>Sign in</div><div>{STORY}</div><div>Short note</div>
         <div>{KEYWORDS}</div><div>© 2020 <a href=/>Imprint</a></div>""",
+    "opaque": f"""<div class=a>{prose(6, 60)}</div><div class=b><h1>{TITLE}</h1><p>{FIRST}
+        <div class=c>{prose(7, 40)}</div><p>{BRIEF}</div>{LINKS}<div class=b><h2>Later</h2>
+        <p>{LAST}<p>{BRIEF}</div><div class=d>{f"<div><b>Nobody</b>{OTHER}</div>"[:900] * 3}""",
+    "breaks": f"""<table><tr><td>{LINKS}<td><h1>{TITLE}</h1>{FIRST}<br> <br>{BRIEF}<h2>Later</h2>
+        {LAST}<br><br>{BRIEF}</table><center><a href=/>Imprint</a></center>""",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<td>{LINKS}<tr><td>© 2020 Nobody</table>",
     "wrapped": f"<form><div class=layout-sidebar>{LINKS}{STORY}</div></form><footer>Bye</footer>",
     "unclosed": f"<head><nav><a href=/>Home</nav><article>{STORY.replace('</p>', '')}",
