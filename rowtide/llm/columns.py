@@ -29,3 +29,9 @@ def unboxed(rows: DataFrame, results: dict[str, Column]) -> DataFrame:
     for name, column in results.items():
         row = row.withField(quoted(name), column)
     return rows.select(row.alias("row")).select("row.*")
+
+
+def beside_texts(narrow: DataFrame) -> DataFrame:
+    """Mark the narrow side of a join with documents. It is hashed per partition, so the texts are
+    never sorted, and nothing that grows with the corpus is broadcast."""
+    return narrow.hint("shuffle_hash")

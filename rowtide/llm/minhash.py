@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.frames import look_up, matching, named
-from rowtide.llm.columns import boxed, text_bytes, unboxed
+from rowtide.llm.columns import beside_texts, boxed, text_bytes, unboxed
 from rowtide.llm.tasks import Rows, in_chunks, map_groups, map_rows
 from rowtide.llm.words import Words, gram_hashes, mixed, paired, run_starts
 from rowtide.operators.graphs import least_connected
@@ -118,7 +118,7 @@ def drop_near_duplicates(
     )
     rows = boxed(docs, id=named(id_column).cast("long"))
     set_apart = verdicts.where("is_repeated OR NOT kept").select("id")
-    kept = look_up(rows, set_apart, ["id"], "left_anti")
+    kept = look_up(rows, beside_texts(set_apart), ["id"], "left_anti")
     repeated = verdicts.where("is_repeated AND kept").select("id")
     if not repeated.isEmpty():
         least = F.min_by("row", text_bytes(F.col("row")[text_column])).alias("row")
@@ -130,7 +130,7 @@ def _components(work: Workspace, texts: DataFrame, sets: DataFrame, settings: Mi
     """``node`` and ``least`` for each distinct set that isn't the least of its component."""
     members = _neighbourhoods(work, sets, settings)
     candidates = work.store(
-        matching(texts, members.select("id").distinct())
+        matching(texts, beside_texts(members.select("id").distinct()))
         .groupBy("id")
         .agg(F.min("text").alias("text"))
     )

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowtide.frames import look_up, named
-from rowtide.llm.columns import boxed, text_bytes, unboxed
+from rowtide.llm.columns import beside_texts, boxed, text_bytes, unboxed
 from rowtide.llm.suffix_automaton import SuffixAutomaton, merged_spans
 from rowtide.llm.tasks import Rows, in_chunks, map_groups, map_rows, rows_of
 from rowtide.llm.words import Words, gram_hashes, run_starts
@@ -88,7 +88,7 @@ def remove_repeats(
     original = F.col("row")[text_column]
     cut_type = "struct<text: binary, spans: array<struct<start: long, end: long>>>"
     affected = F.when(F.col("spans").isNotNull(), original.cast("binary"))
-    cut = look_up(boxed(docs, doc=doc), spans, ["doc"]).select(
+    cut = look_up(boxed(docs, doc=doc), beside_texts(spans), ["doc"]).select(
         "row", F.arrow_udf(_cut_out, cut_type)(affected, "spans").alias("cut")
     )
     results = {
@@ -136,7 +136,7 @@ def _routed(
         .groupBy("doc", "start")
         .agg(F.sort_array(F.collect_set(route)).alias("routes"))
     )
-    routed = texts.join(routes, ["doc", "start"]).select(
+    routed = texts.join(beside_texts(routes), ["doc", "start"]).select(
         *texts.columns, "routes.first", "routes.end", "routes.shard", "routes.is_reference"
     )
     schema = "doc binary, start long, text binary, copies long, is_reference boolean, shard long"
