@@ -7,10 +7,11 @@ of its size, so the shards are cut in such a way that a window of words can be i
    equal anchors, so a window whose anchor occurs once needs no further look.
 2. Any other window belongs to the shard of the least *place* (a stretch of one document) that holds
    its anchor. Consecutive windows of one shard form a *passage*.
-3. An anchor with too many occurrences for one shard is given up, and its windows become their own
-   anchors. Two places of each then suffice as the reference, which bounds every shard.
-4. Each shard's reference becomes a suffix automaton. Passages are streamed through it for their
+3. Each shard's reference becomes a suffix automaton. Passages are streamed through it for their
    matching statistics, and the maximal spans of long enough matches are cut out.
+4. Of an anchor with very many occurrences, only a few go into the reference, which bounds every
+   shard. They settle what is common to the crowd. The windows that they don't match go through the
+   same steps once more as their own anchors, where two places of each are a complete reference.
 
 The automata in most demand are broadcast, within a budget. The rest are built in the tasks that
 need them. Hashes only route: a word is removed when an automaton has matched it by its bytes.
@@ -20,6 +21,7 @@ import pickle
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -29,15 +31,19 @@ from pyspark.sql import functions as F
 
 from rowtide.frames import look_up, named
 from rowtide.llm.columns import beside_texts, boxed, text_bytes, unboxed
-from rowtide.llm.suffix_automaton import SuffixAutomaton, merged_spans
+from rowtide.llm.suffix_automaton import SuffixAutomaton
 from rowtide.llm.tasks import Rows, in_chunks, map_groups, map_rows, rows_of
 from rowtide.llm.words import Words, gram_hashes, run_starts
 from rowtide.storage.scratch import Workspace
 
 _PLACE_BITS = 11
 _BROADCAST_SHARDS = 256
-_PASSAGE = ("doc", "start", "text", "copies", "is_reference")
-_SPAN_SCHEMA = "doc binary, start long, end long"
+_TEXT = ("doc", "start", "text", "copies")
+_ROUTE = ("is_reference", "is_final", "shard")
+_PASSAGE = (*_TEXT, "is_reference", "is_final")
+_TEXT_SCHEMA = "doc binary, start long, text binary, copies long"
+# A span to cut, which has an end, or else a text whose windows aren't settled yet.
+_FINDING_SCHEMA = f"{_TEXT_SCHEMA}, end long"
 
 
 @dataclass(frozen=True)
@@ -70,20 +76,12 @@ def remove_repeats(
     parted by ASCII white space and compared exactly, and what remains keeps its spacing. Null,
     blank and short texts stay as they are. No id is needed, and an empty table stays empty.
     """
-    spark = docs.sparkSession
     text = text_bytes(named(text_column))
     doc = F.unhex(F.md5(text))
     whole = docs.select(doc, F.lit(0).cast("long"), text, F.lit(1).cast("long"))
-    with Workspace(spark, "substrings") as work:
-        passages = _sharded(work, whole.toDF(*_PASSAGE[:4]), settings)
-        shards = work.store(_shard_sizes(passages))
-        automata = spark.sparkContext.broadcast(_automata_in_demand(passages, shards, settings))
-        spans = work.result(
-            _matches(passages, shards, automata, settings)
-            .groupBy("doc")
-            .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-        )
-        automata.unpersist()
+    with Workspace(docs.sparkSession, "substrings") as work:
+        found = _repeated_spans(work, whole.toDF(*_TEXT), settings).groupBy("doc")
+        spans = work.result(found.agg(F.collect_list(F.struct("start", "end")).alias("spans")))
 
     original = F.col("row")[text_column]
     cut_type = "struct<text: binary, spans: array<struct<start: long, end: long>>>"
@@ -99,17 +97,29 @@ def remove_repeats(
     return unboxed(cut, results)
 
 
-def _sharded(work: Workspace, texts: DataFrame, settings: Repeats) -> DataFrame:
-    """The passages that may repeat, each with its shard. Equal documents count as ``copies``."""
-    window = settings.min_words
-    fits = F.col("occurrences") <= settings.anchor_occurrences
-    by_anchor = _routed(
-        work, texts, window, (window + 2) // 3, F.when(fits, F.col("least_place")), F.lit(True)
-    )
-    crowded = by_anchor.where("shard IS NULL").select(texts.columns)
+def _repeated_spans(work: Workspace, texts: DataFrame, settings: Repeats) -> DataFrame:
+    window, limit = settings.min_words, settings.anchor_occurrences
+    fits = F.col("occurrences") <= limit
     is_outermost = F.expr("place IN (least_place, greatest_place)")
-    by_window = _routed(work, crowded, window, window, F.col("least_place"), is_outermost)
-    return by_anchor.where("shard IS NOT NULL").unionByName(by_window)
+    # Places are hashes, so this draws about a quarter of the limit from any number of them.
+    is_drawn = F.abs(F.col("place") / 2.0**63) * F.col("occurrences") < limit / 4
+    is_reference = fits | is_outermost | is_drawn
+    by_anchor = _routed(work, texts, window, (window + 2) // 3, is_reference, is_final=fits)
+    findings = _streamed(work, by_anchor, settings)
+    unsettled = findings.where("end IS NULL").select(*_TEXT)
+    if not unsettled.isEmpty():
+        by_window = _routed(work, unsettled, window, window, is_outermost, is_final=F.lit(True))
+        findings = findings.union(_streamed(work, by_window, settings))
+    return findings.where("end IS NOT NULL")
+
+
+def _streamed(work: Workspace, passages: DataFrame, settings: Repeats) -> DataFrame:
+    shards = work.store(_shard_sizes(passages))
+    in_demand = _automata_in_demand(passages, shards, settings)
+    automata = passages.sparkSession.sparkContext.broadcast(in_demand)
+    findings = work.store(_matches(passages, shards, automata, settings))
+    automata.unpersist()
+    return findings
 
 
 def _routed(
@@ -117,10 +127,14 @@ def _routed(
     texts: DataFrame,
     window: int,
     anchor_words: int,
-    shard: Column,
     is_reference: Column,
+    is_final: Column,
 ) -> DataFrame:
-    """Cut the windows whose anchors occur more than once out of the texts, as passages."""
+    """Cut the windows whose anchors occur more than once out of the texts, as passages.
+
+    Each has its ``shard``, and is final if that shard's reference leaves no repeat of it unseen.
+    Equal documents give one passage with their number of ``copies``.
+    """
     schema = "doc binary, start long, copies long, anchor long, first int, end int"
     anchors = work.store(texts.mapInArrow(partial(_anchors, window, anchor_words), schema))
     place = F.xxhash64("doc", F.shiftright(F.col("start") + F.col("first"), _PLACE_BITS))
@@ -130,17 +144,18 @@ def _routed(
         F.min("place").alias("least_place"),
         F.max("place").alias("greatest_place"),
     )
-    route = F.struct("first", "end", shard.alias("shard"), is_reference.alias("is_reference"))
+    choices = zip((is_reference, is_final, F.col("least_place")), _ROUTE)
+    route = F.struct("first", "end", *(choice.alias(name) for choice, name in choices))
     routes = work.store(
         look_up(placed, shared.where("occurrences > 1"), ["anchor"], "inner")
         .groupBy("doc", "start")
         .agg(F.sort_array(F.collect_set(route)).alias("routes"))
     )
     routed = texts.join(beside_texts(routes), ["doc", "start"]).select(
-        *texts.columns, "routes.first", "routes.end", "routes.shard", "routes.is_reference"
+        *_TEXT, *(f"routes.{name}" for name in ("first", "end", *_ROUTE))
     )
-    schema = "doc binary, start long, text binary, copies long, is_reference boolean, shard long"
-    passages = map_rows(routed, partial(_passages, window), f"{schema}, n_words long")
+    schema = f"{_TEXT_SCHEMA}, is_reference boolean, is_final boolean, shard long, n_words long"
+    passages = map_rows(routed, partial(_passages, window), schema)
     alike = [name for name in passages.columns if name != "copies"]
     return work.store(passages.groupBy(alike).agg(F.sum("copies").alias("copies")))
 
@@ -192,10 +207,10 @@ def _passages(window: int, rows: Rows) -> Rows:
                     joined[-1][1] = end
                 else:
                     joined.append([first, end, *route])
-            for first, end, shard, is_reference in joined:
+            for first, end, *route in joined:
                 last = end + window - 2
                 text = words.data[words.starts[base + first] : words.ends[base + last]]
-                yield doc, start + first, text, copies, is_reference, shard, last - first + 1
+                yield doc, start + first, text, copies, *route, last - first + 1
 
 
 def _shard_sizes(passages: DataFrame) -> DataFrame:
@@ -234,12 +249,12 @@ def _matches(
         for shard, *passage in rows:
             if shard not in loaded:
                 loaded[shard] = SuffixAutomaton(*pickle.loads(automata.value[shard]))
-            yield from _spans(loaded[shard], [passage], settings.min_words)
+            yield from _findings(loaded[shard], [passage], settings.min_words)
 
     def through_own(lane: list[tuple]) -> Rows:
         automaton = _automaton(passage for *passage, _ in lane)
         streamed = (passage for *passage, is_streamed in lane if is_streamed)
-        return _spans(automaton, streamed, settings.min_words)
+        return _findings(automaton, streamed, settings.min_words)
 
     is_broadcast = F.col("shard").isin(list(automata.value))
     in_place = passages.where(is_broadcast).select("shard", *_PASSAGE)
@@ -254,28 +269,47 @@ def _matches(
         .withColumn("lane", F.explode(visited.otherwise(F.array(own_lane))))
         .select("shard", "lane", *_PASSAGE, (F.col("lane") == own_lane).alias("is_streamed"))
     )
-    return map_rows(in_place, through_broadcast, _SPAN_SCHEMA).union(
-        map_groups(shipped, ["shard", "lane"], through_own, _SPAN_SCHEMA)
+    return map_rows(in_place, through_broadcast, _FINDING_SCHEMA).union(
+        map_groups(shipped, ["shard", "lane"], through_own, _FINDING_SCHEMA)
     )
 
 
 def _automaton(passages: Iterable) -> SuffixAutomaton:
     return SuffixAutomaton.of(
-        (text.split(), copies) for _, _, text, copies, is_reference in passages if is_reference
+        (text.split(), copies) for _, _, text, copies, is_reference, _ in passages if is_reference
     )
 
 
-def _spans(automaton: SuffixAutomaton, passages: Iterable, min_words: int) -> Rows:
-    for doc, offset, text, _, _ in passages:
-        for start, end in automaton.repeated_spans(text.split(), min_words):
-            yield doc, offset + start, offset + end
+def _findings(automaton: SuffixAutomaton, passages: Iterable, window: int) -> Rows:
+    for doc, offset, text, copies, _, is_final in passages:
+        words, first = text.split(), 0
+        is_matched = [size >= window for size in automaton.matching_statistics(words)]
+        for repeats, windows in groupby(is_matched[window - 1 :]):
+            following = first + len(list(windows))
+            end = following + window - 1
+            if repeats:
+                yield doc, offset + first, None, None, offset + end
+            elif not is_final:
+                yield doc, offset + first, b" ".join(words[first:end]), copies, None
+            first = following
+
+
+def _maximal(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Join the spans that overlap or touch."""
+    joined: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if joined and start <= joined[-1][1]:
+            joined[-1] = joined[-1][0], max(joined[-1][1], end)
+        else:
+            joined.append((start, end))
+    return joined
 
 
 def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
     """Each text without the words of its spans and the white space after them."""
     results = []
     for text, found in rows_of([pa.record_batch({"text": texts, "spans": spans})]):
-        maximal = list(merged_spans(sorted((s["start"], s["end"]) for s in found or ())))
+        maximal = _maximal((span["start"], span["end"]) for span in found or ())
         if maximal:
             offsets = np.append(Words([text]).starts - 1, len(text))
             edges = [0, *offsets[np.ravel(maximal)].tolist(), len(text)]

@@ -67,21 +67,3 @@ class SuffixAutomaton(NamedTuple):
             state = edges[state].get(word, 0)
             matched = matched + 1 if state else 0
             yield min(matched, repeated[state])
-
-    def repeated_spans(self, words: Iterable[bytes], min_words: int) -> Iterator[tuple[int, int]]:
-        """The maximal ``[start, end)`` covered by such runs of at least ``min_words`` words."""
-        statistics = enumerate(self.matching_statistics(words), start=1)
-        return merged_spans((end - size, end) for end, size in statistics if size >= min_words)
-
-
-def merged_spans(spans: Iterable[tuple[int, int]]) -> Iterator[tuple[int, int]]:
-    """Join spans that overlap or touch, given in the order of their starts."""
-    first = last = -1
-    for start, end in spans:
-        if start > last:
-            if last >= 0:
-                yield first, last
-            first = start
-        last = max(last, end)
-    if last >= 0:
-        yield first, last

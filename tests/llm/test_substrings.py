@@ -63,6 +63,15 @@ def test_exactly_the_covered_words_go_whatever_the_bounds(spark, repeats):
     assert_same_rows(outcome(remove_repeats(frame(spark, docs), repeats)), brute_force(docs, 12))
 
 
+def test_a_rare_repeat_that_runs_into_a_common_passage_is_found(spark):
+    common = words("common", 11)
+    tails = [words(f"tail {n if n > 19 else n // 2}", 2) for n in range(300)]
+    docs = [(n, " ".join([f"own{n}", *common, *tail])) for n, tail in enumerate(tails)]
+    expected = list(brute_force(docs, 13))
+    assert sum(row[2] > 0 for row in expected) == 20
+    assert_same_rows(outcome(remove_repeats(frame(spark, docs), Repeats(13))), expected)
+
+
 def test_odd_rows_and_a_very_long_text(spark):
     long = words("long", 120_000)
     texts = [None, "", " ", "too short", "too short", "A b c d", "a b c d", " ".join(long)]
