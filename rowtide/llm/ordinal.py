@@ -3,6 +3,7 @@
 ``P(grade > j) = sigmoid(score - thresholds[j])``: all grades share one linear score.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -11,6 +12,7 @@ _PHASES = 6
 _STEPS = 150
 _FIRST_ADMISSIONS = 64
 _RIDGE = 0.01
+_ENTRIES_AT_ONCE = 1 << 17
 
 
 class SparseRows(NamedTuple):
@@ -20,6 +22,11 @@ class SparseRows(NamedTuple):
     columns: np.ndarray
     values: np.ndarray
 
+    def parts(self) -> Iterator["SparseRows"]:
+        """The entries a few at a time, so that no step needs a second copy of all of them."""
+        for start in range(0, len(self.rows), _ENTRIES_AT_ONCE):
+            yield SparseRows(*(array[start : start + _ENTRIES_AT_ONCE] for array in self))
+
 
 def tail_probabilities(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     """``P(grade >= g)`` for each score, in a column per grade and a last one of zeros."""
@@ -35,8 +42,8 @@ def fit_cumulative_link(
     Each phase admits the columns whose gradients most exceed the penalty and descends on the
     admitted ones alone, so that the bulk of a vocabulary costs only one pass per phase.
     """
-    norms = np.sqrt(np.bincount(matrix.columns, matrix.values**2))
-    weights, gaps = np.zeros(len(norms)), np.zeros(n_grades - 1)
+    weights, gaps = np.zeros(matrix.columns.max() + 1), np.zeros(n_grades - 1)
+    norms = np.sqrt(sum(np.bincount(p.columns, p.values**2, len(weights)) for p in matrix.parts()))
     for phase in range(_PHASES):
         slopes, _ = _gradients(matrix, grades, weights, gaps)
         excess = np.where(weights == 0, (np.abs(slopes) - penalty) / norms, 0)
@@ -44,7 +51,7 @@ def fit_cumulative_link(
         is_active = weights != 0
         is_active[best[excess[best] > 0]] = True
         used = is_active[matrix.columns]
-        renumbered = (np.cumsum(is_active) - 1)[matrix.columns[used]]
+        renumbered = (np.cumsum(is_active, dtype=np.int32) - 1)[matrix.columns[used]]
         active = SparseRows(matrix.rows[used], renumbered, matrix.values[used])
         weights[is_active], gaps = _descend(active, grades, weights[is_active], gaps, penalty)
     return weights, _thresholds(gaps)
@@ -59,10 +66,13 @@ def _gradients(
     matrix: SparseRows, grades: np.ndarray, weights: np.ndarray, gaps: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The gradients of the negative log-likelihood by weights and by gaps."""
-    scores = np.bincount(matrix.rows, weights[matrix.columns] * matrix.values, len(grades))
+    scores, by_weight = np.zeros(len(grades)), np.zeros(len(weights))
+    for rows, columns, values in matrix.parts():
+        scores += np.bincount(rows, weights[columns] * values, len(grades))
     tails, every = tail_probabilities(scores, _thresholds(gaps)), np.arange(len(grades))
     too_low, too_high = 1 - tails[every, grades], tails[every, grades + 1]
-    pulls = (too_high - too_low)[matrix.rows] * matrix.values
+    for rows, columns, values in matrix.parts():
+        by_weight += np.bincount(columns, (too_high - too_low)[rows] * values, len(weights))
     # A grade's probability is (1 - too_low) * (1 - too_high) * (1 - exp(-its width)).
     widths, n_grades = np.exp(gaps[1:]), len(gaps) + 1
     by_threshold = (
@@ -71,7 +81,7 @@ def _gradients(
     by_gap = np.cumsum(by_threshold[::-1])[::-1]
     inner_counts = np.bincount(grades, minlength=n_grades)[1:-1]
     by_gap[1:] = widths * (by_gap[1:] + inner_counts * np.exp(-widths) / np.expm1(-widths))
-    return np.bincount(matrix.columns, pulls, len(weights)), by_gap
+    return by_weight, by_gap
 
 
 def _descend(

@@ -8,6 +8,7 @@ documents; scoring is one pass over all of them, without a shuffle.
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from rowtide.llm.columns import boxed, text_bytes, unboxed
 from rowtide.llm.ordinal import SparseRows, fit_cumulative_link, tail_probabilities
 from rowtide.llm.tasks import Rows, in_chunks, map_rows, rows_of
 from rowtide.llm.words import Words, gram_hashes, paired, run_starts
+from rowtide.storage.scratch import Workspace
 
 _FEATURE_BITS = np.uint64(40)
 _LENGTH_CLASSES = 8
@@ -99,16 +101,13 @@ def fit_quality_model(
     )
     sample = texts.join(F.broadcast(chosen), ["id", "digest"])
     examples = sample.select(F.xxhash64("id", "digest").alias("draw"), "grade", "text").distinct()
-    schema = "draw long, grade int, features array<long>, values array<float>"
-    table = map_rows(examples, _example_rows, schema).toArrow().sort_by("draw")
-    if not table.num_rows:
-        return QualityModel(np.zeros(0, np.int64), np.zeros(0), np.full(n_grades - 1, -np.inf))
-
-    listed = table["features"].combine_chunks()
-    features, columns = np.unique(listed.flatten().to_numpy(), return_inverse=True)
-    values = table["values"].combine_chunks().flatten().to_numpy()
-    matrix = SparseRows(listed.value_parent_indices().to_numpy(), columns, values)
-    weights, thresholds = fit_cumulative_link(matrix, table["grade"].to_numpy(), n_grades, penalty)
+    schema = "draw long, grade int, features binary, values binary"
+    with Workspace(docs.sparkSession, "quality") as work:
+        stored = work.store(map_rows(examples, _example_rows, schema))
+        if stored.isEmpty():
+            return QualityModel(np.zeros(0, np.int64), np.zeros(0), np.full(n_grades - 1, -np.inf))
+        features, matrix, known_grades = _gathered(stored)
+    weights, thresholds = fit_cumulative_link(matrix, known_grades, n_grades, penalty)
     return QualityModel(features[weights != 0], weights[weights != 0], thresholds)
 
 
@@ -151,7 +150,25 @@ def _example_rows(rows: Rows) -> Rows:
         order = np.argsort(owners, kind="stable")
         entries = np.split(order, np.searchsorted(owners[order], np.arange(1, len(chunk))))
         for (draw, grade, _), own in zip(chunk, entries):
-            yield draw, grade, features[own], values[own].astype(np.float32)
+            yield draw, grade, features[own].tobytes(), values[own].astype(np.float32).tobytes()
+
+
+def _gathered(examples: DataFrame) -> tuple[np.ndarray, SparseRows, np.ndarray]:
+    """The sample's distinct features, its matrix and its grades, filled in one part at a time."""
+    outline = examples.selectExpr("draw", "grade", "length(values) DIV 4").collect()
+    draws, grades, sizes = zip(*sorted(outline))
+    ends = dict(zip(draws, accumulate(sizes)))
+    hashes, values = np.empty(sum(sizes), np.int64), np.empty(sum(sizes), np.float32)
+    for draw, _, own_hashes, own_values in examples.toLocalIterator():
+        place = slice(ends[draw] - len(own_values) // 4, ends[draw])
+        hashes[place] = np.frombuffer(own_hashes, np.int64)
+        values[place] = np.frombuffer(own_values, np.float32)
+    features = np.sort(hashes)
+    features = features[run_starts(features)]
+    rows = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+    parts = SparseRows(rows, hashes, values).parts()
+    columns = np.concatenate([np.searchsorted(features, p.columns).astype(np.int32) for p in parts])
+    return features, SparseRows(rows, columns, values), np.array(grades)
 
 
 def _features(texts: Sequence[bytes]) -> SparseRows:
