@@ -18,6 +18,8 @@ OUTPUT_ROOT_SETTING = "spark.rowtide.output.dir"
 
 # Once a table is written, nothing reads the shuffle files that led to it.
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# A task that passes heavy rows through Python holds several batches of them outside its heap.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "16m"}
 
 
 def scratch_location(spark: SparkSession, purpose: str) -> Location:
@@ -94,7 +96,7 @@ class Workspace:
         return session_settings(self._spark, _RELEASE_SHUFFLES)
 
     def _write(self, frame: DataFrame, location: Location) -> DataFrame:
-        with self.releasing_shuffles():
+        with session_settings(self._spark, _RELEASE_SHUFFLES | _SMALL_BATCHES):
             frame.write.option("parquet.compression.codec.zstd.level", 1).parquet(
                 location.path, compression="zstd"
             )
