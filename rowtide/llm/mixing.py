@@ -19,9 +19,6 @@ from rowtide.llm.columns import boxed, unboxed
 from rowtide.operators.ordered import SlicedWindow
 from rowtide.storage.scratch import Workspace
 
-# A leaf of ten billion documents is ordered in 16,384 slices of about 600,000.
-_DRAW_SLICE_BITS = 50
-
 
 @dataclass(frozen=True)
 class Level:
@@ -145,7 +142,9 @@ def _draw() -> Column:
 
 def _last_draws(sizes: DataFrame, quotas: DataFrame) -> DataFrame:
     drawn = look_up(sizes, quotas.where("rest > 0"), ["leaf"], "inner").withColumn("draw", _draw())
-    in_order = SlicedWindow(["leaf"], ["draw", "tokens"], [F.shiftright("draw", _DRAW_SLICE_BITS)])
+    # About as many slices as rows in one, even if a single leaf holds the whole corpus.
+    slice_bits = 64 - max(sizes.count().bit_length() // 2, 1)
+    in_order = SlicedWindow(["leaf"], ["draw", "tokens"], [F.shiftright("draw", slice_bits)])
     summed = in_order.with_sum_before(drawn, "before", F.col("tokens"))
     within = summed.where("2 * before + tokens <= 2 * rest")
     return within.groupBy("leaf").agg(F.max("draw").alias("last_draw"))
