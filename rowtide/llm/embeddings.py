@@ -16,6 +16,7 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +24,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowtide.frames import look_up, named
+from rowtide.frames import look_up, named, union_all
 from rowtide.operators.graphs import least_connected
 from rowtide.operators.ordered import SlicedWindow
 from rowtide.storage.scratch import Workspace
 
 _KEY_BITS = 62
+_PASSES_AT_ONCE = 4
 _ROWS_AT_ONCE = 256
 _MIN_SAMPLED_CROWD = 4
 _NO_CLIQUE = -1
@@ -93,13 +95,7 @@ def near_duplicate_vectors(
             .withColumns({"point": F.monotonically_increasing_id(), "size": F.size("vector")})
         )
         points = work.store(distinct.withColumn("clique", _clique(distinct, settings)))
-
-        def compare(key: tuple, tile: pa.Table) -> pa.Table:
-            return _compare(settings, *(part.as_py() for part in key[1:]), tile)
-
-        tiles = _tiles(points.join(_windows(work, points, settings), "point"), settings.block_size)
-        compared = tiles.groupBy("size", "pass", "a", "b").applyInArrow(compare, _FINDINGS)
-        found = work.store(compared.unionByName(_within_cliques(points)))
+        found = union_all([*_compared(work, points, settings), _within_cliques(points)])
         roots = least_connected(found.where("high > low"), work).withColumnRenamed("node", "id")
         verdicts = (
             points.join(found.groupBy("point").agg(F.sum("n_links").alias("n")), "point", "left")
@@ -116,6 +112,22 @@ def near_duplicate_vectors(
         )
 
 
+def _compared(work: Workspace, points: DataFrame, settings: ProjectionPasses) -> list[DataFrame]:
+    """The findings of all passes. They run a few at a time, which bounds the shuffle on disk."""
+
+    def compare(key: tuple, tile: pa.Table) -> pa.Table:
+        return _compare(settings, *(part.as_py() for part in key[1:]), tile)
+
+    count = points.count()
+    placed = work.store(points.join(_windows(work, points, count, settings), "point"))
+    tiles = _tiles(placed, settings.block_size)
+    groups = (
+        tiles.where(F.col("pass").isin(*numbers)).groupBy("size", "pass", "a", "b")
+        for numbers in batched(range(settings.passes(count)), _PASSES_AT_ONCE)
+    )
+    return [work.store(group.applyInArrow(compare, _FINDINGS)) for group in groups]
+
+
 def _clique(points: DataFrame, settings: ProjectionPasses) -> Column:
     """The number of the first crowd whose centre a point is close to."""
     sample = points.orderBy(F.xxhash64("vector")).limit(settings.sample_size).toArrow()
@@ -156,10 +168,11 @@ def _within_cliques(points: DataFrame) -> DataFrame:
     )
 
 
-def _windows(work: Workspace, points: DataFrame, settings: ProjectionPasses) -> DataFrame:
+def _windows(
+    work: Workspace, points: DataFrame, count: int, settings: ProjectionPasses
+) -> DataFrame:
     """Per point and pass: its rank, the ranks ``back`` and ``reach`` that its window spans, and the
     ``first`` and ``last`` of its clique, whose members stand together within a prefix."""
-    count = points.count()
     keys = points.mapInArrow(
         partial(_keys, settings.seed, settings.passes(count)),
         "size int, pass int, clique long, key long, id long, point long",
