@@ -12,6 +12,7 @@ _PHASES = 6
 _STEPS = 150
 _FIRST_ADMISSIONS = 64
 _RIDGE = 0.01
+_CLEAR_DEVIATIONS = 3
 _ENTRIES_AT_ONCE = 1 << 17
 
 
@@ -39,24 +40,40 @@ def fit_cumulative_link(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The column weights and rising thresholds of greatest likelihood under an L1 penalty.
 
-    Each phase admits the columns whose gradients most exceed the penalty and descends on the
-    admitted ones alone, so that the bulk of a vocabulary costs only one pass per phase.
+    The penalty is adaptive (Huang, Ma and Zhang, 2008): the less a column says about the grades by
+    itself, the more its weight costs. Each phase admits the columns whose gradients most exceed
+    their penalties and descends on the admitted ones alone, so that the bulk of a vocabulary costs
+    only one pass per phase.
     """
     weights, gaps = np.zeros(matrix.columns.max() + 1), np.zeros(n_grades - 1)
     norms = np.sqrt(sum(np.bincount(p.columns, p.values**2, len(weights)) for p in matrix.parts()))
+    penalties = penalty * (_CLEAR_DEVIATIONS / (_associations(matrix, grades, norms) + 1e-3)) ** 2
     for phase in range(_PHASES):
         slopes, _ = _gradients(matrix, grades, weights, gaps)
-        excess = np.where(weights == 0, (np.abs(slopes) - penalty) / norms, 0)
+        excess = np.where(weights == 0, (np.abs(slopes) - penalties) / norms, 0)
         best = np.argsort(-excess, kind="stable")[: _FIRST_ADMISSIONS << phase]
         is_active = weights != 0
         is_active[best[excess[best] > 0]] = True
         used = is_active[matrix.columns]
         renumbered = (np.cumsum(is_active, dtype=np.int32) - 1)[matrix.columns[used]]
         active = SparseRows(matrix.rows[used], renumbered, matrix.values[used])
-        weights[is_active], gaps = _descend(active, grades, weights[is_active], gaps, penalty)
+        weights[is_active], gaps = _descend(
+            active, grades, weights[is_active], gaps, penalties[is_active]
+        )
     return weights, _thresholds(gaps)
 
 
+def _associations(matrix: SparseRows, grades: np.ndarray, norms: np.ndarray) -> np.ndarray:
+    """How far each column's covariance with the grades is from none, in standard deviations."""
+    standard = (grades - grades.mean()) / (grades.std() or 1)
+    products, sums = np.zeros((2, len(norms)))
+    for rows, columns, values in matrix.parts():
+        products += np.bincount(columns, values * standard[rows], len(norms))
+        sums += np.bincount(columns, values, len(norms))
+    # Adding one to the spread discounts the columns that only a row or two hold.
+    return np.abs(products) / np.sqrt(np.maximum(norms**2 - sums**2 / len(grades), 0) + 1)
+
+
 def _thresholds(gaps: np.ndarray) -> np.ndarray:
     """The first threshold is free and the steps to the others are logarithms, so they rise."""
     return np.cumsum(np.concatenate([gaps[:1], np.exp(gaps[1:])]))
@@ -85,12 +102,16 @@ def _gradients(
 
 
 def _descend(
-    matrix: SparseRows, grades: np.ndarray, weights: np.ndarray, gaps: np.ndarray, penalty: float
+    matrix: SparseRows,
+    grades: np.ndarray,
+    weights: np.ndarray,
+    gaps: np.ndarray,
+    penalties: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Proximal Adam steps with a falling rate."""
     width = len(weights)
     point = np.concatenate([weights, gaps])
-    is_weight = np.arange(len(point)) < width
+    is_weight, costs = np.arange(len(point)) < width, np.pad(penalties, (0, len(gaps)))
     scale = np.where(np.arange(len(point)) > width, 0.05, 0.5)
     mean, square = np.zeros((2, len(point)))
     for step in range(1, _STEPS + 1):
@@ -101,5 +122,5 @@ def _descend(
         warmed = 1 - 0.9**step
         rate = scale * (1 - step / (_STEPS + 1)) / (np.sqrt(square / warmed) + 1)
         point -= rate * mean / warmed
-        point = np.sign(point) * np.maximum(np.abs(point) - rate * penalty * is_weight, 0)
+        point = np.sign(point) * np.maximum(np.abs(point) - rate * costs, 0)
     return point[:width], point[width:]

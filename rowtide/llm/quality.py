@@ -1,8 +1,8 @@
 """Grading documents with an ordinal model over hashed text features.
 
-A document's features are the words that it holds, the shares of its word shapes (``Aa,``, ``A!``),
-its length and how much it repeats itself. The model is fitted on a bounded sample of rated
-documents; scoring is one pass over all of them, without a shuffle.
+A document's features are the rates of its words and of their stems, the shares of its word shapes
+(``Aa,``, ``A!``), its length and how much it repeats itself. The model is fitted on a bounded
+sample of rated documents; scoring is one pass over all of them, without a shuffle.
 """
 
 import string
@@ -25,6 +25,10 @@ from rowtide.storage.scratch import Workspace
 _FEATURE_BITS = np.uint64(40)
 _LENGTH_CLASSES = 8
 _REPEAT_SIZES = (1, 2, 5)
+# A word's first bytes stand for its stem, so what is learned of one form carries over to the others.
+_STEM_BYTES = (5, 7)
+# A term counts in full from this share of the words, so long texts don't pile up stray weights.
+_FULL_RATE = 0.01
 # Shares are scaled up, so that the penalty prefers them to the many words that go along with them.
 _SHARE_SCALE = 3.0
 
@@ -175,11 +179,12 @@ def _features(texts: Sequence[bytes]) -> SparseRows:
     """The entries of the texts' feature vectors, with a hash as each one's column."""
     plain = Words([text.translate(_TO_PLAIN) for text in texts])
     owners, hashes, every = plain.owners(), plain.hashes(), np.arange(len(texts))
-    rows, features, _ = _counted(owners, hashes)
-    parts = [(rows, features, np.ones(len(rows))), _shape_shares(texts)]
+    lengths, parts = np.diff(plain.bounds), [_shape_shares(texts)]
+    for words, terms in ((slice(None), hashes), *map(plain.stems, _STEM_BYTES)):
+        rows, features, counts = _counted(owners[words], terms)
+        parts.append((rows, features, np.sqrt(np.minimum(counts / lengths[rows] / _FULL_RATE, 1))))
 
     # The measures of a whole text take the lowest columns, which hashes all but never hit.
-    lengths = np.diff(plain.bounds)
     length_classes = np.minimum(np.log2(lengths + 1).astype(np.int64), _LENGTH_CLASSES - 1)
     parts.append((every, length_classes, np.full(len(texts), _SHARE_SCALE)))
     for size in _REPEAT_SIZES:

@@ -72,6 +72,11 @@ class Words:
             hashes[long] += np.add.reduceat(parts, np.cumsum(counts) - counts)
         return hashes
 
+    def stems(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The words of at least ``size`` bytes (up to eight), and a hash of their first so many."""
+        long = np.flatnonzero(self.ends - self.starts >= size)
+        return long, mixed(self._eight_bytes(self.starts[long], np.array(size)))
+
     def _eight_bytes(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         at_every_byte = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=(1,))
         return at_every_byte[starts] << (64 - 8 * np.minimum(lengths, 8)).astype(np.uint64)

@@ -34,10 +34,25 @@ def test_held_out_documents_are_graded_and_selected(spark, large_sample):
         [fmean(row[name] for row in graded if row["grade"] == grade) for grade in range(3)]
         for name in ("kept", "expected_grade")
     )
-    assert kept[0] < 0.1 and kept[1] < 0.05 and kept[2] > 0.99
+    assert kept[0] < 0.02 and kept[1] < 0.05 and kept[2] > 0.99
     assert expected == pytest.approx([0, 1, 2], abs=0.3)
 
 
+def test_a_few_hundred_ratings_suffice_to_catch_toxic_documents(spark, large_sample):
+    docs, labels = (table(spark, large_sample.folder, name) for name in ("documents", "labels"))
+    ratings = labels.selectExpr("doc_id", "IF(toxic = 1, 0, 1 + quality) AS grade")
+    model = fit_quality_model(docs, ratings.where("doc_id % 10 = 0"), 3)
+    graded = grade_documents(docs.join(ratings.where("doc_id % 10 > 0"), "doc_id"), model, 2)
+    kept = dict(rows_of(graded.selectExpr("grade", "int(kept) kept").groupBy("grade").avg("kept")))
+    assert kept[0] < 0.08 and kept[1] < 0.08 and kept[2] > 0.97
+
+
+def test_ratings_that_all_agree_give_every_text_their_grade(spark):
+    docs = frame(spark, [(n, prose(n, 60)) for n in range(20)])
+    model = fit_quality_model(docs, frame(spark, [(n, 2) for n in range(10)], RATINGS), 3)
+    assert rows_of(grade_documents(docs, model, 2).select("kept").distinct()) == [(True,)]
+
+
 def test_odd_rows_and_ratings(spark):
     # The junk is made up for this test.
     texts = [prose(n, 60) if n % 2 else prose(n, 60).replace(" ", "### ") for n in range(60)]
