@@ -83,7 +83,7 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
         manifest = normalise_archives(spark, work.location.path, seekable)
     if damaged := manifest.where("damage IS NOT NULL").first():
         raise OSError(f"{damaged.source} is damaged: {damaged.damage}")
-    return archived_pages(read_records(read_index(spark, seekable))).select(
+    return archived_pages(read_records(read_index(spark, seekable)), with_html=False).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
 

@@ -56,39 +56,51 @@ def write_archives(
             writer.option("zlib.compress.level", "BEST_SPEED").text(folder, "gzip", _BLANK_LINE)
 
 
-def archived_pages(records: DataFrame) -> DataFrame:
+def archived_pages(records: DataFrame, with_html: bool = True) -> DataFrame:
     """The pages in the records that :func:`warc_members.read_records` gives.
 
     The columns are ``page_id``, ``url``, ``record_type``, ``refers_to`` (a page id), ``html``,
     ``payload_bytes`` and ``payload_digest``, the last two measured on the stored bytes. A revisit
     has no ``html``, and takes the others from its response; they are null if that is missing.
+    The records are fetched once, into scratch space; without ``with_html`` no payload goes there.
     """
+    pages = _page_records(records)
+    with Workspace(records.sparkSession, "pages") as work:
+        return _resolved(work.result(pages if with_html else pages.drop("html")))
+
+
+def _page_records(records: DataFrame) -> DataFrame:
+    """Each response and revisit by itself. ``refers_to`` is the record id of its response."""
     fields, is_response = F.col("fields"), F.col("record_type") == "response"
     payload = F.when(is_response, F.col("payload"))
-    pages = (
+    return (
         records.withColumn("record_type", fields["warc-type"])
         .where(F.col("record_type").isin("response", "revisit"))
         .select(
             fields["page-id"].try_cast("long").alias("page_id"),
             fields["warc-target-uri"].alias("url"),
             "record_type",
-            F.coalesce(fields["warc-refers-to"], fields["warc-record-id"]).alias("response_id"),
+            F.coalesce(fields["warc-refers-to"], fields["warc-record-id"]).alias("refers_to"),
             payload.cast("string").alias("html"),
             F.length(payload).cast("long").alias("payload_bytes"),
             F.sha2(payload, 256).alias("payload_digest"),
         )
     )
+
+
+def _resolved(pages: DataFrame) -> DataFrame:
+    """Give each revisit the page id, size and digest of its response. No payload is shuffled."""
+    is_response = F.col("record_type") == "response"
     measured = F.struct("page_id", "payload_bytes", "payload_digest")
-    responses = pages.where(is_response).groupBy("response_id").agg(F.min(measured).alias("found"))
-    return look_up(pages, responses, ["response_id"]).select(
-        "page_id",
-        "url",
-        "record_type",
-        F.when(~is_response, F.col("found.page_id")).alias("refers_to"),
-        "html",
-        F.coalesce("payload_bytes", "found.payload_bytes").alias("payload_bytes"),
-        F.coalesce("payload_digest", "found.payload_digest").alias("payload_digest"),
-    )
+    responses = pages.where(is_response).groupBy("refers_to").agg(F.min(measured).alias("found"))
+    inherited = {
+        "refers_to": F.col("found.page_id"),
+        "payload_bytes": F.col("found.payload_bytes"),
+        "payload_digest": F.col("found.payload_digest"),
+    }
+    revisits = look_up(pages.where(~is_response), responses, ["refers_to"]).withColumns(inherited)
+    originals = pages.where(is_response).withColumn("refers_to", F.lit(None).cast("long"))
+    return originals.unionByName(revisits.drop("found"))
 
 
 def _record(captured_at: datetime) -> Column:

@@ -10,7 +10,7 @@ import pytest
 
 from rowtide.llm.warc import archived_pages, write_archives
 from rowtide.llm.warc_members import normalise_archives, read_index, read_records
-from tests.helpers import START, assert_same_rows, dicts_of, rows_of
+from tests.helpers import START, assert_same_rows, dicts_of, plan_of, rows_of
 from tests.llm.helpers import frame, prose
 
 PAGES = "page_id long, url string, html string, digest int"
@@ -51,6 +51,11 @@ def test_pages_come_back_with_their_revisits(spark, tmp_path):
     assert_same_rows(round_trip(spark, tmp_path, rows), expected)
 
 
+def test_reading_the_pages_does_not_fetch_their_records_again(spark, tmp_path):
+    pages = round_trip(spark, tmp_path, [(n, None, prose(1, 50)) for n in range(2)])
+    assert "MapInArrow" not in plan_of(pages)
+
+
 def test_an_empty_table_gives_no_records(spark, tmp_path):
     assert rows_of(round_trip(spark, tmp_path, [])) == []
 
