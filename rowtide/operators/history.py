@@ -85,10 +85,9 @@ def transitions(records: DataFrame, spec: TableSpec, field: str) -> DataFrame:
     along = in_log_order(spec.key_columns)
     stay = F.when(~is_delete(), F.struct(named(spec.column_of[field]).alias("value")))
     changes = _row_histories(records, spec).withColumn("stay", stay)
-    arrivals = along.annotate(changes, previous={"left": F.col("stay")}, where="NOT stay <=> left")
-    moves = along.annotate(arrivals, previous={"since": F.col("commit_time")}).where(
-        "stay IS NOT NULL AND left IS NOT NULL"
-    )
+    before = {"left": F.col("stay"), "since": F.col("commit_time")}
+    arrivals = along.run_starts(changes, F.col("stay"), previous=before)
+    moves = arrivals.where("stay IS NOT NULL AND left IS NOT NULL")
     wait = F.unix_millis("commit_time") - F.unix_millis("since")
     return moves.groupBy(F.expr("left.value AS from_value"), F.expr("stay.value AS to_value")).agg(
         F.count("*").alias("transition_count"),

@@ -120,6 +120,36 @@ class SlicedWindow:
             .select(*map(quoted, dict.fromkeys([*rows.columns, *previous, *following, *spread])))
         )
 
+    def run_starts(self, rows: DataFrame, value: Column, previous: Outputs) -> DataFrame:
+        """The first row of each run of equal values, with the ``previous`` run's first inputs.
+
+        The rows are shuffled once, and the starts that their slices find once more.
+        """
+        in_slice, at_edges = self._window("_slice"), self._window("_inner_slice")
+        place = F.col("_place")
+
+        def repeats(window: WindowSpec) -> Column:
+            return F.struct(value).eqNullSafe(F.lag(F.struct(value)).over(window))
+
+        # A slice's first run may go on from an earlier slice, which concerns its second run too.
+        is_inner = (place > 2) & F.lead(F.lit(1)).over(in_slice).isNotNull()
+        local = {name: F.lag(column).over(in_slice) for name, column in previous.items()}
+        across = {
+            name: F.when(place > 2, F.col(name)).otherwise(F.lag(column).over(at_edges))
+            for name, column in previous.items()
+        }
+        return (
+            self.sliced(rows)
+            .withColumn("_goes_on", repeats(in_slice))
+            .where("NOT _goes_on")
+            .withColumns({"_place": F.row_number().over(in_slice), **local})
+            .withColumn("_inner_slice", F.when(is_inner, F.col("_slice")))
+            .withColumn("_goes_on", (place == 1) & repeats(at_edges))
+            .where("NOT _goes_on")
+            .withColumns(across)
+            .select(*map(quoted, [*rows.columns, *previous]))
+        )
+
     def with_row_number(self, rows: DataFrame, name: str) -> DataFrame:
         """Number the rows of each group from 1, in the way of :meth:`with_max_before`."""
         numbered = self._carried(rows, name, F.lit(1), _SUM)

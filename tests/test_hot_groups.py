@@ -2,6 +2,7 @@
 
 import random
 from functools import partial
+from itertools import groupby, pairwise
 from statistics import fmean, median
 
 import pyarrow as pa
@@ -59,6 +60,23 @@ def test_sliced_window_equals_a_plain_window(spark, slice_bits):
     )
 
 
+@pytest.mark.parametrize("slice_bits", [0, 2, 5, 40])
+def test_runs_are_found_across_slices(spark, slice_bits):
+    draw = random.Random(7)
+    rows = [
+        (draw.choice(["hot", "hot", None, f"lone{n}"]), n, draw.choice([None, None, 1, 1, 2]))
+        for n in draw.sample(range(-400, 400), 600)
+    ]
+    expected = []
+    for key in {key for key, _, _ in rows}:
+        in_order = sorted(row[1:] for row in rows if row[0] == key)
+        starts = [next(run) for _, run in groupby(in_order, lambda row: row[1])]
+        expected += [(key, *start, *before) for before, start in pairwise([(None, None), *starts])]
+    frame, value = frame_of(spark, rows, "key", "n", "value"), F.col("value")
+    window = in_number_order(["key"], "n", slice_bits)
+    assert_same_rows(window.run_starts(frame, value, {"a": F.col("n"), "b": value}), expected)
+
+
 def test_one_hot_group_is_spread_over_all_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
@@ -68,6 +86,7 @@ def test_one_hot_group_is_spread_over_all_tasks(spark):
         window.annotate(rows, previous={"out": F.col("id")}),
         window.annotate(rows, sum_before={"out": F.lit(1)}),
         window.with_row_number(rows, "out"),
+        window.run_starts(rows, F.col("id"), previous={"out": F.col("id")}),
     ):
         per_task = result.groupBy(F.spark_partition_id()).agg(F.count("out"))
         assert max(count for _, count in rows_of(per_task)) < 16_000

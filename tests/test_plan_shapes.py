@@ -23,7 +23,7 @@ BUDGETS = {
     "offset_gaps": (0, 3),
     "order_lines_price_as_of": (2, 5),
     "job_state_history": (1, 6),
-    "job_state_transitions": (1, 7),
+    "job_state_transitions": (1, 5),
 }
 
 
