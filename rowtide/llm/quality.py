@@ -25,7 +25,7 @@ from rowtide.storage.scratch import Workspace
 _FEATURE_BITS = np.uint64(40)
 _LENGTH_CLASSES = 8
 _REPEAT_SIZES = (1, 2, 5)
-# A word's first bytes stand for its stem, so what is learned of one form carries over to the others.
+# A word's first bytes stand for its stem, so what is learned of one form holds for the others.
 _STEM_BYTES = (5, 7)
 # A term counts in full from this share of the words, so long texts don't pile up stray weights.
 _FULL_RATE = 0.01
@@ -161,17 +161,18 @@ def _gathered(examples: DataFrame) -> tuple[np.ndarray, SparseRows, np.ndarray]:
     """The sample's distinct features, its matrix and its grades, filled in one part at a time."""
     outline = examples.selectExpr("draw", "grade", "length(values) DIV 4").collect()
     draws, grades, sizes = zip(*sorted(outline))
-    ends = dict(zip(draws, accumulate(sizes)))
-    hashes, values = np.empty(sum(sizes), np.int64), np.empty(sum(sizes), np.float32)
-    for draw, _, own_hashes, own_values in examples.toLocalIterator():
-        place = slice(ends[draw] - len(own_values) // 4, ends[draw])
-        hashes[place] = np.frombuffer(own_hashes, np.int64)
-        values[place] = np.frombuffer(own_values, np.float32)
-    features = np.sort(hashes)
+    places = {draw: slice(end - n, end) for draw, n, end in zip(draws, sizes, accumulate(sizes))}
+    features = np.empty(sum(sizes), np.int64)
+    for draw, hashes in examples.select("draw", "features").toLocalIterator():
+        features[places[draw]] = np.frombuffer(hashes, np.int64)
+    features.sort()
     features = features[run_starts(features)]
+    # Reading the sample again spares holding its hashes beside their column numbers.
+    columns, values = np.empty(sum(sizes), np.int32), np.empty(sum(sizes), np.float32)
+    for draw, _, hashes, own_values in examples.toLocalIterator():
+        columns[places[draw]] = np.searchsorted(features, np.frombuffer(hashes, np.int64))
+        values[places[draw]] = np.frombuffer(own_values, np.float32)
     rows = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
-    parts = SparseRows(rows, hashes, values).parts()
-    columns = np.concatenate([np.searchsorted(features, p.columns).astype(np.int32) for p in parts])
     return features, SparseRows(rows, columns, values), np.array(grades)
 
 
