@@ -19,3 +19,13 @@ def test_hashes_are_equal_exactly_where_words_are(texts, size):
     grams = [tuple(expected[n : n + size]) for n in range(len(expected) - size + 1)]
     assert len(hashes) == len(grams)
     assert len(set(hashes)) == len(set(grams)) == len(set(zip(hashes, grams)))
+
+
+@settings(max_examples=200, deadline=None, derandomize=True, database=None)
+@given(TEXTS, st.integers(1, 8))
+def test_stems_are_equal_exactly_where_words_begin_alike(texts, size):
+    expected = [word[:size] for text in texts for word in text.split()]
+    long, hashes = (part.tolist() for part in Words(texts).stems(size))
+    assert long == [n for n, stem in enumerate(expected) if len(stem) == size]
+    stems = [expected[n] for n in long]
+    assert len(set(hashes)) == len(set(stems)) == len(set(zip(hashes, stems)))
