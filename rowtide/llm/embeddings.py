@@ -4,9 +4,10 @@ Each pass orders the vectors by a key of concatenated random hyperplane signs, a
 vector with those in a window behind it. Where more vectors than that share a key's prefix, the
 window is stretched to the end of their run, so a crowd hides no neighbours.
 
-The order is cut into blocks, and a task compares two blocks at most. Every vector carries its
-windows of all passes, so a pair is counted only in the first pass that holds it. Tasks can
-therefore emit counts and a spanning forest, and pairs never become rows.
+The order is cut into blocks, and a task compares two blocks at most. A pair is counted in the first
+pass in which it shares a prefix, which a task can tell from the two vectors alone. Tasks can
+therefore emit counts and a spanning forest. Only *stray* pairs, which a window holds though they
+never share a prefix, become rows; the miss rate bounds their expected share of the links.
 
 Equal vectors go on as one. Vectors within half the threshold's angle of a crowd's centre form a
 *clique*: by the triangle inequality they are all linked, so they are counted and never compared.
@@ -29,12 +30,12 @@ from rowtide.operators.graphs import least_connected
 from rowtide.operators.ordered import SlicedWindow
 from rowtide.storage.scratch import Workspace
 
-_KEY_BITS = 62
+_KEY_BITS = 32
 _PASSES_AT_ONCE = 4
 _ROWS_AT_ONCE = 256
 _MIN_SAMPLED_CROWD = 4
 _NO_CLIQUE = -1
-_FINDINGS = "point long, n_links long, high long, low long"
+_FINDINGS = "point long, partner long, n_links long, high long, low long"
 
 
 @dataclass(frozen=True)
@@ -61,7 +62,7 @@ class ProjectionPasses:
 
     def prefix_bits(self, count: int) -> int:
         """The length of prefix that about a window of unrelated vectors share."""
-        return max(1, (count // self.window).bit_length())
+        return min(max(1, (count // self.window).bit_length()), _KEY_BITS)
 
     def passes(self, count: int) -> int:
         """The passes after which a pair at the threshold has all but surely shared a prefix."""
@@ -69,6 +70,24 @@ class ProjectionPasses:
         return math.ceil(math.log(self.miss_rate) / math.log1p(-sharing))
 
 
+class _Hashes:
+    """The hyperplanes of a search. Each task draws them from the seed."""
+
+    def __init__(self, settings: ProjectionPasses, count: int):
+        self.passes, self.prefix_bits = settings.passes(count), settings.prefix_bits(count)
+        self._seed, self._planes = settings.seed, np.zeros(0)
+
+    def keys(self, directions: np.ndarray, bits: int) -> np.ndarray:
+        """For each pass and vector, the leading bits of its key.
+
+        Whole numbers make the products exact, so every task finds the same signs.
+        """
+        if self._planes.shape != (shape := (self.passes, _KEY_BITS, directions.shape[1])):
+            self._planes = np.rint(np.random.default_rng(self._seed).normal(0, 2**10, shape))
+        rounded, place_values = np.rint(directions * 2**20), 1 << np.arange(bits)[::-1]
+        return np.stack([(rounded @ own[:bits].T > 0) @ place_values for own in self._planes])
+
+
 def near_duplicate_vectors(
     vectors: DataFrame,
     settings: ProjectionPasses = ProjectionPasses(),
@@ -95,7 +114,7 @@ def near_duplicate_vectors(
             .withColumns({"point": F.monotonically_increasing_id(), "size": F.size("vector")})
         )
         points = work.store(distinct.withColumn("clique", _clique(distinct, settings)))
-        found = union_all([*_compared(work, points, settings), _within_cliques(points)])
+        found = _compared(work, points, settings).unionByName(_within_cliques(points))
         roots = least_connected(found.where("high > low"), work).withColumnRenamed("node", "id")
         verdicts = (
             points.join(found.groupBy("point").agg(F.sum("n_links").alias("n")), "point", "left")
@@ -112,20 +131,23 @@ def near_duplicate_vectors(
         )
 
 
-def _compared(work: Workspace, points: DataFrame, settings: ProjectionPasses) -> list[DataFrame]:
+def _compared(work: Workspace, points: DataFrame, settings: ProjectionPasses) -> DataFrame:
     """The findings of all passes. They run a few at a time, which bounds the shuffle on disk."""
+    count = points.count()
+    hashes = _Hashes(settings, count)
 
     def compare(key: tuple, tile: pa.Table) -> pa.Table:
-        return _compare(settings, *(part.as_py() for part in key[1:]), tile)
+        return _compare(settings, hashes, *(part.as_py() for part in key[1:]), tile)
 
-    count = points.count()
-    placed = work.store(points.join(_windows(work, points, count, settings), "point"))
+    placed = work.store(points.join(_windows(work, points, hashes, settings.window), "point"))
     tiles = _tiles(placed, settings.block_size)
     groups = (
         tiles.where(F.col("pass").isin(*numbers)).groupBy("size", "pass", "a", "b")
-        for numbers in batched(range(settings.passes(count)), _PASSES_AT_ONCE)
+        for numbers in batched(range(hashes.passes), _PASSES_AT_ONCE)
     )
-    return [work.store(group.applyInArrow(compare, _FINDINGS)) for group in groups]
+    found = union_all(work.store(group.applyInArrow(compare, _FINDINGS)) for group in groups)
+    strays = found.where("partner IS NOT NULL").distinct()
+    return found.where("partner IS NULL").union(strays).drop("partner")
 
 
 def _clique(points: DataFrame, settings: ProjectionPasses) -> Column:
@@ -168,15 +190,12 @@ def _within_cliques(points: DataFrame) -> DataFrame:
     )
 
 
-def _windows(
-    work: Workspace, points: DataFrame, count: int, settings: ProjectionPasses
-) -> DataFrame:
+def _windows(work: Workspace, points: DataFrame, hashes: _Hashes, window: int) -> DataFrame:
     """Per point and pass: its rank, the ranks ``back`` and ``reach`` that its window spans, and the
     ``first`` and ``last`` of its clique, whose members stand together within a prefix."""
     keys = points.mapInArrow(
-        partial(_keys, settings.seed, settings.passes(count)),
-        "size int, pass int, clique long, key long, id long, point long",
-    ).withColumn("prefix", F.shiftright("key", _KEY_BITS - settings.prefix_bits(count)))
+        partial(_keys, hashes), "size int, pass int, clique long, key long, id long, point long"
+    ).withColumn("prefix", F.shiftright("key", _KEY_BITS - hashes.prefix_bits))
     line, order = ["size", "pass"], ["prefix", "clique", "key", "id", "point"]
     # Stored, since the ranges come from a sample and must be the same for every reader.
     ranged = work.store(
@@ -190,25 +209,22 @@ def _windows(
         .agg(F.min("rank").alias("first"), F.max("rank").alias("last"))
         .withColumns({"start": F.min("first").over(run), "end": F.max("last").over(run)})
     )
-    back = F.greatest(F.least(F.col("rank") - settings.window, "start"), F.lit(0)).alias("back")
-    reach = F.greatest(F.col("rank") + settings.window, "end").alias("reach")
+    back = F.greatest(F.least(F.col("rank") - window, "start"), F.lit(0)).alias("back")
+    reach = F.greatest(F.col("rank") + window, "end").alias("reach")
     windows = F.sort_array(F.collect_list(F.struct("pass", "rank", back, reach, "first", "last")))
     return look_up(ranked, stretches, stretch).groupBy("point").agg(windows.alias("windows"))
 
 
-def _keys(seed: int, passes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    place_values = 1 << np.arange(_KEY_BITS, dtype=np.int64)
+def _keys(hashes: _Hashes, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for size, alike in _by_size(batch):
-            directions = _directions(alike["vector"])
-            for number in range(passes):
-                planes = np.random.default_rng([seed, number]).standard_normal((size, _KEY_BITS))
+        for _, alike in _by_size(batch):
+            for number, keys in enumerate(hashes.keys(_directions(alike["vector"]), _KEY_BITS)):
                 yield pa.record_batch(
                     {
                         "size": alike["size"],
                         "pass": np.full(len(alike), number, np.int32),
                         "clique": alike["clique"],
-                        "key": (directions @ planes > 0) @ place_values,
+                        "key": keys,
                         "id": alike["id"],
                         "point": alike["point"],
                     }
@@ -236,56 +252,87 @@ def _tiles(points: DataFrame, block_size: int) -> DataFrame:
     around = F.concat(through(lowest, inner - 1), through(outer, highest))
     others = F.when(is_inside, around).otherwise(through(lowest, highest))
     return (
-        points.selectExpr("*", "windows.rank ranks", "windows.reach reaches", "inline(windows)")
+        points.selectExpr("*", "inline(windows)")
         .withColumns({name: F.expr(f"({rank}) DIV {block_size}") for name, rank in blocks.items()})
         .withColumn("other", F.explode(others))
         .selectExpr(
             *points.drop("windows").columns,
             "pass",
             "rank",
-            "ranks",
-            "reaches",
+            "reach",
             "least(own, other) AS a",
             "greatest(own, other) AS b",
         )
     )
 
 
-def _compare(settings: ProjectionPasses, number: int, a: int, b: int, tile: pa.Table) -> pa.Table:
-    """For each point with links that no earlier pass held: their number, and a spanning edge."""
+def _compare(
+    settings: ProjectionPasses, hashes: _Hashes, number: int, a: int, b: int, tile: pa.Table
+) -> pa.Table:
+    """The links in the windows of a tile.
+
+    A point with links whose first shared prefix is that of this pass gets a row with their number
+    and a spanning edge. A stray link gets a row for each of its ends.
+    """
     tile = tile.sort_by("rank").combine_chunks().to_batches()[0]
     directions = _directions(tile["vector"])
-    ids, copies, cliques = (tile[name].to_numpy() for name in ("id", "copies", "clique"))
-    ranks, reaches = _matrix(tile["ranks"]).T, _matrix(tile["reaches"]).T
-    blocks = ranks[number] // settings.block_size
-    end_of_a, start_of_b = np.searchsorted(blocks, [a + 1, b])
-    by_id = np.argsort(ids)
+    points, ids, copies = (tile[name].to_numpy() for name in ("point", "id", "copies"))
+    prefixes, by_id = _Prefixes(hashes, directions), np.argsort(ids)
     nodes, roots, n_links = np.argsort(by_id), np.arange(len(ids)), np.zeros(len(ids), np.int64)
+    strays = [np.zeros((2, 0), np.int64)]
+    for links in _window_links(settings, a, b, tile, directions):
+        unseen = prefixes.apart(links, range(number))
+        is_shared = np.equal(*prefixes.of(unseen, number))
+        strays.append(prefixes.apart(unseen[:, ~is_shared], range(number + 1, hashes.passes)))
+        left, right = unseen[:, is_shared]
+        np.add.at(n_links, left, copies[right])
+        np.add.at(n_links, right, copies[left])
+        roots = _united(roots, nodes[left], nodes[right])
+    left, right = np.hstack(strays)
+    one, other = np.append(left, right), np.append(right, left)
+    counted = [points, pa.nulls(len(ids), pa.int64()), n_links, ids, ids[by_id[roots[nodes]]]]
+    listed = [points[one], points[other], copies[other], ids[one], ids[other]]
+    names = ["point", "partner", "n_links", "high", "low"]
+    return pa.concat_tables([pa.table(counted, names).filter(n_links > 0), pa.table(listed, names)])
+
+
+def _window_links(
+    settings: ProjectionPasses, a: int, b: int, tile: pa.RecordBatch, directions: np.ndarray
+) -> Iterator[np.ndarray]:
+    """The verified pairs of a row of block ``a`` and a later one of block ``b`` in its window."""
+    ranks, reaches, cliques = (tile[name].to_numpy() for name in ("rank", "reach", "clique"))
+    end_of_a, start_of_b = np.searchsorted(ranks // settings.block_size, [a + 1, b])
     for start in range(0, end_of_a, _ROWS_AT_ONCE):
         end = min(start + _ROWS_AT_ONCE, end_of_a)
         first = max(start + 1, start_of_b)
-        last = np.searchsorted(ranks[number], reaches[number, start:end].max(), "right")
+        last = np.searchsorted(ranks, reaches[start:end].max(), "right")
         cosines = directions[start:end] @ directions[first:last].T
         theirs = cliques[first:last]
         is_open = (theirs == _NO_CLIQUE) | (theirs != cliques[start:end, None])
-        left, right = np.nonzero((cosines >= settings.threshold) & is_open)
-        left, right = _first_met(left + start, right + first, ranks, reaches, number)
-        np.add.at(n_links, left, copies[right])
-        np.add.at(n_links, right, copies[left])
-        roots = _united(roots, nodes[left], nodes[right])
-    columns = [tile["point"], n_links, ids, ids[by_id[roots[nodes]]]]
-    return pa.table(columns, names=["point", "n_links", "high", "low"]).filter(n_links > 0)
-
-
-def _first_met(
-    left: np.ndarray, right: np.ndarray, ranks: np.ndarray, reaches: np.ndarray, number: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that lie in a window of this pass and of no earlier one."""
-    is_new = (left < right) & (ranks[number, right] <= reaches[number, left])
-    for rank, reach in zip(ranks[:number], reaches[:number]):
-        left, right = left[is_new], right[is_new]
-        is_new = (rank[right] > reach[left]) | (rank[left] > reach[right])
-    return left[is_new], right[is_new]
+        links = np.stack(np.nonzero((cosines >= settings.threshold) & is_open)) + [[start], [first]]
+        left, right = links
+        yield links[:, (left < right) & (ranks[right] <= reaches[left])]
+
+
+class _Prefixes:
+    """The prefixes of a tile's vectors in all passes, computed for those that are asked about."""
+
+    def __init__(self, hashes: _Hashes, directions: np.ndarray):
+        self._hashes, self._directions = hashes, directions
+        self._known = np.full((hashes.passes, len(directions)), -1)
+
+    def of(self, rows: np.ndarray, number: int) -> np.ndarray:
+        """The prefixes of some rows in one pass."""
+        if len(new := np.unique(rows[self._known[number][rows] < 0])):
+            self._known[:, new] = self._hashes.keys(self._directions[new], self._hashes.prefix_bits)
+        return self._known[number][rows]
+
+    def apart(self, pairs: np.ndarray, numbers: range) -> np.ndarray:
+        """The pairs that share a prefix in none of these passes."""
+        for number in numbers:
+            if pairs.size:
+                pairs = pairs[:, np.not_equal(*self.of(pairs, number))]
+        return pairs
 
 
 def _united(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

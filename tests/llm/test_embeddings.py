@@ -29,6 +29,17 @@ def test_links_match_all_pairs_even_in_a_crowd_larger_than_a_window(spark, setti
     assert_same_rows(near_duplicate_vectors(table, settings), expected)
 
 
+def test_links_that_never_share_a_prefix_are_counted_once(spark):
+    # Two passes part many such pairs, and a window of all vectors holds each of them twice.
+    settings = ProjectionPasses(threshold=0.3, miss_rate=0.2, window=200, block_size=48)
+    vectors = np.random.default_rng(3).normal(size=(120, 24))
+    assert settings.passes(len(vectors)) == 2
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    expected = list(enumerate(((units @ units.T >= 0.3).sum(axis=1) - 1).tolist()))
+    found = near_duplicate_vectors(frame(spark, enumerate(vectors.tolist()), VECTORS), settings)
+    assert_same_rows(found.select("vec_id", "n_links"), expected)
+
+
 def test_a_tight_crowd_takes_linear_work(spark, monkeypatch):
     crowd = np.random.default_rng(2).normal(np.ones(24), 0.02, (4000, 24))
     tiles, compared = embeddings._tiles, []
