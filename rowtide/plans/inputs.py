@@ -24,12 +24,15 @@ from rowtide.frames import leaves_cores_idle, union_all
 from rowtide.functions.times import FOLDER_COLUMNS
 from rowtide.sources.records import RecordFolder
 from rowtide.specs import TableSpec, load_specs
+from rowtide.storage.locations import Location
 
 OLD_DUMP_TIME = datetime(2024, 12, 31, 3, 30, tzinfo=UTC)
 NEW_DUMP_TIME = datetime(2025, 1, 3, 3, 30, tzinfo=UTC)
 CHANGE_FEEDS = ("job_feed", "shop_feed")
 ARCHIVE_FOLDER_COLUMNS = tuple(f"dir_{name}" for name in FOLDER_COLUMNS)
 _REPLAY_BATCHES = 3
+# Parquet's default size of a row group.
+_ROW_GROUP_BYTES = 128 << 20
 
 
 def table_file(data_dir: str, name: str) -> str:
@@ -63,9 +66,18 @@ def records(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
 def batched_stream(
     spark: SparkSession, data_dir: str, name: str, topics: Sequence[str] | None = None
 ) -> DataFrame:
-    """A feed as a stream that arrives in several batches."""
+    """A feed as a stream that arrives in several batches, each parsed on all cores.
+
+    A batch holds only some of the feed's files, and no two tasks can share a row group. So it may
+    need spreading even where the whole feed doesn't.
+    """
     subscribed = replace(feed(spark, data_dir, name), topics=topics)
-    return subscribed.in_batches(spark, _REPLAY_BATCHES).stream(spark)
+    batched = subscribed.in_batches(spark, _REPLAY_BATCHES)
+    cores = spark.sparkContext.defaultParallelism
+    batch_bytes = Location(spark, batched.path).size() // _REPLAY_BATCHES
+    if 2 * max(batched.files_per_batch, batch_bytes // _ROW_GROUP_BYTES) <= cores:
+        batched = replace(batched, min_tasks=cores)
+    return batched.stream(spark)
 
 
 def specs(spark: SparkSession, data_dir: str) -> list[TableSpec]:

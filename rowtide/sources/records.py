@@ -203,7 +203,11 @@ class RecordFolder:
             folder = replace(self, path=scratch_location(spark, "replay").path)
             rows_per_file = math.ceil(records.count() / batches)
             records.write.option("maxRecordsPerFile", rows_per_file).parquet(folder.path)
-        share = max(1, _file_count(folder._scan(spark)) // batches)
+        files = _file_count(folder._scan(spark))
+        # Rounding up spares a further batch for the remainder, unless it leaves the last one empty.
+        share = math.ceil(files / batches)
+        if share * (batches - 1) >= files:
+            share = max(1, share - 1)
         return replace(folder, files_per_batch=min(share, self.files_per_batch))
 
     def append(self, records: DataFrame) -> None:

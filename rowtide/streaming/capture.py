@@ -7,12 +7,13 @@ broker can't, so there a crash in the middle of a batch may repeat that batch's
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from rowtide.frames import cached, first_per_key, matching, named, packed
+from rowtide.frames import cached, first_per_key, named, not_matching, packed, run_together
 from rowtide.functions.topics import topic_name
 from rowtide.operators.capture import LogPosition, encode, logged_changes, relayed
 from rowtide.operators.changes import DELIVERY, POSITION, changes_of, has_key
@@ -21,6 +22,7 @@ from rowtide.sources.database import SourceTable
 from rowtide.specs import TableSpec
 from rowtide.storage.batches import BatchTable, time_zone
 from rowtide.storage.locations import Location
+from rowtide.storage.scratch import staged
 from rowtide.streaming.runner import MergeJob, Target
 from rowtide.streaming.tables import once_only_table
 
@@ -97,9 +99,27 @@ class SnapshotThenFollow(MergeJob):
         return changes.where((F.col("op") != "r") & is_later & has_key(self._spec))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with staged(batch) as arrivals:
+            earlier = self._seen.lookup(arrivals.select("commit_time", *POSITION), before=batch_id)
+            with staged(earlier) as published:
+                self._relay(not_matching(arrivals, published), batch_id)
+
+    def _relay(self, unseen: DataFrame, batch_id: int) -> None:
+        """Publish the first copy of each change, and remember it.
+
+        Copies share their position, so one shuffle both brings them together and orders the log.
+        """
         identity = self._seen.schema.names
-        with cached(first_per_key(batch, identity, DELIVERY)) as arrivals:
-            self._seen.append_unseen(arrivals.select(*map(named, identity)), batch_id)
-            unseen = matching(arrivals, self._seen.batch(batch_id))
-            messages = relayed(unseen, self._spec, self._publisher.wire)
-            self._publisher.feed.publish(messages, token=self.token(batch_id))
+        # Spark sorts by a prefix of the first grouping key, which should thus be a selective one.
+        keys = sorted(identity, key=lambda name: name != "log_pos")
+        ranges = unseen.repartitionByRange(*POSITION)
+        with cached(first_per_key(ranges, keys, DELIVERY)) as changes:
+            # Counting fills the cache before the two writes compete for it.
+            if changes.count():
+                messages = relayed(changes, self._spec, self._publisher.wire)
+                publish = partial(self._publisher.feed.publish, presorted=True)
+                writes = (
+                    partial(self._seen.append, changes.select(*map(named, identity)), batch_id),
+                    partial(publish, messages, token=self.token(batch_id)),
+                )
+                run_together(changes.sparkSession, writes)
