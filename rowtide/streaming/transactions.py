@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowtide.frames import cached, first_per_key, look_up, matching, run_together, union_all
+from rowtide.frames import cached, first_per_key, matching, not_matching, run_together, union_all
 from rowtide.functions.json_text import parse_object
 from rowtide.functions.typed_text import read_as
 from rowtide.operators.changes import (
@@ -43,6 +43,9 @@ class TransactionGate(MergeJob):
     complete or incomplete. Markers and changes may come in any order, on any topics, however late.
 
     Counts are kept running, and held changes are read once, when their transaction is complete.
+    Only transactions with changes in earlier batches are searched for repeats. A batch's records
+    are joined to the exceptions, its repeats and waiting transactions. Those are stored first, so
+    that Spark knows their size and, where they are few, leaves the records in place.
     """
 
     def __init__(self, spark: SparkSession, target: Target):
@@ -93,36 +96,38 @@ class TransactionGate(MergeJob):
         return union_all([changes, markers]).where("txn_id IS NOT NULL")
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        distinct = first_per_key(batch, (*_IDENTITY, "expected_count"), DELIVERY)
-        with staged(distinct) as arrivals:
+        with staged(_first_copies(batch)) as arrivals:
             changes = arrivals.where("op IS NOT NULL")
-            facts = (changes[_IDENTITY], changes[_PLACE].dropna(), changes["txn_id", "topic"])
-            self._seen.append_unseen(union_all(facts).distinct(), batch_id)
-            news = self._seen.batch(batch_id)
-            gains = news.where("op IS NULL").selectExpr(
-                "txn_id",
-                "bigint(txn_order IS NOT NULL) AS seen_count",
-                "bigint(topic IS NOT NULL) AS topic_count",
-            )
-            earlier = self._progress.lookup(arrivals.select("txn_id").distinct(), before=batch_id)
-            evidence = union_all([arrivals["txn_id", "expected_count"], gains, earlier])
-            self._progress.append(_tally(evidence), batch_id)
-            self._release(matching(changes, news[_IDENTITY]), batch_id)
-
-    def _release(self, unseen: DataFrame, batch_id: int) -> None:
+            heard_of = arrivals.select("txn_id").distinct()
+            with (
+                staged(self._progress.lookup(heard_of, before=batch_id)) as earlier,
+                staged(_doubtful_places(changes, earlier)) as places,
+                staged(self._seen.lookup(places, before=batch_id)) as known,
+            ):
+                news = not_matching(_facts(changes), known)
+                evidence = union_all([arrivals["txn_id", "expected_count"], _gains(news), earlier])
+
+                def advance() -> None:
+                    self._progress.append(_tally(evidence), batch_id)
+                    self._release(not_matching(changes, known), earlier, batch_id)
+
+                remember = partial(self._seen.append, news, batch_id)
+                run_together(batch.sparkSession, (advance, remember))
+
+    def _release(self, unseen: DataFrame, earlier: DataFrame, batch_id: int) -> None:
         """Pass on the waiting changes of complete transactions, and hold the other new ones."""
-        complete = self._progress.batch(batch_id).where("status = 'complete'").select("txn_id")
-        due = self._held.lookup(complete, before=batch_id).withColumn("was_held", F.lit(True))
-        judged = look_up(unseen, complete.withColumn("is_complete", F.lit(True)), ["txn_id"])
-        with cached(union_all([judged, due])) as moved:
-            going = moved.where("is_complete OR was_held")[self.released.schema.names]
-            writes = (
-                partial(self.released.append, going, batch_id),
-                partial(
-                    self._held.append, moved.where("is_complete IS NULL"), batch_id, moved.was_held
-                ),
-            )
-            run_together(moved.sparkSession, writes)
+        is_waiting = F.col("status") != "complete"
+        with staged(self._progress.batch(batch_id).where(is_waiting).select("txn_id")) as waiting:
+            completed = not_matching(earlier.where(is_waiting).select("txn_id"), waiting)
+            with staged(self._held.lookup(completed, before=batch_id)) as due:
+                going = union_all([not_matching(unseen, waiting), due])
+                freed = due[_IDENTITY].withColumn("was_held", F.lit(True))
+                moved = union_all([matching(unseen, waiting), freed])
+                writes = (
+                    partial(self.released.append, going[self.released.schema.names], batch_id),
+                    partial(self._held.append, moved, batch_id, moved.was_held),
+                )
+                run_together(unseen.sparkSession, writes)
 
     def held(self) -> DataFrame:
         """The changes that are still waiting for the rest of their transaction."""
@@ -133,6 +138,36 @@ class TransactionGate(MergeJob):
         return self._progress.read()
 
 
+def _first_copies(batch: DataFrame) -> DataFrame:
+    # Spark sorts by a prefix of the first grouping key, and markers have no position to offer.
+    led = batch.withColumn("lead", F.coalesce("log_pos", F.xxhash64("txn_id")))
+    return first_per_key(led, ("lead", *_IDENTITY, "expected_count"), DELIVERY).drop("lead")
+
+
+def _doubtful_places(changes: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The places at which an earlier batch may have left one of the changes' :func:`_facts`.
+
+    Topics lie at the null order, as do changes without order and topic, which no count shows.
+    """
+    begun = earlier.where("seen_count + topic_count > 0").select("txn_id")
+    uncounted = changes.where("txn_order IS NULL AND topic IS NULL")[_PLACE]
+    return union_all([matching(changes[_PLACE], begun), begun, uncounted]).distinct()
+
+
+def _facts(changes: DataFrame) -> DataFrame:
+    """One row for each of the distinct changes, and for each order and topic of a transaction."""
+    counted = union_all([changes[_PLACE].dropna(), changes["txn_id", "topic"]])
+    return union_all([changes[_IDENTITY], counted.distinct()])
+
+
+def _gains(new_facts: DataFrame) -> DataFrame:
+    return new_facts.where("op IS NULL").selectExpr(
+        "txn_id",
+        "bigint(txn_order IS NOT NULL) AS seen_count",
+        "bigint(topic IS NOT NULL) AS topic_count",
+    )
+
+
 def _tally(evidence: DataFrame) -> DataFrame:
     counts = evidence.groupBy("txn_id").agg(
         F.max("expected_count").alias("expected_count"),
