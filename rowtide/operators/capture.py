@@ -170,6 +170,8 @@ def logged_changes(
     Only tables with a spec are captured, since the spec names their key. ``databases`` and
     ``tables`` narrow that down by regular expressions for whole names and ``database.table`` paths.
     ``split_key_changes`` turns an update of a key into a delete and an insert.
+
+    Each task holds one range of the log: the shuffle that brings copies together also orders them.
     """
     included = events.where(F.col("event_kind").isin(*_OPS)).withColumn(
         "table_path", F.concat("db_name", F.lit("."), "tbl_name")
@@ -181,6 +183,7 @@ def logged_changes(
     ops = F.create_map(*(F.lit(text) for pair in _OPS.items() for text in pair))
     changes = (
         included.join(F.broadcast(keyed), "table_path")
+        .repartitionByRange("log_pos")
         .dropDuplicates(["log_pos"])
         .withColumn("op", ops[F.col("event_kind")])
         .withColumns({"before": _logged_image("old_row"), "after": _logged_image("new_row")})
@@ -228,7 +231,10 @@ def _split_key_changes(changes: DataFrame) -> DataFrame:
 def _logged_image(row: str) -> Column:
     """A logged row as a map. Nameless entries are skipped; of a repeated name the first counts."""
     is_first = f"array_position({row}.field_name, entry.field_name) = place + 1"
-    return F.expr(f"map_from_entries(filter({row}, (entry, place) -> {is_first}))")
+    firsts = f"filter({row}, (entry, place) -> {is_first})"
+    # That search costs the square of a row's width, and most rows have nothing to drop.
+    is_clean = f"array_size(array_except({row}.field_name, array(NULL))) = array_size({row})"
+    return F.expr(f"map_from_entries(IF({is_clean}, {row}, {firsts}))")
 
 
 def encode(row_changes: DataFrame, wire: WireFormat) -> DataFrame:

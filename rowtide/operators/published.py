@@ -1,11 +1,11 @@
 """Reading back what was published from a log, event by event."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowtide.functions.json_text import object_at, parse_object
 from rowtide.functions.typed_text import read_as
-from rowtide.operators.changes import DELIVERY
+from rowtide.operators.changes import DELIVERY, is_delete
 from rowtide.operators.envelopes import (
     bare_key_text,
     key_text,
@@ -22,21 +22,31 @@ def log_records(records: DataFrame) -> DataFrame:
     A tombstone has no value, so it takes its position from the delete just before it. Only the
     tombstones and the records that may be deletes take part in that join.
     """
-    position = read_as(F.col("source.pos"), "bigint")
     may_delete = records.where(F.col("record_value").contains(b'"op":"d"'))
     after_deletes = (
         with_envelope(may_delete, ("source", "op"), exact_numbers=False)
         .where("op = 'd'")
-        .withColumns({"record_offset": F.col("record_offset") + 1, "delete_pos": position})
+        .withColumns({"record_offset": F.col("record_offset") + 1, "delete_pos": _position()})
         .select("topic", *DELIVERY, "delete_pos")
     )
     place = ["topic", *DELIVERY]
     tombstones = records.where("record_value IS NULL").join(after_deletes, place, "left")
     placed = records.where("record_value IS NOT NULL").unionByName(tombstones, True)
+    decoded = _decoded(placed)
+    return decoded.withColumn("log_pos", F.coalesce("log_pos", "delete_pos")).drop("delete_pos")
+
+
+def _position() -> Column:
+    return read_as(F.col("source.pos"), "bigint")
+
+
+def _decoded(records: DataFrame) -> DataFrame:
+    """The columns of :func:`log_records`, with no position for tombstones yet."""
+    members = ("before", "after", "source", "op", "ts_ms")
     payload = F.when(F.col("form") == "wrapped", object_at(value_text(), "$.payload"))
-    return with_envelope(placed, exact_numbers=False).select(
+    return with_envelope(records, members, exact_numbers=False).select(
         *records.columns,
-        F.coalesce(position, "delete_pos").alias("log_pos"),
+        _position().alias("log_pos"),
         (F.col("form") == "tombstone").alias("is_tombstone"),
         bare_key_text().alias("key_text"),
         "op",
@@ -50,13 +60,21 @@ def log_records(records: DataFrame) -> DataFrame:
 def numbered_log_records(records: DataFrame) -> DataFrame:
     """The :func:`log_records`, numbered within their event (``step_no``) and key (``key_seq``).
 
-    ``key_fields`` lists the fields in the schema of a wrapped key.
+    ``key_fields`` lists the fields in the schema of a wrapped key. The records are read once: a
+    tombstone shares the key of its delete, so they meet in the window that numbers them.
     """
     of_key = in_offset_order(["topic", "record_partition", "record_key"])
     # An event has at most three records: a delete, its tombstone and an insert.
     steps = Window.partitionBy("log_pos").orderBy(F.expr("NOT op <=> 'd'"), F.desc("is_tombstone"))
     schema = parse_object(key_text(), "schema struct<fields array<struct<field string>>>")["schema"]
-    return of_key.annotate(log_records(records), sum_before={"earlier": F.lit(1)}).select(
+    numbered = of_key.annotate(
+        _decoded(records),
+        previous={"deleted": F.when(is_delete(), F.struct("record_offset", "log_pos"))},
+        sum_before={"earlier": F.lit(1)},
+    )
+    follows_delete = F.expr("is_tombstone AND deleted.record_offset = record_offset - 1")
+    position = F.when(follows_delete, F.col("deleted.log_pos")).otherwise(F.col("log_pos"))
+    return numbered.withColumn("log_pos", position).select(
         "log_pos",
         F.row_number().over(steps).alias("step_no"),
         "topic",

@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rowtide.frames import union_all
+from rowtide.frames import cached, union_all
 from rowtide.functions.times import as_utc
 from rowtide.functions.topics import topic_name
 from rowtide.operators.capture import (
@@ -85,9 +85,15 @@ class Publisher:
         specs: Iterable[TableSpec],
         databases: Sequence[str] | None = None,
         tables: Sequence[str] | None = None,
+        split_key_changes: bool = False,
+        token: str | None = None,
     ) -> None:
-        """Publish the row events of the included tables, each key's records in log order."""
-        self.feed.publish(encode(logged_changes(events, specs, databases, tables), self.wire))
+        """Publish the row events of the included tables, each key's records in log order.
+
+        The events are put in order before they are encoded, so each value is serialised once.
+        """
+        with cached(logged_changes(events, specs, databases, tables, split_key_changes)) as changes:
+            self.feed.publish(encode(changes, self.wire), presorted=True, token=token)
 
 
 def capture_and_land(

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from rowtide.frames import cached, first_per_key, named, not_matching, packed, run_together
 from rowtide.functions.topics import topic_name
-from rowtide.operators.capture import LogPosition, encode, logged_changes, relayed
+from rowtide.operators.capture import LogPosition, relayed
 from rowtide.operators.changes import DELIVERY, POSITION, changes_of, has_key
 from rowtide.publishing import CapturedTable, Publisher
 from rowtide.sources.database import SourceTable
@@ -55,9 +55,9 @@ class LogCapture(MergeJob):
         with cached(batch[self._seen.schema.names].distinct()) as positions:
             self._seen.append_unseen(positions, batch_id)
         unseen = batch.join(self._seen.batch(batch_id), "log_pos", "left_semi")
-        changes = logged_changes(unseen, *self._included, split_key_changes=True)
-        messages = encode(changes, self._publisher.wire)
-        self._publisher.feed.publish(messages, token=self.token(batch_id))
+        self._publisher.publish_log(
+            unseen, *self._included, split_key_changes=True, token=self.token(batch_id)
+        )
 
 
 class SnapshotThenFollow(MergeJob):
