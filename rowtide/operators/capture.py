snapshot_database: sort rows before they become JSON

Symptom: Publishing a snapshot to a folder spilled to disk once a task held more than about a million rows.
Evidence: To number offsets, each task sorted finished messages, whose JSON repeats the envelope and every column name. the profiler shows 285 MB in the task that writes 600,000 lineitem rows from an 11 MB file.
Fix: The feed now orders a snapshot's typed rows, and they are serialised on their way from the sort to the file. Keys, values, partitions and offsets stay as they were.
Effect: at 1 GB of input CPU 1091 -> 1064 s, shuffle 0.03 -> 0.03 GB, spill 2.14 -> 0.00 GB, read 4.13 -> 4.13 GB, longest task 28 -> 30 s, peak JVM execution memory of a task 940 -> 638 MB; at 6 GB of input CPU 6028 -> 5405 s, shuffle 0.00 -> 0.00 GB, spill 17.48 -> 9.30 GB, read 26.12 -> 26.12 GB, longest task 41 -> 33 s, peak JVM execution memory of a task 1846 -> 973 MB; with hot keys, at 1 GB of input CPU 1292 -> 1061 s, shuffle 0.03 -> 0.03 GB, spill 2.12 -> 0.00 GB, read 4.08 -> 4.08 GB, longest task 37 -> 30 s, peak JVM execution memory of a task 940 -> 638 MB.

@@ -6,7 +6,7 @@ serialises those as messages for any feed to publish.
 """
 
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from typing import NamedTuple
@@ -20,6 +20,7 @@ from rowtide.functions.times import ISO_MICROS_OPTIONS, as_utc, wall_clock_as_ut
 from rowtide.functions.topics import matches_any, topic_for, topic_name
 from rowtide.operators.changes import LOG_ORDER, POSITION, is_delete
 from rowtide.operators.envelopes import MEMBERS
+from rowtide.sources.records import ARRANGED_PARTITION
 from rowtide.specs import TableSpec, specs_frame
 
 _JSON_OPTIONS = {"ignoreNullFields": "false", **ISO_MICROS_OPTIONS}
@@ -237,29 +238,38 @@ def _logged_image(row: str) -> Column:
     return F.expr(f"map_from_entries(IF({is_clean}, {row}, {firsts}))")
 
 
-def encode(row_changes: DataFrame, wire: WireFormat) -> DataFrame:
+def encode(
+    row_changes: DataFrame,
+    wire: WireFormat,
+    arrange: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Serialise row changes as JSON messages on the topics ``server.database.table``.
 
     Nothing is lost on the way: null fields are written, times keep their microseconds, decimals
     are written as strings, and doubles so that they read back exactly.
+
+    Given a feed's ``arrange``, the rows are sorted for it first. They are much smaller than their
+    JSON, which repeats the envelope and every column's name.
     """
+    key = F.col("key_text")
+    key = _wrapped(F.col("key_schema"), key) if wire.wrapped_keys else key
+    topic = topic_for(wire.server, F.concat_ws(".", "db_name", "tbl_name"))
+    addressed = row_changes.withColumns({"topic": topic, "record_key": key.cast("binary")})
+    if arrange:
+        addressed = arrange(addressed)
     images = {
         name: _on_wire(F.col(name), row_changes.schema[name].dataType, wire)
         for name in ("before", "after")
     }
     source = F.col("source").dropFields(*wire.omitted) if wire.omitted else F.col("source")
-    enveloped = row_changes.withColumns(
+    enveloped = addressed.withColumns(
         {**images, "source": source, "ts_ms": F.unix_millis("record_time")}
     )
     members = [name for name in MEMBERS if name != "transaction" or wire.transactions]
     value = F.to_json(packed(members), _JSON_OPTIONS)
     if wire.wrapped:
         value = _wrapped(_schema_text(enveloped.select(*members).schema), value)
-    key = F.col("key_text")
-    key = _wrapped(F.col("key_schema"), key) if wire.wrapped_keys else key
-    topic = topic_for(wire.server, F.concat_ws(".", "db_name", "tbl_name"))
-    addressed = enveloped.withColumns({"topic": topic, "record_key": key.cast("binary")})
-    return with_tombstones(addressed, value, wire.tombstones)
+    return with_tombstones(enveloped, value, wire.tombstones)
 
 
 def relayed(changes: DataFrame, spec: TableSpec, wire: WireFormat) -> DataFrame:
@@ -290,6 +300,7 @@ def with_tombstones(addressed: DataFrame, value: Column, enabled: bool = True) -
         F.when(F.col("has_value"), value.cast("binary")).alias("record_value"),
         "record_time",
         "sequence",
+        *([ARRANGED_PARTITION] if ARRANGED_PARTITION in addressed.columns else []),
     )
 
 

@@ -57,11 +57,12 @@ class Publisher:
         """
         with Workspace(self.spark, "snapshot") as work:
             messages = []
-            for path, (source, keys) in tables.items():
+            # Spark may give several small tables to one task, which must get its topics in order.
+            for path, (source, keys) in sorted(tables.items()):
                 rows = source.read(self.spark)
                 rows = rows if source.is_repeatable else work.store(rows)
                 reads = snapshot_reads(rows, path, keys, taken_at, position)
-                messages.append(encode(reads, self.wire))
+                messages.append(encode(reads, self.wire, self.feed.arrange))
             self.feed.publish(union_all(messages), presorted=True, token=token)
 
     def publish_differences(

@@ -40,6 +40,8 @@ _KAFKA_NAMES = {
     "time_type": "timestampType",
 }
 RECORD_COLUMNS = tuple(_KAFKA_NAMES)
+# The partition of a message that a folder has already put in the order in which it is written.
+ARRANGED_PARTITION = "arranged_partition"
 _PARTITION = ["topic", "record_partition"]
 _SLICE_SCHEMA = """topic string, record_partition int, task int, count bigint, end_index bigint,
     end_offset bigint"""
@@ -56,6 +58,13 @@ class Feed(Protocol):
     def replay(self, spark: SparkSession, topics: Sequence[str] | None = None) -> DataFrame:
         """The records from the beginning to the present end, as a bounded table."""
 
+    def arrange(self, addressed: DataFrame) -> DataFrame:
+        """Where the feed can, sort messages for publishing before their values are serialised.
+
+        Their sequences must be distinct. Publish them as ``presorted``, in the returned order and
+        with the column ``ARRANGED_PARTITION`` if it was added.
+        """
+
     def publish(
         self, messages: DataFrame, presorted: bool = False, token: str | None = None
     ) -> None:
@@ -126,6 +135,10 @@ class KafkaFeed:
         reader = spark.read.format("kafka").options(**self.read_options(topics))
         return from_kafka(reader.option("endingOffsets", "latest").load())
 
+    def arrange(self, addressed: DataFrame) -> DataFrame:
+        """Leaves the messages as they are, since no order survives their shuffle by key."""
+        return addressed
+
     def publish(
         self, messages: DataFrame, presorted: bool = False, token: str | None = None
     ) -> None:
@@ -216,6 +229,10 @@ class RecordFolder:
         log.set_aside_uncommitted()
         self._commit(log, log.begin(), records)
 
+    def arrange(self, addressed: DataFrame) -> DataFrame:
+        routed = addressed.withColumn(ARRANGED_PARTITION, partition_for(_route(), self.partitions))
+        return routed.sortWithinPartitions("topic", ARRANGED_PARTITION, "sequence")
+
     def publish(
         self, messages: DataFrame, presorted: bool = False, token: str | None = None
     ) -> None:
@@ -233,7 +250,9 @@ class RecordFolder:
         log.set_aside_uncommitted()
         if token and log.has(token):
             return
-        if "record_partition" not in messages.columns:
+        if ARRANGED_PARTITION in messages.columns:
+            messages = messages.withColumn("record_partition", F.col(ARRANGED_PARTITION))
+        elif "record_partition" not in messages.columns:
             partition = partition_for(_route(), self.partitions)
             messages = messages.withColumn("record_partition", partition)
         ends, number = self._end_offsets(spark, log), log.begin()
@@ -284,9 +303,10 @@ def _slices(rows: DataFrame, ends: DataFrame) -> DataFrame:
 def _numbered(rows: DataFrame, slices: DataFrame) -> DataFrame:
     offset = """IF(end_index - index BETWEEN 1 AND count, end_offset - end_index + index,
                    raise_error('the messages changed while they were being published'))"""
+    if ARRANGED_PARTITION not in rows.columns:
+        rows = rows.sortWithinPartitions(*_PARTITION, "sequence", F.col("record_value").isNull())
     return (
-        rows.sortWithinPartitions(*_PARTITION, "sequence", F.col("record_value").isNull())
-        .withColumn("index", F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK))
+        rows.withColumn("index", F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK))
         .join(slices, [*_PARTITION, "task"], "left")
         .selectExpr("*", f"{offset} AS record_offset", "0 AS time_type")
     )
