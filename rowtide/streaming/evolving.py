@@ -47,6 +47,13 @@ class ServerReplicas(MergeJob):
     values are read by the newest types, and a dropped table simply has no generation.
     """
 
+    # Unless Spark may prune them, both branches of ``prepare`` scan both feeds. It holds back by
+    # default to protect watermarks and state stores, and this job has neither.
+    SETTINGS = {
+        **MergeJob.SETTINGS,
+        "spark.sql.optimizer.pruneFiltersCanPruneStreamingSubplan": "true",
+    }
+
     def __init__(self, spark: SparkSession, target: Target):
         super().__init__(spark, target)
         self._history = BatchTable(
@@ -73,19 +80,17 @@ class ServerReplicas(MergeJob):
         spark = batch.sparkSession
         with cached(batch):
             definitions = batch.where("op IS NULL")[self._history.schema.names]
-            latest = last_per_key(batch.where("op IS NOT NULL"), self._images.keys, LOG_ORDER)
-            writes = (
-                partial(self._history.append, definitions.hint("rebalance"), batch_id),
-                partial(self._images.append, latest, batch_id),
-            )
-            run_together(spark, writes)
-        self._layouts.append(self._affected_layouts(batch_id), batch_id)
+            changes = batch.where("op IS NOT NULL")
+            # The first write fills the cache. Side by side, each would parse the batch to fill it.
+            self._history.append(definitions.hint("rebalance"), batch_id)
+            self._images.append(last_per_key(changes, self._images.keys, LOG_ORDER), batch_id)
+            self._layouts.append(self._affected_layouts(changes, batch_id), batch_id)
         layouts = _collected(self._layouts.batch(batch_id))
         run_together(spark, [partial(self._merge, layout, batch_id) for layout in layouts])
 
-    def _affected_layouts(self, batch_id: int) -> DataFrame:
+    def _affected_layouts(self, changes: DataFrame, batch_id: int) -> DataFrame:
         """The layouts of the topics that have changes in this batch, or a new layout."""
-        touched = self._images.batch(batch_id).selectExpr("topic", "true AS is_touched")
+        touched = changes.selectExpr("topic", "true AS is_touched")
         former = self._layouts.read(before=batch_id).selectExpr(
             "topic", "generation", "struct(field_specs, dropped_at) AS former"
         )
