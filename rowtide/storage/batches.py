@@ -42,6 +42,15 @@ class Zoning(NamedTuple):
         place = F.coalesce(self.place.cast("bigint"), F.lit(0))
         return {_PLACE: place, _ZONE: F.pmod(F.shiftright(place, self.bits), F.lit(_ZONE_FOLDERS))}
 
+    def extent(self) -> list[Column]:
+        """Aggregates of where some rows lie, named as the arguments of :class:`TablePart`."""
+        columns = self.columns()
+        return [
+            F.collect_set(columns[_ZONE]).alias("zones"),
+            F.min(columns[_PLACE]).alias("first"),
+            F.max(columns[_PLACE]).alias("last"),
+        ]
+
 
 def id_zone(column: str) -> Zoning:
     """Zones of a million ids. Ids are handed out in order, so recent changes touch few."""
@@ -108,6 +117,11 @@ class BatchTable:
         fields = self.spark.read.parquet(*newest).schema if newest else []
         return StructType([field for field in fields if field not in _BOOKKEEPING])
 
+    @property
+    def zone(self) -> Zoning | None:
+        """How the rows are kept together, if at all."""
+        return self._zone
+
     def next_batch_id(self) -> int:
         """The number after that of the newest batch."""
         return max((commit.last + 1 for commit in self._commits()), default=0)
@@ -248,6 +262,20 @@ class BatchTable:
             self._commit(merged, tail[0].first, tail[-1].last, tail[0].level + 1)
 
 
+class TablePart(BatchTable):
+    """For reading only: the rows of a zoned table without keys that lie in a known extent.
+
+    A :meth:`lookup` here doesn't have to scan the wanted rows first to learn their zones.
+    """
+
+    def __init__(self, table: BatchTable, zones: list[int], first: int | None, last: int | None):
+        super().__init__(table.spark, table.location, table.schema)
+        self._zones, self._is_within = zones, F.col(_PLACE).between(first, last)
+
+    def _scan(self, commits: list[_Commit]) -> DataFrame:
+        return self._load_zones(commits, self._zones).where(self._is_within)
+
+
 class KeyedTable(BatchTable):
     """A table with one row per key, where appending a batch upserts and deletes.
 

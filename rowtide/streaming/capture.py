@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -20,7 +20,7 @@ from rowtide.operators.changes import DELIVERY, POSITION, changes_of, has_key
 from rowtide.publishing import CapturedTable, Publisher
 from rowtide.sources.database import SourceTable
 from rowtide.specs import TableSpec
-from rowtide.storage.batches import BatchTable, time_zone
+from rowtide.storage.batches import BatchTable, TablePart, time_zone
 from rowtide.storage.locations import Location
 from rowtide.storage.scratch import staged
 from rowtide.streaming.runner import MergeJob, Target
@@ -99,8 +99,10 @@ class SnapshotThenFollow(MergeJob):
         return changes.where((F.col("op") != "r") & is_later & has_key(self._spec))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with staged(batch) as arrivals:
-            earlier = self._seen.lookup(arrivals.select("commit_time", *POSITION), before=batch_id)
+        extent = Observation()
+        with staged(batch.observe(extent, *self._seen.zone.extent())) as arrivals:
+            nearby = TablePart(self._seen, **extent.get)
+            earlier = nearby.lookup(arrivals.select("commit_time", *POSITION), before=batch_id)
             with staged(earlier) as published:
                 self._relay(not_matching(arrivals, published), batch_id)
 

@@ -52,3 +52,31 @@ def test_one_shuffle_drops_copies_and_orders_the_log(spark, inbox, target, tmp_p
         job.run(inbox.stream(session))
     assert [(r.offset, r.position[1]) for r in published(spark, feed)] == [*enumerate(range(61))]
     assert plans[1:] == [(True, {"range"})] * 2
+
+
+def test_following_finds_copies_in_any_zone_without_a_scan_for_zones(
+    spark, inbox, target, tmp_path, monkeypatch
+):
+    frame = type(spark.range(0))
+    collect, scanned = frame.collect, []
+
+    def noted_collect(rows):
+        scanned.extend(rows.inputFiles())
+        return collect(rows)
+
+    monkeypatch.setattr(frame, "collect", noted_collect)
+    pq.write_table(pa.table({"id": [1]}), tmp_path / "dump")
+    feed, source = RecordFolder(str(tmp_path / "feed")), FileTable(str(tmp_path / "dump"))
+    publisher, position = Publisher(spark, feed, WireFormat("src")), LogPosition("log.1", 0)
+    job = SnapshotThenFollow(publisher, target, JOB.narrowed("state"), source, position, START)
+    early, late, between = (
+        envelope("u", pos, {"id": 1, "state": None}, commit=days * 86_400_000)
+        for pos, days in ((1, -21_000), (2, 63), (3, 0))
+    )
+    # The broken text is made up for the test.
+    unusable = [None, "{", envelope("u", 4, {"id": None})]
+    for values in ([early, late, late], [], unusable, [late, between, early]):
+        deliver(inbox.path, [record(n, value) for n, value in enumerate(values)])
+        job.run(inbox.stream(spark))
+    assert [r.position[1] for r in published(spark, feed)] == [0, 1, 2, 3]
+    assert scanned == []
